@@ -15,6 +15,11 @@ def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
+def aliased(formulas: Mapping[str, str]) -> list[str]:
+    """``{name: formula}`` as arguments for ``selectExpr``."""
+    return [f"{formula} AS {quoted(name)}" for name, formula in formulas.items()]
+
+
 def quoted(name: str) -> str:
     """A column name that is safe in a formula whatever characters it has."""
     return "`" + name.replace("`", "``") + "`"

@@ -10,7 +10,7 @@ from swellcast.models.boosting import SEED, Model
 from swellcast.models.preparation import INPUTS
 from swellcast.operators.metrics import regression_metrics
 from swellcast.operators.ordering import top
-from swellcast.runtime import shuffle_width
+from swellcast.runtime import partition_for_work
 from swellcast.schema import ASSET, DATE, LABEL
 from swellcast.sources.outputs import report_rows
 
@@ -28,14 +28,15 @@ def with_donor(encoded: DataFrame, row_count: int, repeats: int, seed: int) -> D
     the whole table, and a retried task deals the same way.
     """
     groups = max(math.ceil(row_count / GROUP_ROWS), 1)
-    circle = f"OVER (PARTITION BY repeat, circle ORDER BY seat, {ASSET}, {DATE})"
+    circle = f"PARTITION BY repeat, circle ORDER BY seat, {ASSET}, {DATE}"
+    so_far = f"{circle} ROWS UNBOUNDED PRECEDING"
+    donor = f"coalesce(lead({INPUTS}) OVER ({circle}), nth_value({INPUTS}, 1) OVER ({so_far}))"
     return (
         encoded.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS repeat")
         .transform(with_formulas, {"seat": f"xxhash64({seed}, repeat, {ASSET}, {DATE})"})
         .transform(with_formulas, {"circle": f"pmod(seat, {groups})"})
-        # Each row fans out into dozens of predictions, so the tasks must not be merged by size.
-        .repartition(shuffle_width(encoded.sparkSession), "repeat", "circle")
-        .withColumn("donor", F.expr(f"coalesce(lead({INPUTS}) {circle}, nth_value({INPUTS}, 1) {circle})"))
+        .transform(partition_for_work, "repeat", "circle")
+        .transform(with_formulas, {"donor": donor})
         .drop("seat", "circle")
     )
 

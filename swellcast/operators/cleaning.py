@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellcast.functions import cells
-from swellcast.functions.formulas import with_formulas
-from swellcast.operators.series import IN_ORDER, nearest_after, nearest_before
+from swellcast.functions.formulas import aliased, with_formulas
+from swellcast.operators.series import IN_ORDER, by_asset, last_known, next_known
 from swellcast.schema import (
     AMOUNTS,
     ASSET,
@@ -74,19 +74,15 @@ def mask_non_positive(quotes: DataFrame) -> DataFrame:
 def _interpolate(quotes: DataFrame, axis: str) -> DataFrame:
     neighbours, filled = {}, {}
     for name in MEASURES:
-        known_at = f"if({name} IS NOT NULL, _at, NULL)"
-        left, left_at, right, right_at = (
-            f"_{name}_{part}" for part in ("left", "left_at", "right", "right_at")
-        )
+        left, left_at, right = f"_{name}_left", f"_{name}_left_at", f"_{name}_right"
         neighbours |= {
-            left: nearest_before(name),
-            left_at: nearest_before(known_at),
-            right: nearest_after(name),
-            right_at: nearest_after(known_at),
+            left: last_known(name),
+            left_at: last_known(f"nvl2({name}, _at, NULL)"),
+            right: next_known(f"nvl2({name}, struct(_at, {name} AS value), NULL)"),
         }
-        between = f"{left} + ({right} - {left}) * (_at - {left_at}) / ({right_at} - {left_at})"
-        filled[name] = f"coalesce({name}, {between}, {left}, {right})"
-    placed = with_formulas(with_formulas(quotes, {"_at": axis}), neighbours)
+        rise = f"({right}.value - {left}) * (_at - {left_at}) / ({right}._at - {left_at})"
+        filled[name] = f"coalesce({name}, {left} + {rise}, {left}, {right}.value)"
+    placed = quotes.selectExpr("*", f"{axis} AS _at").selectExpr("*", *aliased(neighbours))
     return with_formulas(placed, filled).drop("_at", *neighbours)
 
 
@@ -106,11 +102,7 @@ def interpolate_by_date(quotes: DataFrame) -> DataFrame:
 def carry_values(quotes: DataFrame) -> DataFrame:
     """Fill gaps with the last quoted value, or with the first one where none came before."""
     return with_formulas(
-        quotes,
-        {
-            name: f"coalesce({name}, {nearest_before(name)}, {nearest_after(name)})"
-            for name in MEASURES
-        },
+        quotes, {name: f"coalesce({last_known(name)}, {next_known(name)})" for name in MEASURES}
     )
 
 
@@ -127,4 +119,5 @@ def clean_bars(
     typed: DataFrame, order: Sequence[str] = ("row_id",), fill: Fill = interpolate_by_position
 ) -> DataFrame:
     """One gap-filled bar per asset and day, from typed rows whose source order is ``order``."""
-    return repair_quotes(first_quotes(typed, order), fill).selectExpr(*BAR_COLUMNS)
+    quotes = first_quotes(typed, order).selectExpr(*BAR_COLUMNS)
+    return repair_quotes(by_asset(quotes), fill)

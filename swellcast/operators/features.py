@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from swellcast.functions.formulas import finite, with_formulas
-from swellcast.operators import indicators
-from swellcast.operators.labels import labelled, with_label
+from swellcast.functions.formulas import quoted, with_formulas
+from swellcast.operators.indicators import (
+    FORWARD_LABEL,
+    LOOKBACK_BARS,
+    TRAILING_FAMILIES,
+    WHOLE_HISTORY_FAMILIES,
+    with_indicators,
+)
+from swellcast.operators.labels import labelled
 from swellcast.operators.series import among_last
 from swellcast.schema import (
     ASSET,
@@ -23,31 +29,11 @@ from swellcast.schema import (
 OUTCOME_COLUMNS = {LABEL, CLASS, "label_threshold", SCORE, PREDICTED_CLASS, "probability"}
 
 
-def _with_whole_history_indicators(bars: DataFrame) -> DataFrame:
-    return indicators.with_smoothed_trend(indicators.with_calendar(bars))
-
-
-def _with_trailing_indicators(bars: DataFrame) -> DataFrame:
-    return (
-        bars.transform(indicators.with_returns)
-        .transform(indicators.with_ranges)
-        .transform(indicators.with_liquidity)
-        .transform(indicators.with_close_statistics)
-        .transform(indicators.with_volume_statistics)
-        .transform(indicators.with_return_volatility)
-    )
-
-
 def _in_store_order(features: DataFrame) -> DataFrame:
-    """Order the columns, other ones last, and blank whatever overflowed on extreme quotes."""
-    present = features.columns
-    not_doubles = {*BAR_KEY, "timestamp", *CALENDAR_COLUMNS}
-    known = [
-        name if name in not_doubles else f"{finite(name)} AS {name}"
-        for name in STORE_COLUMNS
-        if name in present
-    ]
-    return features.selectExpr(*known, *(name for name in present if name not in STORE_COLUMNS))
+    """Order the columns as the store does, with any others after them."""
+    place = {name: index for index, name in enumerate(STORE_COLUMNS)}
+    names = sorted(features.columns, key=lambda name: place.get(name, len(place)))
+    return features.selectExpr(*map(quoted, names))
 
 
 def last_bars(bars: DataFrame, count: int) -> DataFrame:
@@ -63,9 +49,8 @@ def latest_stored_rows(store: DataFrame, count: int) -> DataFrame:
 
 def bar_features(bars: DataFrame) -> DataFrame:
     """Every bar with all indicators and its label, which is null on an asset's newest bars."""
-    return _in_store_order(
-        with_label(_with_trailing_indicators(_with_whole_history_indicators(bars)))
-    )
+    families = [*WHOLE_HISTORY_FAMILIES, *TRAILING_FAMILIES, FORWARD_LABEL]
+    return _in_store_order(with_indicators(bars, *families))
 
 
 def store_rows(bars: DataFrame) -> DataFrame:
@@ -79,8 +64,8 @@ def current_features(bars: DataFrame) -> DataFrame:
     Only the smoothed indicators need the whole history; the costly trailing windows are worked
     out for the last few bars alone.
     """
-    recent = last_bars(_with_whole_history_indicators(bars), indicators.LOOKBACK_BARS)
-    return _in_store_order(last_bars(_with_trailing_indicators(recent), 1))
+    recent = last_bars(with_indicators(bars, *WHOLE_HISTORY_FAMILIES), LOOKBACK_BARS)
+    return _in_store_order(last_bars(with_indicators(recent, *TRAILING_FAMILIES), 1))
 
 
 def numeric_features(rows: DataFrame) -> list[str]:

@@ -1,149 +1,231 @@
-"""Technical indicators. Each function takes clean bars and adds a family of columns.
+"""Technical indicators of clean bars, declared family by family.
 
-Trailing windows accept a short history and skip nulls. A zero divisor gives null.
+Trailing windows accept a short history and skip nulls. A zero divisor gives null, and so does a
+result too large for a double.
 """
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 
 from swellcast.functions.dates import calendar_fields, day_number
-from swellcast.functions.formulas import double, finite, with_formulas
-from swellcast.operators.series import IN_ORDER, trailing
-from swellcast.operators.smoothing import DecayingSum, with_decaying_sums
-from swellcast.schema import DATE, ROLLING_LENGTHS
+from swellcast.functions.formulas import aliased, double, finite
+from swellcast.operators.series import IN_ORDER, ahead, trailing
+from swellcast.operators.smoothing import BAR_NUMBER, DecayingSum, with_decaying_sums
+from swellcast.schema import DATE, LABEL, LABEL_HORIZON, ROLLING_LENGTHS
 
 # Small constants that keep logarithms and divisors away from zero.
 TINY = "1e-9D"
 TINY_RANGE = "1e-6D"
 
-# Indicator lengths, in bars.
+# The spans of the exponential averages and the length of the relative strength index, in bars.
 FAST_SPAN = 12
 SLOW_SPAN = 26
 RSI_BARS = 14
 
-# How many bars, the current one included, the indicators that are not smoothed can see.
+# How many bars, the current one included, the trailing families can see.
 LOOKBACK_BARS = max(ROLLING_LENGTHS) + 1
 
 
+@dataclass(frozen=True, kw_only=True)
+class Family:
+    """Related indicators as formulas. Each group can use the names that those before it define.
+
+    Families are declared rather than chained because every window pass copies each row: computed
+    together, any number of them share the same few passes.
+    """
+
+    # Values taken from other bars.
+    lags: dict[str, str] = field(default_factory=dict)
+    # Sums over the whole history in which older bars count for less.
+    sums: dict[str, DecayingSum] = field(default_factory=dict)
+    # Aggregates over frames of bars.
+    frames: dict[str, str] = field(default_factory=dict)
+    # The columns that the family adds.
+    columns: dict[str, str]
+
+
+def with_indicators(bars: DataFrame, *families: Family) -> DataFrame:
+    """Add the columns of ``families`` to clean bars."""
+
+    def merged(group: str) -> dict:
+        return {name: item for family in families for name, item in getattr(family, group).items()}
+
+    lags, sums, frames = merged("lags"), merged("sums"), merged("frames")
+    rows = bars.selectExpr("*", *aliased(lags))
+    if sums:
+        rows = with_decaying_sums(rows, sums)
+    rows = rows.selectExpr("*", *aliased(frames))
+    return rows.selectExpr("*", *aliased(merged("columns"))).drop(*lags, *sums, *frames)
+
+
 def log_price(close: str) -> str:
     """The logarithm of a price, with a floor under prices of zero or less."""
     return f"ln(if({close} < {TINY}, {TINY}, {close}))"
 
 
-def with_log_return(bars: DataFrame) -> DataFrame:
-    """Add ``log_return``, the change in log price since the previous bar, unless it is there."""
-    if "log_return" in bars.columns:
-        return bars
-    level = log_price("close")
-    return with_formulas(bars, {"log_return": f"{level} - lag({level}) {IN_ORDER}"})
+def _finite(formulas: dict[str, str]) -> dict[str, str]:
+    return {name: finite(formula) for name, formula in formulas.items()}
 
 
-def with_returns(bars: DataFrame) -> DataFrame:
-    """Add the log return and the simple returns over 1, 3 and 7 bars."""
-    lags = {"pct_change_close": 1, "momentum_3": 3, "momentum_7": 7}
-    return with_formulas(
-        with_log_return(bars),
-        {
-            name: finite(f"try_divide(close, lag(close, {lag}) {IN_ORDER}) - 1")
-            for name, lag in lags.items()
-        },
-    )
-
-
-def with_close_statistics(bars: DataFrame) -> DataFrame:
-    """Add moving averages and deviations of the close, and the width of its Bollinger bands."""
-    formulas = {}
-    for length in ROLLING_LENGTHS:
-        formulas[f"close_ma_{length}"] = f"avg(close) {trailing(length)}"
-        formulas[f"close_std_{length}"] = f"stddev_samp(close) {trailing(length)}"
-    formulas["bollinger_bandwidth_20"] = (
-        f"try_divide(4 * stddev_samp(close) {trailing(20)}, avg(close) {trailing(20)} + {TINY})"
-    )
-    return with_formulas(bars, formulas)
-
-
-def with_return_volatility(bars: DataFrame) -> DataFrame:
-    """Add trailing deviations of log returns, not annualised, and the ratio of week to month."""
-    deviations = {
-        f"return_std_{length}": f"stddev_samp(log_return) {trailing(length)}"
-        for length in ROLLING_LENGTHS
-    }
-    ratio = {"volatility_ratio": f"return_std_7 / (return_std_30 + {TINY})"}
-    return with_formulas(with_formulas(with_log_return(bars), deviations), ratio)
-
-
-def with_volume_statistics(bars: DataFrame) -> DataFrame:
-    """Add moving averages of volume and the bar's z-score within its last seven."""
-    formulas = {f"volume_ma_{n}": f"avg(volume) {trailing(n)}" for n in ROLLING_LENGTHS}
-    formulas["_spread"] = f"stddev_samp(volume) {trailing(7)}"
-    # The mean of equal volumes can be a last digit off, which the tiny divisor would blow up.
-    score = f"if(_spread = 0, 0D, (volume - volume_ma_7) / (_spread + {TINY}))"
-    return with_formulas(with_formulas(bars, formulas), {"volume_zscore_7": score}).drop("_spread")
-
-
-def with_ranges(bars: DataFrame) -> DataFrame:
-    """Add the bar's range and body, its true range, and the plain 14-bar mean of true range."""
-    above, below = "abs(high - _previous)", "abs(low - _previous)"
-    formulas = {
-        "price_range": "high - low",
-        "normalized_range": f"try_divide(high - low, close + {TINY})",
-        "body_size": "close - open",
-        # greatest() skips nulls, but a true range needs all its inputs.
-        "true_range": f"nvl2({above} + {below}, greatest(high - low, {above}, {below}), NULL)",
-    }
-    ranges = with_formulas(with_formulas(bars, {"_previous": f"lag(close) {IN_ORDER}"}), formulas)
-    return with_formulas(ranges, {"atr_14": f"avg(true_range) {trailing(14)}"}).drop("_previous")
-
-
-def with_liquidity(bars: DataFrame) -> DataFrame:
-    """Add volume relative to price range and to market value, its trend, and log market value."""
-    turnover = f"try_divide(volume, market_cap + {TINY})"
-    return with_formulas(
-        bars,
-        {
-            "liquidity_ratio": f"try_divide(volume, high - low + {TINY_RANGE})",
-            "volume_to_market_cap": turnover,
-            "liquidity_trend_5": f"avg({turnover}) {trailing(5)}",
-            "log_market_cap": f"ln(market_cap + {TINY})",
-        },
-    )
-
-
-def with_calendar(bars: DataFrame) -> DataFrame:
-    """Add calendar fields and ``days_since_listing``, which counts the asset's earlier bars."""
-    return with_formulas(
-        bars,
-        {
-            "date_ordinal": day_number(DATE),
-            **calendar_fields(DATE),
-            "days_since_listing": f"row_number() {IN_ORDER} - 1",
-        },
-    )
+def _earlier_closes(*distances: int) -> dict[str, str]:
+    return {f"_close_{distance}": f"lag(close, {distance}) {IN_ORDER}" for distance in distances}
 
 
-def with_smoothed_trend(bars: DataFrame) -> DataFrame:
-    """Add fast and slow exponential averages, their difference (MACD) and relative strength.
+def _rolling(name: str, aggregate: str, *lengths: int) -> dict[str, str]:
+    return {f"_{name}_{length}": f"{aggregate} {trailing(length)}" for length in lengths}
 
-    An average starts at the first close. It is computed as the close minus the part of earlier
-    moves that it has not caught up with, so a price that stands still has exactly its own value
-    as average and a MACD of exactly 0. Gains and losses start at the first move, and relative
-    strength is shown once fourteen moves have been seen.
-    """
-    fast, slow = (1 - 2 / (span + 1) for span in (FAST_SPAN, SLOW_SPAN))
-    divisor = f"if(_moves = 1, 1, {RSI_BARS})"
-    sums = {
-        "_fast_lag": DecayingSum(f"_move * {double(fast)}", fast),
-        "_slow_lag": DecayingSum(f"_move * {double(slow)}", slow),
-        "_gain": DecayingSum(f"greatest(_move, 0D) / {divisor}", 1 - 1 / RSI_BARS),
-        "_loss": DecayingSum(f"greatest(-_move, 0D) / {divisor}", 1 - 1 / RSI_BARS),
-    }
-    moves = {"_move": f"close - lag(close) {IN_ORDER}", "_moves": f"row_number() {IN_ORDER} - 1"}
-    strength = f"100 - 100 / (1 + _gain / (_loss + {TINY}))"
-    return with_formulas(
-        with_decaying_sums(with_formulas(bars, moves), sums),
+
+_LOG_RETURN = {"_return": f"{log_price('close')} - lag({log_price('close')}) {IN_ORDER}"}
+
+# The log return, and the simple returns over 1, 3 and 7 bars.
+RETURNS = Family(
+    lags=_LOG_RETURN | _earlier_closes(1, 3, 7),
+    columns={
+        "log_return": "_return",
+        "pct_change_close": finite("try_divide(close, _close_1) - 1"),
+        "momentum_3": finite("try_divide(close, _close_3) - 1"),
+        "momentum_7": finite("try_divide(close, _close_7) - 1"),
+    },
+)
+
+# Moving averages and deviations of the close, and the width of its Bollinger bands.
+CLOSE_STATISTICS = Family(
+    frames=_rolling("close_ma", "avg(close)", *ROLLING_LENGTHS, 20)
+    | _rolling("close_std", "stddev_samp(close)", *ROLLING_LENGTHS, 20),
+    columns=_finite(
+        {
+            f"{statistic}_{length}": f"_{statistic}_{length}"
+            for length in ROLLING_LENGTHS
+            for statistic in ("close_ma", "close_std")
+        }
+        | {"bollinger_bandwidth_20": f"try_divide(4 * _close_std_20, _close_ma_20 + {TINY})"}
+    ),
+)
+
+# Trailing deviations of log returns, not annualised, and the ratio of week to month.
+RETURN_VOLATILITY = Family(
+    lags=_LOG_RETURN,
+    frames=_rolling("return_std", "stddev_samp(_return)", *ROLLING_LENGTHS),
+    columns={f"return_std_{length}": f"_return_std_{length}" for length in ROLLING_LENGTHS}
+    | {"volatility_ratio": f"_return_std_7 / (_return_std_30 + {TINY})"},
+)
+
+# Moving averages of volume, and the bar's z-score among its last seven. The mean of equal volumes
+# can be a last digit off, which the tiny divisor would blow up, so their score is set to 0.
+VOLUME_STATISTICS = Family(
+    frames=_rolling("volume_ma", "avg(volume)", *ROLLING_LENGTHS)
+    | _rolling("volume_std", "stddev_samp(volume)", 7),
+    columns=_finite(
+        {f"volume_ma_{length}": f"_volume_ma_{length}" for length in ROLLING_LENGTHS}
+        | {
+            "volume_zscore_7": (
+                f"if(_volume_std_7 = 0, 0D, (volume - _volume_ma_7) / (_volume_std_7 + {TINY}))"
+            )
+        }
+    ),
+)
+
+# greatest() skips nulls, but a true range needs all its inputs.
+_TRUE_RANGE = """CASE WHEN high + low + _close_1 IS NOT NULL
+    THEN greatest(high - low, abs(high - _close_1), abs(low - _close_1))
+END"""
+
+# The bar's range and body, its true range, and the plain 14-bar mean of true range.
+RANGES = Family(
+    lags=_earlier_closes(1),
+    frames=_rolling("atr", f"avg({_TRUE_RANGE})", 14),
+    columns=_finite(
+        {
+            "price_range": "high - low",
+            "normalized_range": f"try_divide(high - low, close + {TINY})",
+            "body_size": "close - open",
+            "true_range": _TRUE_RANGE,
+            "atr_14": "_atr_14",
+        }
+    ),
+)
+
+_TURNOVER = f"try_divide(volume, market_cap + {TINY})"
+
+# Volume relative to price range and to market value, its trend, and log market value.
+LIQUIDITY = Family(
+    frames=_rolling("turnover", f"avg({_TURNOVER})", 5),
+    columns={
+        "liquidity_ratio": finite(f"try_divide(volume, high - low + {TINY_RANGE})"),
+        "volume_to_market_cap": finite(_TURNOVER),
+        "liquidity_trend_5": finite("_turnover_5"),
+        "log_market_cap": f"ln(market_cap + {TINY})",
+    },
+)
+
+# Calendar fields. Despite its name, days_since_listing counts the asset's earlier bars.
+CALENDAR = Family(
+    lags=BAR_NUMBER,
+    columns={
+        "date_ordinal": day_number(DATE),
+        **calendar_fields(DATE),
+        "days_since_listing": "_bar",
+    },
+)
+
+_MOVE = "(close - _close_1)"
+
+
+def _shortfall(span: int) -> DecayingSum:
+    """The part of all moves so far that an exponential average has not caught up with."""
+    decay = 1 - 2 / (span + 1)
+    return DecayingSum(f"{_MOVE} * {double(decay)}", decay)
+
+
+def _mean_rise(move: str) -> DecayingSum:
+    """The smoothed positive part of ``move``, starting from the whole of the first one."""
+    return DecayingSum(f"greatest({move}, 0D) / if(_bar = 1, 1, {RSI_BARS})", 1 - 1 / RSI_BARS)
+
+
+# Fast and slow exponential averages that start at the first close, and their difference. Worked
+# out from moves, a price that stands still has exactly itself as average and a MACD of exactly 0.
+EXPONENTIAL_AVERAGES = Family(
+    lags=BAR_NUMBER | _earlier_closes(1),
+    sums={"_fast_shortfall": _shortfall(FAST_SPAN), "_slow_shortfall": _shortfall(SLOW_SPAN)},
+    columns=_finite(
         {
-            "ema_12": "close - _fast_lag",
-            "ema_26": "close - _slow_lag",
-            "macd": "nvl2(close, _slow_lag - _fast_lag, NULL)",
-            "rsi_14": f"if(_moves >= {RSI_BARS} AND close IS NOT NULL, {strength}, NULL)",
-        },
-    ).drop(*moves, *sums)
+            "ema_12": "close - _fast_shortfall",
+            "ema_26": "close - _slow_shortfall",
+            "macd": "nvl2(close, _slow_shortfall - _fast_shortfall, NULL)",
+        }
+    ),
+)
+
+# The relative strength index, shown once fourteen moves have been seen.
+RELATIVE_STRENGTH = Family(
+    lags=BAR_NUMBER | _earlier_closes(1),
+    sums={"_gain": _mean_rise(_MOVE), "_loss": _mean_rise(f"-{_MOVE}")},
+    columns={
+        "rsi_14": f"""CASE WHEN _bar >= {RSI_BARS} AND close IS NOT NULL
+            THEN nanvl(100 - 100 / (1 + _gain / (_loss + {TINY})), NULL)
+        END"""
+    },
+)
+
+
+def forward_volatility(name: str, horizon: int) -> Family:
+    """The sample deviation of the next ``horizon`` log returns; null unless all of them exist."""
+    if horizon < 2:
+        raise ValueError(f"horizon must be at least 2 bars, got {horizon}")
+    frame = ahead(horizon)
+    deviation = f"if(count(_return) {frame} = {horizon}, stddev_samp(_return) {frame}, NULL)"
+    return Family(lags=_LOG_RETURN, frames={f"_{name}": deviation}, columns={name: f"_{name}"})
+
+
+FORWARD_LABEL = forward_volatility(LABEL, LABEL_HORIZON)
+
+WHOLE_HISTORY_FAMILIES = (CALENDAR, EXPONENTIAL_AVERAGES, RELATIVE_STRENGTH)
+TRAILING_FAMILIES = (
+    RETURNS,
+    CLOSE_STATISTICS,
+    RETURN_VOLATILITY,
+    VOLUME_STATISTICS,
+    RANGES,
+    LIQUIDITY,
+)

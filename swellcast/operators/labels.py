@@ -7,25 +7,16 @@ from pyspark.sql import functions as F
 
 from swellcast.functions.dates import calendar_fields
 from swellcast.functions.formulas import with_formulas
-from swellcast.operators.indicators import with_log_return
+from swellcast.operators.indicators import FORWARD_LABEL, forward_volatility, with_indicators
 from swellcast.operators.quantiles import exact_quantile
-from swellcast.operators.series import ahead
-from swellcast.schema import ASSET, BAR_KEY, CLASS, DATE, LABEL, LABEL_HORIZON
+from swellcast.schema import ASSET, BAR_KEY, CLASS, DATE, LABEL
 
 HIGH_QUANTILE = 0.8
 
 
-def forward_volatility(horizon: int) -> str:
-    """The sample deviation of the next ``horizon`` log returns; null unless all of them exist."""
-    if horizon < 2:
-        raise ValueError(f"horizon must be at least 2 bars, got {horizon}")
-    frame = ahead(horizon)
-    return f"if(count(log_return) {frame} = {horizon}, stddev_samp(log_return) {frame}, NULL)"
-
-
 def with_label(bars: DataFrame) -> DataFrame:
     """Add the label: the volatility of the seven bars after each bar."""
-    return with_formulas(with_log_return(bars), {LABEL: forward_volatility(LABEL_HORIZON)})
+    return with_indicators(bars, FORWARD_LABEL)
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -40,10 +31,10 @@ def bar_labels(bars: DataFrame) -> DataFrame:
 
 def horizon_labels(bars: DataFrame, horizons: Sequence[int] = (3, 7, 14, 30)) -> DataFrame:
     """One row per bar and horizon for which the forward volatility is known."""
-    wide = {f"_ahead_{horizon}": forward_volatility(horizon) for horizon in horizons}
-    pairs = ", ".join(f"{horizon}, _ahead_{horizon}" for horizon in horizons)
+    families = [forward_volatility(f"ahead_{horizon}", horizon) for horizon in horizons]
+    pairs = ", ".join(f"{horizon}, ahead_{horizon}" for horizon in horizons)
     return (
-        with_formulas(with_log_return(bars), wide)
+        with_indicators(bars, *families)
         .selectExpr(*BAR_KEY, f"stack({len(horizons)}, {pairs}) AS (horizon, future_volatility)")
         .where("future_volatility IS NOT NULL")
     )

@@ -6,6 +6,9 @@ partitioning and one ordering, which lets a chain of them run on a single shuffl
 Frames count bars, not days.
 """
 
+from pyspark.sql import DataFrame
+
+from swellcast.runtime import partition_for_work
 from swellcast.schema import ASSET, DATE
 
 _SERIES = f"PARTITION BY {ASSET} ORDER BY {DATE} NULLS LAST"
@@ -15,6 +18,11 @@ SO_FAR = f"OVER ({_SERIES} ROWS UNBOUNDED PRECEDING)"
 WHOLE_ASSET = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
+def by_asset(quotes: DataFrame) -> DataFrame:
+    """Bring each asset's rows together: the one shuffle that all the windows here share."""
+    return partition_for_work(quotes, ASSET)
+
+
 def trailing(length: int) -> str:
     """The bar and up to ``length - 1`` bars before it."""
     return f"OVER ({_SERIES} ROWS {length - 1} PRECEDING)"
@@ -25,12 +33,12 @@ def ahead(length: int) -> str:
     return f"OVER ({_SERIES} ROWS BETWEEN 1 FOLLOWING AND {length} FOLLOWING)"
 
 
-def nearest_before(formula: str) -> str:
-    """The last non-null value of ``formula`` on an earlier bar."""
-    return f"lag({formula}) IGNORE NULLS {IN_ORDER}"
+def last_known(formula: str) -> str:
+    """The last non-null value of ``formula`` up to and including the bar."""
+    return f"last({formula}, true) {SO_FAR}"
 
 
-def nearest_after(formula: str) -> str:
+def next_known(formula: str) -> str:
     """The first non-null value of ``formula`` on a later bar.
 
     ``lead`` finds it in linear time; ``first`` over an open-ended frame would be quadratic.

@@ -11,10 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from swellcast.functions.formulas import double, with_formulas
+from swellcast.functions.formulas import aliased, double
 from swellcast.operators.series import IN_ORDER
 from swellcast.schema import ASSET
 
+BAR_NUMBER = {"_bar": f"row_number() {IN_ORDER} - 1"}
+
 BLOCK_BARS = 1024
 
 # A block's weights must span far less than the range of a double, to leave room for the values.
@@ -31,7 +33,7 @@ class DecayingSum(NamedTuple):
 def with_decaying_sums(
     bars: DataFrame, sums: Mapping[str, DecayingSum], block_bars: int = BLOCK_BARS
 ) -> DataFrame:
-    """Add one column per entry of ``sums``, each starting from 0 before an asset's first bar."""
+    """Add a column per entry of ``sums`` to bars that have the column of ``BAR_NUMBER``."""
     if not all(0 < decay <= 1 for _, decay in sums.values()):
         raise ValueError("decay must be above 0 and at most 1")
     fastest = min(decay for _, decay in sums.values())
@@ -44,22 +46,19 @@ def with_decaying_sums(
     before = f"""OVER (
         PARTITION BY {ASSET} ORDER BY _block, _bar ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )"""
-    block_total = f"if({step} = {block_bars - 1}, struct({', '.join(sums)}), NULL)"
-
     weights, within_block, overall = {}, {}, {}
     for name, (term, decay) in sums.items():
-        weight = f"{name}_weight"
+        weight, part = f"{name}_weight", f"{name}_part"
         weights[weight] = f"power({double(decay)}, {step} + 1)"
-        within_block[name] = f"{weight} * sum(coalesce({term}, 0D) / {weight}) {in_block}"
-        carry_over = f"(past, block) -> past * {double(decay**block_bars)} + block.{name}"
-        overall[name] = f"{name} + {weight} * aggregate(_earlier_blocks, 0D, {carry_over})"
+        within_block[part] = f"{weight} * sum(coalesce({term}, 0D) / {weight}) {in_block}"
+        carry_over = f"(past, block) -> past * {double(decay**block_bars)} + block.{part}"
+        overall[name] = f"{part} + {weight} * aggregate(_earlier_blocks, 0D, {carry_over})"
+    block_total = f"if({step} = {block_bars - 1}, struct({', '.join(within_block)}), NULL)"
 
-    for formulas in (
-        {"_bar": f"row_number() {IN_ORDER} - 1"},
-        {"_block": f"_bar div {block_bars}", **weights},
-        within_block,
-        {"_earlier_blocks": f"collect_list({block_total}) {before}"},
-        overall,
-    ):
-        bars = with_formulas(bars, formulas)
-    return bars.drop("_bar", "_block", "_earlier_blocks", *weights)
+    return (
+        bars.selectExpr("*", f"_bar div {block_bars} AS _block", *aliased(weights))
+        .selectExpr("*", *aliased(within_block))
+        .selectExpr("*", f"collect_list({block_total}) {before} AS _earlier_blocks")
+        .selectExpr("*", *aliased(overall))
+        .drop("_block", "_earlier_blocks", *weights, *within_block)
+    )

@@ -1,62 +1,61 @@
 """Indicator families and labels, each over all clean bars."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.operators import features, indicators, labels
 from swellcast.queries import inputs
-from swellcast.schema import BAR_KEY, MEASURES
+from swellcast.schema import BAR_KEY
 
 
-def _family(spark: SparkSession, data_dir: str, add: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The bars' keys and what ``add`` computes. Measures that it does not need are never read."""
-    return add(inputs.bars(spark, data_dir)).drop(*MEASURES, "timestamp")
+def _family(spark: SparkSession, data_dir: str, family: indicators.Family) -> DataFrame:
+    """The bars' keys and one family's columns. Measures that it does not need are never read."""
+    bars = indicators.with_indicators(inputs.bars(spark, data_dir), family)
+    return bars.selectExpr(*BAR_KEY, *family.columns)
 
 
 def returns_and_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's log return, simple return and 3- and 7-bar momentum."""
-    return _family(spark, data_dir, indicators.with_returns)
+    return _family(spark, data_dir, indicators.RETURNS)
 
 
 def rolling_close_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, moving deviations and Bollinger bandwidth of the close."""
-    return _family(spark, data_dir, indicators.with_close_statistics)
+    return _family(spark, data_dir, indicators.CLOSE_STATISTICS)
 
 
 def rolling_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing realised volatility over four windows, and the ratio of short to long."""
-    return _family(spark, data_dir, indicators.with_return_volatility).drop("log_return")
+    return _family(spark, data_dir, indicators.RETURN_VOLATILITY)
 
 
 def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages of volume, and how unusual each bar's volume is."""
-    return _family(spark, data_dir, indicators.with_volume_statistics)
+    return _family(spark, data_dir, indicators.VOLUME_STATISTICS)
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast and slow exponential averages of the close, and their difference."""
-    return _family(spark, data_dir, indicators.with_smoothed_trend).drop("rsi_14")
+    return _family(spark, data_dir, indicators.EXPONENTIAL_AVERAGES)
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index of the close."""
-    return _family(spark, data_dir, indicators.with_smoothed_trend).select(*BAR_KEY, "rsi_14")
+    return _family(spark, data_dir, indicators.RELATIVE_STRENGTH)
 
 
 def range_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's range, body, true range and average true range."""
-    return _family(spark, data_dir, indicators.with_ranges)
+    return _family(spark, data_dir, indicators.RANGES)
 
 
 def liquidity_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume relative to price range and to market value, with a short trend."""
-    return _family(spark, data_dir, indicators.with_liquidity)
+    return _family(spark, data_dir, indicators.LIQUIDITY)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's calendar fields and the age of its listing."""
-    return _family(spark, data_dir, indicators.with_calendar)
+    return _family(spark, data_dir, indicators.CALENDAR)
 
 
 def current_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.operators import forecast_log, metrics, risk, trials
-from swellcast.operators.indicators import with_return_volatility
-from swellcast.operators.labels import labelled, with_label
+from swellcast.operators.indicators import FORWARD_LABEL, RETURN_VOLATILITY, with_indicators
+from swellcast.operators.labels import labelled
 from swellcast.queries import inputs
 from swellcast.runtime import materialize, scratch_path
 from swellcast.sources import tables
@@ -47,7 +47,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, whether the logged forecasts beat repeating its recent volatility."""
-    outcomes = labelled(with_label(with_return_volatility(inputs.bars(spark, data_dir))))
+    bars = inputs.bars(spark, data_dir)
+    outcomes = labelled(with_indicators(bars, RETURN_VOLATILITY, FORWARD_LABEL))
     log = tables.forecasts(spark, data_dir)
     return metrics.forecast_skill(forecast_log.score_pairs(log, outcomes))
 

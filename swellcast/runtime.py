@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.sources.folders import Folder
+from swellcast.sources.outputs import write_table
 
 T = TypeVar("T")
 
@@ -34,6 +35,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a step that costs far more than the size of its rows suggests.
+
+    Adaptive execution merges partitions by their bytes. That is welcome when there are many, but
+    when there is only about one per core it would leave cores idle.
+    """
+    spark = rows.sparkSession
+    width = shuffle_width(spark)
+    if width <= 2 * spark.sparkContext.defaultParallelism:
+        return rows.repartition(width, *keys)
+    return rows.repartition(*keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, named by ``spark.checkpoint.dir``, that every executor can reach.
 
@@ -69,10 +83,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table outlives lost executors, fixes the outcome of sampled partitioning,
     lets later steps read single columns, and gives the optimizer a true size to plan joins with.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager

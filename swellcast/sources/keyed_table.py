@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellcast.functions.formulas import with_formulas
+from swellcast.runtime import partition_for_work
 from swellcast.sources.folders import Folder
+from swellcast.sources.outputs import parquet_writer
 
 VERSION = "_version"
 
 _COMPLETE = "_SUCCESS"
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(snapshot|changes)-(\d+)")
 
 
@@ -137,7 +140,7 @@ class KeyedTable:
     def _newest(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
         """Each key's newest row, left partitioned by ``cluster_by`` for the reader to reuse."""
         age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {VERSION} DESC)"
-        aged = with_formulas(rows.repartition(*cluster_by), {"_age": age})
+        aged = with_formulas(partition_for_work(rows, *cluster_by), {"_age": age})
         return aged.where("_age = 1").drop("_age")
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
@@ -147,6 +150,5 @@ class KeyedTable:
         return rows
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.mode("overwrite").parquet(f"{self.path}/{name}")
+        parquet_writer(rows).option(_MARK_COMPLETE, "true").save(f"{self.path}/{name}")
         self._schema = rows.schema

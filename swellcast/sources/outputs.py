@@ -4,13 +4,22 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that overwrites, and builds no dictionaries for doubles, which hardly repeat."""
+    dictionaries = {
+        f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind != "double"
+    }
+    options = {"parquet.enable.dictionary": "false", **dictionaries}
+    return rows.write.format("parquet").mode("overwrite").options(**options)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it, so later steps need not compute it again."""
-    rows.write.mode("overwrite").parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
