@@ -56,11 +56,13 @@ def permutation_importance(
     baseline = regression_metrics(model.predict_encoded(encoded)).first()
     baseline_r2 = F.lit(baseline.r2).cast("double")
 
-    traded = (f"if(slot = {slot}, donor, {INPUTS})[{slot}]" for slot in range(len(names)))
+    traded = f"""concat(
+        slice({INPUTS}, 1, slot), slice(donor, slot + 1, 1), slice({INPUTS}, slot + 2, {len(names)})
+    )"""
     variants = (
         with_donor(encoded, baseline.n, repeats, seed)
         .withColumn("slot", F.explode(F.lit(used).cast("array<int>")))
-        .selectExpr("slot", "repeat", LABEL, f"array({', '.join(traded)}) AS {INPUTS}")
+        .selectExpr("slot", "repeat", LABEL, f"{traded} AS {INPUTS}")
     )
     drop = baseline_r2 - F.col("r2")
     one_row_per_input = (

@@ -75,10 +75,13 @@ def fit_scaling(
 
 def scaled(name: str, scaling: Scaling) -> str:
     """The formula for one centred and scaled feature. Nothing is clipped."""
+    mean, scale, fill = scaling
     value = quoted(name)
-    if scaling.fill is not None:
-        value = f"coalesce({finite(value)}, {double(scaling.fill)})"
-    return f"({value} - {double(scaling.mean)}) / {double(scaling.scale)}"
+    if fill is not None:
+        value = f"nanvl(coalesce({value}, {double(fill)}), {double(fill)})"
+    # A product needs no check for a zero divisor, which keeps a wide row's code small enough for
+    # the JVM to compile.
+    return f"({value} - {double(mean)}) * {double(1 / scale)}"
 
 
 def standardize(rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
