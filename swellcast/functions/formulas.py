@@ -4,15 +4,26 @@ Wide projections are stated as formulas because each reaches the JVM in one call
 expression built from ``Column`` operators takes dozens.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns, given as ``{name: formula}``, in a single projection."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+def with_formulas(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns. Each step is ``{name: formula}`` and can read the steps before it."""
+    for formulas in filter(None, steps):
+        if formulas.keys().isdisjoint(rows.columns):
+            rows = rows.selectExpr("*", *aliased(formulas))
+        else:
+            rows = rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    return rows
+
+
+def with_finite(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Turn NaN and infinities into null in those of ``columns`` that hold doubles."""
+    doubles = [name for name, kind in rows.dtypes if name in columns and kind == "double"]
+    return with_formulas(rows, {name: finite(quoted(name)) for name in doubles})
 
 
 def aliased(formulas: Mapping[str, str]) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,9 @@ from swellcast.sources.outputs import report_rows, write_json
 
 SEED = 42
 
+# Every task sends a histogram per tree node, which outweighs the work on fewer rows than this.
+TASK_ROWS = 20_000
+
 _TARGET = "_target"
 _OUTPUT = "_output"
 
@@ -96,21 +100,15 @@ class Model:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the task's outputs to every row. Null inputs and unseen assets are scored too."""
-        return self.predict_encoded(self.preparation.encode(rows))
+        return self.predict_vectors(self.preparation.vectorize(rows))
 
-    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
-        """:meth:`predict` for rows that the preparation has encoded already."""
-        scored = self.trees.transform(self.preparation.vectorize(encoded))
+    def predict_vectors(self, vectors: DataFrame) -> DataFrame:
+        """:meth:`predict` for rows that the preparation has vectorized already."""
+        scored = self.trees.transform(vectors)
         if self.task is CLASSIFICATION:
             scored = scored.withColumn(_OUTPUT, vector_to_array(scored[_OUTPUT])[1])
         return with_formulas(scored, self.task.outputs).drop(VECTOR, _OUTPUT)
 
-    def used_inputs(self) -> set[str]:
-        """The inputs that some tree splits on; no other can change a prediction."""
-        names = self.preparation.input_names
-        # Every slot past the numeric ones belongs to the asset, which is the last input.
-        return {names[min(slot, len(names) - 1)] for slot in self.trees.featureImportances.indices}
-
     def loss_per_round(self, rows: DataFrame) -> list[float]:
         """Half a regressor's mean squared error on its target, after 1, 2, ... trees."""
         examples = _examples(rows, self.task, self.preparation)
@@ -146,8 +144,7 @@ class Model:
 
 
 def _examples(rows: DataFrame, task: Task, preparation: Preparation) -> DataFrame:
-    vectors = preparation.vectorize(preparation.encode(rows))
-    return vectors.selectExpr(VECTOR, f"{task.target} AS {_TARGET}")
+    return preparation.vectorize(rows).selectExpr(VECTOR, f"{task.target} AS {_TARGET}")
 
 
 @dataclass(frozen=True)
@@ -187,8 +184,11 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Learn the preparation from ``train`` and keep its vectors cached for the ``with`` block."""
     shared_folder(train.sparkSession)
-    preparation = Preparation.fit(train, task.target, encoding)
-    with cached(_examples(train, task, preparation)) as examples:
+    preparation, row_count = concurrently(
+        train.sparkSession, [lambda: Preparation.fit(train, task.target, encoding), train.count]
+    )
+    most_tasks = math.ceil(row_count / TASK_ROWS)
+    with cached(_examples(train, task, preparation).coalesce(most_tasks)) as examples:
         yield TrainingSet(task, preparation, examples)
 
 

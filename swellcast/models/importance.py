@@ -2,43 +2,74 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swellcast.functions.formulas import with_formulas
-from swellcast.models.boosting import SEED, Model
-from swellcast.models.preparation import INPUTS
-from swellcast.operators.metrics import regression_metrics
+from swellcast.functions.aggregates import varies
+from swellcast.functions.formulas import double
+from swellcast.models import rescoring
+from swellcast.models.boosting import REGRESSION, SEED, Model
+from swellcast.models.preparation import SLOTS
+from swellcast.operators.metrics import r_squared
 from swellcast.operators.ordering import top
 from swellcast.runtime import partition_for_work
 from swellcast.schema import ASSET, DATE, LABEL
-from swellcast.sources.outputs import report_rows
+
+cloudpickle.register_pickle_by_value(rescoring)
 
 REPEATS = 10
 
 # Rows trade values within random groups of about this size.
-GROUP_ROWS = 1000
+GROUP_ROWS = 2000
+
+_ERROR_SCHEMA = "input bigint, repeat bigint, baseline double, added double"
 
 
-def with_donor(encoded: DataFrame, row_count: int, repeats: int, seed: int) -> DataFrame:
-    """Repeat the rows, giving each the encoded inputs of a random other row as ``donor``.
+def _squared_errors(
+    model: Model, test: DataFrame, groups: int, repeats: int, seed: int
+) -> DataFrame:
+    """Per group, input and repeat: the ``baseline`` squared error, and what shuffling ``added``.
 
-    Per repeat, a seeded hash deals the rows into small groups and seats each group in a circle in
-    which everyone takes from the next. Every row so gives exactly once, to a row drawn evenly from
-    the whole table, and a retried task deals the same way.
+    A seeded hash deals the rows into the groups, so a row's donor is drawn evenly from the whole
+    table, no asset can make a group large, and a retried task shuffles the same way.
     """
-    groups = max(math.ceil(row_count / GROUP_ROWS), 1)
-    circle = f"PARTITION BY repeat, circle ORDER BY seat, {ASSET}, {DATE}"
-    so_far = f"{circle} ROWS UNBOUNDED PRECEDING"
-    donor = f"coalesce(lead({INPUTS}) OVER ({circle}), nth_value({INPUTS}, 1) OVER ({so_far}))"
-    return (
-        encoded.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS repeat")
-        .transform(with_formulas, {"seat": f"xxhash64({seed}, repeat, {ASSET}, {DATE})"})
-        .transform(with_formulas, {"circle": f"pmod(seat, {groups})"})
-        .transform(partition_for_work, "repeat", "circle")
-        .transform(with_formulas, {"donor": donor})
-        .drop("seat", "circle")
+    trees = [
+        rescoring.tree_arrays(tree.toDebugString, weight, tree.depth)
+        for tree, weight in zip(model.trees.trees, model.trees.treeWeights)
+    ]
+    input_of_slot = np.array(model.preparation.input_of_slot)
+
+    def shuffle_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("seat")
+        labels = rows["label"].to_numpy()
+        values = rows["slots"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        generator = np.random.default_rng([seed, key[0].as_py()])
+        donors = np.array([generator.permutation(len(rows)) for _ in range(repeats)])
+        output, shifts = rescoring.shuffled_outputs(trees, values, input_of_slot, donors)
+        baseline = (np.expm1(output) - labels) ** 2
+        added = ((np.expm1(output + shifts) - labels) ** 2 - baseline).sum(axis=2)
+        repeat, shuffled = np.indices(added.shape)
+        return pa.table(
+            {
+                "input": shuffled.ravel(),
+                "repeat": repeat.ravel(),
+                "baseline": np.full(added.size, baseline.sum()),
+                "added": added.ravel(),
+            }
+        )
+
+    seat = f"xxhash64({seed}, {ASSET}, {DATE})"
+    dealt = model.preparation.encode(test).selectExpr(
+        f"pmod({seat}, {groups}) AS group",
+        f"{seat} AS seat",
+        f"{LABEL} AS label",
+        f"{SLOTS} AS slots",
     )
+    grouped = partition_for_work(dealt, "group").groupBy("group")
+    return grouped.applyInArrow(shuffle_group, _ERROR_SCHEMA)
 
 
 def permutation_importance(
@@ -46,41 +77,38 @@ def permutation_importance(
 ) -> DataFrame:
     """One ranked row per input, with the mean and deviation of its drops in R-squared.
 
-    All inputs and repeats are scored in one job. Each input is encoded on its own, so trading
-    encoded values equals shuffling the raw column. An input that no tree reads is not scored: its
-    drop is exactly 0.
+    All inputs and repeats are scored in one job, which shuffles the test rows once. Each input is
+    encoded on its own, so trading encoded values equals shuffling the raw column.
     """
+    if model.task is not REGRESSION:
+        raise ValueError(f"Importances need a regressor, not a {model.task.name} model.")
+    size, variance = test.selectExpr(
+        "count(*)", f"if({varies(LABEL)}, var_pop({LABEL}), 0D)"
+    ).first()
+    if not size:
+        raise ValueError("There are no test rows to measure importances on.")
+
+    def fit(squared_error: str) -> str:
+        return r_squared(f"({squared_error}) / {size}", double(variance), str(size))
+
     names = model.preparation.input_names
-    used = sorted(names.index(name) for name in model.used_inputs())
-    encoded = model.preparation.encode(test).select(ASSET, DATE, LABEL, INPUTS)
-    baseline = regression_metrics(model.predict_encoded(encoded)).first()
-    baseline_r2 = F.lit(baseline.r2).cast("double")
-
-    traded = f"""concat(
-        slice({INPUTS}, 1, slot), slice(donor, slot + 1, 1), slice({INPUTS}, slot + 2, {len(names)})
-    )"""
-    variants = (
-        with_donor(encoded, baseline.n, repeats, seed)
-        .withColumn("slot", F.explode(F.lit(used).cast("array<int>")))
-        .selectExpr("slot", "repeat", LABEL, f"{traded} AS {INPUTS}")
-    )
-    drop = baseline_r2 - F.col("r2")
-    one_row_per_input = (
-        regression_metrics(model.predict_encoded(variants), by=["slot", "repeat"])
-        .groupBy("slot")
-        .agg(F.avg(drop).alias("importance"), F.stddev_pop(drop).alias("std"))
-    )
-    inputs = [{"slot": slot, "feature": name} for slot, name in enumerate(names)]
     importances = (
-        report_rows(test.sparkSession, inputs, "slot int, feature string")
-        .join(F.broadcast(one_row_per_input), "slot", "left")
-        .fillna(0.0, ["importance", "std"])
+        _squared_errors(model, test, math.ceil(size / GROUP_ROWS), repeats, seed)
+        .groupBy("input", "repeat")
+        .agg(F.expr("sum(baseline) AS baseline"), F.expr("sum(added) AS added"))
+        .selectExpr("input", f"{fit('baseline')} AS r2", f"r2 - {fit('baseline + added')} AS drop")
+        .groupBy(F.lit(names)[F.expr("int(input)")].alias("feature"))
+        .agg(
+            F.expr("avg(drop) AS importance"),
+            F.expr("stddev_pop(drop) AS std"),
+            F.expr("max(r2) AS r2"),
+        )
     )
-    return top(importances, [F.desc("importance"), "feature"], len(names)).select(
+    return top(importances, [F.desc("importance"), "feature"], len(names)).selectExpr(
         "feature",
         "importance",
         "std",
         "rank",
-        baseline_r2.alias("baseline_r2"),
-        F.lit(baseline.n).cast("long").alias("test_rows"),
+        "max(r2) OVER () AS baseline_r2",
+        f"{size}L AS test_rows",
     )

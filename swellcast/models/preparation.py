@@ -1,7 +1,7 @@
 """Turn feature rows into the vectors that trees are fitted on.
 
-Everything here is learned from training rows alone. Numeric inputs are imputed with their median
-and standardized. The asset becomes a code through a lookup table, which stays a table because it
+Everything here is learned from training rows alone. Numeric inputs are standardized, and a missing
+one takes the mean. The asset becomes a code through a lookup table, which stays a table because it
 grows with the number of assets.
 """
 
@@ -14,14 +14,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellcast.functions.formulas import double, with_formulas
-from swellcast.operators.feature_statistics import Scaling, asset_vocabulary, fit_scaling, scaled
+from swellcast.functions.formulas import double, quoted
+from swellcast.operators.feature_statistics import (
+    Scaling,
+    asset_vocabulary,
+    fit_scaling,
+    scaled_array,
+)
 from swellcast.operators.features import numeric_features
 from swellcast.runtime import concurrently, materialize
 from swellcast.schema import ASSET, require_columns
 from swellcast.sources.outputs import report_rows, write_json, write_table
 
-INPUTS = "_inputs"
+SLOTS = "_slots"
 VECTOR = "_vector"
 
 # An asset's mean target is drawn towards the overall mean as if by this many average rows.
@@ -32,7 +37,7 @@ MOST_ONE_HOT_SLOTS = 2000
 
 _CODE_SCHEMA = f"{ASSET} string, _asset_code double"
 _SETTINGS_SCHEMA = """
-    features array<struct<name: string, mean: double, scale: double, fill: double>>,
+    features array<struct<name: string, mean: double, scale: double>>,
     unseen_code double, slot_count int
 """
 
@@ -54,6 +59,14 @@ class AssetCodes:
     unseen_code: float
     slot_count: int | None = None
 
+    @property
+    def slots(self) -> str:
+        """The array of the asset's slots, on a row that has been joined to the table."""
+        code = f"coalesce(_asset_code, {double(self.unseen_code)})"
+        if self.slot_count:
+            return f"transform(sequence(0, {self.slot_count - 1}), slot -> double(slot = {code}))"
+        return f"array({code})"
+
 
 def _mean_target_codes(train: DataFrame, target: str) -> AssetCodes:
     totals = materialize(
@@ -96,7 +109,7 @@ class Preparation:
             return _mean_target_codes(train, target)
 
         def scalings() -> dict[str, Scaling]:
-            return fit_scaling(train, numeric_features(train), impute=True)
+            return fit_scaling(train, numeric_features(train))
 
         return cls(*concurrently(train.sparkSession, [scalings, asset_codes]))
 
@@ -105,24 +118,22 @@ class Preparation:
         """The columns that scoring needs, in the order of their encoded values."""
         return [*self.scalings, ASSET]
 
+    @property
+    def input_of_slot(self) -> list[int]:
+        """For each slot of the vector, the place in :attr:`input_names` of the input behind it."""
+        asset = len(self.scalings)
+        return [*range(asset), *[asset] * (self.assets.slot_count or 1)]
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add an array with one number per input. Inputs are found by name."""
+        """Add the encoded inputs as an array of slots. Inputs are found by name."""
         require_columns(rows, self.input_names, "model inputs")
-        values = [scaled(name, scaling) for name, scaling in self.scalings.items()]
-        values.append(f"coalesce(_asset_code, {double(self.assets.unseen_code)})")
+        slots = f"concat({scaled_array(self.scalings, missing='0D')}, {self.assets.slots})"
         coded = rows.join(self.assets.table, ASSET, "left")
-        return with_formulas(coded, {INPUTS: f"array({', '.join(values)})"}).drop("_asset_code")
-
-    def vectorize(self, encoded: DataFrame) -> DataFrame:
-        """Replace the array of :meth:`encode` with the vector that MLlib reads."""
-        slots = INPUTS
-        if self.assets.slot_count:
-            numeric = len(self.scalings)
-            indicators = f"""transform(
-                sequence(0, {self.assets.slot_count - 1}), slot -> double(slot = {INPUTS}[{numeric}])
-            )"""
-            slots = f"concat(slice({INPUTS}, 1, {numeric}), {indicators})"
-        return encoded.withColumn(VECTOR, array_to_vector(F.expr(slots))).drop(INPUTS)
+        return coded.selectExpr(*map(quoted, rows.columns), f"{slots} AS {SLOTS}")
+
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """Add the encoded inputs as the vector that MLlib reads."""
+        return self.encode(rows).withColumn(VECTOR, array_to_vector(F.col(SLOTS))).drop(SLOTS)
 
     def save(self, path: str) -> None:
         """Write the input names with their scalings as JSON, and the asset codes as a table."""

@@ -1,0 +1,76 @@
+"""Predictions of fitted regression trees when one input is taken from another row.
+
+A tree's prediction for a row can only change through the few inputs on that row's path. Walking
+just those again costs a small fraction of scoring a whole copy of the row for every input.
+
+This module runs inside tasks. It imports nothing from the library, so it can be sent with them.
+"""
+
+import re
+from typing import NamedTuple
+
+import numpy as np
+
+# A split or a leaf in MLlib's description of a tree, which lists left branches first.
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+class Tree(NamedTuple):
+    """One entry per node. A leaf is its own child, so every walk takes ``depth`` steps."""
+
+    slot: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    depth: int
+
+
+def tree_arrays(description: str, weight: float, depth: int) -> Tree:
+    """A regression tree from its ``toDebugString``, with ``weight`` worked into its leaves."""
+    nodes, unfinished = [], []
+    for index, (slot, threshold, value) in enumerate(_NODE.findall(description)):
+        if value:
+            nodes.append([0, 0.0, index, index, weight * float(value)])
+            if unfinished:
+                unfinished.pop()[3] = index + 1
+        else:
+            nodes.append([int(slot), float(threshold), index + 1, None, 0.0])
+            unfinished.append(nodes[-1])
+    return Tree(*map(np.array, zip(*nodes)), depth)
+
+
+def shuffled_outputs(
+    trees: list[Tree], values: np.ndarray, input_of_slot: np.ndarray, donors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The trees' output per row, and how it shifts per repeat, input and row.
+
+    ``values`` has a row per example and a column per slot. ``donors`` names, per repeat and row,
+    the row that the shuffled input comes from.
+    """
+    repeats, size = donors.shape
+    everyone = np.arange(size)
+    output = np.zeros(size)
+    shifts = np.zeros((repeats, input_of_slot.max() + 1, size))
+    for tree in trees:
+        asks_for = input_of_slot[tree.slot]
+        on_path = np.zeros(shifts.shape[1:], dtype=bool)
+        node = np.zeros(size, dtype=int)
+        for _ in range(tree.depth):
+            on_path[asks_for[node], everyone] |= tree.left[node] != node
+            node = _step(tree, node, values, everyone)
+        own = tree.value[node]
+        output += own
+
+        inputs, rows = np.nonzero(on_path)
+        for shift, donor in zip(shifts, donors[:, rows]):
+            node = np.zeros(len(rows), dtype=int)
+            for _ in range(tree.depth):
+                node = _step(tree, node, values, np.where(asks_for[node] == inputs, donor, rows))
+            shift[inputs, rows] += tree.value[node] - own[rows]
+    return output, shifts
+
+
+def _step(tree: Tree, node: np.ndarray, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    goes_left = values[rows, tree.slot[node]] <= tree.threshold[node]
+    return np.where(goes_left, tree.left[node], tree.right[node])

@@ -28,10 +28,11 @@ from swellcast.models.boosting import (
     fit_model,
     training_set,
 )
-from swellcast.models.preparation import AssetEncoding
+from swellcast.models.preparation import VECTOR, AssetEncoding
 from swellcast.operators.metrics import classification_metrics, regression_metrics
 from swellcast.operators.splits import FOLDS, Split, expanding_folds
-from swellcast.runtime import concurrently
+from swellcast.runtime import cached, concurrently
+from swellcast.schema import CLASS, LABEL
 from swellcast.sources.outputs import report_rows
 from swellcast.sources.tables import TRIAL_SCHEMA
 
@@ -131,17 +132,18 @@ CLASSIFIER_FAMILY = Family(
 
 @dataclass(frozen=True)
 class Objective:
-    """What a search maximizes: the formula ``score`` over the task's ``metrics``."""
+    """What a search maximizes: the formula ``score`` over ``metrics`` of the ``outcome``."""
 
     name: str
     task: Task
+    outcome: str
     metrics: Callable[[DataFrame], DataFrame]
     score: str
 
 
-NEG_RMSE = Objective("neg_rmse", REGRESSION, regression_metrics, "-rmse")
+NEG_RMSE = Objective("neg_rmse", REGRESSION, LABEL, regression_metrics, "-rmse")
 BALANCED_ACCURACY = Objective(
-    "balanced_accuracy", CLASSIFICATION, classification_metrics, "balanced_accuracy"
+    "balanced_accuracy", CLASSIFICATION, CLASS, classification_metrics, "balanced_accuracy"
 )
 
 
@@ -224,13 +226,15 @@ def random_search(
     everyone = [params for candidates in drawn for params in candidates]
 
     def score(prepared: TrainingSet, params: TreeParams, valid: DataFrame) -> float:
-        predictions = prepared.fit(params).predict(valid)
+        predictions = prepared.fit(params).predict_vectors(valid)
         return objective.metrics(predictions).selectExpr(objective.score).first()[0]
 
     def run_fold(fold: Split) -> dict[TreeParams, float]:
         with training_set(fold.train, objective.task, encoding) as prepared:
-            fits = [functools.partial(score, prepared, params, fold.test) for params in everyone]
-            return dict(zip(everyone, concurrently(spark, fits, CONCURRENT_FITS)))
+            vectors = prepared.preparation.vectorize(fold.test).select(VECTOR, objective.outcome)
+            with cached(vectors) as valid:
+                fits = [functools.partial(score, prepared, params, valid) for params in everyone]
+                return dict(zip(everyone, concurrently(spark, fits, CONCURRENT_FITS)))
 
     folds = [functools.partial(run_fold, fold) for fold in expanding_folds(train, budget.folds)]
     by_fold = concurrently(spark, folds, CONCURRENT_FOLDS)

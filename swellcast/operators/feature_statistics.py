@@ -24,11 +24,10 @@ _NO_CENTRE = {"mean": 0.0, "scale": 1.0}
 
 
 class Scaling(NamedTuple):
-    """A feature's mean and population standard deviation, and what stands in for a null."""
+    """A feature's mean and population standard deviation."""
 
     mean: float
     scale: float
-    fill: float | None = None
 
 
 def _per_feature(
@@ -61,32 +60,29 @@ def training_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_scaling(
-    train: DataFrame, features: Sequence[str], impute: bool = False
-) -> dict[str, Scaling]:
-    """Learn each feature's scaling in one pass; to ``impute``, also sketch its median."""
-    aggregates, defaults = dict(_CENTRE), dict(_NO_CENTRE)
-    if impute:
-        aggregates["fill"], defaults["fill"] = "percentile_approx(value, 0.5D, 200)", 0.0
-    figures = _per_feature(column_values(train, features), features, aggregates).fillna(defaults)
-    learned = {name: Scaling(*rest) for name, *rest in figures.drop("slot").collect()}
+def fit_scaling(train: DataFrame, features: Sequence[str]) -> dict[str, Scaling]:
+    """Learn each feature's scaling in one pass."""
+    figures = _per_feature(column_values(train, features), features, _CENTRE).fillna(_NO_CENTRE)
+    learned = {row.feature: Scaling(row.mean, row.scale) for row in figures.collect()}
     return {name: learned[name] for name in features}
 
 
-def scaled(name: str, scaling: Scaling) -> str:
-    """The formula for one centred and scaled feature. Nothing is clipped."""
-    mean, scale, fill = scaling
-    value = quoted(name)
-    if fill is not None:
-        value = f"nanvl(coalesce({value}, {double(fill)}), {double(fill)})"
-    # A product needs no check for a zero divisor, which keeps a wide row's code small enough for
-    # the JVM to compile.
-    return f"({value} - {double(mean)}) * {double(1 / scale)}"
+def scaled_array(scalings: Mapping[str, Scaling], missing: str = "NULL") -> str:
+    """The features, centred and scaled but not clipped, with ``missing`` for those without value.
+
+    One formula over an array keeps the code for a wide row small enough for the JVM to compile.
+    """
+    values = ", ".join(f"double({quoted(name)})" for name in scalings)
+    means = double_array(scaling.mean for scaling in scalings.values())
+    scales = double_array(scaling.scale for scaling in scalings.values())
+    scaled = f"({finite('value')} - {means}[slot]) / {scales}[slot]"
+    return f"transform(array({values}), (value, slot) -> coalesce({scaled}, {missing}))"
 
 
 def standardize(rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
     """Replace the features with their scaled values."""
-    return with_formulas(rows, {name: scaled(name, scaling) for name, scaling in scalings.items()})
+    unpacked = {name: f"get(_scaled, {slot})" for slot, name in enumerate(scalings)}
+    return with_formulas(rows, {"_scaled": scaled_array(scalings)}, unpacked).drop("_scaled")
 
 
 def asset_vocabulary(train: DataFrame) -> DataFrame:

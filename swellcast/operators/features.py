@@ -4,26 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from swellcast.functions.formulas import quoted, with_formulas
-from swellcast.operators.indicators import (
-    FORWARD_LABEL,
-    LOOKBACK_BARS,
-    TRAILING_FAMILIES,
-    WHOLE_HISTORY_FAMILIES,
-    with_indicators,
-)
+from swellcast.operators.indicators import FORWARD_LABEL, INPUT_FAMILIES, with_indicators
 from swellcast.operators.labels import labelled
 from swellcast.operators.series import among_last
-from swellcast.schema import (
-    ASSET,
-    BAR_KEY,
-    CALENDAR_COLUMNS,
-    CLASS,
-    DATE,
-    LABEL,
-    PREDICTED_CLASS,
-    SCORE,
-    STORE_COLUMNS,
-)
+from swellcast.schema import ASSET, CLASS, DATE, LABEL, PREDICTED_CLASS, SCORE, STORE_COLUMNS
 
 # Numeric columns that state or betray the outcome, and so are never model inputs.
 OUTCOME_COLUMNS = {LABEL, CLASS, "label_threshold", SCORE, PREDICTED_CLASS, "probability"}
@@ -47,10 +31,12 @@ def latest_stored_rows(store: DataFrame, count: int) -> DataFrame:
     return with_formulas(store, {"_age": age}).where(f"_age <= {count}").drop("_age")
 
 
-def bar_features(bars: DataFrame) -> DataFrame:
-    """Every bar with all indicators and its label, which is null on an asset's newest bars."""
-    families = [*WHOLE_HISTORY_FAMILIES, *TRAILING_FAMILIES, FORWARD_LABEL]
-    return _in_store_order(with_indicators(bars, *families))
+def bar_features(bars: DataFrame, tail: str | None = None) -> DataFrame:
+    """Every bar with all indicators and its label, which is null on an asset's newest bars.
+
+    ``tail`` keeps only the end of each series, as in :func:`with_indicators`.
+    """
+    return _in_store_order(with_indicators(bars, *INPUT_FAMILIES, FORWARD_LABEL, tail=tail))
 
 
 def store_rows(bars: DataFrame) -> DataFrame:
@@ -59,13 +45,8 @@ def store_rows(bars: DataFrame) -> DataFrame:
 
 
 def current_features(bars: DataFrame) -> DataFrame:
-    """Each asset's newest bar with all model inputs.
-
-    Only the smoothed indicators need the whole history; the costly trailing windows are worked
-    out for the last few bars alone.
-    """
-    recent = last_bars(with_indicators(bars, *WHOLE_HISTORY_FAMILIES), LOOKBACK_BARS)
-    return _in_store_order(last_bars(with_indicators(recent, *TRAILING_FAMILIES), 1))
+    """Each asset's newest bar with all model inputs."""
+    return _in_store_order(with_indicators(bars, *INPUT_FAMILIES, tail=among_last(1)))
 
 
 def numeric_features(rows: DataFrame) -> list[str]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swellcast.functions.formulas import finite, with_formulas
+from swellcast.functions.formulas import with_finite
 from swellcast.schema import ASSET, BAR_KEY, DATE, PREDICTED_CLASS, SCORE
 
 # Of two forecasts for one bar, the one that is greater in these columns stands.
@@ -19,12 +19,8 @@ def _newest(
 
     As an aggregation, this thins out a much-scored key in every task before the shuffle.
     """
-    types = dict(log.dtypes)
     newest = f"max_by(struct({', '.join(columns)}), struct({', '.join(recency)})) AS newest"
-    return with_formulas(
-        log.groupBy(*keys).agg(F.expr(newest)).select(*keys, "newest.*"),
-        {name: finite(name) for name in columns if types[name] == "double"},
-    )
+    return with_finite(log.groupBy(*keys).agg(F.expr(newest)).select(*keys, "newest.*"), columns)
 
 
 def standing_forecasts(

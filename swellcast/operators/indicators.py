@@ -4,14 +4,16 @@ Trailing windows accept a short history and skip nulls. A zero divisor gives nul
 result too large for a double.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from swellcast.functions.dates import calendar_fields, day_number
-from swellcast.functions.formulas import aliased, double, finite
+from swellcast.functions.formulas import aliased, double, quoted, with_finite, with_formulas
+from swellcast.operators.rolling import Rolling
 from swellcast.operators.series import IN_ORDER, ahead, trailing
-from swellcast.operators.smoothing import BAR_NUMBER, DecayingSum, with_decaying_sums
+from swellcast.operators.smoothing import BAR_NUMBER, DecayingSum, with_block_sums
 from swellcast.schema import DATE, LABEL, LABEL_HORIZON, ROLLING_LENGTHS
 
 # Small constants that keep logarithms and divisors away from zero.
@@ -23,8 +25,8 @@ FAST_SPAN = 12
 SLOW_SPAN = 26
 RSI_BARS = 14
 
-# How many bars, the current one included, the trailing families can see.
-LOOKBACK_BARS = max(ROLLING_LENGTHS) + 1
+# How many earlier bars the frames and pieces of a family may reach back.
+LOOKBACK_BARS = max(ROLLING_LENGTHS) - 1
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -38,25 +40,39 @@ class Family:
     # Values taken from other bars.
     lags: dict[str, str] = field(default_factory=dict)
     # Sums over the whole history in which older bars count for less.
-    sums: dict[str, DecayingSum] = field(default_factory=dict)
+    sums: Sequence[DecayingSum] = ()
     # Aggregates over frames of bars.
     frames: dict[str, str] = field(default_factory=dict)
+    # Those aggregates as they stood on earlier bars, from which long windows are pooled.
+    pieces: dict[str, str] = field(default_factory=dict)
     # The columns that the family adds.
     columns: dict[str, str]
 
 
-def with_indicators(bars: DataFrame, *families: Family) -> DataFrame:
-    """Add the columns of ``families`` to clean bars."""
+def _merged(groups: Iterable[dict[str, str]]) -> dict[str, str]:
+    return {name: formula for group in groups for name, formula in group.items()}
 
-    def merged(group: str) -> dict:
-        return {name: item for family in families for name, item in getattr(family, group).items()}
 
-    lags, sums, frames = merged("lags"), merged("sums"), merged("frames")
-    rows = bars.selectExpr("*", *aliased(lags))
+def with_indicators(bars: DataFrame, *families: Family, tail: str | None = None) -> DataFrame:
+    """Add the columns of ``families`` to clean bars.
+
+    ``tail`` is a condition that holds from some bar to the end of each series. Only those bars
+    are returned, with the same values, and the costly frames skip the history before them.
+    """
+    lags = _merged(family.lags for family in families)
+    sums = [each for family in families for each in family.sums]
+    frames = _merged(family.frames for family in families)
+    pieces = _merged(family.pieces for family in families)
+    columns = _merged(family.columns for family in families)
+
+    rows = with_formulas(bars, {**lags, "_wanted": tail or "true"})
     if sums:
-        rows = with_decaying_sums(rows, sums)
-    rows = rows.selectExpr("*", *aliased(frames))
-    return rows.selectExpr("*", *aliased(merged("columns"))).drop(*lags, *sums, *frames)
+        rows = with_block_sums(rows, sums)
+    if tail:
+        needed = {"_needed": f"lead(_wanted, {LOOKBACK_BARS}, true) {IN_ORDER}"}
+        rows = with_formulas(rows, needed).where("_needed")
+    rows = with_formulas(rows, frames, pieces).where("_wanted")
+    return with_finite(rows.selectExpr(*map(quoted, bars.columns), *aliased(columns)), columns)
 
 
 def log_price(close: str) -> str:
@@ -64,18 +80,10 @@ def log_price(close: str) -> str:
     return f"ln(if({close} < {TINY}, {TINY}, {close}))"
 
 
-def _finite(formulas: dict[str, str]) -> dict[str, str]:
-    return {name: finite(formula) for name, formula in formulas.items()}
-
-
 def _earlier_closes(*distances: int) -> dict[str, str]:
     return {f"_close_{distance}": f"lag(close, {distance}) {IN_ORDER}" for distance in distances}
 
 
-def _rolling(name: str, aggregate: str, *lengths: int) -> dict[str, str]:
-    return {f"_{name}_{length}": f"{aggregate} {trailing(length)}" for length in lengths}
-
-
 _LOG_RETURN = {"_return": f"{log_price('close')} - lag({log_price('close')}) {IN_ORDER}"}
 
 # The log return, and the simple returns over 1, 3 and 7 bars.
@@ -83,47 +91,58 @@ RETURNS = Family(
     lags=_LOG_RETURN | _earlier_closes(1, 3, 7),
     columns={
         "log_return": "_return",
-        "pct_change_close": finite("try_divide(close, _close_1) - 1"),
-        "momentum_3": finite("try_divide(close, _close_3) - 1"),
-        "momentum_7": finite("try_divide(close, _close_7) - 1"),
+        "pct_change_close": "try_divide(close, _close_1) - 1",
+        "momentum_3": "try_divide(close, _close_3) - 1",
+        "momentum_7": "try_divide(close, _close_7) - 1",
     },
 )
 
+_CLOSES = Rolling("close", [*ROLLING_LENGTHS, 20])
+
 # Moving averages and deviations of the close, and the width of its Bollinger bands.
 CLOSE_STATISTICS = Family(
-    frames=_rolling("close_ma", "avg(close)", *ROLLING_LENGTHS, 20)
-    | _rolling("close_std", "stddev_samp(close)", *ROLLING_LENGTHS, 20),
-    columns=_finite(
-        {
-            f"{statistic}_{length}": f"_{statistic}_{length}"
+    frames=_CLOSES.frames,
+    pieces=_CLOSES.pieces,
+    columns={
+        **{
+            f"close_{name}_{length}": statistic(length)
             for length in ROLLING_LENGTHS
-            for statistic in ("close_ma", "close_std")
-        }
-        | {"bollinger_bandwidth_20": f"try_divide(4 * _close_std_20, _close_ma_20 + {TINY})"}
-    ),
+            for name, statistic in (("ma", _CLOSES.mean), ("std", _CLOSES.deviation))
+        },
+        "bollinger_bandwidth_20": (
+            f"try_divide(4 * {_CLOSES.deviation(20)}, {_CLOSES.mean(20)} + {TINY})"
+        ),
+    },
 )
 
+_RETURNS = Rolling("_return", ROLLING_LENGTHS)
+
 # Trailing deviations of log returns, not annualised, and the ratio of week to month.
 RETURN_VOLATILITY = Family(
     lags=_LOG_RETURN,
-    frames=_rolling("return_std", "stddev_samp(_return)", *ROLLING_LENGTHS),
-    columns={f"return_std_{length}": f"_return_std_{length}" for length in ROLLING_LENGTHS}
-    | {"volatility_ratio": f"_return_std_7 / (_return_std_30 + {TINY})"},
+    frames=_RETURNS.frames,
+    pieces=_RETURNS.pieces,
+    columns={
+        **{f"return_std_{length}": _RETURNS.deviation(length) for length in ROLLING_LENGTHS},
+        "volatility_ratio": f"{_RETURNS.deviation(7)} / ({_RETURNS.deviation(30)} + {TINY})",
+    },
 )
 
-# Moving averages of volume, and the bar's z-score among its last seven. The mean of equal volumes
-# can be a last digit off, which the tiny divisor would blow up, so their score is set to 0.
+_VOLUMES = Rolling("volume", ROLLING_LENGTHS)
+
+# The mean of equal volumes can be a last digit off, which the tiny divisor would blow up.
+_VOLUME_SCORE = f"""CASE {_VOLUMES.deviation(7)} WHEN 0 THEN 0D
+    ELSE (volume - {_VOLUMES.mean(7)}) / ({_VOLUMES.deviation(7)} + {TINY})
+END"""
+
+# Moving averages of volume, and the bar's z-score among its last seven.
 VOLUME_STATISTICS = Family(
-    frames=_rolling("volume_ma", "avg(volume)", *ROLLING_LENGTHS)
-    | _rolling("volume_std", "stddev_samp(volume)", 7),
-    columns=_finite(
-        {f"volume_ma_{length}": f"_volume_ma_{length}" for length in ROLLING_LENGTHS}
-        | {
-            "volume_zscore_7": (
-                f"if(_volume_std_7 = 0, 0D, (volume - _volume_ma_7) / (_volume_std_7 + {TINY}))"
-            )
-        }
-    ),
+    frames=_VOLUMES.frames,
+    pieces=_VOLUMES.pieces,
+    columns={
+        **{f"volume_ma_{length}": _VOLUMES.mean(length) for length in ROLLING_LENGTHS},
+        "volume_zscore_7": _VOLUME_SCORE,
+    },
 )
 
 # greatest() skips nulls, but a true range needs all its inputs.
@@ -134,27 +153,25 @@ END"""
 # The bar's range and body, its true range, and the plain 14-bar mean of true range.
 RANGES = Family(
     lags=_earlier_closes(1),
-    frames=_rolling("atr", f"avg({_TRUE_RANGE})", 14),
-    columns=_finite(
-        {
-            "price_range": "high - low",
-            "normalized_range": f"try_divide(high - low, close + {TINY})",
-            "body_size": "close - open",
-            "true_range": _TRUE_RANGE,
-            "atr_14": "_atr_14",
-        }
-    ),
+    frames={"_atr_14": f"avg({_TRUE_RANGE}) {trailing(14)}"},
+    columns={
+        "price_range": "high - low",
+        "normalized_range": f"try_divide(high - low, close + {TINY})",
+        "body_size": "close - open",
+        "true_range": _TRUE_RANGE,
+        "atr_14": "_atr_14",
+    },
 )
 
 _TURNOVER = f"try_divide(volume, market_cap + {TINY})"
 
 # Volume relative to price range and to market value, its trend, and log market value.
 LIQUIDITY = Family(
-    frames=_rolling("turnover", f"avg({_TURNOVER})", 5),
+    frames={"_turnover_5": f"avg({_TURNOVER}) {trailing(5)}"},
     columns={
-        "liquidity_ratio": finite(f"try_divide(volume, high - low + {TINY_RANGE})"),
-        "volume_to_market_cap": finite(_TURNOVER),
-        "liquidity_trend_5": finite("_turnover_5"),
+        "liquidity_ratio": f"try_divide(volume, high - low + {TINY_RANGE})",
+        "volume_to_market_cap": _TURNOVER,
+        "liquidity_trend_5": "_turnover_5",
         "log_market_cap": f"ln(market_cap + {TINY})",
     },
 )
@@ -175,35 +192,38 @@ _MOVE = "(close - _close_1)"
 def _shortfall(span: int) -> DecayingSum:
     """The part of all moves so far that an exponential average has not caught up with."""
     decay = 1 - 2 / (span + 1)
-    return DecayingSum(f"{_MOVE} * {double(decay)}", decay)
+    return DecayingSum(f"_shortfall_{span}", f"{_MOVE} * {double(decay)}", decay)
 
 
-def _mean_rise(move: str) -> DecayingSum:
+def _mean_rise(name: str, move: str) -> DecayingSum:
     """The smoothed positive part of ``move``, starting from the whole of the first one."""
-    return DecayingSum(f"greatest({move}, 0D) / if(_bar = 1, 1, {RSI_BARS})", 1 - 1 / RSI_BARS)
+    term = f"greatest({move}, 0D) / if(_bar = 1, 1, {RSI_BARS})"
+    return DecayingSum(name, term, 1 - 1 / RSI_BARS)
+
 
+_FAST, _SLOW = _shortfall(FAST_SPAN), _shortfall(SLOW_SPAN)
 
 # Fast and slow exponential averages that start at the first close, and their difference. Worked
 # out from moves, a price that stands still has exactly itself as average and a MACD of exactly 0.
 EXPONENTIAL_AVERAGES = Family(
     lags=BAR_NUMBER | _earlier_closes(1),
-    sums={"_fast_shortfall": _shortfall(FAST_SPAN), "_slow_shortfall": _shortfall(SLOW_SPAN)},
-    columns=_finite(
-        {
-            "ema_12": "close - _fast_shortfall",
-            "ema_26": "close - _slow_shortfall",
-            "macd": "nvl2(close, _slow_shortfall - _fast_shortfall, NULL)",
-        }
-    ),
+    sums=[_FAST, _SLOW],
+    columns={
+        "ema_12": f"close - {_FAST.value}",
+        "ema_26": f"close - {_SLOW.value}",
+        "macd": f"nvl2(close, {_SLOW.value} - {_FAST.value}, NULL)",
+    },
 )
 
+_GAIN, _LOSS = _mean_rise("_gain", _MOVE), _mean_rise("_loss", f"-{_MOVE}")
+
 # The relative strength index, shown once fourteen moves have been seen.
 RELATIVE_STRENGTH = Family(
     lags=BAR_NUMBER | _earlier_closes(1),
-    sums={"_gain": _mean_rise(_MOVE), "_loss": _mean_rise(f"-{_MOVE}")},
+    sums=[_GAIN, _LOSS],
     columns={
         "rsi_14": f"""CASE WHEN _bar >= {RSI_BARS} AND close IS NOT NULL
-            THEN nanvl(100 - 100 / (1 + _gain / (_loss + {TINY})), NULL)
+            THEN 100 - 100 / (1 + {_GAIN.value} / ({_LOSS.value} + {TINY}))
         END"""
     },
 )
@@ -220,12 +240,15 @@ def forward_volatility(name: str, horizon: int) -> Family:
 
 FORWARD_LABEL = forward_volatility(LABEL, LABEL_HORIZON)
 
-WHOLE_HISTORY_FAMILIES = (CALENDAR, EXPONENTIAL_AVERAGES, RELATIVE_STRENGTH)
-TRAILING_FAMILIES = (
+# Every family whose columns are model inputs.
+INPUT_FAMILIES = (
     RETURNS,
     CLOSE_STATISTICS,
     RETURN_VOLATILITY,
     VOLUME_STATISTICS,
+    EXPONENTIAL_AVERAGES,
+    RELATIVE_STRENGTH,
     RANGES,
     LIQUIDITY,
+    CALENDAR,
 )

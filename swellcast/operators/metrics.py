@@ -16,16 +16,18 @@ ERROR = f"({SCORE} - {LABEL})"
 MEAN_SQUARED_ERROR = f"avg({ERROR} * {ERROR})"
 
 
-def regression_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n``, ``rmse``, ``mae`` and ``r2`` per group.
-
-    Against constant labels ``r2`` is 1 for a perfect fit and otherwise 0; one pair has none.
-    """
-    r2 = f"""CASE
-        WHEN count(*) < 2 THEN NULL
-        WHEN {varies(LABEL)} THEN 1 - try_divide({MEAN_SQUARED_ERROR}, var_pop({LABEL}))
-        ELSE double({MEAN_SQUARED_ERROR} = 0)
+def r_squared(mean_squared_error: str, label_variance: str, pairs: str) -> str:
+    """Against constant labels this is 1 for a perfect fit and otherwise 0; one pair has none."""
+    return f"""CASE
+        WHEN {pairs} < 2 THEN NULL
+        WHEN {label_variance} > 0 THEN 1 - try_divide({mean_squared_error}, {label_variance})
+        ELSE double({mean_squared_error} = 0)
     END"""
+
+
+def regression_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n``, ``rmse``, ``mae`` and ``r2`` per group."""
+    r2 = r_squared(MEAN_SQUARED_ERROR, f"if({varies(LABEL)}, var_pop({LABEL}), 0D)", "count(*)")
     return pairs.groupBy(*by).agg(
         F.expr("count(*) AS n"),
         F.expr(f"sqrt({MEAN_SQUARED_ERROR}) AS rmse"),

@@ -15,6 +15,7 @@ _SERIES = f"PARTITION BY {ASSET} ORDER BY {DATE} NULLS LAST"
 
 IN_ORDER = f"OVER ({_SERIES})"
 SO_FAR = f"OVER ({_SERIES} ROWS UNBOUNDED PRECEDING)"
+EARLIER = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 WHOLE_ASSET = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 

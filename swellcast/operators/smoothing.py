@@ -6,59 +6,55 @@ would overflow on a long history, so the sum restarts in every block of bars, an
 the earlier blocks are folded back in. Nothing is cut off: every bar sees its whole past.
 """
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from swellcast.functions.formulas import aliased, double
-from swellcast.operators.series import IN_ORDER
+from swellcast.functions.formulas import double, with_formulas
+from swellcast.operators.series import EARLIER, IN_ORDER
 from swellcast.schema import ASSET
 
 BAR_NUMBER = {"_bar": f"row_number() {IN_ORDER} - 1"}
 
-BLOCK_BARS = 1024
+BLOCK_BARS = 512
 
-# A block's weights must span far less than the range of a double, to leave room for the values.
-SMALLEST_WEIGHT = 1e-100
+# Over one block, a faster decay would use up so much of a double's range that values overflow.
+FASTEST_DECAY = 0.5
 
 
-class DecayingSum(NamedTuple):
-    """A formula to add up, null counting as 0, and the share that each later bar keeps of it."""
+@dataclass(frozen=True)
+class DecayingSum:
+    """The sum of ``term``, null counting as 0, of which each later bar keeps a share ``decay``."""
 
+    name: str
     term: str
     decay: float
 
+    def __post_init__(self) -> None:
+        if not FASTEST_DECAY <= self.decay <= 1:
+            raise ValueError(f"decay must lie from {FASTEST_DECAY} to 1, got {self.decay}")
 
-def with_decaying_sums(
-    bars: DataFrame, sums: Mapping[str, DecayingSum], block_bars: int = BLOCK_BARS
-) -> DataFrame:
-    """Add a column per entry of ``sums`` to bars that have the column of ``BAR_NUMBER``."""
-    if not all(0 < decay <= 1 for _, decay in sums.values()):
-        raise ValueError("decay must be above 0 and at most 1")
-    fastest = min(decay for _, decay in sums.values())
-    while block_bars > 1 and fastest**block_bars < SMALLEST_WEIGHT:
-        block_bars //= 2
+    @property
+    def value(self) -> str:
+        """The sum at the bar, from the columns that :func:`with_block_sums` adds."""
+        carry = f"(past, block) -> past * {double(self.decay**BLOCK_BARS)} + block.{self.name}"
+        return f"({self.name} + {self.name}_weight * aggregate(_earlier_blocks, 0D, {carry}))"
 
-    step = f"(_bar % {block_bars})"
-    # Both windows need the order (asset, block, bar), so they share a sort.
-    in_block = f"OVER (PARTITION BY {ASSET}, _block ORDER BY _bar ROWS UNBOUNDED PRECEDING)"
-    before = f"""OVER (
-        PARTITION BY {ASSET} ORDER BY _block, _bar ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )"""
-    weights, within_block, overall = {}, {}, {}
-    for name, (term, decay) in sums.items():
-        weight, part = f"{name}_weight", f"{name}_part"
-        weights[weight] = f"power({double(decay)}, {step} + 1)"
-        within_block[part] = f"{weight} * sum(coalesce({term}, 0D) / {weight}) {in_block}"
-        carry_over = f"(past, block) -> past * {double(decay**block_bars)} + block.{part}"
-        overall[name] = f"{part} + {weight} * aggregate(_earlier_blocks, 0D, {carry_over})"
-    block_total = f"if({step} = {block_bars - 1}, struct({', '.join(within_block)}), NULL)"
 
-    return (
-        bars.selectExpr("*", f"_bar div {block_bars} AS _block", *aliased(weights))
-        .selectExpr("*", *aliased(within_block))
-        .selectExpr("*", f"collect_list({block_total}) {before} AS _earlier_blocks")
-        .selectExpr("*", *aliased(overall))
-        .drop("_block", "_earlier_blocks", *weights, *within_block)
+def with_block_sums(bars: DataFrame, sums: Sequence[DecayingSum]) -> DataFrame:
+    """Add each sum within the bar's block, and the totals of earlier blocks, to numbered bars."""
+    step = f"(_bar % {BLOCK_BARS})"
+    in_block = f"OVER (PARTITION BY {ASSET}, _block ORDER BY _bar ROWS UNBOUNDED PRECEDING)"
+    weights, partial_sums = {}, {}
+    for each in sums:
+        weight = f"{each.name}_weight"
+        weights[weight] = f"power({double(each.decay)}, {step} + 1)"
+        partial_sums[each.name] = f"{weight} * sum(coalesce({each.term}, 0D) / {weight}) {in_block}"
+    totals = f"if({step} = {BLOCK_BARS - 1}, struct({', '.join(partial_sums)}), NULL)"
+    return with_formulas(
+        bars,
+        {"_block": f"_bar div {BLOCK_BARS}", **weights},
+        partial_sums,
+        {"_earlier_blocks": f"collect_list({totals}) {EARLIER}"},
     )

@@ -11,11 +11,12 @@ from swellcast.models import boosting, search, validation
 from swellcast.models.boosting import CLASSIFICATION, REGRESSION, TreeParams, fit_model
 from swellcast.models.intervals import RangeModel
 from swellcast.models.search import QUICK_BUDGET
-from swellcast.operators.labels import class_threshold, with_class
+from swellcast.operators.features import bar_features
+from swellcast.operators.labels import class_threshold, labelled, with_class
 from swellcast.operators.splits import Split, chronological_split
 from swellcast.plans import full_run, serving, training
 from swellcast.queries import inputs
-from swellcast.runtime import scratch_path
+from swellcast.runtime import materialize, scratch_path
 from swellcast.schema import BAR_KEY, CLASS, LABEL, SCORE
 from swellcast.sources import tables
 from swellcast.sources.outputs import report_rows
@@ -154,9 +155,9 @@ def quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar, labelled or not, scored by a regressor that was saved and loaded again."""
-    model_path = saved_regressor(inputs.store(spark, data_dir))
-    bars = inputs.bars(spark, data_dir)
-    return serving.score_bars(bars, model_path, scratch_path(spark, "scores"))
+    features = materialize(bar_features(inputs.bars(spark, data_dir)), "features")
+    model_path = saved_regressor(labelled(features))
+    return serving.score_rows(features, model_path, scratch_path(spark, "scores"))
 
 
 def risk_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
