@@ -38,7 +38,7 @@ def classed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store, written once for queries that read it several times."""
-    return materialize(store_rows(bars(spark, data_dir)), "store")
+    return write_store(store_rows(bars(spark, data_dir)), scratch_path(spark, "store"))
 
 
 def store_path(spark: SparkSession, data_dir: str) -> str:

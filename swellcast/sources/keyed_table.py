@@ -1,15 +1,15 @@
-"""A Parquet table that takes upserts by key.
+"""Upserts on plain Parquet.
 
 Parquet files cannot be changed in place, and rewriting a whole table for every delivery costs far
 more than the delivery. So an upsert writes only its own rows, into a numbered folder::
 
     table/snapshot-0/   all rows as of version 0
-    table/changes-1/    the rows that version 1 inserts or replaces
+    table/changes-1/    the rows that version 1 brought
     table/changes-2/
 
-A read takes each key from the newest folder that has it. A folder counts only once Spark has
-marked it complete, and writing a version again replaces just that folder, so a job can be stopped
-at any point and rerun. Every so often the changes are folded into a new snapshot.
+A read picks one row per key with a join and a window. A folder counts only once Spark has marked
+it complete, and writing a version again replaces just that folder, so a job can be stopped at any
+point and rerun. Every so often the changes are folded into a new snapshot.
 """
 
 import re
@@ -25,21 +25,28 @@ from swellcast.sources.outputs import parquet_writer
 
 VERSION = "_version"
 
+# How many folders of changes may pile up before they are folded into a snapshot.
+MOST_CHANGES = 20
+
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(snapshot|changes)-(\d+)")
 
 
 class KeyedTable:
-    """One row per value of ``keys``. Null is a key value like any other."""
+    """One row per value of ``keys``. Null is a key value like any other.
+
+    The row written last stands. With ``lowest``, the row that is lowest in those columns stands
+    instead, whenever it was written, so a writer need not look at the table first.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 20
+        self, spark: SparkSession, path: str, keys: Sequence[str], lowest: Sequence[str] = ()
     ) -> None:
         self.path = path
         self._spark = spark
         self._keys = list(keys)
-        self._compact_after = compact_after
+        self._lowest = list(lowest)
         self._schema = None
 
     def latest_version(self) -> int | None:
@@ -51,7 +58,7 @@ class KeyedTable:
         return bool(self._live_folders(version - 1))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``, which have one row per key, as ``version``.
+        """Write ``rows``, which have one row per key, as ``version``.
 
         A retry may write the latest version again; if a snapshot has sealed it, it stays as it is.
         An older version is refused.
@@ -59,13 +66,12 @@ class KeyedTable:
         latest, name = max(self._complete_folders(), default=(version, ""))
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest}; cannot write version {version}")
-        if name == f"snapshot-{version}":
-            return
         earlier = self._live_folders(version - 1)
-        if len(earlier) > self._compact_after:
+        if len(earlier) > MOST_CHANGES:
             self.compact(version - 1)
-        kind = "changes" if earlier else "snapshot"
-        self._write(rows.withColumn(VERSION, F.expr(f"{version}L")), f"{kind}-{version}")
+        # Sealed rows are still computed: a stateful stream commits its state only as it is read.
+        kind = "changes" if earlier or name == f"snapshot-{version}" else "snapshot"
+        self._write(with_formulas(rows, {VERSION: f"{version}L"}), f"{kind}-{version}")
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest.
@@ -79,28 +85,24 @@ class KeyedTable:
         self, version: int | None = None, only: DataFrame | None = None
     ) -> DataFrame:
         """Like :meth:`read`, with the version that wrote each row in the column ``_version``."""
-        snapshot, *changes = self._required_folders(version)
-        if not changes:
-            return self.read_all_writes(version, only)
+        folders = self._live_folders(version)
+        if not folders:
+            raise FileNotFoundError(f"No complete version of a table at {self.path}")
         if only is not None:
-            return self._newest(self.read_all_writes(version, only), only.columns)
-        # Most of the table lies in the snapshot, which only has to lose the keys that changed.
-        old, new = self._scan([snapshot]), self._scan(changes)
+            rows = self._scan(folders)
+            wanted = rows.join(only.distinct(), only.columns, "left_semi").selectExpr(*rows.columns)
+            return self._standing(wanted, only.columns)
+        old = self._scan(folders[:1]).alias("old")
+        if len(folders) == 1:
+            return old
+        # Most of the table lies in the snapshot, and only its contested keys have to be sorted.
+        new = self._scan(folders[1:]).alias("new")
         same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self._keys))
-        kept = old.alias("old").join(new.alias("new"), same_key, "left_anti")
-        return kept.unionByName(self._newest(new, self._keys))
-
-    def read_all_writes(
-        self, version: int | None = None, only: DataFrame | None = None
-    ) -> DataFrame:
-        """Like :meth:`read_with_versions`, but cheaper: replaced rows may still be included."""
-        rows = self._scan(self._required_folders(version))
-        if only is None:
-            return rows
-        return rows.join(only.distinct(), only.columns, "left_semi").selectExpr(*rows.columns)
+        rivals = new.unionByName(old.join(new, same_key, "left_semi")) if self._lowest else new
+        return old.join(new, same_key, "left_anti").unionByName(self._standing(rivals, self._keys))
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that ``version`` inserted or replaced."""
+        """The rows that ``version`` brought."""
         names = [name for number, name in self._complete_folders() if number == version]
         if not names:
             raise FileNotFoundError(f"{self.path} has no complete version {version}")
@@ -110,7 +112,8 @@ class KeyedTable:
         """Fold all changes up to ``version`` into one snapshot, which is plain Parquet."""
         folders = self._live_folders(version)
         if len(folders) > 1:
-            self._write(self.read_with_versions(version), folders[-1].replace("changes", "snapshot"))
+            snapshot = folders[-1].replace("changes", "snapshot")
+            self._write(self.read_with_versions(version), snapshot)
 
     def superseded_paths(self) -> list[str]:
         """The folders that the latest snapshot replaces. Retiring them is up to the owner."""
@@ -131,17 +134,12 @@ class KeyedTable:
                 live = [name] if name.startswith("snapshot") else [*live, name]
         return live
 
-    def _required_folders(self, version: int | None) -> list[str]:
-        folders = self._live_folders(version)
-        if not folders:
-            raise FileNotFoundError(f"No complete version of a table at {self.path}")
-        return folders
-
-    def _newest(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
-        """Each key's newest row, left partitioned by ``cluster_by`` for the reader to reuse."""
-        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {VERSION} DESC)"
-        aged = with_formulas(partition_for_work(rows, *cluster_by), {"_age": age})
-        return aged.where("_age = 1").drop("_age")
+    def _standing(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+        """Each key's standing row, left partitioned by ``cluster_by`` for the reader to reuse."""
+        order = ", ".join([*self._lowest, VERSION]) if self._lowest else f"{VERSION} DESC"
+        place = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {order})"
+        placed = with_formulas(partition_for_work(rows, *cluster_by), {"_place": place})
+        return placed.where("_place = 1").drop("_place")
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.schema import BAR_KEY, DATE, STORE_COLUMNS, require_columns
+from swellcast.schema import ASSET, BAR_KEY, DATE, LABEL, STORE_COLUMNS, require_columns
 from swellcast.sources.folders import Folder
 from swellcast.sources.keyed_table import KeyedTable
 from swellcast.sources.outputs import write_table
@@ -11,11 +11,11 @@ from swellcast.sources.outputs import write_table
 def write_store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the store at ``path`` and return it as read back.
 
-    Rows are written as the feature windows leave them, each asset's together and in date order.
-    That takes no further shuffle, and lets a filter on the name skip most row groups.
+    Each file holds the assets that one task worked on, which takes no further shuffle. Its rows
+    are in date order, so a split or fold skips the row groups of other periods.
     """
     require_columns(rows, STORE_COLUMNS, "feature store")
-    return write_table(rows, path)
+    return write_table(rows.sortWithinPartitions(DATE, ASSET), path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +23,9 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"No feature store at {path}; build it first.")
     maintained = KeyedTable(spark, path, BAR_KEY)
-    return spark.read.parquet(path) if maintained.latest_version() is None else maintained.read()
+    if maintained.latest_version() is None:
+        return spark.read.parquet(path)
+    return maintained.read().where(f"{LABEL} IS NOT NULL")
 
 
 def describe_store(store: DataFrame) -> DataFrame:

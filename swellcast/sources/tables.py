@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellcast.runtime import over_all_cores
 from swellcast.schema import BAR_COLUMNS
 
 _CELLS = ", ".join(f"{name} string" for name in BAR_COLUMNS)
@@ -43,7 +44,8 @@ def bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV exports, one whole file per row."""
-    return spark.read.schema(FILE_SCHEMA).parquet(table_path(data_dir, "bar_files"))
+    files = spark.read.schema(FILE_SCHEMA).parquet(table_path(data_dir, "bar_files"))
+    return over_all_cores(files, "file_id")
 
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
