@@ -1,0 +1,118 @@
+"""The ``swellcast`` command: run a batch job and show the top of its result."""
+
+import argparse
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from swellcast.functions.display import ALERT_LEVEL
+from swellcast.models.asset_codes import AssetEncoding
+from swellcast.models.boosting import HISTOGRAM_TREES, Model
+from swellcast.models.search import Budget
+from swellcast.operators.drilldown import DEFAULT_HISTORY
+from swellcast.operators.labels import HIGH_QUANTILE
+from swellcast.operators.splits import FOLDS, TEST_SIZE
+from swellcast.plans import serving, training
+from swellcast.plans.feature_store import build_store_from_csv
+from swellcast.plans.full_run import run_all
+from swellcast.plans.ingest import ingest_csv
+from swellcast.plans.profile import write_profile
+from swellcast.runtime import build_session
+from swellcast.sources.csv_files import FILE_ORDER
+from swellcast.sources.store import describe_store, read_store
+
+Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
+
+_ARGUMENTS = {
+    "source": {"help": "a CSV file of daily bars, or a folder of them"},
+    "store": {"help": "a written feature store"},
+    "model": {"help": "a saved regressor"},
+    "output": {"help": "the folder to write to; a rerun replaces the job's tables in it"},
+    "asset": {"help": "the asset's name"},
+    "--draws": {"type": int, "help": "candidates per model family (default: the family's own)"},
+    "--folds": {"type": int, "default": FOLDS, "help": "time-ordered validation folds"},
+    "--max-rounds": {"type": int, "help": "the most trees per model (default: the model's own)"},
+    "--test-size": {"type": float, "default": TEST_SIZE, "help": "share of latest rows held out"},
+    "--quantile": {"type": float, "default": HIGH_QUANTILE, "help": "where high volatility begins"},
+    "--threshold": {"type": float, "default": ALERT_LEVEL, "help": "the alert level"},
+    "--horizon": {"type": int, "default": DEFAULT_HISTORY, "help": "rows of history, 60 to 365"},
+    "--encoding": {
+        "type": AssetEncoding,
+        "default": AssetEncoding.MEAN_TARGET,
+        "help": "how assets are encoded: mean_target (default) or one_hot",
+    },
+    "--show": {"type": int, "default": 20, "help": "how many rows of the result to print"},
+}
+_SEARCH_OPTIONS = ["--draws", "--folds", "--max-rounds", "--test-size", "--encoding"]
+
+
+def _build_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Clean CSV bars and write the feature store."""
+    return describe_store(build_store_from_csv(spark, options.source, options.output))
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the exploratory report on uncleaned CSV bars."""
+    rows = ingest_csv(spark, options.source, options.output)
+    return write_profile(rows, options.output, FILE_ORDER).orderBy("section", "position")
+
+
+def _search_settings(options: argparse.Namespace) -> dict[str, object]:
+    budget = Budget(options.draws, options.folds, options.max_rounds)
+    return {"budget": budget, "test_size": options.test_size, "encoding": options.encoding}
+
+
+def _train_regressor(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Tune, evaluate, explain and save a volatility regressor."""
+    settings = _search_settings(options)
+    return training.train_regressor(spark, options.store, options.output, **settings)
+
+
+def _train_classifier(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Tune, evaluate and save a high-volatility classifier."""
+    settings = {**_search_settings(options), "quantile": options.quantile}
+    return training.train_classifier(spark, options.store, options.output, **settings)
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score each asset's latest row and write the risk dashboard's tables."""
+    paths = options.store, options.model, options.output
+    return serving.refresh_dashboard(spark, *paths, options.threshold).orderBy("rank")
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show one asset's recent forecasts next to what came true."""
+    store, model = read_store(spark, options.store), Model.load(spark, options.model)
+    return serving.scored_asset_history(store, model, options.asset, options.horizon)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Go from CSV bars to the dashboard, skipping the stages that are up to date."""
+    params = HISTOGRAM_TREES.limited_to(options.max_rounds)
+    paths = options.source, options.output
+    return run_all(spark, *paths, params=params, threshold=options.threshold)
+
+
+_COMMANDS: dict[str, tuple[Job, list[str]]] = {
+    "build-store": (_build_store, ["source", "output"]),
+    "profile": (_profile, ["source", "output"]),
+    "train-regressor": (_train_regressor, ["store", "output", *_SEARCH_OPTIONS]),
+    "train-classifier": (_train_classifier, ["store", "output", "--quantile", *_SEARCH_OPTIONS]),
+    "dashboard": (_dashboard, ["store", "model", "output", "--threshold"]),
+    "history": (_history, ["store", "model", "asset", "--horizon"]),
+    "run": (_run, ["source", "output", "--max-rounds", "--threshold"]),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
+    parser = argparse.ArgumentParser(prog="swellcast", description="Volatility jobs on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (job, accepted) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for argument in [*accepted, "--show"]:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    options = parser.parse_args(arguments)
+    result = options.job(build_session(), options)
+    result.show(options.show, truncate=False, vertical=len(result.columns) > 10)

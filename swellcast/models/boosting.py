@@ -14,9 +14,10 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.functions.formulas import with_formulas
-from swellcast.models.preparation import VECTOR, AssetEncoding, Preparation
+from swellcast.models.asset_codes import AssetEncoding
+from swellcast.models.preparation import VECTOR, Preparation
 from swellcast.runtime import cached, concurrently, shared_folder
-from swellcast.schema import CLASS, LABEL, PREDICTED_CLASS, SCORE
+from swellcast.schema import ASSET, CLASS, DATE, LABEL, PREDICTED_CLASS, SCORE
 from swellcast.sources.folders import Folder
 from swellcast.sources.outputs import report_rows, write_json
 
@@ -25,7 +26,12 @@ SEED = 42
 # Every task sends a histogram per tree node, which outweighs the work on fewer rows than this.
 TASK_ROWS = 20_000
 
+# Early stopping only pays for the rows that it sets aside beyond this many rows and trees.
+EARLY_STOP_ROWS = 10_000
+EARLY_STOP_TREES = 10
+
 _TARGET = "_target"
+_VALIDATES = "_validates"
 _OUTPUT = "_output"
 
 
@@ -61,6 +67,8 @@ class TreeParams:
     max_bins: int = 64
     n_estimators: int = 800
     subsample: float = 1.0
+    # Set a random tenth of the rows aside, and stop at the first tree that fits them worse.
+    stop_early: bool = False
 
     @property
     def depth(self) -> int:
@@ -75,8 +83,9 @@ class TreeParams:
         return dataclasses.replace(self, n_estimators=min(self.n_estimators, max_rounds))
 
     def as_map(self) -> dict[str, float]:
-        """The settings for a report, without the unlimited ones."""
+        """The numeric settings for a report, without the unlimited ones."""
         values = dataclasses.asdict(self)
+        del values["stop_early"]
         return {name: float(value) for name, value in values.items() if value is not None}
 
 
@@ -109,9 +118,8 @@ class Model:
             scored = scored.withColumn(_OUTPUT, vector_to_array(scored[_OUTPUT])[1])
         return with_formulas(scored, self.task.outputs).drop(VECTOR, _OUTPUT)
 
-    def loss_per_round(self, rows: DataFrame) -> list[float]:
-        """Half a regressor's mean squared error on its target, after 1, 2, ... trees."""
-        examples = _examples(rows, self.task, self.preparation)
+    def loss_per_round(self, examples: DataFrame) -> list[float]:
+        """Half a regressor's mean squared error on :func:`as_examples`, after 1, 2, ... trees."""
         return [error / 2 for error in self.trees.evaluateEachIteration(examples, "squared")]
 
     def save(self, path: str) -> None:
@@ -143,8 +151,13 @@ class Model:
         return cls(task, preparation, trees)
 
 
-def _examples(rows: DataFrame, task: Task, preparation: Preparation) -> DataFrame:
-    return preparation.vectorize(rows).selectExpr(VECTOR, f"{task.target} AS {_TARGET}")
+def as_examples(vectors: DataFrame, task: Task) -> DataFrame:
+    """Of vectorized rows, keep what MLlib needs to fit or evaluate trees."""
+    return vectors.selectExpr(
+        VECTOR,
+        f"{task.target} AS {_TARGET}",
+        f"xxhash64({ASSET}, {DATE}) % 10 = 0 AS {_VALIDATES}",
+    )
 
 
 @dataclass(frozen=True)
@@ -167,6 +180,12 @@ class TrainingSet:
             "subsamplingRate": params.subsample,
             "seed": seed,
         }
+        if (
+            params.stop_early
+            and params.n_estimators > EARLY_STOP_TREES
+            and self.preparation.train_rows > EARLY_STOP_ROWS
+        ):
+            settings |= {"validationIndicatorCol": _VALIDATES, "validationTol": 0.0}
         if self.task is CLASSIFICATION:
             classifier = GBTClassifier(stepSize=params.learning_rate, **settings)
             trees = classifier.fit(self.examples)
@@ -184,11 +203,10 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Learn the preparation from ``train`` and keep its vectors cached for the ``with`` block."""
     shared_folder(train.sparkSession)
-    preparation, row_count = concurrently(
-        train.sparkSession, [lambda: Preparation.fit(train, task.target, encoding), train.count]
-    )
-    most_tasks = math.ceil(row_count / TASK_ROWS)
-    with cached(_examples(train, task, preparation).coalesce(most_tasks)) as examples:
+    preparation = Preparation.fit(train, task.target, encoding)
+    most_tasks = math.ceil(preparation.train_rows / TASK_ROWS)
+    vectors = preparation.vectorize(train, fitting=True)
+    with cached(as_examples(vectors, task).coalesce(most_tasks)) as examples:
         yield TrainingSet(task, preparation, examples)
 
 

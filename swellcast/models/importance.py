@@ -36,10 +36,7 @@ def _squared_errors(
     A seeded hash deals the rows into the groups, so a row's donor is drawn evenly from the whole
     table, no asset can make a group large, and a retried task shuffles the same way.
     """
-    trees = [
-        rescoring.tree_arrays(tree.toDebugString, weight, tree.depth)
-        for tree, weight in zip(model.trees.trees, model.trees.treeWeights)
-    ]
+    trees = rescoring.trees_of(model.trees)
     input_of_slot = np.array(model.preparation.input_of_slot)
 
     def shuffle_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

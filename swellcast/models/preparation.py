@@ -1,146 +1,94 @@
 """Turn feature rows into the vectors that trees are fitted on.
 
-Everything here is learned from training rows alone. Numeric inputs are standardized, and a missing
-one takes the mean. The asset becomes a code through a lookup table, which stays a table because it
-grows with the number of assets.
+Everything here is learned from training rows alone. A missing number takes its column's mean.
+Numbers are not standardized, since trees split the same way on any scale.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from enum import Enum
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellcast.functions.formulas import double, quoted
-from swellcast.operators.feature_statistics import (
-    Scaling,
-    asset_vocabulary,
-    fit_scaling,
-    scaled_array,
+from swellcast.functions.formulas import double, finite, quoted
+from swellcast.models.asset_codes import (
+    CODE_SCHEMA,
+    AssetCodes,
+    AssetEncoding,
+    asset_codes,
+    running_totals,
 )
 from swellcast.operators.features import numeric_features
-from swellcast.runtime import concurrently, materialize
+from swellcast.runtime import concurrently
 from swellcast.schema import ASSET, require_columns
 from swellcast.sources.outputs import report_rows, write_json, write_table
 
 SLOTS = "_slots"
 VECTOR = "_vector"
 
-# An asset's mean target is drawn towards the overall mean as if by this many average rows.
-PRIOR_ROWS = 50
-
-# MLlib keeps a bin per row and slot, so a one-hot encoding has to stay narrow.
-MOST_ONE_HOT_SLOTS = 2000
-
-_CODE_SCHEMA = f"{ASSET} string, _asset_code double"
 _SETTINGS_SCHEMA = """
-    features array<struct<name: string, mean: double, scale: double>>,
-    unseen_code double, slot_count int
+    features array<struct<name: string, fill: double>>, unseen_code double, slot_count int,
+    train_rows bigint
 """
 
 
-class AssetEncoding(Enum):
-    """How the asset's name reaches the trees."""
-
-    # One input for any number of assets. A single split on it separates calm from wild assets.
-    MEAN_TARGET = "mean_target"
-    # One indicator per training asset, all zero for an unseen one.
-    ONE_HOT = "one_hot"
-
-
-@dataclass(frozen=True)
-class AssetCodes:
-    """A code per training asset. ``slot_count`` is set if the codes are one-hot slots."""
-
-    table: DataFrame
-    unseen_code: float
-    slot_count: int | None = None
-
-    @property
-    def slots(self) -> str:
-        """The array of the asset's slots, on a row that has been joined to the table."""
-        code = f"coalesce(_asset_code, {double(self.unseen_code)})"
-        if self.slot_count:
-            return f"transform(sequence(0, {self.slot_count - 1}), slot -> double(slot = {code}))"
-        return f"array({code})"
-
-
-def _mean_target_codes(train: DataFrame, target: str) -> AssetCodes:
-    totals = materialize(
-        train.groupBy(ASSET).agg(F.expr(f"sum({target}) AS total"), F.expr("count(*) AS size")),
-        "asset-totals",
-    )
-    overall = totals.selectExpr("sum(total) / sum(size)").first()[0]
-    if overall is None:
-        raise ValueError("There are no labelled training rows to fit a model on.")
-    code = f"(total + {double(PRIOR_ROWS * overall)}) / (size + {PRIOR_ROWS})"
-    return AssetCodes(totals.selectExpr(ASSET, f"{code} AS _asset_code"), overall)
-
-
-def _one_hot_codes(train: DataFrame) -> AssetCodes:
-    vocabulary = asset_vocabulary(train)
-    slot_count = vocabulary.count()
-    if not 0 < slot_count <= MOST_ONE_HOT_SLOTS:
-        raise ValueError(
-            f"One-hot encoding takes 1 to {MOST_ONE_HOT_SLOTS} assets, not {slot_count}; "
-            "the mean-target encoding has no limit."
-        )
-    table = vocabulary.selectExpr(ASSET, "double(hot_slot) AS _asset_code")
-    return AssetCodes(table, -1.0, slot_count)
-
-
 @dataclass(frozen=True)
 class Preparation:
     """The learned steps between a feature row and its vector."""
 
-    scalings: dict[str, Scaling]
+    fills: dict[str, float]
     assets: AssetCodes
+    train_rows: int
 
     @classmethod
     def fit(cls, train: DataFrame, target: str, encoding: AssetEncoding) -> Preparation:
         """Learn from ``train``; ``target`` is the formula that the trees will be fitted to."""
-
-        def asset_codes() -> AssetCodes:
-            if encoding is AssetEncoding.ONE_HOT:
-                return _one_hot_codes(train)
-            return _mean_target_codes(train, target)
-
-        def scalings() -> dict[str, Scaling]:
-            return fit_scaling(train, numeric_features(train))
-
-        return cls(*concurrently(train.sparkSession, [scalings, asset_codes]))
+        features = numeric_features(train)
+        means = (f"coalesce({finite(f'avg({quoted(name)})')}, 0D)" for name in features)
+        (train_rows, overall, *fills), totals = concurrently(
+            train.sparkSession,
+            [
+                train.selectExpr("count(*)", f"avg({target})", *means).first,
+                lambda: running_totals(train, target),
+            ],
+        )
+        if overall is None:
+            raise ValueError("There are no labelled training rows to fit a model on.")
+        return cls(dict(zip(features, fills)), asset_codes(encoding, totals, overall), train_rows)
 
     @property
     def input_names(self) -> list[str]:
         """The columns that scoring needs, in the order of their encoded values."""
-        return [*self.scalings, ASSET]
+        return [*self.fills, ASSET]
 
     @property
     def input_of_slot(self) -> list[int]:
         """For each slot of the vector, the place in :attr:`input_names` of the input behind it."""
-        asset = len(self.scalings)
+        asset = len(self.fills)
         return [*range(asset), *[asset] * (self.assets.slot_count or 1)]
 
-    def encode(self, rows: DataFrame) -> DataFrame:
+    def encode(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
         """Add the encoded inputs as an array of slots. Inputs are found by name."""
         require_columns(rows, self.input_names, "model inputs")
-        slots = f"concat({scaled_array(self.scalings, missing='0D')}, {self.assets.slots})"
-        coded = rows.join(self.assets.table, ASSET, "left")
-        return coded.selectExpr(*map(quoted, rows.columns), f"{slots} AS {SLOTS}")
+        values = [f"coalesce({quoted(name)}, {double(fill)})" for name, fill in self.fills.items()]
+        return self.assets.joined_to(rows, fitting).selectExpr(
+            *map(quoted, rows.columns), f"{self.assets.appended_to(values)} AS {SLOTS}"
+        )
 
-    def vectorize(self, rows: DataFrame) -> DataFrame:
+    def vectorize(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
         """Add the encoded inputs as the vector that MLlib reads."""
-        return self.encode(rows).withColumn(VECTOR, array_to_vector(F.col(SLOTS))).drop(SLOTS)
+        encoded = self.encode(rows, fitting)
+        return encoded.withColumn(VECTOR, array_to_vector(F.col(SLOTS))).drop(SLOTS)
 
     def save(self, path: str) -> None:
-        """Write the input names with their scalings as JSON, and the asset codes as a table."""
+        """Write the input names with their fills as JSON, and the asset codes as a table."""
         settings = {
-            "features": [{"name": name, **s._asdict()} for name, s in self.scalings.items()],
+            "features": [{"name": name, "fill": fill} for name, fill in self.fills.items()],
             "unseen_code": self.assets.unseen_code,
             "slot_count": self.assets.slot_count,
+            "train_rows": self.train_rows,
         }
         spark = self.assets.table.sparkSession
         write_json(report_rows(spark, [settings], _SETTINGS_SCHEMA), f"{path}/inputs")
@@ -150,8 +98,6 @@ class Preparation:
     def load(cls, spark: SparkSession, path: str) -> Preparation:
         """Read what :meth:`save` wrote."""
         settings = spark.read.schema(_SETTINGS_SCHEMA).json(f"{path}/inputs").first()
-        table = spark.read.schema(_CODE_SCHEMA).parquet(f"{path}/assets")
-        return cls(
-            {name: Scaling(*rest) for name, *rest in settings.features},
-            AssetCodes(table, settings.unseen_code, settings.slot_count),
-        )
+        table = spark.read.schema(CODE_SCHEMA).parquet(f"{path}/assets")
+        assets = AssetCodes(table, settings.unseen_code, settings.slot_count)
+        return cls(dict(settings.features), assets, settings.train_rows)

@@ -6,10 +6,13 @@ just those again costs a small fraction of scoring a whole copy of the row for e
 This module runs inside tasks. It imports nothing from the library, so it can be sent with them.
 """
 
+from __future__ import annotations
+
 import re
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.regression import GBTRegressionModel
 
 # A split or a leaf in MLlib's description of a tree, which lists left branches first.
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -26,8 +29,15 @@ class Tree(NamedTuple):
     depth: int
 
 
-def tree_arrays(description: str, weight: float, depth: int) -> Tree:
-    """A regression tree from its ``toDebugString``, with ``weight`` worked into its leaves."""
+def trees_of(model: GBTRegressionModel) -> list[Tree]:
+    """A model's trees as arrays, each with its weight worked into its leaves."""
+    return [
+        _tree(tree.toDebugString, weight, tree.depth)
+        for tree, weight in zip(model.trees, model.treeWeights)
+    ]
+
+
+def _tree(description: str, weight: float, depth: int) -> Tree:
     nodes, unfinished = [], []
     for index, (slot, threshold, value) in enumerate(_NODE.findall(description)):
         if value:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellcast.models.asset_codes import AssetEncoding
 from swellcast.models.boosting import (
     CLASSIFICATION,
     CLASSIFIER_TREES,
@@ -28,7 +29,7 @@ from swellcast.models.boosting import (
     fit_model,
     training_set,
 )
-from swellcast.models.preparation import VECTOR, AssetEncoding
+from swellcast.models.preparation import VECTOR
 from swellcast.operators.metrics import classification_metrics, regression_metrics
 from swellcast.operators.splits import FOLDS, Split, expanding_folds
 from swellcast.runtime import cached, concurrently
@@ -57,6 +58,10 @@ class Budget:
     folds: int = FOLDS
     max_rounds: int | None = None
 
+    def __post_init__(self) -> None:
+        if any(limit is not None and limit < 1 for limit in (self.draws, self.max_rounds)):
+            raise ValueError(f"A search needs at least one draw and one tree, got {self}")
+
 
 FULL_BUDGET = Budget()
 # Enough to run every step of a job in seconds.
@@ -93,7 +98,7 @@ class Family:
 REGRESSION_FAMILIES = (
     Family(
         "hist_gradient_boosting",
-        HISTOGRAM_TREES,
+        dataclasses.replace(HISTOGRAM_TREES, stop_early=True),
         {
             "learning_rate": LogUniform(0.005, 0.2),
             "max_depth": [3, 4, 5, 6, None],
@@ -118,7 +123,7 @@ REGRESSION_FAMILIES = (
 )
 CLASSIFIER_FAMILY = Family(
     "hist_gradient_boosting",
-    CLASSIFIER_TREES,
+    dataclasses.replace(CLASSIFIER_TREES, stop_early=True),
     {
         "learning_rate": LogUniform(0.01, 0.2),
         "max_depth": [3, 4, 5, 6, None],

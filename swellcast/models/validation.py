@@ -1,4 +1,4 @@
-"""Judge the regressor over time: a walk-forward backtest and a learning curve."""
+"""Evaluate the regressor over time: a walk-forward backtest and a learning curve."""
 
 import functools
 import math
@@ -10,6 +10,7 @@ from swellcast.models.boosting import (
     HISTOGRAM_TREES,
     REGRESSION,
     TreeParams,
+    as_examples,
     fit_model,
     training_set,
 )
@@ -60,18 +61,18 @@ def learning_curve(train: DataFrame, params: TreeParams = HISTOGRAM_TREES) -> Da
     """
     spark = train.sparkSession
     timeline = Timeline(train)
-    total = timeline.row_count
-    (split,) = timeline.splits_at([total - math.ceil(total / 10), total])
+    split = timeline.holding_out(math.ceil(timeline.row_count / 10))
     with training_set(split.train, REGRESSION) as prepared:
+        valid = as_examples(prepared.preparation.vectorize(split.test), REGRESSION)
         trees = 2 * PATIENCE
         while True:
             model = prepared.fit(params.limited_to(trees))
-            valid_losses = model.loss_per_round(split.test)
+            valid_losses = model.loss_per_round(valid)
             stop = stopping_point(valid_losses)
             if stop or trees >= params.n_estimators:
                 break
             trees *= 2
-        fit_losses = model.loss_per_round(split.train)
+        fit_losses = model.loss_per_round(prepared.examples)
     valid_losses = valid_losses[:stop]
     best = valid_losses.index(min(valid_losses))
     curve = [

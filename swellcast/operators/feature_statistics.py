@@ -67,22 +67,15 @@ def fit_scaling(train: DataFrame, features: Sequence[str]) -> dict[str, Scaling]
     return {name: learned[name] for name in features}
 
 
-def scaled_array(scalings: Mapping[str, Scaling], missing: str = "NULL") -> str:
-    """The features, centred and scaled but not clipped, with ``missing`` for those without value.
-
-    One formula over an array keeps the code for a wide row small enough for the JVM to compile.
-    """
-    values = ", ".join(f"double({quoted(name)})" for name in scalings)
-    means = double_array(scaling.mean for scaling in scalings.values())
-    scales = double_array(scaling.scale for scaling in scalings.values())
-    scaled = f"({finite('value')} - {means}[slot]) / {scales}[slot]"
-    return f"transform(array({values}), (value, slot) -> coalesce({scaled}, {missing}))"
-
-
 def standardize(rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
-    """Replace the features with their scaled values."""
-    unpacked = {name: f"get(_scaled, {slot})" for slot, name in enumerate(scalings)}
-    return with_formulas(rows, {"_scaled": scaled_array(scalings)}, unpacked).drop("_scaled")
+    """Replace the features with their centred and scaled values. Nothing is clipped."""
+    # A product needs no check for a zero divisor, which keeps a wide row's code small enough for
+    # the JVM to compile.
+    scaled = {
+        name: f"({quoted(name)} - {double(mean)}) * {double(1 / scale)}"
+        for name, (mean, scale) in scalings.items()
+    }
+    return with_formulas(rows, scaled)
 
 
 def asset_vocabulary(train: DataFrame) -> DataFrame:

@@ -50,10 +50,9 @@ def daily_snapshots(scores: DataFrame, threshold: float = ALERT_LEVEL) -> DataFr
     holds a day's exact median; only the scores in that range are then looked at one by one.
     """
     day = f"unix_date({DATE})"
+    standing = {"since": day, "until": f"lead({day}) {IN_ORDER}", "score": SCORE}
     spans = materialize(
-        scores.selectExpr(f"{day} AS since", f"lead({day}) {IN_ORDER} AS until", f"{SCORE} AS score")
-        .groupBy("since", "until", "score")
-        .agg(F.expr("count(*) AS assets")),
+        with_formulas(scores, standing).groupBy(*standing).agg(F.expr("count(*) AS assets")),
         "score-spans",
     )
     extent = spans.selectExpr(

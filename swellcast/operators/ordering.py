@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swellcast.functions.formulas import with_formulas
+from swellcast.functions.formulas import aliased, with_formulas
 from swellcast.operators.skew import TASK_ROWS, busy_groups
 from swellcast.runtime import materialize
 
@@ -42,7 +42,7 @@ def _with_earlier_totals(sliced: DataFrame, totals: dict[str, str]) -> DataFrame
     """Add each of the ``totals`` aggregates, summed over all slices before the row's own."""
     earlier = f"OVER (ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     one_row_per_slice = with_formulas(
-        sliced.groupBy(SLICE).agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items())),
+        sliced.groupBy(SLICE).agg(*map(F.expr, aliased(totals))),
         {name: f"coalesce(sum({name}) {earlier}, 0)" for name in totals},
     )
     return sliced.join(F.broadcast(one_row_per_slice), SLICE)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellcast.functions.aggregates import pearson
-from swellcast.functions.formulas import double, finite, with_formulas
+from swellcast.functions.formulas import aliased, double, finite, with_formulas
 from swellcast.operators.cleaning import dated, named
 from swellcast.operators.ordering import top
 from swellcast.operators.quote_returns import QuoteSeries
@@ -44,7 +44,7 @@ def missing_profile(typed: DataFrame, count: int = REPORT_LENGTH) -> DataFrame:
         typed.selectExpr("count(*) AS row_count", f"map({tallies}) AS missing")
         .where("row_count > 0")
         .selectExpr("row_count", "explode(missing) AS (column_name, missing_rows)")
-        .selectExpr("column_name", "missing_rows", f"double(bround({percentage}, 2)) AS missing_pct")
+        .selectExpr("* EXCEPT (row_count)", f"double(bround({percentage}, 2)) AS missing_pct")
     )
     return top(columns, [F.desc("missing_pct"), "column_name"], count)
 
@@ -118,16 +118,17 @@ def return_histogram(returns: DataFrame, extent: Extent, bins: int = 100) -> Dat
         return f"if({index} = {bins}, {double(high)}, {double(low)} + ({index}) * {width})"
 
     # Division can land one bin off, so the published edges have the last word.
-    corrected = f"guess - int(log_return < {edge('guess')}) + int(log_return >= {edge('guess + 1')})"
+    guess = f"int((log_return - {double(low)}) / {width})"
+    correction = f"int(log_return >= {edge('guess + 1')}) - int(log_return < {edge('guess')})"
+    every_bin = spark.range(bins, numPartitions=1).selectExpr("int(id) AS bin", "0 AS returns")
+    edges = {"lower_edge": edge("bin"), "upper_edge": edge("bin + 1")}
     return (
-        with_formulas(returns, {"guess": f"int((log_return - {double(low)}) / {width})"})
-        .selectExpr(f"least({corrected}, {bins - 1}) AS bin", "1 AS returns")
-        .unionByName(spark.range(bins, numPartitions=1).selectExpr("int(id) AS bin", "0 AS returns"))
+        with_formulas(returns, {"guess": guess})
+        .selectExpr(f"least(guess + {correction}, {bins - 1}) AS bin", "1 AS returns")
+        .unionByName(every_bin)
         .groupBy("bin")
         .agg(F.expr("sum(returns) AS return_count"))
-        .selectExpr(
-            "bin", f"{edge('bin')} AS lower_edge", f"{edge('bin + 1')} AS upper_edge", "return_count"
-        )
+        .selectExpr("bin", *aliased(edges), "return_count")
     )
 
 
@@ -149,14 +150,15 @@ def return_density(
     grid_value = f"{double(extent.low)} + point * {double(span)} / {points - 1}"
     place = f"(log_return - {double(extent.low)}) / {double(step)}"
     reach = double(KERNEL_REACH * bandwidth / step)
-    nearby = f"sequence(greatest(int({place} - {reach}), 0), least(int({place} + {reach}), {points - 1}))"
+    first = f"greatest(int({place} - {reach}), 0)"
+    last = f"least(int({place} + {reach}), {points - 1})"
     kernel = f"exp(-power(({grid_value} - log_return) / {double(bandwidth)}, 2) / 2)"
-    every_point = spark.range(points, numPartitions=1).selectExpr("int(id) AS point", "0D AS kernel")
+    grid = spark.range(points, numPartitions=1).selectExpr("int(id) AS point", "0D AS kernel")
     area = extent.size * bandwidth * math.sqrt(2 * math.pi)
     return (
-        returns.selectExpr("log_return", f"explode({nearby}) AS point")
+        returns.selectExpr("log_return", f"explode(sequence({first}, {last})) AS point")
         .selectExpr("point", f"{kernel} AS kernel")
-        .unionByName(every_point)
+        .unionByName(grid)
         .groupBy("point")
         .agg(F.expr(f"sum(kernel) / {double(area)} AS density"))
         .selectExpr(

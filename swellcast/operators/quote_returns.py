@@ -57,13 +57,14 @@ class QuoteSeries:
         )
         across = f"PARTITION BY {ASSET} {self._sequence}"
         row = f"struct({DATE}, {', '.join(self._order)}, close, standing_close)"
+        tail = f"collect_list({row}) OVER ({across} ROWS {VOLATILITY_QUOTES - 1} PRECEDING)"
         return (
             with_formulas(edges, {"standing_close": f"last(close, true) OVER ({across})"})
             .selectExpr(
                 ASSET,
                 SLICE,
                 f"lead({SLICE}) OVER ({across}) AS next_slice",
-                f"collect_list({row}) OVER ({across} ROWS {VOLATILITY_QUOTES - 1} PRECEDING) AS tail",
+                f"{tail} AS tail",
             )
             .where(f"next_slice > {SLICE}")
             .selectExpr(ASSET, f"next_slice AS {SLICE}", "true AS borrowed", "inline(tail)")
@@ -90,10 +91,10 @@ class QuoteSeries:
         standing = f"last(standing_close, true) {self._over('ROWS UNBOUNDED PRECEDING')}"
         change = finite(f"try_divide(standing_close, lag(standing_close) {self._over()}) - 1")
         full = f"count(change) {week} = {VOLATILITY_QUOTES}"
-        return (
-            self._rows.transform(with_formulas, {"standing_close": standing})
-            .transform(with_formulas, {"change": change})
-            .transform(with_formulas, {"volatility": f"if({full}, stddev(change) {week}, NULL)"})
-            .where("NOT borrowed AND volatility IS NOT NULL")
-            .select(ASSET, "volatility")
+        rows = with_formulas(
+            self._rows,
+            {"standing_close": standing},
+            {"change": change},
+            {"volatility": f"if({full}, stddev(change) {week}, NULL)"},
         )
+        return rows.where("NOT borrowed AND volatility IS NOT NULL").select(ASSET, "volatility")

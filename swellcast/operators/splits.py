@@ -27,7 +27,7 @@ FOLDS = 5
 
 @dataclass(frozen=True)
 class Split:
-    """Earlier rows to learn from and the later rows to judge on, with their exact counts."""
+    """Earlier rows to learn from and the later rows to test on, with their exact counts."""
 
     rows: DataFrame
     is_train: Column
@@ -77,6 +77,10 @@ class Timeline:
             for start, end in itertools.pairwise(positions)
         ]
 
+    def holding_out(self, test_rows: int) -> Split:
+        """The split that tests on the last ``test_rows`` rows."""
+        return self.splits_at([self.row_count - test_rows, self.row_count])[0]
+
     def _conditions_before(self, positions: Sequence[int]) -> dict[int, Column]:
         """For each position, a condition that holds for exactly that many rows from the start."""
         conditions = {position: F.lit(True) for position in positions}
@@ -106,11 +110,11 @@ def chronological_split(rows: DataFrame, test_size: float = TEST_SIZE) -> Split:
     """Hold out the latest share ``test_size`` of a stored table."""
     timeline = Timeline(rows)
     total = timeline.row_count
-    return timeline.splits_at([training_row_count(total, test_size), total])[0]
+    return timeline.holding_out(total - training_row_count(total, test_size))
 
 
 def expanding_folds(train: DataFrame, folds: int = FOLDS) -> list[Split]:
-    """Cut equal blocks off the end of a stored table, each judged after all rows before it."""
+    """Cut equal blocks off the end of a stored table, each tested after all rows before it."""
     if folds < 2:
         raise ValueError(f"at least 2 folds are needed, got {folds}")
     timeline = Timeline(train)

@@ -38,12 +38,15 @@ def candidate_scores(trials: DataFrame, folds: int = FOLDS) -> DataFrame:
         "mean_score": f"({' + '.join(scores)}) / {folds}",
     }
     squares = " + ".join(f"power({name} - mean_score, 2)" for name in scores)
-    steady = f"mean_score IS NOT NULL AND least({', '.join(scores)}) = greatest({', '.join(scores)})"
+    listed = ", ".join(scores)
+    steady = f"mean_score IS NOT NULL AND least({listed}) = greatest({listed})"
     deviation = {"std_score": f"if({steady}, 0D, sqrt(({squares}) / {folds}))"}
-    return with_formulas(with_formulas(last_attempts, means), deviation).drop(*scores)
+    return with_formulas(last_attempts, means, deviation).drop(*scores)
 
 
-def candidate_ranking(trials: DataFrame, folds: int = FOLDS, task_rows: int = TASK_ROWS) -> DataFrame:
+def candidate_ranking(
+    trials: DataFrame, folds: int = FOLDS, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Candidates ranked within their search and family; ties go to the earlier draw."""
     figures = [*_CANDIDATE, "scored_folds", "mean_score", "std_score"]
     best_first = [F.round("mean_score", SCORE_DECIMALS).desc(), "candidate"]

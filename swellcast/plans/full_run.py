@@ -21,7 +21,7 @@ from swellcast.plans.training import fit_regressor
 from swellcast.sources.csv_files import FILE_ORDER
 from swellcast.sources.folders import Folder
 from swellcast.sources.outputs import report_rows
-from swellcast.sources.tables import FILE_SCHEMA
+from swellcast.sources.tables import file_table
 
 STAGE_NAMES = ["store", "profile", "train", "score"]
 
@@ -88,7 +88,7 @@ def run_all(
     store_path, model_path = f"{output}/store/store", f"{output}/train/model"
 
     def store(folder: str) -> int:
-        files = spark.read.schema(FILE_SCHEMA).parquet(source) if source_is_table else source
+        files = file_table(spark, source) if source_is_table else source
         return build_store_from_csv(spark, files, folder).count()
 
     def profile(folder: str) -> int:
@@ -116,16 +116,18 @@ def run_all(
     return report_rows(spark, record, _RECORD_SCHEMA)
 
 
-def _bring_up_to_date(name: str, stage: _Stage, folder: Folder, journal: _Journal) -> dict[str, Any]:
+def _bring_up_to_date(
+    name: str, stage: _Stage, folder: Folder, journal: _Journal
+) -> dict[str, Any]:
+    """Do the stage's work unless it stands done, and return its last journal entry."""
     # A stage that runs again gets a new run number, which changes the inputs of its dependants.
     inputs = json.dumps([stage.settings, [journal.last[earlier]["run"] for earlier in stage.reads]])
     last = journal.last.get(name, {})
-    if not (
-        last.get("finished") and last["inputs"] == inputs and tuple(last["output_size"]) == folder.size()
-    ):
-        journal.append(stage=name, finished=False)
-        row_count = stage.work(folder.path)
-        journal.append(
-            stage=name, finished=True, inputs=inputs, output_size=folder.size(), row_count=row_count
-        )
+    if last.get("finished") and (last["inputs"], *last["output_size"]) == (inputs, *folder.size()):
+        return last
+    journal.append(stage=name, finished=False)
+    row_count = stage.work(folder.path)
+    journal.append(
+        stage=name, finished=True, inputs=inputs, output_size=folder.size(), row_count=row_count
+    )
     return journal.last[name]

@@ -1,7 +1,6 @@
 """The exploratory report: headline figures and the tables behind its charts."""
 
-import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -39,23 +38,23 @@ def write_profile(typed: DataFrame, output: str, order: Sequence[str] = ("row_id
     """
     quotes = QuoteSeries(typed, order)
 
-    def write(name: str, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-        return write_table(build(*arguments), f"{output}/{name}")
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, f"{output}/{name}")
 
     def write_distribution() -> None:
         returns = materialize(quotes.log_returns(), "returns")
         extent = profiling.return_extent(returns)
-        write("return_histogram", profiling.return_histogram, returns, extent)
-        write("return_density", profiling.return_density, returns, extent)
+        write("return_histogram", profiling.return_histogram(returns, extent))
+        write("return_density", profiling.return_density(returns, extent))
 
     figures, *_ = concurrently(
         typed.sparkSession,
         [
-            functools.partial(write, "figures", report_figures, typed, quotes),
+            lambda: write("figures", report_figures(typed, quotes)),
             write_distribution,
-            functools.partial(write, "price_trends", profiling.top_asset_prices, typed, order),
-            functools.partial(write, "volume_cap_sample", profiling.volume_cap_sample, typed, order),
-            functools.partial(write, "correlations", profiling.correlation_matrix, typed),
+            lambda: write("price_trends", profiling.top_asset_prices(typed, order)),
+            lambda: write("volume_cap_sample", profiling.volume_cap_sample(typed, order)),
+            lambda: write("correlations", profiling.correlation_matrix(typed)),
         ],
     )
     return figures

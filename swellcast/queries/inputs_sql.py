@@ -81,7 +81,8 @@ csv_lines AS (
     SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (
         SELECT file_id,
-            regexp_split_to_array(regexp_replace(content, '^\\x{{FEFF}}', ''), '\\r?\\n|\\r$') AS lines
+            regexp_split_to_array(regexp_replace(content, '^\\x{{FEFF}}', ''), '\\r?\\n|\\r$')
+                AS lines
         FROM bar_files
     )
 ),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.functions.formulas import with_formulas
 from swellcast.models import boosting, search, validation
-from swellcast.models.boosting import CLASSIFICATION, REGRESSION, TreeParams, fit_model
+from swellcast.models.boosting import CLASSIFICATION, REGRESSION, Model, TreeParams, fit_model
 from swellcast.models.intervals import RangeModel
 from swellcast.models.search import QUICK_BUDGET
 from swellcast.operators.features import bar_features
@@ -168,6 +168,13 @@ def risk_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.refresh_dashboard(spark, store_path, model_path, output)
 
 
+def scored_asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard view's drill-down, scored by a saved model rather than read from a log."""
+    store = inputs.store(spark, data_dir)
+    model = Model.load(spark, saved_regressor(store))
+    return serving.scored_view_histories(store, model, tables.dashboard_views(spark, data_dir))
+
+
 def full_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of a full run that stops after profiling, resumes, and then has nothing to do."""
     source, output = tables.table_path(data_dir, "bar_files"), scratch_path(spark, "full-run")

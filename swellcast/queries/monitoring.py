@@ -1,4 +1,4 @@
-"""Judge logged searches and logged forecasts."""
+"""Evaluate logged searches and logged forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,7 +6,8 @@ from swellcast.schema import LABEL
 _CANDIDATES = """
 WITH attempts AS (
     SELECT *, fold BETWEEN 0 AND 4 AND isfinite(score)
-        AND trial_id = max(trial_id) OVER (PARTITION BY search_id, family, candidate, fold) AS counts
+        AND trial_id = max(trial_id) OVER (PARTITION BY search_id, family, candidate, fold)
+        AS counts
     FROM search_trials
 ),
 candidates AS (

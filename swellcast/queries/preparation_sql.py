@@ -16,7 +16,9 @@ TYPED_BARS = f"{VIEWS} SELECT * FROM typed"
 
 CLEAN_BARS = f"{VIEWS} SELECT * FROM bars"
 
-_CARRIED = "coalesce(last_value($ IGNORE NULLS) OVER earlier, first_value($ IGNORE NULLS) OVER later)"
+_CARRIED = (
+    "coalesce(last_value($ IGNORE NULLS) OVER earlier, first_value($ IGNORE NULLS) OVER later)"
+)
 FILL_FORWARD_BACKWARD = f"""{VIEWS}
 SELECT crypto_name, date, {each(f"{_CARRIED} AS $")}
 FROM masked {NEIGHBOUR_WINDOWS} QUALIFY date IS NOT NULL

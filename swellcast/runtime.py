@@ -21,7 +21,6 @@ def build_session(name: str = "swellcast", settings: dict[str, str] | None = Non
     """Start a session for the library's jobs. Any other session works too."""
     defaults = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         # Wide feature plans compile more classes than the default cache of 100 holds.
         "spark.sql.codegen.cache.maxEntries": "4000",
         # Recording call sites costs several JVM calls per column expression.

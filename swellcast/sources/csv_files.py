@@ -70,7 +70,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge and type lines that carry their file's layout and ``header_line_no``."""
+    """Check and type lines that carry their file's layout and ``header_line_no``."""
     status = f"""CASE
         WHEN line IS NULL THEN '{EMPTY_FILE}'
         WHEN places IS NULL THEN '{BAD_HEADER}'

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that overwrites, and builds no dictionaries for doubles, which hardly repeat."""
-    dictionaries = {
-        f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind != "double"
-    }
+    repetitive = [name for name, kind in rows.dtypes if kind != "double"]
+    dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
     options = {"parquet.enable.dictionary": "false", **dictionaries}
     return rows.write.format("parquet").mode("overwrite").options(**options)
 

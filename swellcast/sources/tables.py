@@ -42,10 +42,14 @@ def bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(UPDATE_SCHEMA).parquet(table_path(data_dir, "bar_updates"))
 
 
+def file_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with one whole CSV file per row."""
+    return over_all_cores(spark.read.schema(FILE_SCHEMA).parquet(path), "file_id")
+
+
 def bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered CSV exports, one whole file per row."""
-    files = spark.read.schema(FILE_SCHEMA).parquet(table_path(data_dir, "bar_files"))
-    return over_all_cores(files, "file_id")
+    """The delivered CSV exports."""
+    return file_table(spark, table_path(data_dir, "bar_files"))
 
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellcast.functions.display import ALERT_LEVEL, risk_band
 from swellcast.functions.dates import utc_day, week_start
+from swellcast.functions.display import ALERT_LEVEL, risk_band
 from swellcast.functions.formulas import double, finite
 from swellcast.operators.features import latest_stored_rows
 from swellcast.operators.forecast_log import RECENCY, standing_forecasts
@@ -36,6 +36,7 @@ class RiskBoard(StreamJob):
             contenders = board.selectExpr(ASSET, "inline(latest)").unionByName(contenders)
         level = double(self.threshold)
         score, previous = f"latest[0].{SCORE}", f"get(latest, 1).{SCORE}"
+        crossed = f"({score} >= {level}) IS TRUE AND ({previous} >= {level}) IS NOT TRUE"
         rows = (
             latest_stored_rows(standing_forecasts(contenders, [*RECENCY, SCORE]), 2)
             .groupBy(ASSET)
@@ -47,7 +48,7 @@ class RiskBoard(StreamJob):
                 f"{risk_band(score)} AS risk_band",
                 f"get(latest, 1).{DATE} AS previous_date",
                 f"{previous} AS previous_volatility",
-                f"({score} >= {level}) IS TRUE AND ({previous} >= {level}) IS NOT TRUE AS new_breach",
+                f"{crossed} AS new_breach",
                 "latest",
             )
         )
