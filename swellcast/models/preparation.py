@@ -6,13 +6,14 @@ Numbers are not standardized, since trees split the same way on any scale.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellcast.functions.formulas import double, finite, quoted
+from swellcast.functions.formulas import double, quoted
 from swellcast.models.asset_codes import (
     CODE_SCHEMA,
     AssetCodes,
@@ -46,16 +47,17 @@ class Preparation:
     def fit(cls, train: DataFrame, target: str, encoding: AssetEncoding) -> Preparation:
         """Learn from ``train``; ``target`` is the formula that the trees will be fitted to."""
         features = numeric_features(train)
-        means = (f"coalesce({finite(f'avg({quoted(name)})')}, 0D)" for name in features)
-        (train_rows, overall, *fills), totals = concurrently(
+        averages = [f"avg({quoted(name)})" for name in features]
+        (train_rows, overall, *means), totals = concurrently(
             train.sparkSession,
             [
-                train.selectExpr("count(*)", f"avg({target})", *means).first,
+                train.selectExpr("count(*)", f"avg({target})", *averages).first,
                 lambda: running_totals(train, target),
             ],
         )
         if overall is None:
             raise ValueError("There are no labelled training rows to fit a model on.")
+        fills = [mean if mean is not None and math.isfinite(mean) else 0.0 for mean in means]
         return cls(dict(zip(features, fills)), asset_codes(encoding, totals, overall), train_rows)
 
     @property

@@ -2,22 +2,34 @@
 
 Spark aggregates a sliding frame from scratch on every row, so a window of 30 bars costs 30 steps
 per bar. A long window is therefore pooled from pieces: one of 14 is the frame of 7 that ends at
-the bar, and the same frame as it stood 7 bars earlier. Pooling only adds terms of one sign
-(Chan, Golub and LeVeque, 1979), so it is as accurate as the long frame itself.
+the bar, and the same frame as it stood 7 bars earlier. Its variance is that within the pieces plus
+that between their means (Chan, Golub and LeVeque, 1979), which loses no accuracy on large values.
 """
 
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from swellcast.operators.series import IN_ORDER, trailing
 
-# The sizes into which a window is cut, in order of preference. Other windows stay whole.
-PIECE_BARS = (7, 5)
+# Laid end to end, back from the bar, these make up windows of 7, 14, 17, 20, 27 and 30 bars.
+PIECE_SIZES = (7, 7, 3, 3, 7, 3)
 
 
-def _piece_size(length: int) -> int:
-    return next((size for size in PIECE_BARS if length % size == 0), length)
+class _Piece(NamedTuple):
+    """The frame of ``size`` bars that ends ``back`` bars before the bar."""
+
+    size: int
+    back: int = 0
+
+
+def _pieces_of(length: int) -> list[_Piece]:
+    """The pieces that make up a window; just the window itself if none do."""
+    ends = list(itertools.accumulate(PIECE_SIZES))
+    if length not in ends:
+        return [_Piece(length)]
+    return [_Piece(size, end - size) for size, end in zip(PIECE_SIZES, ends) if end <= length]
 
 
 @dataclass(frozen=True)
@@ -33,55 +45,60 @@ class Rolling:
 
     @property
     def frames(self) -> dict[str, str]:
-        """Per piece that ends at the bar: its count, sum and population variance."""
-        formulas = {}
-        for size in sorted(set(map(_piece_size, self.lengths))):
-            frame = trailing(size)
-            formulas |= {
-                self._name("count", size): f"double(count({self.column}) {frame})",
-                self._name("sum", size): f"coalesce(sum({self.column}) {frame}, 0D)",
-                self._name("variance", size): f"coalesce(var_pop({self.column}) {frame}, 0D)",
-            }
-        return formulas
+        """Per size of piece: the count, sum and population variance of the frame at the bar."""
+        aggregates = {"count": "count", "sum": "sum", "variance": "var_pop"}
+        return {
+            self._name(figure, _Piece(size)): (
+                f"coalesce({aggregate}({self.column}) {trailing(size)}, 0D)"
+            )
+            for size, _ in self._all_pieces()
+            for figure, aggregate in aggregates.items()
+        }
 
     @property
     def pieces(self) -> dict[str, str]:
-        """The figures of the earlier pieces that the windows reach back to, and all centres."""
+        """Every piece's centre, and the figures of those that end before the bar."""
         formulas = {}
-        for length in self.lengths:
-            size = _piece_size(length)
-            figures = {part: self._name(part, size) for part in ("count", "sum", "variance")}
-            figures["centre"] = formulas[self._name("centre", size)] = self._centre(size)
-            for back, part in itertools.product(range(size, length, size), figures):
-                formulas[self._name(part, size, back)] = (
-                    f"lag({figures[part]}, {back}, 0D) {IN_ORDER}"
-                )
+        for piece in self._all_pieces():
+            now = _Piece(piece.size)
+            figures = {figure: self._name(figure, now) for figure in ("count", "sum", "variance")}
+            # The mean of equal values can be a last digit off, so the value itself stands in.
+            steady = f"if({figures['variance']} = 0, {self.column}, NULL)"
+            figures["centre"] = f"coalesce({steady}, {self.mean(piece.size)}, 0D)"
+            if piece == now:
+                formulas[self._name("centre", now)] = figures["centre"]
+                continue
+            for figure, value in figures.items():
+                formulas[self._name(figure, piece)] = f"lag({value}, {piece.back}, 0D) {IN_ORDER}"
         return formulas
 
     def mean(self, length: int) -> str:
         """The window's mean; null without values."""
-        return f"try_divide({self._total('sum', length)}, {self._total('count', length)})"
+        return f"try_divide({self._total('{sum}', length)}, {self._total('{count}', length)})"
 
     def deviation(self, length: int) -> str:
         """The window's sample deviation: null below two values, exactly 0 if all are equal."""
-        counts, count = self._of_pieces("count", length), self._total("count", length)
-        within = [f"{n} * {v}" for n, v in zip(counts, self._of_pieces("variance", length))]
-        pairs = itertools.combinations(zip(counts, self._of_pieces("centre", length)), 2)
-        between = [f"{n} * {m} * ({a} - {b}) * ({a} - {b})" for (n, a), (m, b) in pairs]
-        spread = " + ".join([f"{count} * ({' + '.join(within)})", *between])
-        return f"sqrt(try_divide({spread}, {count} * ({count} - 1)))"
-
-    def _centre(self, size: int) -> str:
-        # The mean of equal values can be a last digit off, so the value itself stands in for it.
-        steady = f"{self._name('variance', size)} = 0"
-        return f"coalesce(if({steady}, {self.column}, NULL), {self.mean(size)}, 0D)"
-
-    def _name(self, part: str, size: int, back: int = 0) -> str:
-        return f"_{self.column.lstrip('_')}_{part}_{size}_back_{back}"
-
-    def _of_pieces(self, part: str, length: int) -> list[str]:
-        size = _piece_size(length)
-        return [self._name(part, size, back) for back in range(0, length, size)]
-
-    def _total(self, part: str, length: int) -> str:
-        return f"({' + '.join(self._of_pieces(part, length))})"
+        newest, *earlier = _pieces_of(length)
+        count = self._total("{count}", length)
+        squares = self._total("{count} * {variance}", length)
+        if earlier:
+            gap = f"({{centre}} - {self._name('centre', newest)})"
+            gaps = self._total(f"{{count}} * {gap}", length)
+            squared_gaps = self._total(f"{{count}} * {gap} * {gap}", length)
+            squares += f" + greatest({squared_gaps} - try_divide({gaps} * {gaps}, {count}), 0D)"
+        return f"if({count} > 1, sqrt(try_divide({squares}, {count} - 1)), NULL)"
+
+    def _all_pieces(self) -> list[_Piece]:
+        return sorted({piece for length in self.lengths for piece in _pieces_of(length)})
+
+    def _name(self, figure: str, piece: _Piece) -> str:
+        return f"_{self.column.lstrip('_')}_{figure}_{piece.size}_back_{piece.back}"
+
+    def _total(self, term: str, length: int) -> str:
+        """The sum of ``term`` over a window's pieces, each with its own figures filled in."""
+        figures = ("count", "sum", "variance", "centre")
+        terms = (
+            term.format_map({figure: self._name(figure, piece) for figure in figures})
+            for piece in _pieces_of(length)
+        )
+        return f"({' + '.join(terms)})"

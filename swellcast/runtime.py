@@ -47,12 +47,6 @@ def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys)
 
 
-def over_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a file scan by ``keys`` if it has so few splits that most cores would stand idle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder, named by ``spark.checkpoint.dir``, that every executor can reach.
 

@@ -16,7 +16,7 @@ from swellcast.functions.cells import stripped
 from swellcast.functions.formulas import with_formulas
 from swellcast.operators.cleaning import type_bars
 from swellcast.operators.ordering import with_position
-from swellcast.runtime import materialize
+from swellcast.runtime import materialize, partition_for_work
 from swellcast.schema import ASSET, BAR_COLUMNS, DATE, require_columns
 
 FILE_ORDER = ["file_id", "line_no"]
@@ -32,6 +32,9 @@ BAD_HEADER = "bad_header"
 BROKEN_QUOTING = "broken_quoting"
 TOO_MANY_FIELDS = "too_many_fields"
 
+# The lines of a file are dealt out to tasks in runs of this many.
+RUN_LINES = 1000
+
 _BYTE_ORDER_MARK = "\ufeff"
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -92,25 +95,33 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_contents(files: DataFrame) -> DataFrame:
-    """Parse a table or stream of ``file_id``, ``file_name`` and ``content``, without a shuffle.
+    """Parse a table or stream of ``file_id``, ``file_name`` and ``content``.
 
-    A file without any text gives one row, whose line is null.
+    Parsing a line costs far more than moving it, so files are first cut into runs of lines and a
+    large one is shared by many tasks. A file without any text gives one row, whose line is null.
     """
     require_columns(files, ["file_id", "file_name", "content"], "CSV deliveries")
     text = f"if(startswith(content, '{_BYTE_ORDER_MARK}'), substring(content, 2), content)"
-    header = {"header": "get(array_remove(lines, ''), 0)"}
-    found = {
-        "header_line_no": "array_position(lines, header)",
-        "lines": "nvl2(header, lines, NULL)",
-    }
+    runs = f"""transform(
+        sequence(1, size(lines), {RUN_LINES}), start -> slice(lines, start, {RUN_LINES})
+    )"""
+    headed = with_formulas(
+        files.selectExpr("file_id", "file_name", rf"split({text}, '\n', -1) AS lines"),
+        {"header": r"get(filter(lines, line -> line NOT IN ('', '\r')), 0)"},
+        {
+            "header": _without_return("header"),
+            "header_line_no": "array_position(lines, header)",
+            "runs": f"nvl2(header, {runs}, NULL)",
+        },
+    )
     lines = (
-        files.selectExpr("file_id", "file_name", rf"split({text}, r'\r?\n|\r\z', -1) AS lines")
-        .transform(with_formulas, header)
-        .transform(with_formulas, found)
-        .transform(_with_layout)
-        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (lines_before, line)")
+        _with_layout(headed)
+        .selectExpr("* EXCEPT (lines, runs)", "posexplode_outer(runs) AS (run, lines)")
+        .transform(partition_for_work, "file_id", "run")
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (place, line)")
     )
-    return _parse_lines(with_formulas(lines, {"line_no": "lines_before + 1L"}))
+    numbered = {"line_no": f"run * {RUN_LINES}L + place + 1", "line": _without_return("line")}
+    return _parse_lines(with_formulas(lines, numbered))
 
 
 def parse_folder(spark: SparkSession, path: str) -> DataFrame:

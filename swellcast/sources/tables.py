@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.runtime import over_all_cores
 from swellcast.schema import BAR_COLUMNS
 
 _CELLS = ", ".join(f"{name} string" for name in BAR_COLUMNS)
@@ -44,7 +43,7 @@ def bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table with one whole CSV file per row."""
-    return over_all_cores(spark.read.schema(FILE_SCHEMA).parquet(path), "file_id")
+    return spark.read.schema(FILE_SCHEMA).parquet(path)
 
 
 def bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
