@@ -4,10 +4,10 @@ Wide projections are stated as formulas because each reaches the JVM in one call
 expression built from ``Column`` operators takes dozens.
 """
 
+import math
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def with_formulas(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
@@ -16,10 +16,17 @@ def with_formulas(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
         if formulas.keys().isdisjoint(rows.columns):
             rows = rows.selectExpr("*", *aliased(formulas))
         else:
-            rows = rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+            columns = {name: quoted(name) for name in rows.columns}
+            columns.update(zip(formulas, aliased(formulas)))
+            rows = rows.selectExpr(*columns.values())
     return rows
 
 
+def merged(groups: Iterable[Mapping[str, str]]) -> dict[str, str]:
+    """Several ``{name: formula}`` groups as one. A name that they share is computed once."""
+    return {name: formula for group in groups for name, formula in group.items()}
+
+
 def with_finite(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Turn NaN and infinities into null in those of ``columns`` that hold doubles."""
     doubles = [name for name, kind in rows.dtypes if name in columns and kind == "double"]
@@ -38,7 +45,8 @@ def quoted(name: str) -> str:
 
 def double(value: float) -> str:
     """A literal for exactly this double, infinities included."""
-    return f"double('{float(value)!r}')"
+    text = repr(float(value))
+    return f"({text}D)" if math.isfinite(value) else f"double('{text}')"
 
 
 def double_array(values: Iterable[float]) -> str:

@@ -4,15 +4,16 @@ Trailing windows accept a short history and skip nulls. A zero divisor gives nul
 result too large for a double.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
 from swellcast.functions.dates import calendar_fields, day_number
-from swellcast.functions.formulas import aliased, double, quoted, with_finite, with_formulas
+from swellcast.functions.formulas import aliased, double, merged, quoted, with_finite, with_formulas
 from swellcast.operators.rolling import Rolling
-from swellcast.operators.series import IN_ORDER, ahead, trailing
+from swellcast.operators.series import IN_ORDER, trailing
 from swellcast.operators.smoothing import BAR_NUMBER, DecayingSum, with_block_sums
 from swellcast.schema import DATE, LABEL, LABEL_HORIZON, ROLLING_LENGTHS
 
@@ -25,7 +26,7 @@ FAST_SPAN = 12
 SLOW_SPAN = 26
 RSI_BARS = 14
 
-# How many earlier bars the frames and pieces of a family may reach back.
+# How many earlier bars the frames and windows of a family may reach back.
 LOOKBACK_BARS = max(ROLLING_LENGTHS) - 1
 
 
@@ -37,42 +38,39 @@ class Family:
     together, any number of them share the same few passes.
     """
 
-    # Values taken from other bars.
-    lags: dict[str, str] = field(default_factory=dict)
+    # Working values, taken from the bar itself or from its neighbours.
+    inputs: dict[str, str] = field(default_factory=dict)
     # Sums over the whole history in which older bars count for less.
     sums: Sequence[DecayingSum] = ()
-    # Aggregates over frames of bars.
+    # Aggregates over short frames of bars.
     frames: dict[str, str] = field(default_factory=dict)
-    # Those aggregates as they stood on earlier bars, from which long windows are pooled.
-    pieces: dict[str, str] = field(default_factory=dict)
+    # Moving means and deviations.
+    windows: Sequence[Rolling] = ()
     # The columns that the family adds.
     columns: dict[str, str]
 
 
-def _merged(groups: Iterable[dict[str, str]]) -> dict[str, str]:
-    return {name: formula for group in groups for name, formula in group.items()}
-
-
 def with_indicators(bars: DataFrame, *families: Family, tail: str | None = None) -> DataFrame:
-    """Add the columns of ``families`` to clean bars.
+    """Add the columns of ``families`` to clean bars, replacing any of the same name.
 
     ``tail`` is a condition that holds from some bar to the end of each series. Only those bars
-    are returned, with the same values, and the costly frames skip the history before them.
+    are returned, with the same values, and the moving windows skip the history before them.
     """
-    lags = _merged(family.lags for family in families)
+    inputs = merged(family.inputs for family in families)
     sums = [each for family in families for each in family.sums]
-    frames = _merged(family.frames for family in families)
-    pieces = _merged(family.pieces for family in families)
-    columns = _merged(family.columns for family in families)
+    steps = [[family.frames] for family in families]
+    steps += [window.steps() for family in families for window in family.windows]
+    columns = merged(family.columns for family in families)
 
-    rows = with_formulas(bars, {**lags, "_wanted": tail or "true"})
+    rows = with_formulas(bars, {**inputs, "_wanted": tail or "true"})
     if sums:
         rows = with_block_sums(rows, sums)
     if tail:
         needed = {"_needed": f"lead(_wanted, {LOOKBACK_BARS}, true) {IN_ORDER}"}
         rows = with_formulas(rows, needed).where("_needed")
-    rows = with_formulas(rows, frames, pieces).where("_wanted")
-    return with_finite(rows.selectExpr(*map(quoted, bars.columns), *aliased(columns)), columns)
+    rows = with_formulas(rows, *map(merged, zip_longest(*steps, fillvalue={}))).where("_wanted")
+    kept = [quoted(name) for name in bars.columns if name not in columns]
+    return with_finite(rows.selectExpr(*kept, *aliased(columns)), columns)
 
 
 def log_price(close: str) -> str:
@@ -88,7 +86,7 @@ _LOG_RETURN = {"_return": f"{log_price('close')} - lag({log_price('close')}) {IN
 
 # The log return, and the simple returns over 1, 3 and 7 bars.
 RETURNS = Family(
-    lags=_LOG_RETURN | _earlier_closes(1, 3, 7),
+    inputs=_LOG_RETURN | _earlier_closes(1, 3, 7),
     columns={
         "log_return": "_return",
         "pct_change_close": "try_divide(close, _close_1) - 1",
@@ -101,8 +99,7 @@ _CLOSES = Rolling("close", [*ROLLING_LENGTHS, 20])
 
 # Moving averages and deviations of the close, and the width of its Bollinger bands.
 CLOSE_STATISTICS = Family(
-    frames=_CLOSES.frames,
-    pieces=_CLOSES.pieces,
+    windows=[_CLOSES],
     columns={
         **{
             f"close_{name}_{length}": statistic(length)
@@ -119,9 +116,8 @@ _RETURNS = Rolling("_return", ROLLING_LENGTHS)
 
 # Trailing deviations of log returns, not annualised, and the ratio of week to month.
 RETURN_VOLATILITY = Family(
-    lags=_LOG_RETURN,
-    frames=_RETURNS.frames,
-    pieces=_RETURNS.pieces,
+    inputs=_LOG_RETURN,
+    windows=[_RETURNS],
     columns={
         **{f"return_std_{length}": _RETURNS.deviation(length) for length in ROLLING_LENGTHS},
         "volatility_ratio": f"{_RETURNS.deviation(7)} / ({_RETURNS.deviation(30)} + {TINY})",
@@ -130,47 +126,42 @@ RETURN_VOLATILITY = Family(
 
 _VOLUMES = Rolling("volume", ROLLING_LENGTHS)
 
-# The mean of equal volumes can be a last digit off, which the tiny divisor would blow up.
-_VOLUME_SCORE = f"""CASE {_VOLUMES.deviation(7)} WHEN 0 THEN 0D
-    ELSE (volume - {_VOLUMES.mean(7)}) / ({_VOLUMES.deviation(7)} + {TINY})
-END"""
-
 # Moving averages of volume, and the bar's z-score among its last seven.
 VOLUME_STATISTICS = Family(
-    frames=_VOLUMES.frames,
-    pieces=_VOLUMES.pieces,
+    windows=[_VOLUMES],
     columns={
         **{f"volume_ma_{length}": _VOLUMES.mean(length) for length in ROLLING_LENGTHS},
-        "volume_zscore_7": _VOLUME_SCORE,
+        "volume_zscore_7": f"(volume - {_VOLUMES.mean(7)}) / ({_VOLUMES.deviation(7)} + {TINY})",
     },
 )
 
+_LAST_CLOSE = f"lag(close) {IN_ORDER}"
+
 # greatest() skips nulls, but a true range needs all its inputs.
-_TRUE_RANGE = """CASE WHEN high + low + _close_1 IS NOT NULL
-    THEN greatest(high - low, abs(high - _close_1), abs(low - _close_1))
+_TRUE_RANGE = f"""CASE WHEN high + low + {_LAST_CLOSE} IS NOT NULL
+    THEN greatest(high - low, abs(high - {_LAST_CLOSE}), abs(low - {_LAST_CLOSE}))
 END"""
 
 # The bar's range and body, its true range, and the plain 14-bar mean of true range.
 RANGES = Family(
-    lags=_earlier_closes(1),
-    frames={"_atr_14": f"avg({_TRUE_RANGE}) {trailing(14)}"},
+    inputs={"_true_range": _TRUE_RANGE},
+    frames={"_atr_14": f"avg(_true_range) {trailing(14)}"},
     columns={
         "price_range": "high - low",
         "normalized_range": f"try_divide(high - low, close + {TINY})",
         "body_size": "close - open",
-        "true_range": _TRUE_RANGE,
+        "true_range": "_true_range",
         "atr_14": "_atr_14",
     },
 )
 
-_TURNOVER = f"try_divide(volume, market_cap + {TINY})"
-
 # Volume relative to price range and to market value, its trend, and log market value.
 LIQUIDITY = Family(
-    frames={"_turnover_5": f"avg({_TURNOVER}) {trailing(5)}"},
+    inputs={"_turnover": f"try_divide(volume, market_cap + {TINY})"},
+    frames={"_turnover_5": f"avg(_turnover) {trailing(5)}"},
     columns={
         "liquidity_ratio": f"try_divide(volume, high - low + {TINY_RANGE})",
-        "volume_to_market_cap": _TURNOVER,
+        "volume_to_market_cap": "_turnover",
         "liquidity_trend_5": "_turnover_5",
         "log_market_cap": f"ln(market_cap + {TINY})",
     },
@@ -178,7 +169,7 @@ LIQUIDITY = Family(
 
 # Calendar fields. Despite its name, days_since_listing counts the asset's earlier bars.
 CALENDAR = Family(
-    lags=BAR_NUMBER,
+    inputs=BAR_NUMBER,
     columns={
         "date_ordinal": day_number(DATE),
         **calendar_fields(DATE),
@@ -206,7 +197,7 @@ _FAST, _SLOW = _shortfall(FAST_SPAN), _shortfall(SLOW_SPAN)
 # Fast and slow exponential averages that start at the first close, and their difference. Worked
 # out from moves, a price that stands still has exactly itself as average and a MACD of exactly 0.
 EXPONENTIAL_AVERAGES = Family(
-    lags=BAR_NUMBER | _earlier_closes(1),
+    inputs=BAR_NUMBER | _earlier_closes(1),
     sums=[_FAST, _SLOW],
     columns={
         "ema_12": f"close - {_FAST.value}",
@@ -219,7 +210,7 @@ _GAIN, _LOSS = _mean_rise("_gain", _MOVE), _mean_rise("_loss", f"-{_MOVE}")
 
 # The relative strength index, shown once fourteen moves have been seen.
 RELATIVE_STRENGTH = Family(
-    lags=BAR_NUMBER | _earlier_closes(1),
+    inputs=BAR_NUMBER | _earlier_closes(1),
     sums=[_GAIN, _LOSS],
     columns={
         "rsi_14": f"""CASE WHEN _bar >= {RSI_BARS} AND close IS NOT NULL
@@ -233,9 +224,9 @@ def forward_volatility(name: str, horizon: int) -> Family:
     """The sample deviation of the next ``horizon`` log returns; null unless all of them exist."""
     if horizon < 2:
         raise ValueError(f"horizon must be at least 2 bars, got {horizon}")
-    frame = ahead(horizon)
-    deviation = f"if(count(_return) {frame} = {horizon}, stddev_samp(_return) {frame}, NULL)"
-    return Family(lags=_LOG_RETURN, frames={f"_{name}": deviation}, columns={name: f"_{name}"})
+    later = Rolling("_return", [horizon], ahead=horizon)
+    deviation = f"if({later.count(horizon)} = {horizon}, {later.deviation(horizon)}, NULL)"
+    return Family(inputs=_LOG_RETURN, windows=[later], columns={name: deviation})
 
 
 FORWARD_LABEL = forward_volatility(LABEL, LABEL_HORIZON)

@@ -1,104 +1,107 @@
-"""Trailing means and deviations over each asset's bars.
+"""Moving means and deviations over each asset's bars.
 
-Spark aggregates a sliding frame from scratch on every row, so a window of 30 bars costs 30 steps
-per bar. A long window is therefore pooled from pieces: one of 14 is the frame of 7 that ends at
-the bar, and the same frame as it stood 7 bars earlier. Its variance is that within the pieces plus
-that between their means (Chan, Golub and LeVeque, 1979), which loses no accuracy on large values.
+Spark aggregates a sliding frame from scratch on every row, so the deviation of 30 bars costs 30
+slow steps per bar, whereas a lag costs next to nothing. Windows are therefore built from lags:
+
+1. A *piece* of up to seven bars is summed up from each bar's distance to the newest one.
+2. A longer window is pooled from pieces: one of 14 is the piece that ends at the bar, and the same
+   piece as it stood 7 bars earlier. Its spread (the summed squared distance from the mean) is that
+   within the pieces plus that between their means (Chan, Golub and LeVeque, 1979).
+
+Working with distances loses no accuracy on large values, and gives equal values exactly themselves
+as mean and exactly 0 as deviation.
 """
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from swellcast.operators.series import IN_ORDER, trailing
 
-# Laid end to end, back from the bar, these make up windows of 7, 14, 17, 20, 27 and 30 bars.
-PIECE_SIZES = (7, 7, 3, 3, 7, 3)
+PIECE_BARS = 7
 
 
 class _Piece(NamedTuple):
-    """The frame of ``size`` bars that ends ``back`` bars before the bar."""
+    """The names of the columns that hold a piece's number of values, mean and spread."""
 
-    size: int
-    back: int = 0
+    n: str
+    mean: str
+    spread: str
 
 
-def _pieces_of(length: int) -> list[_Piece]:
-    """The pieces that make up a window; just the window itself if none do."""
-    ends = list(itertools.accumulate(PIECE_SIZES))
-    if length not in ends:
-        return [_Piece(length)]
-    return [_Piece(size, end - size) for size, end in zip(PIECE_SIZES, ends) if end <= length]
+def _sum(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms) or '0D'})"
 
 
 @dataclass(frozen=True)
 class Rolling:
     """Windows of several ``lengths`` over one column. Short windows count and nulls are skipped.
 
-    :meth:`mean` and :meth:`deviation` read the columns of :attr:`frames` and :attr:`pieces`.
-    Those that no result needs are pruned by the optimizer.
+    They end at the bar, or ``ahead`` bars after it. The formulas read the columns of
+    :meth:`steps`, of which the optimizer prunes those that no result needs.
     """
 
     column: str
     lengths: Sequence[int]
+    ahead: int = 0
 
-    @property
-    def frames(self) -> dict[str, str]:
-        """Per size of piece: the count, sum and population variance of the frame at the bar."""
-        aggregates = {"count": "count", "sum": "sum", "variance": "var_pop"}
-        return {
-            self._name(figure, _Piece(size)): (
-                f"coalesce({aggregate}({self.column}) {trailing(size)}, 0D)"
-            )
-            for size, _ in self._all_pieces()
-            for figure, aggregate in aggregates.items()
-        }
-
-    @property
-    def pieces(self) -> dict[str, str]:
-        """Every piece's centre, and the figures of those that end before the bar."""
-        formulas = {}
-        for piece in self._all_pieces():
-            now = _Piece(piece.size)
-            figures = {figure: self._name(figure, now) for figure in ("count", "sum", "variance")}
-            # The mean of equal values can be a last digit off, so the value itself stands in.
-            steady = f"if({figures['variance']} = 0, {self.column}, NULL)"
-            figures["centre"] = f"coalesce({steady}, {self.mean(piece.size)}, 0D)"
-            if piece == now:
-                formulas[self._name("centre", now)] = figures["centre"]
-                continue
-            for figure, value in figures.items():
-                formulas[self._name(figure, piece)] = f"lag({value}, {piece.back}, 0D) {IN_ORDER}"
-        return formulas
+    def count(self, length: int) -> str:
+        """The number of values in the window."""
+        return _sum(piece.n for piece in self._pieces(length))
 
     def mean(self, length: int) -> str:
         """The window's mean; null without values."""
-        return f"try_divide({self._total('{sum}', length)}, {self._total('{count}', length)})"
+        newest = self._pieces(length)[0]
+        return f"({newest.mean} + try_divide({self._distance(length)}, {self.count(length)}))"
 
     def deviation(self, length: int) -> str:
-        """The window's sample deviation: null below two values, exactly 0 if all are equal."""
-        newest, *earlier = _pieces_of(length)
-        count = self._total("{count}", length)
-        squares = self._total("{count} * {variance}", length)
+        """The window's sample deviation; null with fewer than two values."""
+        newest, *earlier = pieces = self._pieces(length)
+        count = self.count(length)
+        spread = _sum(piece.spread for piece in pieces)
         if earlier:
-            gap = f"({{centre}} - {self._name('centre', newest)})"
-            gaps = self._total(f"{{count}} * {gap}", length)
-            squared_gaps = self._total(f"{{count}} * {gap} * {gap}", length)
-            squares += f" + greatest({squared_gaps} - try_divide({gaps} * {gaps}, {count}), 0D)"
-        return f"if({count} > 1, sqrt(try_divide({squares}, {count} - 1)), NULL)"
-
-    def _all_pieces(self) -> list[_Piece]:
-        return sorted({piece for length in self.lengths for piece in _pieces_of(length)})
-
-    def _name(self, figure: str, piece: _Piece) -> str:
-        return f"_{self.column.lstrip('_')}_{figure}_{piece.size}_back_{piece.back}"
-
-    def _total(self, term: str, length: int) -> str:
-        """The sum of ``term`` over a window's pieces, each with its own figures filled in."""
-        figures = ("count", "sum", "variance", "centre")
-        terms = (
-            term.format_map({figure: self._name(figure, piece) for figure in figures})
-            for piece in _pieces_of(length)
-        )
-        return f"({' + '.join(terms)})"
+            squares = _sum(f"{each.n} * power({each.mean} - {newest.mean}, 2D)" for each in earlier)
+            spread += f" + ({squares} - power({self._distance(length)}, 2D) / {count})"
+        return f"CASE WHEN {count} > 1D THEN sqrt(greatest({spread}, 0D) / ({count} - 1D)) END"
+
+    def steps(self) -> list[dict[str, str]]:
+        """The working columns in order: distances, the pieces at the bar, and the other pieces."""
+        anchor = f"coalesce({self.column}, 0D)"
+        nearby, shifts, at_bar, elsewhere = {}, {}, {}, {}
+        for size, back in sorted({span for each in self.lengths for span in self._spans(each)}):
+            piece, shift = self._piece(size, 0), self._name("shift", size)
+            distances = {
+                self._name("distance", bars): (
+                    f"coalesce(lag({self.column}, {bars}) {IN_ORDER} - {anchor}, 0D)"
+                )
+                for bars in range(1, size)
+            }
+            squares = _sum(f"{distance} * {distance}" for distance in distances)
+            nearby |= {piece.n: f"double(count({self.column}) {trailing(size)})", **distances}
+            shifts[shift] = f"{_sum(distances)} / greatest({piece.n}, 1D)"
+            at_bar[piece.mean] = f"{anchor} + {shift}"
+            at_bar[piece.spread] = f"{squares} - {piece.n} * {shift} * {shift}"
+            if back:
+                moved = (f"lag({figure}, {back}, 0D) {IN_ORDER}" for figure in piece)
+                elsewhere.update(zip(self._piece(size, back), moved))
+        return [nearby, shifts, at_bar, elsewhere]
+
+    def _distance(self, length: int) -> str:
+        """The summed distance of the window's values from the mean of its newest piece."""
+        newest, *earlier = self._pieces(length)
+        return _sum(f"{piece.n} * ({piece.mean} - {newest.mean})" for piece in earlier)
+
+    def _spans(self, length: int) -> list[tuple[int, int]]:
+        """For each piece of a window, newest first: its size and how many bars back it ends."""
+        starts = range(0, length, PIECE_BARS)
+        return [(min(PIECE_BARS, length - start), start - self.ahead) for start in starts]
+
+    def _pieces(self, length: int) -> list[_Piece]:
+        return [self._piece(size, back) for size, back in self._spans(length)]
+
+    def _piece(self, size: int, back: int) -> _Piece:
+        place = f"back_{back}" if back >= 0 else f"ahead_{-back}"
+        return _Piece(*(self._name(figure, size, place) for figure in _Piece._fields))
+
+    def _name(self, *parts: object) -> str:
+        return "_".join(map(str, ["", self.column.lstrip("_"), *parts]))

@@ -29,11 +29,6 @@ def trailing(length: int) -> str:
     return f"OVER ({_SERIES} ROWS {length - 1} PRECEDING)"
 
 
-def ahead(length: int) -> str:
-    """Up to ``length`` bars after the bar."""
-    return f"OVER ({_SERIES} ROWS BETWEEN 1 FOLLOWING AND {length} FOLLOWING)"
-
-
 def last_known(formula: str) -> str:
     """The last non-null value of ``formula`` up to and including the bar."""
     return f"last({formula}, true) {SO_FAR}"

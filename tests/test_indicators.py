@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pytest
 
 from swellcast.operators import features, indicators
+from swellcast.operators.rolling import Rolling
 from swellcast.operators.smoothing import BLOCK_BARS, DecayingSum
 from swellcast.schema import LABEL, ROLLING_LENGTHS, STORE_COLUMNS
 from tests.builders import clean_series, random_walk
@@ -58,6 +59,18 @@ def test_pooled_windows_equal_whole_windows(series, asset, length):
     assert later == _close_to(map(statistics.stdev, windows[1:]), 1e-6)
 
 
+@pytest.mark.parametrize("ahead", [0, 16])
+def test_windows_of_any_length_skip_nulls(spark, ahead):
+    closes = [None if n % 5 == 3 or 20 < n < 30 else x for n, x in enumerate(random_walk(60))]
+    rolling = Rolling("close", [16], ahead)
+    figures = {"mean": rolling.mean(16), "deviation": rolling.deviation(16)}
+    family = indicators.Family(windows=[rolling], columns=figures)
+    rows = indicators.with_indicators(clean_series(spark, A=closes), family).orderBy("date")
+    found, windows = rows.toPandas()[: 60 - ahead], pd.Series(closes).rolling(16, min_periods=1)
+    assert list(found["mean"]) == pytest.approx(list(windows.mean()[ahead:]))
+    assert list(found.deviation) == pytest.approx(list(windows.std()[ahead:]), nan_ok=True)
+
+
 @pytest.mark.parametrize("asset", ["long", "collapsed"])
 def test_smoothing_follows_the_recurrence_across_blocks(series, asset):
     closes = pd.Series(CLOSES[asset])
