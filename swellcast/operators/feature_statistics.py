@@ -7,73 +7,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellcast.functions.aggregates import pearson, varies
-from swellcast.functions.formulas import double, double_array, finite, quoted, with_formulas
+from swellcast.functions.formulas import aliased, double, finite, quoted, with_formulas
 from swellcast.operators.ordering import with_position
-from swellcast.operators.quantiles import column_values, exact_quantiles, quantile_grid, slot_name
+from swellcast.operators.quantiles import (
+    column_values,
+    even_shares,
+    exact_quantiles,
+    sketch_quantiles,
+    slot_name,
+)
+from swellcast.runtime import concurrently
 from swellcast.schema import ASSET, LABEL
+from swellcast.sources.outputs import report_rows
 
-# Distributions are kept as this many quantile steps, which puts a distance within 0.007.
+# Distributions are kept as this many quantile steps, which puts a distance within 0.008.
 DISTRIBUTION_STEPS = 500
 
 # A feature without values is centred on 0, and one that does not vary is not stretched.
 _CENTRE = {
+    "present_rows": "count(*)",
     "mean": finite("avg(value)"),
     "scale": f"if({varies('value')}, nullif({finite('stddev_pop(value)')}, 0D), NULL)",
 }
-_NO_CENTRE = {"mean": 0.0, "scale": 1.0}
+_NO_CENTRE = {"present_rows": 0, "mean": 0.0, "scale": 1.0}
+
+_STATISTICS_SCHEMA = """
+    feature string, present_rows bigint, missing_rows bigint, mean double, scale double,
+    median double
+"""
 
 
 class Scaling(NamedTuple):
-    """A feature's mean and population standard deviation."""
+    """How many values a feature has, their mean and their population standard deviation."""
 
+    present_rows: int
     mean: float
     scale: float
 
 
+def _by_feature(figures: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Name the rows of a table that has one per slot, and add those of features without values."""
+    slots = figures.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS slot")
+    named = slots.withColumn("feature", slot_name(features))
+    return named.join(F.broadcast(figures), "slot", "left").drop("slot")
+
+
 def _per_feature(
     values: DataFrame, features: Sequence[str], aggregates: Mapping[str, str]
 ) -> DataFrame:
-    """Aggregate long-form values into one row per feature, features without values included."""
-    figures = values.groupBy("slot").agg(
-        *(F.expr(f"{formula} AS {name}") for name, formula in aggregates.items())
-    )
-    slots = values.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS slot")
-    return slots.withColumn("feature", slot_name(features)).join(
-        F.broadcast(figures), "slot", "left"
-    )
-
-
-def training_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: how many values it has and lacks, and their mean, scale and exact median."""
-    medians = exact_quantiles(train, features, 0.5)
-    aggregates = {"present_rows": "count(*)", **_CENTRE}
-    return (
-        _per_feature(column_values(train, features), features, aggregates)
-        .fillna({"present_rows": 0, **_NO_CENTRE})
-        .selectExpr(
-            "feature",
-            "present_rows",
-            f"{train.count()} - present_rows AS missing_rows",
-            *_CENTRE,
-            f"{double_array(medians[name] or 0.0 for name in features)}[slot] AS median",
-        )
-    )
+    """Aggregate long-form values into one row per feature."""
+    return _by_feature(values.groupBy("slot").agg(*map(F.expr, aliased(aggregates))), features)
 
 
 def fit_scaling(train: DataFrame, features: Sequence[str]) -> dict[str, Scaling]:
     """Learn each feature's scaling in one pass."""
     figures = _per_feature(column_values(train, features), features, _CENTRE).fillna(_NO_CENTRE)
-    learned = {row.feature: Scaling(row.mean, row.scale) for row in figures.collect()}
+    learned = {name: Scaling(*scaling) for name, *scaling in figures.collect()}
     return {name: learned[name] for name in features}
 
 
+def training_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: how many values it has and lacks, and their mean, scale and exact median."""
+    medians, scalings, row_count = concurrently(
+        train.sparkSession,
+        [
+            lambda: exact_quantiles(train, features, 0.5),
+            lambda: fit_scaling(train, features),
+            train.count,
+        ],
+    )
+    figures = [
+        {
+            "feature": name,
+            **scaling._asdict(),
+            "missing_rows": row_count - scaling.present_rows,
+            "median": medians[name] or 0.0,
+        }
+        for name, scaling in scalings.items()
+    ]
+    return report_rows(train.sparkSession, figures, _STATISTICS_SCHEMA)
+
+
 def standardize(rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
     """Replace the features with their centred and scaled values. Nothing is clipped."""
     # A product needs no check for a zero divisor, which keeps a wide row's code small enough for
     # the JVM to compile.
     scaled = {
         name: f"({quoted(name)} - {double(mean)}) * {double(1 / scale)}"
-        for name, (mean, scale) in scalings.items()
+        for name, (_, mean, scale) in scalings.items()
     }
     return with_formulas(rows, scaled)
 
@@ -105,13 +126,18 @@ def distributions(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     The table has a fixed size, so it can be kept with a model as the baseline for drift.
     """
-    aggregates = {
-        "value_count": "count(*)",
-        "mean": "avg(value)",
-        "grid": quantile_grid("value", DISTRIBUTION_STEPS),
-    }
-    figures = _per_feature(column_values(rows, features), features, aggregates)
-    return figures.fillna({"value_count": 0}).drop("slot")
+    figures = sketch_quantiles(
+        column_values(rows, features),
+        even_shares(DISTRIBUTION_STEPS),
+        rank_error=1 / DISTRIBUTION_STEPS,
+        totals={"total": "sum(value)"},
+    )
+    return _by_feature(figures, features).selectExpr(
+        "feature",
+        "coalesce(value_count, 0) AS value_count",
+        "total / value_count AS mean",
+        "quantiles AS grid",
+    )
 
 
 def distribution_drift(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -2,22 +2,26 @@
 
 Spark's own ``percentile`` and ``median`` gather every distinct value in one task. Here a sketch
 narrows the range in which the wanted ranks lie, pass by pass, until the few values left in it can
-simply be listed. No pass shuffles rows, and each shrinks the range more than a hundredfold.
+simply be listed. No pass shuffles rows, and each shrinks the range about a hundredfold.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from swellcast.functions.formulas import double_array, finite, quoted
+from swellcast.functions.formulas import aliased, double_array, finite, quoted
+from swellcast.runtime import shuffle_width
 
 # The most values of one column that are ever listed.
 LISTED_VALUES = 20_000
 GRID_STEPS = 1000
 
+# With more shuffle partitions than this, sketches are merged in two stages instead of by one task.
+DIRECT_MERGE_WIDTH = 200
+
 
 def column_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """Long form: a row per finite ``value``, with its column's place in ``columns`` as ``slot``."""
@@ -31,10 +35,43 @@ def slot_name(columns: Sequence[str]) -> Column:
     return F.lit(list(columns))[F.col("slot")]
 
 
+def even_shares(steps: int) -> list[float]:
+    """The shares 0, 1/steps, ..., 1."""
+    return [step / steps for step in range(steps + 1)]
+
+
 def quantile_grid(value: str, steps: int) -> str:
-    """An aggregate: the quantiles at 0, 1/steps, ..., 1, each within half a step in rank."""
-    shares = ", ".join(f"{step / steps}D" for step in range(steps + 1))
-    return f"percentile_approx({value}, array({shares}), {2 * steps})"
+    """An aggregate: the quantiles at :func:`even_shares`, each within half a step in rank."""
+    return f"percentile_approx({value}, {double_array(even_shares(steps))}, {2 * steps})"
+
+
+def sketch_quantiles(
+    values: DataFrame, shares: Iterable[float], rank_error: float, totals: Mapping[str, str]
+) -> DataFrame:
+    """Per slot of long-form values: its ``value_count`` and ``quantiles`` at ``shares``.
+
+    ``totals`` names further aggregates, which must be counts or sums. The estimates come from KLL
+    sketches, which are randomized; ``rank_error`` is nearly three times their 99% bound.
+    """
+    totals = {"value_count": "count(value)", **totals}
+    groups = math.ceil(shuffle_width(values.sparkSession) / DIRECT_MERGE_WIDTH)
+    sketch = f"kll_sketch_agg_double(value, {math.ceil(8 / rank_error)})"
+    figures = [F.expr(formula) for formula in aliased({"sketch": sketch, **totals})]
+    if groups == 1:
+        sketches = values.groupBy("slot").agg(*figures)
+    else:
+        merges = {"sketch": "kll_merge_agg_double(sketch)"} | {n: f"sum({n})" for n in totals}
+        sketches = (
+            values.withColumn("group", F.spark_partition_id() % groups)
+            .groupBy("slot", "group")
+            .agg(*figures)
+            .groupBy("slot")
+            .agg(*map(F.expr, aliased(merges)))
+        )
+    estimates = f"kll_sketch_get_quantile_double(sketch, {double_array(shares)})"
+    return sketches.selectExpr(
+        "slot", *totals, f"CASE WHEN value_count > 0 THEN {estimates} END AS quantiles"
+    )
 
 
 class _RankSearch:
@@ -42,18 +79,21 @@ class _RankSearch:
 
     def __init__(self, quantile: float) -> None:
         self.share = Fraction(str(quantile))
-        self.low, self.high = -math.inf, math.inf
-        self.most_inside = math.inf
         self.done = False
         self.result: float | None = None
+        self._start_over()
 
     def advance(self, seen: Row | None) -> None:
         """Settle the quantile from one pass's figures, or narrow the range for the next pass."""
         if seen is None:
             self.done = True
             return
-        position = self.share * (seen.total - 1) - seen.up_to_low
-        ranks = math.floor(position), math.ceil(position)
+        position = self.share * (seen.total - 1)
+        if not seen.below <= position <= seen.total - seen.above - 1:
+            # The last sketch was far unluckier than its bounds, and the range misses the quantile.
+            self._start_over()
+            return
+        ranks = math.floor(position) - seen.up_to_low, math.ceil(position) - seen.up_to_low
         lower, upper = (self._value_at(rank, seen) for rank in ranks)
         if lower is None or upper is None:
             self._narrow(*ranks, seen)
@@ -61,50 +101,54 @@ class _RankSearch:
         self.done = True
         self.result = float(Fraction(lower) + (Fraction(upper) - Fraction(lower)) * (position % 1))
 
+    def _start_over(self) -> None:
+        self.low, self.high = -math.inf, math.inf
+        self.most_inside = math.inf
+
     def _value_at(self, rank: int, seen: Row) -> float | None:
         if rank < 0:
             return self.low
-        if rank >= seen.inside:
+        if rank >= seen.value_count:
             return self.high
-        return seen.listed[rank] if seen.listed else None
+        return seen.listed[rank] if "listed" in seen else None
 
     def _narrow(self, lower_rank: int, upper_rank: int, seen: Row) -> None:
         # Two steps of margin cover the sketch's error. The new ends are values of the column and
         # fall outside the open range, so any number of ties is dealt with at once.
-        first = max(lower_rank * GRID_STEPS // seen.inside - 2, 0)
-        last = min((upper_rank + 1) * GRID_STEPS // seen.inside + 3, GRID_STEPS)
+        first = max(lower_rank * GRID_STEPS // seen.value_count - 2, 0)
+        last = min((upper_rank + 1) * GRID_STEPS // seen.value_count + 3, GRID_STEPS)
         if lower_rank >= 0:
-            self.low = seen.grid[first]
-        if upper_rank < seen.inside:
-            self.high = seen.grid[last]
-        self.most_inside = seen.inside * (last - first + 1) / GRID_STEPS
+            self.low = seen.quantiles[first]
+        if upper_rank < seen.value_count:
+            self.high = seen.quantiles[last]
+        self.most_inside = seen.value_count * (last - first + 4) / GRID_STEPS
 
 
 def _measure_ranges(
-    rows: DataFrame, searches: dict[str, _RankSearch], listed_values: int
+    rows: DataFrame, searches: dict[str, _RankSearch], listing: bool
 ) -> dict[str, Row]:
-    """Count values up to and inside each column's range, and list or sketch those inside."""
+    """Count the values around each column's range, and list or else sketch those inside it."""
     names = list(searches)
     low = f"{double_array(search.low for search in searches.values())}[slot]"
     high = f"{double_array(search.high for search in searches.values())}[slot]"
-    size = f"{double_array(search.most_inside for search in searches.values())}[slot]"
-    figures = (
-        column_values(rows, names)
-        .selectExpr(
-            "slot",
-            f"value <= {low} AS is_low",
-            f"if(value > {low} AND value < {high}, value, NULL) AS value",
-            f"{size} <= {listed_values} AS few",
-        )
-        .groupBy("slot")
-        .agg(
-            F.expr("count(*) AS total"),
-            F.expr("count_if(is_low) AS up_to_low"),
-            F.expr("count(value) AS inside"),
-            F.expr("sort_array(collect_list(if(few, value, NULL))) AS listed"),
-            F.expr(f"{quantile_grid('if(few, NULL, value)', GRID_STEPS)} AS grid"),
-        )
+    values = column_values(rows, names).selectExpr(
+        "slot",
+        f"value < {low} AS is_below",
+        f"value <= {low} AS is_low",
+        f"value > {high} AS is_above",
+        f"if(value > {low} AND value < {high}, value, NULL) AS value",
     )
+    counts = {
+        "total": "count(*)",
+        "below": "count_if(is_below)",
+        "up_to_low": "count_if(is_low)",
+        "above": "count_if(is_above)",
+    }
+    if listing:
+        inside = {"value_count": "count(value)", "listed": "sort_array(collect_list(value))"}
+        figures = values.groupBy("slot").agg(*map(F.expr, aliased(counts | inside)))
+    else:
+        figures = sketch_quantiles(values, even_shares(GRID_STEPS), 2 / GRID_STEPS, counts)
     return {names[row.slot]: row for row in figures.collect()}
 
 
@@ -113,15 +157,16 @@ def exact_quantiles(
 ) -> dict[str, float | None]:
     """Each column's exact quantile, interpolated linearly; None if it has no finite value.
 
-    ``rows`` is read once per pass (twice up to about three million values, five times for a
+    ``rows`` is read once per pass (twice up to about two million values, five times for a
     trillion), so pass a stored table rather than a costly plan.
     """
     if not 0 <= quantile <= 1:
         raise ValueError(f"quantile must lie from 0 to 1, got {quantile}")
     searches = {name: _RankSearch(quantile) for name in columns}
     while pending := {name: search for name, search in searches.items() if not search.done}:
-        figures = _measure_ranges(rows, pending, listed_values)
-        for name, search in pending.items():
+        wide = {name: each for name, each in pending.items() if each.most_inside > listed_values}
+        figures = _measure_ranges(rows, wide or pending, listing=not wide)
+        for name, search in (wide or pending).items():
             search.advance(figures.get(name))
     return {name: search.result for name, search in searches.items()}
 
@@ -139,13 +184,10 @@ def approximate_percentiles(
     Gives ``feature``, ``percent``, ``quantile_value`` and the exact ``value_count``. A column
     without values gives no rows.
     """
-    shares = double_array(percent / 100 for percent in percents)
-    sketch = f"percentile_approx(value, {shares}, {math.ceil(2 / rank_error)})"
+    shares = [percent / 100 for percent in percents]
     return (
-        column_values(rows, columns)
-        .groupBy("slot")
-        .agg(F.expr("count(*) AS value_count"), F.expr(f"{sketch} AS estimates"))
-        .selectExpr("slot", "value_count", "posexplode(estimates) AS (place, quantile_value)")
+        sketch_quantiles(column_values(rows, columns), shares, rank_error, totals={})
+        .selectExpr("slot", "value_count", "posexplode(quantiles) AS (place, quantile_value)")
         .select(
             slot_name(columns).alias("feature"),
             F.expr(f"array({', '.join(map(str, percents))})[place] AS percent"),

@@ -90,3 +90,18 @@ def test_quantiles_are_exact_however_few_values_may_be_listed(spark, share):
     expected = {name: np.quantile(columns[name], share) for name in ("spread", "tied", "halves")}
     assert found.pop("empty") is None
     assert found == pytest.approx({**expected, "lone": 7.0}, rel=1e-12)
+
+
+def test_a_sketch_that_misses_cannot_spoil_an_exact_quantile(lopsided, monkeypatch):
+    grids = iter([[0.0] * (quantiles.GRID_STEPS + 1), quantiles.even_shares(quantiles.GRID_STEPS)])
+    monkeypatch.setattr(quantiles, "even_shares", lambda steps: next(grids))
+    assert quantiles.exact_quantile(lopsided, "id", 0.5) == 299.5
+
+
+def test_sketches_merged_in_two_stages_keep_their_accuracy(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "DIRECT_MERGE_WIDTH", 3)
+    size = 500_000
+    estimates = quantiles.approximate_percentiles(spark.range(size), ["id"], range(1, 100), 0.001)
+    for row in estimates.collect():
+        assert row.value_count == size
+        assert row.quantile_value / size == pytest.approx(row.percent / 100, abs=0.001)
