@@ -4,8 +4,6 @@ Spark's casts accept more than these formats (``1d``, ``0x1p3``, ``2021-1``), so
 guarded by a pattern. The patterns are possessive: long junk fails in linear time.
 """
 
-from swellcast.functions.formulas import finite
-
 # Texts that exports write in place of a missing value.
 MISSING_MARKERS = [
     "NA",
@@ -45,9 +43,9 @@ def _holds(cell: str, pattern: str) -> str:
     return rf"{cell} RLIKE r'\A\s*+{pattern}\s*+\z'"
 
 
-def as_measure(cell: str) -> str:
-    """A finite decimal number, with optional sign, fraction and exponent."""
-    return f"CASE WHEN {_holds(cell, _NUMBER)} THEN {finite(f'try_cast({cell} AS double)')} END"
+def as_number(cell: str) -> str:
+    """A decimal number, with optional sign, fraction and exponent. It can overflow to infinity."""
+    return f"CASE WHEN {_holds(cell, _NUMBER)} THEN try_cast({cell} AS double) END"
 
 
 def as_date(cell: str) -> str:

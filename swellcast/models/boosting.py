@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from swellcast.schema import ASSET, CLASS, DATE, LABEL, PREDICTED_CLASS, SCORE
 from swellcast.sources.folders import Folder
 from swellcast.sources.outputs import report_rows, write_json
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 
 # Every task sends a histogram per tree node, which outweighs the work on fewer rows than this.
@@ -33,6 +36,7 @@ EARLY_STOP_TREES = 10
 _TARGET = "_target"
 _VALIDATES = "_validates"
 _OUTPUT = "_output"
+_MANIFEST_SCHEMA = "task string, trees_id string"
 
 
 @dataclass(frozen=True)
@@ -123,7 +127,7 @@ class Model:
         return [error / 2 for error in self.trees.evaluateEachIteration(examples, "squared")]
 
     def save(self, path: str) -> None:
-        """Write the model. The task is written last, so a folder without it is no model."""
+        """Write the model. Its manifest comes last and names the trees that it belongs to."""
         spark = self.preparation.assets.table.sparkSession
         concurrently(
             spark,
@@ -132,22 +136,29 @@ class Model:
                 lambda: self.preparation.save(path),
             ],
         )
-        write_json(report_rows(spark, [{"task": self.task.name}], "task string"), f"{path}/task")
+        manifest = {"task": self.task.name, "trees_id": self.trees.uid}
+        write_json(report_rows(spark, [manifest], _MANIFEST_SCHEMA), f"{path}/manifest")
+        log.info("Saved a %s model to %s", self.task.name, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
-        """Read a saved model."""
-        if not Folder(spark, f"{path}/task").exists():
+        """Read a saved model. One whose saving was cut short is refused."""
+        reader = spark.read.schema(_MANIFEST_SCHEMA)
+        folder = Folder(spark, f"{path}/manifest")
+        manifest = reader.json(folder.path).first() if folder.exists() else None
+        if manifest is None:
             raise FileNotFoundError(f"No saved model at {path}; train one first.")
-
-        def task_and_trees() -> tuple[Task, GBTRegressionModel | GBTClassificationModel]:
-            task = _TASKS[spark.read.schema("task string").json(f"{path}/task").first().task]
-            kind = GBTClassificationModel if task is CLASSIFICATION else GBTRegressionModel
-            return task, kind.read().session(spark).load(f"{path}/trees")
-
-        (task, trees), preparation = concurrently(
-            spark, [task_and_trees, lambda: Preparation.load(spark, path)]
+        task = _TASKS[manifest.task]
+        kind = GBTClassificationModel if task is CLASSIFICATION else GBTRegressionModel
+        trees, preparation = concurrently(
+            spark,
+            [
+                lambda: kind.read().session(spark).load(f"{path}/trees"),
+                lambda: Preparation.load(spark, path),
+            ],
         )
+        if trees.uid != manifest.trees_id:
+            raise ValueError(f"The model at {path} was only partly replaced; train it again.")
         return cls(task, preparation, trees)
 
 

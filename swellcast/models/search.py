@@ -6,6 +6,7 @@ run here: each learns its own preparation once, and all candidates are fitted on
 
 import dataclasses
 import functools
+import logging
 import math
 import random
 import statistics
@@ -37,6 +38,8 @@ from swellcast.schema import CLASS, LABEL
 from swellcast.sources.outputs import report_rows
 from swellcast.sources.tables import TRIAL_SCHEMA
 
+log = logging.getLogger(__name__)
+
 # How many folds are kept cached at once, and how many fits run on each.
 CONCURRENT_FOLDS = 2
 CONCURRENT_FITS = 4
@@ -232,7 +235,10 @@ def random_search(
 
     def score(prepared: TrainingSet, params: TreeParams, valid: DataFrame) -> float:
         predictions = prepared.fit(params).predict_vectors(valid)
-        return objective.metrics(predictions).selectExpr(objective.score).first()[0]
+        (result,) = objective.metrics(predictions).selectExpr(objective.score).first()
+        rows = prepared.preparation.train_rows
+        log.info("%s %.6f after fitting %s on %d rows", objective.name, result, params, rows)
+        return result
 
     def run_fold(fold: Split) -> dict[TreeParams, float]:
         with training_set(fold.train, objective.task, encoding) as prepared:
@@ -248,5 +254,6 @@ def random_search(
         for family, own in zip(families, drawn)
     ]
     winner = max(results, key=lambda result: result.best_score)
+    log.info("Refitting the best candidate of %s: %s", winner.name, winner.best_params)
     model = fit_model(train, objective.task, winner.best_params, encoding)
     return SearchResult(objective, results, winner, model)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellcast.functions import cells
-from swellcast.functions.formulas import aliased, with_formulas
+from swellcast.functions.formulas import aliased, finite, quoted, with_formulas
 from swellcast.operators.series import IN_ORDER, by_asset, last_known, next_known
 from swellcast.schema import (
     AMOUNTS,
@@ -21,19 +21,24 @@ from swellcast.schema import (
 Fill = Callable[[DataFrame], DataFrame]
 
 
-def type_bars(raw: DataFrame) -> DataFrame:
+def type_bars(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Give the nine bar columns their types. Rows and other columns are left as they are.
 
     Unreadable and non-finite cells become null, so no cell can fail a job. Columns that are
-    already typed are accepted too.
+    already typed are accepted too. Besides ISO dates, those written in ``date_pattern`` (a Spark
+    pattern such as ``dd/MM/yyyy``) are read.
     """
     require_columns(raw, BAR_COLUMNS, "price bars")
-    formulas = {name: cells.as_measure(f"string({name})") for name in MEASURES}
+    if date_pattern:
+        text = F.col(DATE).cast("string")
+        as_iso = F.try_to_date(F.trim(text), date_pattern).cast("string")
+        raw = raw.withColumn(DATE, F.coalesce(as_iso, text))
+    formulas = {name: cells.as_number(f"string({name})") for name in MEASURES}
     formulas[ASSET] = cells.as_name(f"string({ASSET})")
     formulas[DATE] = cells.as_date(f"string({DATE})")
     if dict(raw.dtypes)["timestamp"] != "timestamp":
         formulas["timestamp"] = cells.as_instant("string(timestamp)")
-    return with_formulas(raw, formulas)
+    return with_formulas(raw, formulas, {name: finite(name) for name in MEASURES})
 
 
 def strip_names(typed: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def first_quotes(typed: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFr
     before the shuffle. Rows that tie on ``order`` must be copies of each other.
     """
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    kept = [*order, *MEASURES, "timestamp"]
+    kept = [quoted(name) for name in typed.columns if name not in BAR_KEY]
     return (
         strip_names(named(typed))
         .groupBy(*BAR_KEY)
@@ -118,6 +123,10 @@ def repair_quotes(quotes: DataFrame, fill: Fill = interpolate_by_position) -> Da
 def clean_bars(
     typed: DataFrame, order: Sequence[str] = ("row_id",), fill: Fill = interpolate_by_position
 ) -> DataFrame:
-    """One gap-filled bar per asset and day, from typed rows whose source order is ``order``."""
-    quotes = first_quotes(typed, order).selectExpr(*BAR_COLUMNS)
+    """One gap-filled bar per asset and day, from typed rows whose source order is ``order``.
+
+    Any further columns, such as outside signals, are those of the kept row and are not filled.
+    """
+    extras = [quoted(name) for name in typed.columns if name not in (*BAR_COLUMNS, *order)]
+    quotes = first_quotes(typed, order).selectExpr(*BAR_COLUMNS, *extras)
     return repair_quotes(by_asset(quotes), fill)

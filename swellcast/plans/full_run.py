@@ -6,8 +6,9 @@ inputs that it has now, and its output is still as large as it left it.
 """
 
 import json
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,13 @@ from swellcast.plans.feature_store import build_store_from_csv
 from swellcast.plans.profile import write_profile
 from swellcast.plans.serving import refresh_dashboard
 from swellcast.plans.training import fit_regressor
-from swellcast.sources.csv_files import FILE_ORDER
+from swellcast.sources.csv_files import FILE_ORDER, PLAIN_CSV, CsvFormat
 from swellcast.sources.folders import Folder
 from swellcast.sources.outputs import report_rows
 from swellcast.sources.tables import file_table
 
+log = logging.getLogger(__name__)
+
 STAGE_NAMES = ["store", "profile", "train", "score"]
 
 _RECORD_SCHEMA = "position int, stage string, row_count bigint, completed_in_run int"
@@ -74,6 +77,7 @@ def run_all(
     output: str,
     *,
     source_is_table: bool = False,
+    csv_format: CsvFormat = PLAIN_CSV,
     params: TreeParams = HISTOGRAM_TREES,
     threshold: float = ALERT_LEVEL,
     stop_after: str = STAGE_NAMES[-1],
@@ -89,7 +93,7 @@ def run_all(
 
     def store(folder: str) -> int:
         files = file_table(spark, source) if source_is_table else source
-        return build_store_from_csv(spark, files, folder).count()
+        return build_store_from_csv(spark, files, folder, csv_format).count()
 
     def profile(folder: str) -> int:
         rows = spark.read.parquet(f"{output}/store/rows")
@@ -103,9 +107,9 @@ def run_all(
         return refresh_dashboard(spark, store_path, model_path, folder, threshold).count()
 
     stages = {
-        "store": _Stage(store, [], _listing_digest(spark, source)),
+        "store": _Stage(store, [], [_listing_digest(spark, source), asdict(csv_format)]),
         "profile": _Stage(profile, ["store"]),
-        "train": _Stage(train, ["store"], params.as_map()),
+        "train": _Stage(train, ["store"], asdict(params)),
         "score": _Stage(score, ["store", "train"], threshold),
     }
     journal = _Journal(spark, f"{output}/journal")
@@ -124,7 +128,9 @@ def _bring_up_to_date(
     inputs = json.dumps([stage.settings, [journal.last[earlier]["run"] for earlier in stage.reads]])
     last = journal.last.get(name, {})
     if last.get("finished") and (last["inputs"], *last["output_size"]) == (inputs, *folder.size()):
+        log.info("Skipping the stage %s, which is up to date", name)
         return last
+    log.info("Running the stage %s", name)
     journal.append(stage=name, finished=False)
     row_count = stage.work(folder.path)
     journal.append(

@@ -5,17 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from swellcast.operators.profiling import dataset_summary
 from swellcast.operators.quality import rejected_rows
 from swellcast.runtime import concurrently
-from swellcast.sources.csv_files import accepted_rows, parse_source, rejected_lines
+from swellcast.sources.csv_files import (
+    PLAIN_CSV,
+    CsvFormat,
+    accepted_rows,
+    parse_source,
+    rejected_lines,
+)
 from swellcast.sources.outputs import write_json, write_table
 
 
-def ingest_csv(spark: SparkSession, source: str | DataFrame, output: str) -> DataFrame:
+def ingest_csv(
+    spark: SparkSession, source: str | DataFrame, output: str, csv_format: CsvFormat = PLAIN_CSV
+) -> DataFrame:
     """Read CSV exports into one typed table and return it.
 
     ``source`` is a folder of files or a table of file contents. Writes ``rows``, ``quarantine``
     and ``rows_summary`` under ``output``.
     """
-    parsed = parse_source(spark, source)
+    parsed = parse_source(spark, source, csv_format)
     rows, _ = concurrently(
         spark,
         [

@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swellcast.sources.folders import Folder
 from swellcast.sources.outputs import write_table
@@ -23,6 +24,8 @@ def build_session(name: str = "swellcast", settings: dict[str, str] | None = Non
         "spark.ui.enabled": "false",
         # Wide feature plans compile more classes than the default cache of 100 holds.
         "spark.sql.codegen.cache.maxEntries": "4000",
+        # The JVM does not compile longer methods, so such stages run faster operator by operator.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording call sites costs several JVM calls per column expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -85,6 +88,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def broadcast_up_to(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a stored table for broadcast if it is short enough; a longer one is joined by shuffle."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep deterministic ``rows`` on the executors for the length of a ``with`` block."""

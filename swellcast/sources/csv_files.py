@@ -6,17 +6,20 @@ set aside, and file order to settle repeated bars, so their lines are split with
 Fields may be quoted, with quotes doubled inside, and never span lines.
 
 Both readers give one row per non-empty line: ``file_id``, ``file_name``, ``line_no`` (from 1,
-empty lines counted), the ``line`` itself, its ``status`` and the nine typed bar columns.
+empty lines counted), the ``line`` itself, its ``status``, the nine typed bar columns and any extra
+columns that were asked for.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellcast.functions.cells import stripped
-from swellcast.functions.formulas import with_formulas
+from swellcast.functions.cells import as_number, stripped
+from swellcast.functions.formulas import finite, quoted, with_formulas
 from swellcast.operators.cleaning import type_bars
-from swellcast.operators.ordering import with_position
-from swellcast.runtime import materialize, partition_for_work
+from swellcast.operators.ordering import with_running_sums
+from swellcast.runtime import broadcast_up_to, materialize, partition_for_work
 from swellcast.schema import ASSET, BAR_COLUMNS, DATE, require_columns
 
 FILE_ORDER = ["file_id", "line_no"]
@@ -35,10 +38,33 @@ TOO_MANY_FIELDS = "too_many_fields"
 # The lines of a file are dealt out to tasks in runs of this many.
 RUN_LINES = 1000
 
+# The layouts of up to this many file splits, some 100 TB of text, are handed to every task.
+BROADCAST_SPLITS = 1_000_000
+
 _BYTE_ORDER_MARK = "\ufeff"
+_SPLIT = ["file_name", "split_start"]
+_LINE_DETAILS = ["file_name", "line", "status"]
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+@dataclass(frozen=True)
+class CsvFormat:
+    """What a sender's files hold beyond the nine columns with ISO dates."""
+
+    # How else dates are written, as a Spark pattern such as dd/MM/yyyy.
+    date_pattern: str | None = None
+    # Numeric columns to keep, which become model inputs. They are null in files that lack them.
+    extra_columns: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        taken = {*BAR_COLUMNS, *HEADER_ALIASES, *FILE_ORDER, *_LINE_DETAILS}
+        if clashes := sorted(taken.intersection(self.extra_columns)):
+            raise ValueError(f"These names cannot be extra columns: {', '.join(clashes)}")
+
+
+PLAIN_CSV = CsvFormat()
+
+
 def _without_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
@@ -57,22 +83,25 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
-    """Replace ``header`` with its ``width`` and the ``places`` of the nine bar columns.
+def _with_layout(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """Replace ``header`` with its ``width`` and the ``places`` of the bar and extra columns.
 
-    ``places`` is null unless the header names each of them exactly once.
+    ``places`` is null unless the header names each bar column exactly once.
     """
     aliases = " ".join(f"WHEN '{other}' THEN '{name}'" for other, name in HEADER_ALIASES.items())
     written = f"transform({_fields('header')}, field -> {stripped(_unquoted('field'))})"
     names = f"transform({written}, name -> CASE name {aliases} ELSE name END)"
-    wanted = f"array({', '.join(repr(name) for name in BAR_COLUMNS)})"
-    each_once = f"forall({wanted}, bar -> size(filter(names, name -> name = bar)) = 1)"
-    places = f"transform({wanted}, bar -> int(array_position(names, bar)) - 1)"
-    layout = {"width": "size(names)", "places": f"if({each_once}, {places}, NULL)"}
-    return with_formulas(with_formulas(files, {"names": names}), layout).drop("header", "names")
+    required = f"slice(wanted, 1, {len(BAR_COLUMNS)})"
+    each_once = f"forall({required}, bar -> size(filter(names, name -> name = bar)) = 1)"
+    places = "transform(wanted, name -> int(array_position(names, name)) - 1)"
+    return with_formulas(
+        files.withColumn("wanted", F.lit([*BAR_COLUMNS, *csv_format.extra_columns])),
+        {"names": names},
+        {"width": "size(names)", "places": f"if({each_once}, {places}, NULL)"},
+    ).drop("header", "names", "wanted")
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
+def _parse_lines(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Check and type lines that carry their file's layout and ``header_line_no``."""
     status = f"""CASE
         WHEN line IS NULL THEN '{EMPTY_FILE}'
@@ -82,19 +111,22 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
         WHEN size(fields) > width THEN '{TOO_MANY_FIELDS}'
         ELSE '{ACCEPTED}'
     END"""
+    extras = csv_format.extra_columns
     cells = (
-        f"{_unquoted(f'get(fields, places[{index}])')} AS {name}"
-        for index, name in enumerate(BAR_COLUMNS)
+        f"{_unquoted(f'get(fields, places[{index}])')} AS {quoted(name)}"
+        for index, name in enumerate([*BAR_COLUMNS, *extras])
     )
-    return type_bars(
+    texts = (
         lines.where("line IS DISTINCT FROM ''")
         # A generator keeps filters on the status from splitting each line a second time.
         .selectExpr("*", f"explode(array({_fields('line')})) AS fields")
         .selectExpr("file_id", "file_name", "line_no", "line", f"{status} AS status", *cells)
     )
+    typed = type_bars(texts, csv_format.date_pattern)
+    return with_formulas(typed, {name: finite(as_number(quoted(name))) for name in extras})
 
 
-def parse_contents(files: DataFrame) -> DataFrame:
+def parse_contents(files: DataFrame, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
     """Parse a table or stream of ``file_id``, ``file_name`` and ``content``.
 
     Parsing a line costs far more than moving it, so files are first cut into runs of lines and a
@@ -115,22 +147,48 @@ def parse_contents(files: DataFrame) -> DataFrame:
         },
     )
     lines = (
-        _with_layout(headed)
+        _with_layout(headed, csv_format)
         .selectExpr("* EXCEPT (lines, runs)", "posexplode_outer(runs) AS (run, lines)")
         .transform(partition_for_work, "file_id", "run")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (place, line)")
     )
     numbered = {"line_no": f"run * {RUN_LINES}L + place + 1", "line": _without_return("line")}
-    return _parse_lines(with_formulas(lines, numbered))
+    return _parse_lines(with_formulas(lines, numbered), csv_format)
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per file split: its file's id and header, and the ``shift`` from its ids to line numbers."""
+    text_id = "if(line != '', id, NULL)"
+    in_file = "PARTITION BY file_name ORDER BY split_start"
+    whole_file = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("max(id) AS last_id"),
+            F.expr(f"min({text_id}) AS first_text_id"),
+            F.expr(f"min_by(line, {text_id}) AS first_text"),
+        )
+        .transform(with_formulas, {"shift": f"sum(line_count) OVER ({in_file}) - last_id"})
+        .selectExpr(
+            *_SPLIT,
+            "shift",
+            f"first(first_text, true) {whole_file} AS header",
+            f"first(first_text_id + shift, true) {whole_file} AS header_line_no",
+            f"int(row_number() OVER ({in_file}) = 1) AS files",
+        )
+    )
+    counted = with_running_sums(splits, _SPLIT, ["files"])
+    return counted.selectExpr("* EXCEPT (files)", "files - 1 AS file_id")
 
 
-def parse_folder(spark: SparkSession, path: str) -> DataFrame:
+def parse_folder(spark: SparkSession, path: str, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
     """Parse the CSV files at ``path``, which get ``file_id`` in the order of their names.
 
     A large file is read in splits by many tasks. One row per split is enough to find where its
-    line numbers start and what its header is. Files without any text are skipped.
+    line numbers start and what its header is, so the lines themselves need no shuffle. A file of
+    empty lines gives one row, whose line is null; Spark does not list files of zero bytes.
     """
-    split = ["file_name", "split_start"]
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     # The ids count up within a split, but only storing them makes every later read agree on them.
     lines = materialize(
@@ -142,36 +200,27 @@ def parse_folder(spark: SparkSession, path: str) -> DataFrame:
         ),
         "csv-lines",
     )
-    in_file = "OVER (PARTITION BY file_name ORDER BY split_start)"
-    splits = (
-        lines.groupBy(*split)
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("max(id) AS last_id"),
-            F.expr("min(if(line != '', id, NULL)) AS id"),
-        )
-        .transform(with_formulas, {"shift": f"sum(line_count) {in_file} - last_id"})
-        .join(lines, [*split, "id"])
-        .selectExpr(
-            *split,
-            "shift",
-            f"first(line) {in_file} AS header",
-            f"first(id + shift) {in_file} AS header_line_no",
-        )
-    )
-    file_ids = with_position(lines.select("file_name").distinct(), ["file_name"], "file_id")
-    placed = lines.join(_with_layout(splits).join(file_ids, "file_name"), split)
-    return _parse_lines(with_formulas(placed, {"line_no": "id + shift"}))
-
-
-def parse_source(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    splits = materialize(_with_layout(_describe_splits(lines), csv_format), "csv-splits")
+    numbered = {
+        "line_no": "nvl2(header_line_no, id + shift, NULL)",
+        "line": "if(header_line_no IS NULL AND id + shift = 1, NULL, line)",
+    }
+    placed = lines.join(broadcast_up_to(splits, BROADCAST_SPLITS), _SPLIT)
+    return _parse_lines(with_formulas(placed, numbered), csv_format)
+
+
+def parse_source(
+    spark: SparkSession, source: str | DataFrame, csv_format: CsvFormat = PLAIN_CSV
+) -> DataFrame:
     """Parse a folder of CSV files, given by its path, or a table of file contents."""
-    return parse_folder(spark, source) if isinstance(source, str) else parse_contents(source)
+    if isinstance(source, str):
+        return parse_folder(spark, source, csv_format)
+    return parse_contents(source, csv_format)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows, repeats included, keyed by file and line."""
-    return parsed.where(f"status = '{ACCEPTED}'").select(*FILE_ORDER, *BAR_COLUMNS)
+    return parsed.where(f"status = '{ACCEPTED}'").drop(*_LINE_DETAILS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

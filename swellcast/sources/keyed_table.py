@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from swellcast.functions.formulas import with_formulas
 from swellcast.runtime import partition_for_work
 from swellcast.sources.folders import Folder
-from swellcast.sources.outputs import parquet_writer
+from swellcast.sources.outputs import write_parquet
 
 VERSION = "_version"
 
@@ -148,5 +148,5 @@ class KeyedTable:
         return rows
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        parquet_writer(rows).option(_MARK_COMPLETE, "true").save(f"{self.path}/{name}")
+        write_parquet(rows, f"{self.path}/{name}", {_MARK_COMPLETE: "true"})
         self._schema = rows.schema

@@ -1,37 +1,52 @@
 """Writers for job outputs. A rerun replaces what an earlier run wrote."""
 
 import json
-from collections.abc import Mapping, Sequence
+import logging
+import time
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that overwrites, and builds no dictionaries for doubles, which hardly repeat."""
+
+@contextmanager
+def _logged(path: str) -> Iterator[None]:
+    start = time.monotonic()
+    yield
+    log.info("Wrote %s in %.1f s", path, time.monotonic() - start)
+
+
+def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
+    """Write a Parquet table, building no dictionaries for doubles, which hardly repeat."""
     repetitive = [name for name, kind in rows.dtypes if kind != "double"]
     dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
-    options = {"parquet.enable.dictionary": "false", **dictionaries}
-    return rows.write.format("parquet").mode("overwrite").options(**options)
+    settings = {"parquet.enable.dictionary": "false", **dictionaries, **(options or {})}
+    with _logged(path):
+        rows.write.mode("overwrite").options(**settings).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it, so later steps need not compute it again."""
-    parquet_writer(rows).save(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row, nulls included, and return a scan of them."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    with _logged(path):
+        rows.write.mode("overwrite").json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
 def write_csv(rows: DataFrame, path: str, order: str) -> None:
     """Write a short report as one headed CSV file, sorted by ``order``, which is left out."""
     in_order = rows.repartition(1).sortWithinPartitions(order).drop(order)
-    in_order.write.mode("overwrite").csv(path, header=True, escape='"')
+    with _logged(path):
+        in_order.write.mode("overwrite").csv(path, header=True, escape='"')
 
 
 def report_rows(

@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from swellcast.functions import cells
+from swellcast.functions.formulas import finite
 from tests.builders import column, table
 
 DAY = datetime.date(2024, 5, 17)
@@ -17,6 +18,7 @@ MEASURES = {
     "1e-999": 0.0,
     **dict.fromkeys(["", ".", "-", "1e", "1e999", "inf", "NaN", "1d", "2f", "0x1p3", "1,234.50"]),
     **dict.fromkeys(["$3.10", "1 2", "\xa01", "\x011", "١٢", "9" * 50_000 + "x", None]),
+    **dict.fromkeys(["1\x01", "1_000", "1.2.3", "1-2", "0.x1p3", "1d1", "1e+", "9" * 400]),
 }
 DATES = {
     "2024-05-17": DAY,
@@ -46,7 +48,7 @@ STRIPPED = {"\u3000 a b\t\xa0": "a b", "\u200ba": "\u200ba", "\x1fa\x85": "\x1fa
 @pytest.mark.parametrize(
     ("formula", "expected"),
     [
-        pytest.param(cells.as_measure("cell"), MEASURES, id="measures"),
+        pytest.param(finite(cells.as_number("cell")), MEASURES, id="measures"),
         pytest.param(cells.as_date("cell"), DATES, id="dates"),
         pytest.param(f"unix_millis({cells.as_instant('cell')})", INSTANTS, id="instants"),
         pytest.param(cells.as_name("cell"), NAMES, id="names"),

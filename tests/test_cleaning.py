@@ -43,6 +43,13 @@ def test_only_amounts_must_be_positive(spark):
     assert (bar.close, bar.volume, bar.market_cap) == (-1, None, None)
 
 
+def test_further_columns_come_from_the_kept_row_and_are_not_filled(spark):
+    raw = raw_rows(spark, [quote("A", 0, 1), quote("A", 0, 2), quote("A", 1, 3), quote("A", 2, 4)])
+    signalled = raw.selectExpr("*", "nullif(row_id, 2) * 1.5D AS `net flow`")
+    bars = cleaning.clean_bars(cleaning.type_bars(signalled))
+    assert column(bars, "net flow", "date") == [0, None, 4.5]
+
+
 def test_absent_columns_are_named(spark):
     with pytest.raises(MissingColumnsError, match="volume, date"):
         cleaning.type_bars(raw_rows(spark, []).drop("volume", "date"))

@@ -1,7 +1,10 @@
 """Reading CSV exports. The broken files are made up for these tests."""
 
+import pytest
+
+from swellcast.schema import BAR_COLUMNS
 from swellcast.sources import csv_files, tables
-from tests.builders import csv_text, quote, table
+from tests.builders import csv_text, day, quote, table
 from tests.comparison import assert_same_rows
 from tests.settings import configured
 
@@ -19,9 +22,9 @@ AWKWARD_FILE = "\r\n".join(
 )
 
 
-def _parse(spark, contents):
+def _parse(spark, contents, csv_format=csv_files.PLAIN_CSV):
     rows = [(number, f"{number:03}.csv", content) for number, content in enumerate(contents)]
-    return csv_files.parse_contents(table(spark, tables.FILE_SCHEMA, rows))
+    return csv_files.parse_contents(table(spark, tables.FILE_SCHEMA, rows), csv_format)
 
 
 def test_columns_are_found_by_name_and_bad_lines_are_set_aside(spark):
@@ -51,3 +54,28 @@ def test_a_folder_read_in_many_splits_gives_the_rows_of_its_contents(spark, tmp_
         from_folder = csv_files.parse_folder(spark, str(tmp_path))
     expected = _parse(spark, contents).drop("file_name")
     assert_same_rows(from_folder.drop("file_name").toArrow(), expected.toArrow())
+
+
+def test_a_file_of_empty_lines_in_a_folder_is_set_aside(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n\n")
+    (tmp_path / "b.csv").write_text(csv_text([quote("A", 0, 1)]))
+    parsed = csv_files.parse_folder(spark, str(tmp_path))
+    statuses = sorted(parsed.select("file_id", "status").collect())
+    assert statuses == [(0, "empty_file"), (1, "accepted"), (1, "header")]
+
+
+def test_other_dates_and_extra_columns_are_read_on_request(spark):
+    header, *lines = csv_text([quote("A", 0, 1, date="02/01/2021"), quote("A", 2, 1)]).splitlines()
+    extended = f"{header},note,funding rate\n{lines[0]},x,0.25\n{lines[1]},y,1e999"
+    csv_format = csv_files.CsvFormat("dd/MM/yyyy", ("funding rate",))
+    rows = csv_files.accepted_rows(
+        _parse(spark, [extended, csv_text([quote("A", 3, 1)])], csv_format)
+    )
+    assert rows.columns == [*csv_files.FILE_ORDER, *BAR_COLUMNS, "funding rate"]
+    rates = dict(rows.select("date", "funding rate").collect())
+    assert rates == {day(1): 0.25, day(2): None, day(3): None}
+
+
+def test_an_extra_column_cannot_take_a_name_that_is_in_use():
+    with pytest.raises(ValueError, match="close, status"):
+        csv_files.CsvFormat(extra_columns=("status", "flows", "close"))

@@ -59,6 +59,13 @@ def test_a_reloaded_classifier_makes_the_same_calls(spark, planted, tmp_path):
     assert_same_rows(_predictions(reloaded, planted), _predictions(model, planted))
 
 
+def test_a_partly_replaced_model_is_refused(spark, model, planted_model, tmp_path):
+    model.save(str(tmp_path))
+    planted_model.trees.write().overwrite().save(f"{tmp_path}/trees")
+    with pytest.raises(ValueError, match="partly replaced"):
+        Model.load(spark, str(tmp_path))
+
+
 def test_null_inputs_and_unseen_assets_are_scored(spark, planted_model):
     (row,) = planted_model.predict(table(spark, PLANTED, [{"crypto_name": "New"}])).collect()
     assert math.isfinite(row[SCORE])

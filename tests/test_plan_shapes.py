@@ -8,6 +8,8 @@ import pytest
 from swellcast import runtime
 from swellcast.operators.features import store_rows
 from swellcast.queries import dashboard, indicators, inputs
+from swellcast.sources import csv_files
+from tests.builders import csv_text, quote
 from tests.settings import configured
 
 # The JVM interprets methods with more bytecode than this instead of compiling them.
@@ -44,6 +46,17 @@ def test_an_indicator_reads_only_the_columns_that_it_needs(spark, tiny_dir, expl
     assert set(re.findall(r"(\w+):", read)) == {"row_id", "crypto_name", "date", "close"}
 
 
+def test_the_lines_of_a_csv_folder_are_never_shuffled(spark, tmp_path, explain):
+    (tmp_path / "bars.csv").write_text(csv_text([quote("A", 0, 1)]))
+    parsed = csv_files.parse_folder(spark, str(tmp_path))
+    assert "Exchange" not in _operators(explain(csv_files.accepted_rows(parsed)))
+
+
+def test_a_table_beyond_its_limit_is_not_broadcast(spark, explain):
+    joins = [spark.range(9).join(runtime.broadcast_up_to(spark.range(3), n), "id") for n in (3, 2)]
+    assert ["Broadcast" in explain(rows) for rows in joins] == [True, False]
+
+
 def test_a_split_is_a_filter_that_reaches_the_scan(split, explain):
     plan = explain(split.test)
     assert re.search(r"PushedFilters: .*\(date,", plan)
