@@ -69,3 +69,11 @@ class StreamJob(ABC):
         )
         with _defaults(stream.sparkSession, STATE_SETTINGS):
             return writer.start()
+
+
+class HistoryJob(StreamJob):
+    """A job on the feed of bars that starts from the history which the feed continues."""
+
+    @abstractmethod
+    def load_history(self, raw: DataFrame) -> None:
+        """Start the tables from raw rows with ``row_id``, unless that has been done."""

@@ -13,6 +13,7 @@ from swellcast.schema import BAR_KEY, SCORE
 from swellcast.sources import feeds, tables
 from swellcast.streaming import bar_feed, forecast_feed
 from swellcast.streaming.file_feed import CsvArrivals
+from swellcast.streaming.job import HistoryJob
 from swellcast.streaming.replay import replay
 from swellcast.streaming.retraining import DriftPolicy, DriftRetraining
 from tests.builders import SMALL_TREES, column, csv_text, quote, random_walk, raw_rows, update_rows
@@ -44,7 +45,7 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_dir,
 
     def run(job_type):
         job = job_type(spark, f"{tmp_path}/job", *extras)
-        if hasattr(job, "load_history"):
+        if isinstance(job, HistoryJob):
             job.load_history(tables.raw_bars(spark, odd_dir))
         job.start(feeds.parquet_feed(spark, inbox, rows.schema)).awaitTermination()
         return job
