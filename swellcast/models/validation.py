@@ -1,4 +1,4 @@
-"""Evaluate the regressor over time: a walk-forward backtest and a learning curve."""
+"""Evaluate the regressor on later rows: a hold-out, a walk-forward backtest, a learning curve."""
 
 import functools
 import math
@@ -6,15 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from swellcast.functions.formulas import double
 from swellcast.models.boosting import (
     HISTOGRAM_TREES,
     REGRESSION,
+    Model,
     TreeParams,
     as_examples,
     fit_model,
     training_set,
 )
-from swellcast.operators.splits import FOLDS, Timeline, expanding_folds
+from swellcast.operators.metrics import regression_metrics
+from swellcast.operators.splits import FOLDS, Split, Timeline, expanding_folds
 from swellcast.runtime import concurrently
 from swellcast.schema import BAR_KEY, LABEL, SCORE
 from swellcast.sources.outputs import report_rows
@@ -29,6 +32,23 @@ _CURVE_SCHEMA = """
 """
 
 
+def hold_out_figures(model: Model, split: Split) -> dict[str, float]:
+    """A regressor's test errors, next to that of always predicting the mean training label."""
+
+    def baseline_mae() -> float:
+        mean_label = split.train.selectExpr(f"avg({LABEL})").first()[0]
+        return split.test.selectExpr(f"avg(abs({LABEL} - {double(mean_label)}))").first()[0]
+
+    errors = regression_metrics(model.predict(split.test))
+    baseline, figures = concurrently(errors.sparkSession, [baseline_mae, errors.first])
+    return {
+        "train_rows": split.train_rows,
+        "test_rows": split.test_rows,
+        "baseline_mae": baseline,
+        **figures.asDict(),
+    }
+
+
 def walk_forward(
     train: DataFrame, params: TreeParams = HISTOGRAM_TREES, folds: int = FOLDS
 ) -> DataFrame:

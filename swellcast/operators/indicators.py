@@ -82,11 +82,11 @@ def _earlier_closes(*distances: int) -> dict[str, str]:
     return {f"_close_{distance}": f"lag(close, {distance}) {IN_ORDER}" for distance in distances}
 
 
-_LOG_RETURN = {"_return": f"{log_price('close')} - lag({log_price('close')}) {IN_ORDER}"}
+LOG_RETURN = {"_return": f"{log_price('close')} - lag({log_price('close')}) {IN_ORDER}"}
 
 # The log return, and the simple returns over 1, 3 and 7 bars.
 RETURNS = Family(
-    inputs=_LOG_RETURN | _earlier_closes(1, 3, 7),
+    inputs=LOG_RETURN | _earlier_closes(1, 3, 7),
     columns={
         "log_return": "_return",
         "pct_change_close": "try_divide(close, _close_1) - 1",
@@ -116,7 +116,7 @@ _RETURNS = Rolling("_return", ROLLING_LENGTHS)
 
 # Trailing deviations of log returns, not annualised, and the ratio of week to month.
 RETURN_VOLATILITY = Family(
-    inputs=_LOG_RETURN,
+    inputs=LOG_RETURN,
     windows=[_RETURNS],
     columns={
         **{f"return_std_{length}": _RETURNS.deviation(length) for length in ROLLING_LENGTHS},
@@ -226,7 +226,7 @@ def forward_volatility(name: str, horizon: int) -> Family:
         raise ValueError(f"horizon must be at least 2 bars, got {horizon}")
     later = Rolling("_return", [horizon], ahead=horizon)
     deviation = f"if({later.count(horizon)} = {horizon}, {later.deviation(horizon)}, NULL)"
-    return Family(inputs=_LOG_RETURN, windows=[later], columns={name: deviation})
+    return Family(inputs=LOG_RETURN, windows=[later], columns={name: deviation})
 
 
 FORWARD_LABEL = forward_volatility(LABEL, LABEL_HORIZON)

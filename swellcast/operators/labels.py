@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellcast.functions.dates import calendar_fields
-from swellcast.functions.formulas import with_formulas
+from swellcast.functions.display import risk_band
+from swellcast.functions.formulas import double, with_formulas
 from swellcast.operators.indicators import FORWARD_LABEL, forward_volatility, with_indicators
 from swellcast.operators.quantiles import exact_quantile
 from swellcast.schema import ASSET, BAR_KEY, CLASS, DATE, LABEL
 
 HIGH_QUANTILE = 0.8
 
+# The numbers of bars over which volatility is forecast for short and for long-term plans.
+HORIZONS = (3, 7, 14, 30)
+
+# Two computations of one label can differ by less than this through rounding alone.
+LABEL_TOLERANCE = 1e-9
+
 
 def with_label(bars: DataFrame) -> DataFrame:
     """Add the label: the volatility of the seven bars after each bar."""
@@ -29,7 +36,7 @@ def bar_labels(bars: DataFrame) -> DataFrame:
     return labelled(with_label(bars)).selectExpr(*BAR_KEY, LABEL)
 
 
-def horizon_labels(bars: DataFrame, horizons: Sequence[int] = (3, 7, 14, 30)) -> DataFrame:
+def horizon_labels(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """One row per bar and horizon for which the forward volatility is known."""
     families = [forward_volatility(f"ahead_{horizon}", horizon) for horizon in horizons]
     pairs = ", ".join(f"{horizon}, ahead_{horizon}" for horizon in horizons)
@@ -40,6 +47,21 @@ def horizon_labels(bars: DataFrame, horizons: Sequence[int] = (3, 7, 14, 30)) ->
     )
 
 
+def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``published`` labels that have another value in ``current``, or none any more.
+
+    ``band_changed`` tells whether the correction moves a label into another risk band.
+    """
+    before = published.selectExpr(*BAR_KEY, f"{LABEL} AS published_volatility")
+    unchanged = f"abs({LABEL} - published_volatility) <= {double(LABEL_TOLERANCE)}"
+    band_changed = f"{risk_band('published_volatility')} != {risk_band(LABEL)}"
+    return (
+        before.join(current.select(*BAR_KEY, LABEL), BAR_KEY, "left")
+        .where(f"({unchanged}) IS NOT TRUE")
+        .selectExpr("*", f"{band_changed} AS band_changed")
+    )
+
+
 def check_quantile(quantile: float) -> None:
     """Refuse a quantile that would not make high volatility the rarer class."""
     if not 0.5 < quantile < 1:

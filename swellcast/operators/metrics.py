@@ -50,6 +50,11 @@ def classification_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFram
             for name, (truth, call) in cells.items()
         ),
     )
+    return _measures_of_cells(counts, by)
+
+
+def _measures_of_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The measures that follow from ``n`` and the cells ``tn``, ``fp``, ``fn`` and ``tp``."""
     high, low = "try_divide(tp, tp + fn)", "try_divide(tn, tn + fp)"
     positive_rate = ratio_or_zero("tp + fn", "n")
     return counts.selectExpr(
@@ -110,3 +115,36 @@ def threshold_sweep(pairs: DataFrame, thresholds: DataFrame) -> DataFrame:
         thresholds.join(totals_at_or_above(marks, thresholds), "threshold"),
         {"precision": ratio_or_zero("hits", "alerts"), "recall": ratio_or_zero("hits", "events")},
     )
+
+
+def cutoff_curve(calls: DataFrame, steps: int = 20) -> DataFrame:
+    """What a classifier achieves if it calls rows high from each ``cutoff`` of its probability up.
+
+    The cutoffs are 0, 1/steps, and so on. For the rows from one cutoff to the next,
+    ``mean_probability`` and ``observed_rate`` show whether the probabilities can be taken at face
+    value.
+    """
+    every_step = calls.sparkSession.range(steps, numPartitions=1).selectExpr("int(id) AS step")
+    step = f"least(int(probability * {steps}), {steps - 1})"
+    one_row_per_step = (
+        calls.selectExpr(f"{step} AS step", "probability", CLASS)
+        .unionByName(every_step, allowMissingColumns=True)
+        .groupBy("step")
+        .agg(
+            F.expr(f"count_if({CLASS} = 1) AS high"),
+            F.expr(f"count_if({CLASS} = 0) AS low"),
+            F.expr("avg(probability) AS mean_probability"),
+        )
+    )
+    from_here = "OVER (ORDER BY step DESC)"
+    cells = one_row_per_step.selectExpr(
+        f"step / {steps} AS cutoff",
+        "mean_probability",
+        "try_divide(high, high + low) AS observed_rate",
+        "sum(high + low) OVER () AS n",
+        f"sum(low) OVER () - sum(low) {from_here} AS tn",
+        f"sum(low) {from_here} AS fp",
+        f"sum(high) OVER () - sum(high) {from_here} AS fn",
+        f"sum(high) {from_here} AS tp",
+    )
+    return _measures_of_cells(cells, ["cutoff", "mean_probability", "observed_rate"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.operators import features, indicators, labels
+from swellcast.operators import features, indicators, labels, market
 from swellcast.queries import inputs
 from swellcast.schema import BAR_KEY
 
@@ -58,6 +58,11 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _family(spark, data_dir, indicators.CALENDAR)
 
 
+def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar beside the cap-weighted market: both returns, and their beta and correlation."""
+    return market.market_context(inputs.bars(spark, data_dir))
+
+
 def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's newest bar with all model inputs, ready to score."""
     return features.current_features(inputs.bars(spark, data_dir))

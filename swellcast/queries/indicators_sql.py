@@ -59,3 +59,28 @@ SELECT calendar_field, CAST(field_value AS INT) AS field_value, count(*) AS row_
 FROM dated UNPIVOT (field_value FOR calendar_field IN (day_of_week, week_of_year, month, year))
 GROUP BY ALL
 """
+
+MARKET_CONTEXT = f"""{VIEWS},
+daily AS (
+    SELECT today.crypto_name, today.date,
+        CASE WHEN today.close > 0 AND eve.close > 0 THEN ln(today.close) - ln(eve.close) END AS r,
+        CASE WHEN r IS NOT NULL THEN eve.market_cap END AS cap
+    FROM bars AS today
+    LEFT JOIN bars AS eve ON eve.crypto_name = today.crypto_name AND eve.date = today.date - 1
+),
+beside AS (
+    SELECT *, sum(r * cap) OVER day / sum(cap) OVER day AS m
+    FROM daily WINDOW day AS (PARTITION BY date)
+),
+linked AS (
+    SELECT *, count(r + m) OVER month >= 10 AS enough, covar_samp(r, m) OVER month AS joint,
+        stddev_samp(r) FILTER (m IS NOT NULL) OVER month AS own,
+        stddev_samp(m) FILTER (r IS NOT NULL) OVER month AS market
+    FROM beside WINDOW month AS (PARTITION BY crypto_name ORDER BY date ROWS 29 PRECEDING)
+)
+SELECT crypto_name, date, r AS daily_return, m AS market_return,
+    CASE WHEN enough THEN market END AS market_std_30,
+    CASE WHEN enough THEN joint / nullif(market * market, 0) END AS market_beta_30,
+    CASE WHEN enough THEN joint / nullif(own * market, 0) END AS market_correlation_30
+FROM linked
+"""

@@ -62,7 +62,8 @@ def typed(rows: str) -> str:
     )"""
 
 
-def _smoothed(value: str, weight: str) -> str:
+def smoothed(value: str, weight: str) -> str:
+    """An exponential average over the window ``asset``, starting at the first value."""
     values = f"list({value}) FILTER ({value} IS NOT NULL) OVER asset"
     return f"list_reduce({values}, lambda past, x: (1 - {weight}) * past + {weight} * x)"
 
@@ -157,11 +158,11 @@ features AS (
     SELECT *,
         close / nullif(previous_close, 0) - 1 AS pct_change_close,
         {_ROLLING},
-        {_smoothed("close", "2e0 / 13")} AS ema_12,
-        {_smoothed("close", "2e0 / 27")} AS ema_26,
+        {smoothed("close", "2e0 / 13")} AS ema_12,
+        {smoothed("close", "2e0 / 27")} AS ema_26,
         ema_12 - ema_26 AS macd,
         CASE WHEN days_since_listing >= 14 THEN 100 - 100 / (
-            1 + {_smoothed("gain", "1e0 / 14")} / ({_smoothed("loss", "1e0 / 14")} + 1e-9)
+            1 + {smoothed("gain", "1e0 / 14")} / ({smoothed("loss", "1e0 / 14")} + 1e-9)
         ) END AS rsi_14,
         avg(true_range) OVER w14 AS atr_14,
         4 * stddev_samp(close) OVER w20 / nullif(avg(close) OVER w20 + 1e-9, 0)

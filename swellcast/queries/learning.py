@@ -11,8 +11,10 @@ from swellcast.models import boosting, search, validation
 from swellcast.models.boosting import CLASSIFICATION, REGRESSION, Model, TreeParams, fit_model
 from swellcast.models.intervals import RangeModel
 from swellcast.models.search import QUICK_BUDGET
+from swellcast.models.term_structure import term_structure
 from swellcast.operators.features import bar_features
 from swellcast.operators.labels import class_threshold, labelled, with_class
+from swellcast.operators.metrics import cutoff_curve
 from swellcast.operators.splits import Split, chronological_split
 from swellcast.plans import full_run, serving, training
 from swellcast.queries import inputs
@@ -70,6 +72,11 @@ def boosted_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classifier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's false alarms against its misses at twenty cutoffs, and its calibration."""
+    return cutoff_curve(boosted_classification(spark, data_dir))
+
+
 def tune_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regression family's cross-validated candidates, its best one, and the winner."""
     split = _split(spark, data_dir)
@@ -153,6 +160,11 @@ def quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.select(*BAR_KEY, LABEL, "q10", "q50", "q90")
 
 
+def volatility_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's expected volatility over its next 3, 7, 14 and 30 bars."""
+    return term_structure(inputs.bars(spark, data_dir), QUICK_TREES)
+
+
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar, labelled or not, scored by a regressor that was saved and loaded again."""
     features = materialize(bar_features(inputs.bars(spark, data_dir)), "features")

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.operators import forecast_log, metrics, risk, trials
+from swellcast.operators import forecast_log, metrics, releases, risk, trials
+from swellcast.operators.estimators import ESTIMATORS, rank_estimators
 from swellcast.operators.indicators import FORWARD_LABEL, RETURN_VOLATILITY, with_indicators
 from swellcast.operators.labels import labelled
+from swellcast.operators.splits import chronological_split
 from swellcast.queries import inputs
 from swellcast.runtime import materialize, scratch_path
+from swellcast.schema import BAR_KEY, LABEL
 from swellcast.sources import tables
 from swellcast.sources.outputs import write_json
 
-_RELEASE = ["model_name"]
+_RELEASE = [releases.RELEASE]
 
 
 def _score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,19 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_json(figures, scratch_path(spark, "classification-metrics"))
 
 
+def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each release did better than the one before it, on the bars that both scored."""
+    log, labels = tables.forecasts(spark, data_dir), inputs.labels(spark, data_dir)
+    return releases.compare_releases(log, labels)
+
+
+def estimator_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out errors of five estimators that need no training, for models to be held to."""
+    estimates = with_indicators(inputs.bars(spark, data_dir), ESTIMATORS, FORWARD_LABEL)
+    rows = labelled(estimates).select(*BAR_KEY, LABEL, *ESTIMATORS.columns)
+    return rank_estimators(chronological_split(materialize(rows, "estimates")).test)
+
+
 def asset_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, whether the logged forecasts beat repeating its recent volatility."""
     bars = inputs.bars(spark, data_dir)

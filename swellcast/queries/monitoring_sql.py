@@ -1,6 +1,6 @@
 """What the queries in ``monitoring`` return, in DuckDB SQL."""
 
-from swellcast.queries.inputs_sql import VIEWS, band
+from swellcast.queries.inputs_sql import VIEWS, band, smoothed
 from swellcast.schema import LABEL
 
 _CANDIDATES = """
@@ -83,6 +83,57 @@ SELECT model_name, n, [[tn, fp], [fn, tp]] AS confusion_matrix, (tp + tn) / n AS
 FROM cells
 """
 
+RELEASE_COMPARISON = f"""{_VIEWS},
+successions AS (
+    SELECT model_name,
+        lag(model_name) OVER (ORDER BY min(scored_at), model_name) AS previous_model_name
+    FROM forecasts GROUP BY model_name
+),
+errors AS (
+    SELECT model_name, crypto_name, date, abs(predicted_volatility - {LABEL}) AS e
+    FROM per_release JOIN labels USING (crypto_name, date) WHERE e IS NOT NULL
+)
+SELECT model_name, previous_model_name, count(*) AS shared_bars, avg(e) AS mae,
+    avg(previous_e) AS previous_mae, count(*) FILTER (e < previous_e) / count(*) AS closer_share
+FROM successions JOIN errors USING (model_name)
+JOIN errors AS earlier(previous_model_name, crypto_name, date, previous_e)
+    USING (previous_model_name, crypto_name, date)
+GROUP BY ALL
+"""
+
+ESTIMATOR_BENCHMARKS = f"""{VIEWS},
+squares AS (
+    SELECT *, log_return * log_return AS move,
+        CASE WHEN 0 < low AND low <= open AND open <= high AND low <= close AND close <= high
+            THEN [pow(ln(high / low), 2), pow(ln(close / open), 2)]
+        END AS shape
+    FROM store
+),
+estimates AS (
+    SELECT crypto_name, date, {LABEL} AS label,
+        return_std_7 AS last_week, return_std_30 AS last_month,
+        sqrt({smoothed("move", "0.06e0")}) AS exponential,
+        sqrt(avg(shape[1]) OVER fortnight / ln(16)) AS parkinson,
+        sqrt(avg(shape[1] / 2 - (ln(4) - 1) * shape[2]) OVER fortnight) AS garman_klass
+    FROM squares
+    WINDOW asset AS (PARTITION BY crypto_name ORDER BY date), fortnight AS (asset ROWS 13 PRECEDING)
+),
+tested AS (
+    SELECT estimates.* FROM estimates JOIN split USING (crypto_name, date)
+    WHERE subset = 'test' AND last_week + exponential + parkinson IS NOT NULL
+),
+figures AS (
+    SELECT estimator, count(*) AS n, sqrt(avg(pow(estimate - label, 2))) AS rmse,
+        avg(abs(estimate - label)) AS mae,
+        CASE WHEN n > 1 THEN 1 - rmse * rmse / var_pop(label) END AS r2
+    FROM tested UNPIVOT (
+        estimate FOR estimator IN (last_week, last_month, exponential, parkinson, garman_klass)
+    )
+    GROUP BY estimator
+)
+SELECT CAST(row_number() OVER (ORDER BY mae, estimator) AS INT) AS rank, * FROM figures
+"""
+
 ASSET_FORECAST_SKILL = f"""{_VIEWS}
 SELECT crypto_name, count(*) AS n, avg(prediction - label) AS bias,
     sqrt(avg(pow(prediction - label, 2))) AS rmse,

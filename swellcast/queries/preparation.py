@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.operators import cleaning, quality
+from swellcast.operators import cleaning, labels, plausibility, quality
 from swellcast.plans.feature_store import MaintainedStore, build_store, build_store_from_csv
 from swellcast.plans.ingest import ingest_csv, quarantine_raw_rows
 from swellcast.queries import inputs
 from swellcast.runtime import scratch_path
 from swellcast.schema import BAR_COLUMNS, BAR_KEY, MEASURES
-from swellcast.sources import tables
+from swellcast.sources import csv_files, tables
 from swellcast.streaming.replay import with_delivery
 
 UPSERT_DELIVERIES = 2
@@ -63,6 +63,28 @@ def asset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.asset_coverage(inputs.bars(spark, data_dir))
 
 
+def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that cleaning keeps although their prices are impossible, spiking or stale."""
+    return plausibility.suspect_bars(cleaning.first_quotes(inputs.typed(spark, data_dir)))
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset, where the CSV deliveries extend, mend or contradict the raw history."""
+    delivered = csv_files.accepted_rows(csv_files.parse_contents(tables.bar_files(spark, data_dir)))
+    return plausibility.reconcile(
+        cleaning.first_quotes(inputs.typed(spark, data_dir)),
+        cleaning.first_quotes(delivered, csv_files.FILE_ORDER),
+    )
+
+
+def label_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's labels that late bars of the feed correct, after models may have used them."""
+    history = tables.raw_bars(spark, data_dir).selectExpr("false AS fed", "row_id", *BAR_COLUMNS)
+    feed = tables.bar_updates(spark, data_dir).selectExpr("true", "update_id", *BAR_COLUMNS)
+    bars = cleaning.clean_bars(cleaning.type_bars(history.union(feed)), ["fed", "row_id"])
+    return labels.restatements(inputs.labels(spark, data_dir), labels.bar_labels(bars))
+
+
 def feature_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store, built from the raw history, written and read back."""
     return build_store(tables.raw_bars(spark, data_dir), scratch_path(spark, "store"))

@@ -5,6 +5,7 @@ from swellcast.queries.inputs_sql import (
     HISTORY_THEN_FEED,
     NEIGHBOUR_WINDOWS,
     VIEWS,
+    band,
     each,
     interpolated,
     views,
@@ -96,6 +97,54 @@ SELECT crypto_name,
 FROM assets
 """
 
+SUSPECT_BARS = f"""{VIEWS},
+surrounded AS (
+    SELECT *, CASE WHEN close > 0 THEN close END AS price,
+        lag(price IGNORE NULLS) OVER asset AS before, lead(price IGNORE NULLS) OVER asset AS after,
+        list(close) OVER (asset ROWS 6 PRECEDING) AS week
+    FROM first_quotes WHERE date IS NOT NULL
+    WINDOW asset AS (PARTITION BY crypto_name ORDER BY date)
+),
+checks AS (
+    SELECT crypto_name, date, open, high, low, close,
+        open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 AS non_positive_price,
+        high < low AS inverted_range,
+        low <= high AND NOT (open BETWEEN low AND high AND close BETWEEN low AND high)
+            AS outside_range,
+        (price > 3 * before AND price > 3 * after) OR (3 * price < before AND 3 * price < after)
+            AS price_spike,
+        len([other FOR other IN week IF other = close]) = 7 AS stale_close
+    FROM surrounded
+)
+SELECT crypto_name, date, finding, open, high, low, close
+FROM checks UNPIVOT (
+    applies FOR finding
+    IN (non_positive_price, inverted_range, outside_range, price_spike, stale_close)
+)
+WHERE applies
+"""
+
+SOURCE_RECONCILIATION = f"""
+WITH gaps AS (
+    SELECT crypto_name, date, ours.row_id, ours.close AS a, theirs.close AS b,
+        CASE WHEN a = b THEN 0 ELSE abs(a - b) / greatest(abs(a), abs(b)) END AS gap
+    FROM ({views(CSV_ROWS)} SELECT * FROM first_quotes WHERE date IS NOT NULL) AS theirs
+    LEFT JOIN ({VIEWS} SELECT * FROM first_quotes) AS ours USING (crypto_name, date)
+)
+SELECT crypto_name, count(row_id) AS shared_days, count(*) - count(row_id) AS new_days,
+    count(b) FILTER (row_id IS NOT NULL AND a IS NULL) AS mended_closes,
+    count(gap) AS compared_closes, count(*) FILTER (gap > 1e-3) AS differing_closes,
+    max(gap) AS largest_gap, max(date) FILTER (gap > 1e-3) AS last_differing_date
+FROM gaps GROUP BY crypto_name
+"""
+
+LABEL_RESTATEMENTS = f"""
+SELECT *, {band("published_volatility")} <> {band("future_volatility_7d")} AS band_changed
+FROM ({VIEWS} SELECT crypto_name, date, future_volatility_7d AS published_volatility FROM labels)
+JOIN ({views(HISTORY_THEN_FEED)} SELECT * FROM labels) USING (crypto_name, date)
+WHERE abs(future_volatility_7d - published_volatility) > 1e-9
+"""
+
 FEATURE_STORE_BUILD = f"{VIEWS} SELECT * FROM store"
 
 FEATURE_STORE_FROM_CSV = f"{views(CSV_ROWS)} SELECT * FROM store"

@@ -14,10 +14,14 @@ RELATIVE_ERROR = 1e-7
 # Columns that come from subtracting nearly equal numbers, with the absolute error that leaves.
 ABSOLUTE_ERRORS = {
     "correlation": 1e-9,
+    "daily_return": 1e-12,
     "density": 1e-12,
     "future_volatility": 1e-12,
     "future_volatility_7d": 1e-12,
     "log_return": 1e-12,
+    "market_beta_30": 1e-9,
+    "market_correlation_30": 1e-9,
+    "market_return": 1e-12,
     "mean": 1e-9,
     "median": 1e-9,
     "rsi_14": 1e-9,

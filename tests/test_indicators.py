@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 import pytest
 
 from swellcast.operators import features, indicators
+from swellcast.operators.labels import restatements
 from swellcast.operators.rolling import Rolling
 from swellcast.operators.smoothing import BLOCK_BARS, DecayingSum
 from swellcast.schema import LABEL, ROLLING_LENGTHS, STORE_COLUMNS
-from tests.builders import clean_series, random_walk
+from tests.builders import clean_series, day, random_walk, table
 from tests.comparison import assert_same_rows
 
 CLOSES = {
@@ -123,3 +124,13 @@ def test_unusable_settings_are_refused():
         indicators.forward_volatility("ahead", 1)
     with pytest.raises(ValueError, match="decay"):
         DecayingSum("fleeting", "close", 0.1)
+
+
+def test_changed_and_withdrawn_labels_are_restatements(spark):
+    def labels(*values):
+        rows = [("A", day(number), value) for number, value in enumerate(values)]
+        return table(spark, f"crypto_name string, date date, {LABEL} double", rows)
+
+    changed = restatements(labels(0.01, 0.01, 0.01, 0.01), labels(0.01 + 1e-15, 0.015, 0.03))
+    found = changed.orderBy("date").select(LABEL, "band_changed").collect()
+    assert found == [(0.015, False), (0.03, True), (None, True)]

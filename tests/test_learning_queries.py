@@ -101,3 +101,19 @@ def test_every_asset_of_history_and_feed_gets_a_live_score(spark, odd_dir):
     scores = streams.stream_score_bars(spark, odd_dir).toPandas().set_index("crypto_name")
     assert {"New", "One bar", "No close"} < set(scores.index) and scores.index.is_unique
     assert np.isfinite(scores[SCORE]).all()
+
+
+def test_a_higher_cutoff_trades_recall_for_precision(spark, data_dir, split):
+    curve = learning.classifier_cutoffs(spark, data_dir).toPandas().set_index("cutoff").sort_index()
+    assert set(curve.n) == {split.test_rows}
+    assert curve.recall[0] == 1 and curve.recall.is_monotonic_decreasing
+    assert curve.precision[0.5] > 2 * curve.precision[0]
+
+
+def test_every_asset_gets_a_forecast_per_horizon_from_a_useful_model(spark, data_dir):
+    rows = learning.volatility_term_structure(spark, data_dir).toPandas()
+    newest = inputs.bars(spark, data_dir).toPandas().groupby("crypto_name").date.max()
+    expected = [(*bar, horizon) for bar in newest.items() for horizon in (3, 7, 14, 30)]
+    assert sorted(zip(rows.crypto_name, rows.date, rows.horizon)) == expected
+    assert rows[SCORE].between(0, 100).all()
+    assert (rows.test_mae < rows.baseline_mae).all()
