@@ -71,14 +71,20 @@ def first_quotes(typed: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFr
     )
 
 
+def measures_of(quotes: DataFrame) -> list[str]:
+    """The measures that ``quotes`` has. A job may drop those that it does not need."""
+    return [name for name in MEASURES if name in quotes.columns]
+
+
 def mask_non_positive(quotes: DataFrame) -> DataFrame:
     """Treat a volume or market cap of zero or less as missing. Prices are left alone."""
-    return with_formulas(quotes, {name: f"if({name} > 0, {name}, NULL)" for name in AMOUNTS})
+    amounts = [name for name in measures_of(quotes) if name in AMOUNTS]
+    return with_formulas(quotes, {name: f"if({name} > 0, {name}, NULL)" for name in amounts})
 
 
 def _interpolate(quotes: DataFrame, axis: str) -> DataFrame:
     neighbours, filled = {}, {}
-    for name in MEASURES:
+    for name in measures_of(quotes):
         left, left_at, right = f"_{name}_left", f"_{name}_left_at", f"_{name}_right"
         neighbours |= {
             left: last_known(name),
@@ -106,9 +112,10 @@ def interpolate_by_date(quotes: DataFrame) -> DataFrame:
 
 def carry_values(quotes: DataFrame) -> DataFrame:
     """Fill gaps with the last quoted value, or with the first one where none came before."""
-    return with_formulas(
-        quotes, {name: f"coalesce({last_known(name)}, {next_known(name)})" for name in MEASURES}
-    )
+    carried = {
+        name: f"coalesce({last_known(name)}, {next_known(name)})" for name in measures_of(quotes)
+    }
+    return with_formulas(quotes, carried)
 
 
 def repair_quotes(quotes: DataFrame, fill: Fill = interpolate_by_position) -> DataFrame:

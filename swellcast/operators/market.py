@@ -19,9 +19,6 @@ CONTEXT_BARS = 30
 # Fewer daily returns than this in a window say too little about the link to the market.
 FEWEST_RETURNS = 10
 
-# The market's return is handed to every task for up to this many days.
-BROADCAST_DAYS = 1_000_000
-
 _OWN, _MARKET, _BOTH = (Rolling(name, [CONTEXT_BARS]) for name in ("_own", "_market", "_both"))
 
 
@@ -77,6 +74,6 @@ def market_context(bars: DataFrame) -> DataFrame:
     """Per clean bar: its own and the market's return, and how the two were linked of late."""
     returns = materialize(daily_returns(bars), "daily-returns")
     market = materialize(market_returns(returns), "market-returns")
-    paired = returns.join(broadcast_up_to(market, BROADCAST_DAYS), DATE, "left")
+    paired = returns.join(broadcast_up_to(market), DATE, "left")
     both = paired.select(*BAR_KEY, "daily_return", "market_return")
     return with_indicators(by_asset(both), MARKET_LINK)

@@ -10,12 +10,9 @@ from swellcast.functions.formulas import double, with_formulas
 from swellcast.operators.quantiles import GRID_STEPS, quantile_grid
 from swellcast.operators.series import IN_ORDER, SO_FAR, among_last
 from swellcast.operators.thresholds import with_bucket
-from swellcast.runtime import materialize
+from swellcast.runtime import BROADCAST_ROWS, materialize
 from swellcast.schema import ASSET, DATE, SCORE
 
-# The most rows of median lookups that are broadcast; beyond that they are joined by shuffle.
-BROADCAST_LOOKUPS = 1_000_000
-
 _BLOCK = ["level", "block"]
 
 
@@ -76,7 +73,7 @@ def daily_snapshots(scores: DataFrame, threshold: float = ALERT_LEVEL) -> DataFr
     days = spans.selectExpr("since AS day").distinct()
     middle = materialize(_middle_ranges(days, blocks, levels, threshold), "median-ranges")
     lookups = _with_enclosing_blocks(middle.select("day", "bucket", "below", "scored"), levels)
-    if 2 * extent.days * levels <= BROADCAST_LOOKUPS:
+    if 2 * extent.days * levels <= BROADCAST_ROWS:
         lookups = F.broadcast(lookups)
     return (
         middle.dropDuplicates(["day"])

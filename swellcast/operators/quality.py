@@ -14,7 +14,8 @@ from swellcast.operators.cleaning import (
 )
 from swellcast.operators.ordering import with_position
 from swellcast.operators.series import IN_ORDER, SO_FAR
-from swellcast.operators.skew import salted_lookup
+from swellcast.operators.skew import lookup
+from swellcast.runtime import materialize
 from swellcast.schema import ASSET, BAR_KEY, DATE, LABEL_HORIZON, MEASURES
 
 # Why a typed row cannot become a bar; null if it can.
@@ -52,7 +53,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
     reason = f"coalesce({UNUSABLE_REASON}, if(row_id > kept_row_id, 'duplicate', NULL))"
     return (
-        salted_lookup(keyed, kept, BAR_KEY, "row_id", "left")
+        lookup(keyed, materialize(kept, "repeated-bars"), BAR_KEY, "row_id", "left")
         .selectExpr("original.*", f"{reason} AS reason", "kept_row_id")
         .where("reason IS NOT NULL")
     )

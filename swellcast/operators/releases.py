@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swellcast.operators.forecast_log import score_pairs
 from swellcast.operators.metrics import ERROR
 from swellcast.operators.ordering import with_position
-from swellcast.operators.skew import salted_lookup
+from swellcast.operators.skew import lookup
 from swellcast.runtime import materialize
 from swellcast.schema import BAR_KEY
 
@@ -35,7 +35,7 @@ def compare_releases(log: DataFrame, labels: DataFrame) -> DataFrame:
     entries = "stack(2, position, error, NULL, position + 1, NULL, error) AS (position, new, old)"
     predecessors = order.selectExpr("position + 1 AS position", f"{RELEASE} AS previous_{RELEASE}")
     figures = (
-        salted_lookup(errors, order, [RELEASE], ", ".join(BAR_KEY))
+        lookup(errors, order, [RELEASE], ", ".join(BAR_KEY))
         .selectExpr(*BAR_KEY, entries)
         .groupBy("position", *BAR_KEY)
         .agg(F.expr("max(new) AS new"), F.expr("max(old) AS old"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellcast.runtime import shuffle_width
+from swellcast.runtime import BROADCAST_ROWS, shuffle_width
 
 # Up to this many rows are sorted by a single task faster than they can be split up.
 TASK_ROWS = 100_000
@@ -41,3 +41,17 @@ def salted_lookup(
     salted_keys = [*keys, "_salt"]
     copies = salted.select(*salted_keys).distinct().join(table, list(keys))
     return salted.join(copies, salted_keys, how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """:func:`salted_lookup` in a stored table, which is simply broadcast if it is short."""
+    if stored.count() <= broadcast_rows:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_lookup(rows, stored, keys, row_id, how)

@@ -3,12 +3,15 @@
 from swellcast.queries.inputs_sql import FEATURES, VIEWS, each
 from swellcast.schema import LABEL
 
+# Each feature also gets one row without a label, so that it is listed even without training rows.
 _VIEWS = f"""{VIEWS},
 training_values AS (
     SELECT {LABEL} AS label, unnest(
         [{each("{feature: '$', value: CAST($ AS DOUBLE)}", FEATURES)}], recursive := true
     )
     FROM split WHERE subset = 'train'
+    UNION ALL BY NAME
+    SELECT unnest([{each("'$'", FEATURES)}]) AS feature
 )
 """
 
@@ -47,7 +50,7 @@ FROM split LEFT JOIN vocabulary USING (crypto_name)
 """
 
 TRAINING_STATISTICS = f"""{_VIEWS}
-SELECT feature, count(value) AS present_rows, count(*) - count(value) AS missing_rows,
+SELECT feature, count(value) AS present_rows, count(label) - count(value) AS missing_rows,
     coalesce(avg(value), 0) AS mean,
     CASE WHEN min(value) < max(value) THEN stddev_pop(value) ELSE 1 END AS scale,
     coalesce(median(value), 0) AS median

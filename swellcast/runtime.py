@@ -17,6 +17,9 @@ from swellcast.sources.outputs import write_table
 
 T = TypeVar("T")
 
+# Narrow tables of up to this many rows are handed to every task instead of being joined by shuffle.
+BROADCAST_ROWS = 1_000_000
+
 
 def build_session(name: str = "swellcast", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Any other session works too."""
@@ -88,16 +91,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
-def broadcast_up_to(table: DataFrame, most_rows: int) -> DataFrame:
-    """Mark a stored table for broadcast if it is short enough; a longer one is joined by shuffle."""
+def broadcast_up_to(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table for broadcast if a count shows that it is short enough."""
     return F.broadcast(table) if table.count() <= most_rows else table
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep deterministic ``rows`` on the executors for the length of a ``with`` block."""
+    """Keep deterministic ``rows`` on the executors for the length of a ``with`` block.
+
+    They are computed on entry, or actions that start side by side would each compute them.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

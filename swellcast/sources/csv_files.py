@@ -38,9 +38,6 @@ TOO_MANY_FIELDS = "too_many_fields"
 # The lines of a file are dealt out to tasks in runs of this many.
 RUN_LINES = 1000
 
-# The layouts of up to this many file splits, some 100 TB of text, are handed to every task.
-BROADCAST_SPLITS = 1_000_000
-
 _BYTE_ORDER_MARK = "\ufeff"
 _SPLIT = ["file_name", "split_start"]
 _LINE_DETAILS = ["file_name", "line", "status"]
@@ -205,7 +202,7 @@ def parse_folder(spark: SparkSession, path: str, csv_format: CsvFormat = PLAIN_C
         "line_no": "nvl2(header_line_no, id + shift, NULL)",
         "line": "if(header_line_no IS NULL AND id + shift = 1, NULL, line)",
     }
-    placed = lines.join(broadcast_up_to(splits, BROADCAST_SPLITS), _SPLIT)
+    placed = lines.join(broadcast_up_to(splits), _SPLIT)
     return _parse_lines(with_formulas(placed, numbered), csv_format)
 
 

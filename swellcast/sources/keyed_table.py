@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellcast.functions.formulas import with_formulas
-from swellcast.runtime import partition_for_work
+from swellcast.runtime import broadcast_up_to, partition_for_work
 from swellcast.sources.folders import Folder
 from swellcast.sources.outputs import write_parquet
 
@@ -96,10 +96,13 @@ class KeyedTable:
         if len(folders) == 1:
             return old
         # Most of the table lies in the snapshot, and only its contested keys have to be sorted.
-        new = self._scan(folders[1:]).alias("new")
+        new = self._scan(folders[1:])
+        contested = broadcast_up_to(new.select(*self._keys)).alias("new")
         same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self._keys))
-        rivals = new.unionByName(old.join(new, same_key, "left_semi")) if self._lowest else new
-        return old.join(new, same_key, "left_anti").unionByName(self._standing(rivals, self._keys))
+        if self._lowest:
+            new = new.unionByName(old.join(contested, same_key, "left_semi"))
+        settled = old.join(contested, same_key, "left_anti")
+        return settled.unionByName(self._standing(new, self._keys))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` brought."""

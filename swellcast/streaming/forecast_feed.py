@@ -86,9 +86,8 @@ class ForecastErrors(StreamJob):
             "absolute_sum": f"abs({ERROR})",
             "square_sum": f"{ERROR} * {ERROR}",
         }
+        # Caching also reads every partition in full, without which its state is not committed.
         with cached(batch) as fresh:
-            # Every partition has to be read in full, or its state is not committed.
-            fresh.count()
             amounts = salted_lookup(fresh, self.labels, BAR_KEY, "forecast_id").selectExpr(
                 *self.keys, *(f"{term} AS {name}" for name, term in terms.items())
             )

@@ -2,15 +2,27 @@
 
 import importlib
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import TABLES, assert_same_rows, run_sql
 
 MODULES = "preparation indicators profiling datasets monitoring dashboard streams".split()
 
 # Standardized values near zero are differences of nearly equal numbers.
 ABSOLUTE_ERRORS = {"standardized_features": 1e-6}
 
+# Queries that measure their input before they plan the rest, and so must cope with finding nothing.
+MEASURING_QUERIES = {
+    "daily_market_snapshots",
+    "eda_report",
+    "market_snapshot",
+    "quantile_label",
+    "stream_risk_board",
+    "training_statistics",
+    "view_alert_counts",
+}
+
 
 def _queries_with_sql():
     for module in MODULES:
@@ -27,3 +39,19 @@ def test_query_gives_the_rows_of_its_sql(spark, request, query, sql, folder):
     path = request.getfixturevalue(folder)
     margin = ABSOLUTE_ERRORS.get(query.__name__, 0.0)
     assert_same_rows(query(spark, path).toArrow(), run_sql(sql, path), margin)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty-tables")
+    for name in TABLES:
+        rows = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        pq.write_table(rows.slice(length=0), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"), [case for case in _queries_with_sql() if case.id in MEASURING_QUERIES]
+)
+def test_empty_tables_give_the_rows_of_the_sql_too(spark, empty_dir, query, sql):
+    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(sql, empty_dir))

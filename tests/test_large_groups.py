@@ -41,10 +41,11 @@ def test_only_groups_beyond_the_limit_are_busy(lopsided):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_lookup_is_a_join(spark, lopsided, how):
+@pytest.mark.parametrize("broadcast_rows", [2, 3])
+def test_a_lookup_is_a_join_whether_salted_or_broadcast(spark, lopsided, how, broadcast_rows):
     names = table(spark, "key bigint, name string", [(0, "hot"), (3, "cold"), (9, "unused")])
-    salted = skew.salted_lookup(lopsided, names, ["key"], "id", how)
-    assert_same_rows(salted.toArrow(), lopsided.join(names, "key", how).toArrow())
+    found = skew.lookup(lopsided, names, ["key"], "id", how, broadcast_rows)
+    assert_same_rows(found.toArrow(), lopsided.join(names, "key", how).toArrow())
 
 
 def test_busy_searches_are_ranked_like_the_others(spark, data_dir):
