@@ -28,6 +28,9 @@ VERSION = "_version"
 # How many folders of changes may pile up before they are folded into a snapshot.
 MOST_CHANGES = 20
 
+# A read of up to this many key values names them to the Parquet scan instead of joining on them.
+PUSHED_KEYS = 1000
+
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(snapshot|changes)-(\d+)")
@@ -38,15 +41,24 @@ class KeyedTable:
 
     The row written last stands. With ``lowest``, the row that is lowest in those columns stands
     instead, whenever it was written, so a writer need not look at the table first.
+
+    The snapshots of a ``clustered`` table keep the rows of each value of the first key together.
+    That costs a shuffle, and lets a read of a few values skip the Parquet pages of all others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], lowest: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        lowest: Sequence[str] = (),
+        clustered: bool = False,
     ) -> None:
         self.path = path
         self._spark = spark
         self._keys = list(keys)
         self._lowest = list(lowest)
+        self._clustered = clustered
         self._schema = None
 
     def latest_version(self) -> int | None:
@@ -89,9 +101,7 @@ class KeyedTable:
         if not folders:
             raise FileNotFoundError(f"No complete version of a table at {self.path}")
         if only is not None:
-            rows = self._scan(folders)
-            wanted = rows.join(only.distinct(), only.columns, "left_semi").selectExpr(*rows.columns)
-            return self._standing(wanted, only.columns)
+            return self._standing(_restricted(self._scan(folders), only), only.columns)
         old = self._scan(folders[:1]).alias("old")
         if len(folders) == 1:
             return old
@@ -151,5 +161,16 @@ class KeyedTable:
         return rows
 
     def _write(self, rows: DataFrame, name: str) -> None:
+        if self._clustered and name.startswith("snapshot"):
+            rows = partition_for_work(rows, self._keys[0]).sortWithinPartitions(*self._keys)
         write_parquet(rows, f"{self.path}/{name}", {_MARK_COMPLETE: "true"})
         self._schema = rows.schema
+
+
+def _restricted(rows: DataFrame, only: DataFrame) -> DataFrame:
+    wanted = only.dropna().distinct()
+    if len(only.columns) == 1:
+        values = [value for (value,) in wanted.take(PUSHED_KEYS + 1)]
+        if len(values) <= PUSHED_KEYS:
+            return rows.where(F.col(only.columns[0]).isin(values))
+    return rows.join(wanted, only.columns, "left_semi").selectExpr(*rows.columns)

@@ -10,7 +10,7 @@ from swellcast.operators.features import latest_stored_rows
 from swellcast.operators.forecast_log import RECENCY, standing_forecasts
 from swellcast.operators.metrics import ERROR
 from swellcast.operators.skew import salted_lookup
-from swellcast.runtime import cached
+from swellcast.runtime import BROADCAST_ROWS, cached
 from swellcast.schema import ASSET, BAR_KEY, DATE, LABEL, SCORE
 from swellcast.sources.keyed_table import KeyedTable
 from swellcast.streaming.job import StreamJob
@@ -88,7 +88,7 @@ class ForecastErrors(StreamJob):
         }
         # Caching also reads every partition in full, without which its state is not committed.
         with cached(batch) as fresh:
-            amounts = salted_lookup(fresh, self.labels, BAR_KEY, "forecast_id").selectExpr(
+            amounts = self._with_labels(fresh).selectExpr(
                 *self.keys, *(f"{term} AS {name}" for name, term in terms.items())
             )
             if self.table.exists_before(version):
@@ -106,3 +106,11 @@ class ForecastErrors(StreamJob):
             "absolute_sum / n AS mae",
             "sqrt(square_sum / n) AS rmse",
         )
+
+    def _with_labels(self, forecasts: DataFrame) -> DataFrame:
+        """Only labels of the batch's period are read, and a small batch spares them a shuffle."""
+        size, first, last = forecasts.selectExpr("count(*)", f"min({DATE})", f"max({DATE})").first()
+        labels = self.labels.where(F.col(DATE).between(first, last))
+        if size <= BROADCAST_ROWS:
+            return labels.join(F.broadcast(forecasts), BAR_KEY)
+        return salted_lookup(forecasts, labels, BAR_KEY, "forecast_id")

@@ -1,5 +1,6 @@
 """Upserts on Parquet."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from swellcast.sources import keyed_table
@@ -51,3 +52,21 @@ def test_changes_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_pa
     assert dict(keyed.read().collect()) == {"a": 1, "b": 2, "c": 3}
     assert keyed.superseded_paths() == [f"{tmp_path}/snapshot-0", f"{tmp_path}/changes-1"]
     assert dict(keyed.read(0).collect()) == {"a": 1, "b": 1}
+
+
+@pytest.mark.parametrize(("pushed_keys", "pushed"), [(2, True), (1, False)])
+def test_few_keys_are_named_to_the_scan(spark, tmp_path, monkeypatch, capsys, pushed_keys, pushed):
+    monkeypatch.setattr(keyed_table, "PUSHED_KEYS", pushed_keys)
+    keyed = _filled(spark, tmp_path, {"a": 1, "b'": 1, "c": 1, None: 1}, {"a": 2})
+    rows = keyed.read(only=_rows(spark, {"a": 0, "b'": 0, None: 0}).select("key"))
+    rows.explain("formatted")
+    assert ("In(key," in capsys.readouterr().out) == pushed
+    assert sorted(rows.collect()) == [("a", 2), ("b'", 1)]
+
+
+def test_a_clustered_snapshot_has_each_key_in_one_sorted_file(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["key", "id"], clustered=True)
+    keyed.upsert(spark.range(200).selectExpr("id % 20 AS key", "id"), 0)
+    files = [pq.read_table(file)["key"].to_pylist() for file in tmp_path.glob("*/*.parquet")]
+    assert all(keys == sorted(keys) for keys in files)
+    assert sum(len(set(keys)) for keys in files) == 20

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from swellcast.models.boosting import Model
 from swellcast.operators.cleaning import clean_bars, type_bars
 from swellcast.operators.features import current_features
-from swellcast.queries import inputs, streams_sql
+from swellcast.queries import inputs, streams, streams_sql
 from swellcast.schema import BAR_KEY, SCORE
 from swellcast.sources import feeds, tables
 from swellcast.streaming import bar_feed, forecast_feed
@@ -59,6 +59,12 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_dir,
     assert_same_rows(job.result().toArrow(), run_sql(sql, odd_dir))
 
 
+def test_a_batch_too_large_to_broadcast_finds_its_labels(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(forecast_feed, "BROADCAST_ROWS", 0)
+    errors = streams.stream_forecast_errors(spark, odd_dir)
+    assert_same_rows(errors.toArrow(), run_sql(streams_sql.STREAM_FORECAST_ERRORS, odd_dir))
+
+
 def test_csv_files_in_a_folder_are_loaded_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
