@@ -1,5 +1,8 @@
 """Folder lookups on whatever file system Spark itself would use for a path."""
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,8 +21,15 @@ class Folder:
 
     def children_holding(self, file_name: str) -> list[str]:
         """The names of the subfolders that contain a file called ``file_name``."""
-        matches = self._files.globStatus(self._parse(f"{self.path}/*/{file_name}")) or []
-        return [match.getPath().getParent().getName() for match in matches]
+        return [match.getPath().getParent().getName() for match in self._find(f"*/{file_name}")]
+
+    def is_foreign(self) -> bool:
+        """Whether this is a file, or a folder with contents but no trace of a Spark table."""
+        if not self.exists():
+            return False
+        if self._files.getFileStatus(self._location).isFile():
+            return True
+        return bool(self._find("*")) and not self._find("{_SUCCESS,_temporary,part-*}")
 
     def size(self) -> tuple[int, int]:
         """The number of files and of bytes below this path; zeros if it is absent."""
@@ -43,3 +53,6 @@ class Folder:
         """Rename the folder, so that all its files appear at ``path`` together."""
         if not self._files.rename(self._location, self._parse(path)):
             raise OSError(f"Could not move {self.path} to {path}")
+
+    def _find(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._parse(f"{self.path}/{pattern}")) or []

@@ -1,4 +1,4 @@
-"""Writers for job outputs. A rerun replaces what an earlier run wrote."""
+"""Writers for job outputs. A rerun replaces an earlier table, but never other files."""
 
 import json
 import logging
@@ -7,16 +7,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from swellcast.sources.folders import Folder
+
 log = logging.getLogger(__name__)
 
 
 @contextmanager
-def _logged(path: str) -> Iterator[None]:
+def _writer(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    if Folder(rows.sparkSession, path).is_foreign():
+        raise FileExistsError(f"{path} is not the output of an earlier run; choose another folder.")
     start = time.monotonic()
-    yield
+    yield rows.write.mode("overwrite")
     log.info("Wrote %s in %.1f s", path, time.monotonic() - start)
 
 
@@ -25,8 +29,8 @@ def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] | None
     repetitive = [name for name, kind in rows.dtypes if kind != "double"]
     dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
     settings = {"parquet.enable.dictionary": "false", **dictionaries, **(options or {})}
-    with _logged(path):
-        rows.write.mode("overwrite").options(**settings).parquet(path)
+    with _writer(rows, path) as writer:
+        writer.options(**settings).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -37,16 +41,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row, nulls included, and return a scan of them."""
-    with _logged(path):
-        rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    with _writer(rows, path) as writer:
+        writer.json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
 def write_csv(rows: DataFrame, path: str, order: str) -> None:
     """Write a short report as one headed CSV file, sorted by ``order``, which is left out."""
     in_order = rows.repartition(1).sortWithinPartitions(order).drop(order)
-    with _logged(path):
-        in_order.write.mode("overwrite").csv(path, header=True, escape='"')
+    with _writer(in_order, path) as writer:
+        writer.csv(path, header=True, escape='"')
 
 
 def report_rows(

@@ -61,6 +61,16 @@ def test_a_rebuild_replaces_the_store_and_its_summary(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("name", ["store", "store/notes.txt"])
+def test_a_build_leaves_other_files_in_its_way_alone(spark, tmp_path, name):
+    file = tmp_path / name
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("mine")
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        build_store(raw_rows(spark, _walk("A", 10)), str(tmp_path))
+    assert file.read_text() == "mine"
+
+
 def test_a_maintained_store_equals_a_rebuild_and_rewrites_little(spark, tmp_path, monkeypatch):
     growing, holed = _walk("Growing", 80), _walk("Holed", 50, seed=1)
     history = growing[:70] + holed[:20] + holed[21:] + _walk("Requoted", 20) + _walk("Idle", 20)
