@@ -6,6 +6,7 @@ run here: each learns its own preparation once, and all candidates are fitted on
 
 import dataclasses
 import functools
+import itertools
 import logging
 import math
 import random
@@ -31,6 +32,7 @@ from swellcast.models.boosting import (
     training_set,
 )
 from swellcast.models.preparation import VECTOR
+from swellcast.models.progress import SearchProgress
 from swellcast.operators.metrics import classification_metrics, regression_metrics
 from swellcast.operators.splits import FOLDS, Split, expanding_folds
 from swellcast.runtime import cached, concurrently
@@ -60,6 +62,9 @@ class Budget:
     draws: int | None = None
     folds: int = FOLDS
     max_rounds: int | None = None
+    # Let only the better half of each family go on to the next, larger fold. On five folds that
+    # takes about a quarter of the work, at the risk of losing a candidate that needs many rows.
+    halving: bool = False
 
     def __post_init__(self) -> None:
         if any(limit is not None and limit < 1 for limit in (self.draws, self.max_rounds)):
@@ -157,7 +162,7 @@ BALANCED_ACCURACY = Objective(
 
 @dataclass(frozen=True)
 class FamilyResult:
-    """A family's candidates, each with its validation score on every fold."""
+    """A family's candidates, each with its validation scores on the folds that it reached."""
 
     name: str
     candidates: list[TreeParams]
@@ -170,19 +175,24 @@ class FamilyResult:
 
     @property
     def best_score(self) -> float:
-        """The highest mean score."""
-        return max(self.scores)
+        """The highest mean score of the candidates that reached every fold."""
+        return self.scores[self._best]
 
     @property
     def best_params(self) -> TreeParams:
-        """The earliest candidate with the highest mean score."""
-        return self.candidates[self.scores.index(self.best_score)]
+        """The earliest candidate with that score."""
+        return self.candidates[self._best]
+
+    @property
+    def _best(self) -> int:
+        standings = list(zip(map(len, self.fold_scores), self.scores))
+        return standings.index(max(standings))
 
     def spending(self) -> dict[str, int]:
         """The draws, folds and boosting rounds that were really used."""
         return {
             "draws": len(self.candidates),
-            "folds": len(self.fold_scores[0]),
+            "folds": len(self.fold_scores[self._best]),
             "max_rounds": max(params.n_estimators for params in self.candidates),
         }
 
@@ -216,41 +226,70 @@ class SearchResult:
         return report_rows(spark, numbered, TRIAL_SCHEMA)
 
 
+class _Validator:
+    """Scores candidates on folds, fitting only those whose score is not known yet."""
+
+    def __init__(
+        self, objective: Objective, encoding: AssetEncoding, progress: SearchProgress
+    ) -> None:
+        self._objective, self._encoding, self._progress = objective, encoding, progress
+
+    def scores(self, fold: Split, candidates: Sequence[TreeParams]) -> list[float]:
+        """Each candidate's score on the fold."""
+        pending = [params for params in candidates if self._progress.score(fold, params) is None]
+        if pending:
+            with training_set(fold.train, self._objective.task, self._encoding) as prepared:
+                vectors = prepared.preparation.vectorize(fold.test)
+                with cached(vectors.select(VECTOR, self._objective.outcome)) as valid:
+                    fit = functools.partial(self._fit, fold, prepared, valid)
+                    fits = [functools.partial(fit, params) for params in pending]
+                    concurrently(valid.sparkSession, fits, CONCURRENT_FITS)
+        return [self._progress.score(fold, params) for params in candidates]
+
+    def _fit(self, fold: Split, train: TrainingSet, valid: DataFrame, params: TreeParams) -> None:
+        objective, predictions = self._objective, train.fit(params).predict_vectors(valid)
+        (score,) = objective.metrics(predictions).selectExpr(objective.score).first()
+        log.info("%s %.6f by %s on %d rows", objective.name, score, params, fold.train_rows)
+        self._progress.record(fold, params, score)
+
+
+def _better_half(
+    candidates: Sequence[TreeParams], scores: Mapping[TreeParams, Sequence[float]]
+) -> list[TreeParams]:
+    ranked = sorted(candidates, key=lambda params: -statistics.fmean(scores[params]))
+    return ranked[: math.ceil(len(ranked) / 2)]
+
+
 def random_search(
     train: DataFrame,
     objective: Objective,
     families: Sequence[Family],
     budget: Budget = FULL_BUDGET,
     encoding: AssetEncoding = AssetEncoding.MEAN_TARGET,
+    progress_path: str | None = None,
 ) -> SearchResult:
     """Score every family's draws on expanding folds of ``train`` and refit the best of them.
 
-    The earlier family wins a tie.
+    The earlier family wins a tie. Given a ``progress_path``, a search that was stopped goes on
+    from its finished fits, and one with more draws fits only the new ones.
     """
     if not families:
         raise ValueError("A search needs at least one model family.")
-    spark = train.sparkSession
-    drawn = [family.candidates(budget) for family in families]
-    everyone = [params for candidates in drawn for params in candidates]
-
-    def score(prepared: TrainingSet, params: TreeParams, valid: DataFrame) -> float:
-        predictions = prepared.fit(params).predict_vectors(valid)
-        (result,) = objective.metrics(predictions).selectExpr(objective.score).first()
-        rows = prepared.preparation.train_rows
-        log.info("%s %.6f after fitting %s on %d rows", objective.name, result, params, rows)
-        return result
-
-    def run_fold(fold: Split) -> dict[TreeParams, float]:
-        with training_set(fold.train, objective.task, encoding) as prepared:
-            vectors = prepared.preparation.vectorize(fold.test).select(VECTOR, objective.outcome)
-            with cached(vectors) as valid:
-                fits = [functools.partial(score, prepared, params, valid) for params in everyone]
-                return dict(zip(everyone, concurrently(spark, fits, CONCURRENT_FITS)))
-
-    folds = [functools.partial(run_fold, fold) for fold in expanding_folds(train, budget.folds)]
-    by_fold = concurrently(spark, folds, CONCURRENT_FOLDS)
+    folds = expanding_folds(train, budget.folds)
+    progress = SearchProgress(train, [objective.name, encoding.value], progress_path)
+    validator = _Validator(objective, encoding, progress)
+    contenders = drawn = [family.candidates(budget) for family in families]
+    scores = {params: [] for params in itertools.chain(*drawn)}
+    for stage in itertools.batched(folds, 1 if budget.halving else len(folds)):
+        running = list(dict.fromkeys(itertools.chain(*contenders)))
+        validations = [functools.partial(validator.scores, fold, running) for fold in stage]
+        for fold_scores in concurrently(train.sparkSession, validations, CONCURRENT_FOLDS):
+            for params, score in zip(running, fold_scores):
+                scores[params].append(score)
+        contenders = [_better_half(own, scores) for own in contenders]
+
     results = [
-        FamilyResult(family.name, own, [[scores[params] for scores in by_fold] for params in own])
+        FamilyResult(family.name, own, [scores[params] for params in own])
         for family, own in zip(families, drawn)
     ]
     winner = max(results, key=lambda result: result.best_score)

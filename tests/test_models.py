@@ -1,6 +1,7 @@
 """Fitting, saving, searching and explaining models."""
 
 import dataclasses
+import logging
 import math
 import random
 
@@ -21,6 +22,10 @@ from tests.comparison import assert_same_rows
 
 PLANTED = f"crypto_name string, date date, signal double, noise double, fixed int, {LABEL} double"
 
+SINGLE_TREES = search.Family(
+    "single", TreeParams(max_depth=3, n_estimators=1), {"min_samples_leaf": range(50, 350)}, draws=4
+)
+
 
 @pytest.fixture(scope="module")
 def planted(spark):
@@ -166,6 +171,39 @@ def test_a_search_refits_the_best_candidate_and_the_earlier_family_wins_a_tie(sp
     assert found.trials(spark).count() == 6
 
 
+def test_halving_takes_the_better_candidates_to_the_later_folds(planted):
+    budget = search.Budget(folds=3, halving=True)
+    family = search.random_search(planted, search.NEG_RMSE, [SINGLE_TREES], budget).winner
+    by_first_score = sorted(family.fold_scores, reverse=True)
+    assert sorted(map(len, by_first_score[:2])) == [2, 3]
+    assert [len(scores) for scores in by_first_score[2:]] == [1, 1]
+    assert len(family.fold_scores[family.candidates.index(family.best_params)]) == 3
+
+
+def test_a_candidate_that_was_dropped_cannot_win():
+    candidates = [TreeParams(max_depth=depth) for depth in (1, 2)]
+    family = search.FamilyResult("any", candidates, [[0.8], [0.9, 0.1]])
+    assert (family.best_params, family.best_score) == (candidates[1], 0.5)
+
+
+def test_a_search_goes_on_from_its_finished_fits_unless_the_rows_changed(planted, tmp_path, caplog):
+    caplog.set_level(logging.INFO, search.log.name)
+
+    def run(rows, draws):
+        """Gives the scores and the number of fits that they took."""
+        caplog.clear()
+        settings = {"budget": search.Budget(draws, folds=2), "progress_path": str(tmp_path)}
+        found = search.random_search(rows, search.NEG_RMSE, [SINGLE_TREES], **settings)
+        return found.winner.fold_scores, caplog.text.count(search.NEG_RMSE.name)
+
+    first, fits = run(planted, draws=1)
+    assert fits == 2
+    longer, fits = run(planted, draws=2)
+    assert (longer[:1], len(longer), fits) == (first, 2, 2)
+    changed, fits = run(planted.withColumn(LABEL, 2 * planted[LABEL]), draws=1)
+    assert changed != first and fits == 2
+
+
 def test_a_search_needs_a_family_and_a_budget(planted):
     with pytest.raises(ValueError, match="at least one model family"):
         search.random_search(planted, search.NEG_RMSE, [])
