@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from swellcast.cli import batch, streams
 from swellcast.cli.arguments import ARGUMENTS
-from swellcast.runtime import build_session
+from swellcast.runtime import build_session, single_machine_settings
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -16,7 +16,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, accepted) in (batch.COMMANDS | streams.COMMANDS).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for argument in [*accepted, "--show", "--quiet"]:
+        for argument in [*accepted, "--local", "--show", "--quiet"]:
             command.add_argument(argument, **ARGUMENTS[argument])
     return parser
 
@@ -26,5 +26,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("swellcast").setLevel(logging.WARNING if options.quiet else logging.INFO)
-    result = options.job(build_session(), options)
+    spark = build_session(settings=single_machine_settings() if options.local else None)
+    result = options.job(spark, options)
     result.show(options.show, truncate=False, vertical=len(result.columns) > 10)

@@ -36,6 +36,7 @@ ARGUMENTS = {
     "--draws": {"type": int, "help": "candidates per model family (default: the family's own)"},
     "--folds": {"type": int, "default": FOLDS, "help": "time-ordered validation folds"},
     "--max-rounds": {"type": int, "help": "the most trees per model (default: the model's own)"},
+    "--halving": {"action": "store_true", "help": "halve the candidates after each fold"},
     "--test-size": {"type": float, "default": TEST_SIZE, "help": "share of latest rows held out"},
     "--quantile": {"type": float, "default": HIGH_QUANTILE, "help": "where high volatility begins"},
     "--threshold": {"type": float, "default": ALERT_LEVEL, "help": "the alert level"},
@@ -47,7 +48,8 @@ ARGUMENTS = {
     },
     "--compact": {"action": "store_true", "help": "fold all changes into one snapshot afterwards"},
     "--interval": {"help": "run a batch this often, such as '5 minutes' (default: catch up, stop)"},
-    "--save": {"help": "write the result to this path as Parquet"},
+    "--save": {"help": "write the result into this folder, as a Parquet table of the query's name"},
+    "--local": {"action": "store_true", "help": "set Spark up for a small input on this machine"},
     "--show": {"type": int, "default": 20, "help": "how many rows of the result to print"},
     "--quiet": {"action": "store_true", "help": "do not log the job's progress"},
 }

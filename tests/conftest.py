@@ -7,7 +7,7 @@ import pytest
 from swellcast.models.boosting import fit_model
 from swellcast.operators.splits import chronological_split
 from swellcast.queries import inputs
-from swellcast.runtime import build_session
+from swellcast.runtime import build_session, single_machine_settings
 from swellcast.sources.store import read_store
 from tests import odd_tables
 from tests.builders import SMALL_TREES
@@ -16,10 +16,8 @@ from tests.builders import SMALL_TREES
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        **single_machine_settings(),
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Pacific/Chatham",
