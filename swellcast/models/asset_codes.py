@@ -47,6 +47,11 @@ class AssetCodes:
     # Set if the codes are made from labels: each asset's code as it stood before each month.
     by_month: DataFrame | None = None
 
+    @property
+    def unseen_slots(self) -> list[float]:
+        """The slots of an asset that no training row had."""
+        return [0.0] * self.slot_count if self.slot_count else [self.unseen_code]
+
     def joined_to(self, rows: DataFrame, fitting: bool) -> DataFrame:
         """Add the code. Rows for ``fitting`` get one that their own label had no part in."""
         if fitting and self.by_month is not None:

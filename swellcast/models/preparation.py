@@ -35,6 +35,11 @@ _SETTINGS_SCHEMA = """
 """
 
 
+def as_vectors(encoded: DataFrame) -> DataFrame:
+    """Turn the slots of :meth:`Preparation.encode` into the vector that MLlib reads."""
+    return encoded.withColumn(VECTOR, array_to_vector(F.col(SLOTS))).drop(SLOTS)
+
+
 @dataclass(frozen=True)
 class Preparation:
     """The learned steps between a feature row and its vector."""
@@ -71,6 +76,11 @@ class Preparation:
         asset = len(self.fills)
         return [*range(asset), *[asset] * (self.assets.slot_count or 1)]
 
+    @property
+    def typical_slots(self) -> list[float]:
+        """The slots of a row about which nothing is known."""
+        return [*self.fills.values(), *self.assets.unseen_slots]
+
     def encode(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
         """Add the encoded inputs as an array of slots. Inputs are found by name."""
         require_columns(rows, self.input_names, "model inputs")
@@ -81,8 +91,7 @@ class Preparation:
 
     def vectorize(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
         """Add the encoded inputs as the vector that MLlib reads."""
-        encoded = self.encode(rows, fitting)
-        return encoded.withColumn(VECTOR, array_to_vector(F.col(SLOTS))).drop(SLOTS)
+        return as_vectors(self.encode(rows, fitting))
 
     def save(self, path: str) -> None:
         """Write the input names with their fills as JSON, and the asset codes as a table."""

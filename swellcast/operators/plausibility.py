@@ -4,6 +4,8 @@ A single wrong close distorts eight labels and a month of indicators. These chec
 what to do about a finding is left to the owner of the data.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ SPIKE_FACTOR = 3.0
 # A close is stale once it has been the same on this many bars in a row.
 STALE_BARS = 7
 
-# Two sources agree on a close if they differ by no more than this share of it.
-CLOSE_TOLERANCE = 0.001
+# Two sources agree on a value if they differ by no more than this share of it.
+TOLERANCE = 0.001
+
+# The inputs that a scorer logs beside its forecast.
+LOGGED_INPUTS = ["close", "market_cap"]
 
 
 def suspect_bars(
@@ -49,17 +54,19 @@ def suspect_bars(
     )
 
 
-def reconcile(
-    ours: DataFrame, theirs: DataFrame, tolerance: float = CLOSE_TOLERANCE
-) -> DataFrame:
+def _gap(one: str, other: str) -> str:
+    """The difference of two values as a share of the larger one; null unless both are known."""
+    larger = f"greatest(abs({one}), abs({other}))"
+    return f"if({one} = {other}, 0D, try_divide(abs({one} - {other}), {larger}))"
+
+
+def reconcile(ours: DataFrame, theirs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per asset of a second source: what its first quotes would add, mend and contradict.
 
     A gap is the difference of two closes as a share of the larger one.
     """
     known = dated(ours).selectExpr(*BAR_KEY, "close AS our_close", "true AS shared")
-    gap = """CASE WHEN close = our_close THEN 0D
-        ELSE try_divide(abs(close - our_close), greatest(abs(close), abs(our_close)))
-    END"""
+    gap = _gap("close", "our_close")
     differs = f"gap > {double(tolerance)}"
     return (
         with_formulas(dated(theirs).join(known, BAR_KEY, "left"), {"gap": gap})
@@ -74,3 +81,32 @@ def reconcile(
             F.expr(f"max(if({differs}, {DATE}, NULL)) AS last_differing_date"),
         )
     )
+
+
+def serving_skew(
+    forecasts: DataFrame, bars: DataFrame, by: Sequence[str] = (), tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Per group and logged input: where standing forecasts saw other values than clean bars have.
+
+    A model is trained on the bars, so it is only as good as tested if it is served the same.
+    """
+    stored = bars.selectExpr(*BAR_KEY, f"struct({', '.join(LOGGED_INPUTS)}) AS bar")
+    inputs = ", ".join(f"'{name}', {name}, bar.{name}" for name in LOGGED_INPUTS)
+    gap = _gap("served", "stored")
+    return (
+        forecasts.join(stored, BAR_KEY, "left")
+        .selectExpr(
+            *by,
+            "bar IS NULL AS unknown_bar",
+            f"stack({len(LOGGED_INPUTS)}, {inputs}) AS (feature, served, stored)",
+        )
+        .groupBy(*by, "feature")
+        .agg(
+            F.expr("count(*) AS forecast_count"),
+            F.expr("count_if(unknown_bar) AS unknown_bars"),
+            F.expr("count_if(served IS NULL AND stored IS NOT NULL) AS missing_when_served"),
+            F.expr(f"count({gap}) AS compared_values"),
+            F.expr(f"count_if({gap} > {double(tolerance)}) AS differing_values"),
+            F.expr(f"max({gap}) AS largest_gap"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.operators import features, indicators, labels, market
+from swellcast.operators import features, indicators, labels, losses, market
 from swellcast.queries import inputs
 from swellcast.schema import BAR_KEY
 
@@ -63,6 +63,11 @@ def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_context(inputs.bars(spark, data_dir))
 
 
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's falls of a fifth or more from a record close, and how volatile they were."""
+    return losses.drawdowns(inputs.bars(spark, data_dir))
+
+
 def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's newest bar with all model inputs, ready to score."""
     return features.current_features(inputs.bars(spark, data_dir))

@@ -84,3 +84,20 @@ SELECT crypto_name, date, r AS daily_return, m AS market_return,
     CASE WHEN enough THEN joint / nullif(own * market, 0) END AS market_correlation_30
 FROM linked
 """
+
+DRAWDOWN_EPISODES = f"""{VIEWS},
+priced AS (
+    SELECT crypto_name, date, close, ln(close) - ln(lag(close) OVER asset) AS move,
+        close = max(close) OVER asset AS is_record
+    FROM bars WHERE close > 0 WINDOW asset AS (PARTITION BY crypto_name ORDER BY date)
+),
+records AS (
+    SELECT crypto_name, date, date AS peak_date, close AS record,
+        lead(date) OVER (PARTITION BY crypto_name ORDER BY date) AS recovery_date
+    FROM priced WHERE is_record
+)
+SELECT crypto_name, peak_date, first(date ORDER BY close, date) AS trough_date, recovery_date,
+    count(*) AS bars, 1 - min(close) / record AS depth, stddev_samp(move) AS volatility
+FROM priced ASOF JOIN records USING (crypto_name, date) WHERE NOT is_record
+GROUP BY crypto_name, peak_date, recovery_date, record HAVING depth >= 0.2e0
+"""

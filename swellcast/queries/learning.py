@@ -7,12 +7,13 @@ jobs in ``plans`` default to the full budget.
 from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.functions.formulas import with_formulas
-from swellcast.models import boosting, search, validation
+from swellcast.models import boosting, garch, search, validation
 from swellcast.models.boosting import CLASSIFICATION, REGRESSION, Model, TreeParams, fit_model
 from swellcast.models.intervals import RangeModel
 from swellcast.models.search import QUICK_BUDGET
 from swellcast.models.term_structure import term_structure
 from swellcast.operators.features import bar_features
+from swellcast.operators.indicators import FORWARD_LABEL, with_indicators
 from swellcast.operators.labels import class_threshold, labelled, with_class
 from swellcast.operators.metrics import cutoff_curve
 from swellcast.operators.splits import Split, chronological_split
@@ -165,6 +166,15 @@ def volatility_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_structure(inputs.bars(spark, data_dir), QUICK_TREES)
 
 
+def garch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predictions by a GARCH model per asset, which needs nothing but closes."""
+    states = labelled(with_indicators(inputs.bars(spark, data_dir), garch.STATE, FORWARD_LABEL))
+    stored = materialize(states.select(*BAR_KEY, LABEL, *garch.STATE.columns), "garch-states")
+    split = chronological_split(stored)
+    forecasts = garch.predict(split.test, garch.fit(split.train))
+    return forecasts.select(*BAR_KEY, LABEL, SCORE, "alpha", "beta")
+
+
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar, labelled or not, scored by a regressor that was saved and loaded again."""
     features = materialize(bar_features(inputs.bars(spark, data_dir)), "features")
@@ -187,6 +197,13 @@ def scored_asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.scored_view_histories(store, model, tables.dashboard_views(spark, data_dir))
 
 
+def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each asset on the dashboard, the three inputs that move its forecast furthest."""
+    store = inputs.store(spark, data_dir)
+    model = fit_model(chronological_split(store).train, REGRESSION, QUICK_TREES)
+    return serving.explain_latest(store, model)
+
+
 def full_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of a full run that stops after profiling, resumes, and then has nothing to do."""
     source, output = tables.table_path(data_dir, "bar_files"), scratch_path(spark, "full-run")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.operators import forecast_log, metrics, releases, risk, trials
+from swellcast.operators import forecast_log, losses, metrics, plausibility, releases, risk, trials
 from swellcast.operators.estimators import ESTIMATORS, rank_estimators
 from swellcast.operators.indicators import FORWARD_LABEL, RETURN_VOLATILITY, with_indicators
 from swellcast.operators.labels import labelled
@@ -54,6 +54,20 @@ def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.compare_releases(log, labels)
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether daily loss limits set from each release's forecasts held as often as they should."""
+    log, bars = tables.forecasts(spark, data_dir), inputs.bars(spark, data_dir)
+    pairs = forecast_log.score_pairs(log, losses.next_day_returns(bars), _RELEASE)
+    return losses.value_at_risk_backtest(pairs, _RELEASE)
+
+
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release, how far the inputs that it scored differ from those that training reads."""
+    log = tables.forecasts(spark, data_dir)
+    served = forecast_log.standing_forecasts(log, plausibility.LOGGED_INPUTS, _RELEASE)
+    return plausibility.serving_skew(served, inputs.bars(spark, data_dir), _RELEASE)
+
+
 def estimator_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out errors of five estimators that need no training, for models to be held to."""
     estimates = with_indicators(inputs.bars(spark, data_dir), ESTIMATORS, FORWARD_LABEL)

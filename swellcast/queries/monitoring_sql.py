@@ -101,6 +101,47 @@ JOIN errors AS earlier(previous_model_name, crypto_name, date, previous_e)
 GROUP BY ALL
 """
 
+VALUE_AT_RISK_BACKTEST = f"""{_VIEWS},
+limits AS (
+    SELECT model_name, ln(today.close / tomorrow.close) AS loss,
+        unnest([0.95e0, 0.99e0]) AS confidence,
+        unnest([1.6448536269514722e0, 2.3263478740408408e0]) * predicted_volatility AS loss_limit
+    FROM per_release JOIN (FROM bars WHERE close > 0) AS today USING (crypto_name, date)
+    JOIN (FROM bars WHERE close > 0) AS tomorrow
+        ON (tomorrow.crypto_name, tomorrow.date) = (today.crypto_name, today.date + 1)
+    WHERE predicted_volatility > 0
+)
+SELECT model_name, confidence, count(*) AS n, avg(loss_limit) AS mean_limit,
+    count(*) FILTER (loss > loss_limit) AS breaches, breaches / n AS breach_rate,
+    2 * list_sum([
+        breaches * ln(nullif(breach_rate, 0) / (1 - confidence)),
+        (n - breaches) * ln(nullif(1 - breach_rate, 0) / confidence)
+    ]) AS likelihood_ratio,
+    likelihood_ratio <= 3.841e0 AS calibrated
+FROM limits GROUP BY model_name, confidence
+"""
+
+SERVING_SKEW = f"""{_VIEWS},
+compared AS (
+    SELECT model_name, bars.date IS NULL AS unknown_bar,
+        unnest(['close', 'market_cap']) AS feature,
+        unnest([per_release.close, per_release.market_cap]) AS served,
+        unnest([bars.close, bars.market_cap]) AS kept
+    FROM per_release LEFT JOIN bars USING (crypto_name, date)
+),
+gaps AS (
+    SELECT *, CASE WHEN served = kept THEN 0
+        ELSE abs(served - kept) / greatest(abs(served), abs(kept))
+    END AS gap
+    FROM compared
+)
+SELECT model_name, feature, count(*) AS forecast_count,
+    count(*) FILTER (unknown_bar) AS unknown_bars,
+    count(kept) FILTER (served IS NULL) AS missing_when_served, count(gap) AS compared_values,
+    count(*) FILTER (gap > 0.001e0) AS differing_values, max(gap) AS largest_gap
+FROM gaps GROUP BY model_name, feature
+"""
+
 ESTIMATOR_BENCHMARKS = f"""{VIEWS},
 squares AS (
     SELECT *, log_return * log_return AS move,

@@ -117,3 +117,20 @@ def test_every_asset_gets_a_forecast_per_horizon_from_a_useful_model(spark, data
     assert sorted(zip(rows.crypto_name, rows.date, rows.horizon)) == expected
     assert rows[SCORE].between(0, 100).all()
     assert (rows.test_mae < rows.baseline_mae).all()
+
+
+def test_garch_forecasts_beat_the_mean(spark, data_dir, split, train_labels):
+    rows = learning.garch_forecast(spark, data_dir).toPandas()
+    assert len(rows) == split.test_rows
+    assert rows[SCORE].isna().sum() == split.test.where("days_since_listing = 0").count()
+    known = rows.dropna()
+    assert _mae(known, known[SCORE]) < _mae(known, train_labels.mean())
+
+
+def test_explanations_rank_the_inputs_of_latest_rows(spark, data_dir, store):
+    rows = learning.forecast_explanations(spark, data_dir).orderBy("rank").toPandas()
+    latest = store.toPandas().groupby("crypto_name").date.max()
+    assert len(rows) > len(latest) and list(rows.date) == list(latest[rows.crypto_name])
+    for _, reasons in rows.groupby("crypto_name"):
+        assert list(reasons["rank"]) == [1, 2, 3][: len(reasons)]
+        assert reasons.effect.abs().is_monotonic_decreasing

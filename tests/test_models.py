@@ -12,6 +12,7 @@ from pyspark.ml.linalg import Vectors
 from swellcast.models import rescoring, search, validation
 from swellcast.models.asset_codes import PRIOR_ROWS, AssetEncoding
 from swellcast.models.boosting import CLASSIFICATION, Model, TreeParams, fit_model
+from swellcast.models.explanation import explain_forecasts
 from swellcast.models.importance import permutation_importance
 from swellcast.models.preparation import SLOTS, Preparation
 from swellcast.operators.labels import with_class
@@ -145,6 +146,20 @@ def test_importance_finds_the_planted_signal(planted_model, planted):
     assert_same_rows(again.toArrow(), ranked.toArrow(), 1e-12)
 
 
+def test_an_effect_is_what_the_forecast_loses_without_that_input(spark, planted_model):
+    row = {"crypto_name": "Coin 2", "date": day(0), "signal": 0.95, "noise": None, "fixed": 5}
+    variants = [row, {**row, "signal": None}, {**row, "crypto_name": "Unknown"}]
+    dated = [{**variant, "date": day(number)} for number, variant in enumerate(variants)]
+    full, *reduced = column(planted_model.predict(table(spark, PLANTED, dated)), SCORE, "date")
+
+    explained = explain_forecasts(planted_model, table(spark, PLANTED, [row]))
+    signal, name = explained.orderBy("rank").collect()
+    assert [signal.effect, name.effect] == [full - score for score in reduced]
+    assert (signal.feature, signal.value, signal[SCORE]) == ("signal", 0.95, full)
+    assert signal.typical_value == pytest.approx(0.5, abs=0.02)
+    assert (name.feature, name.value, name.typical_value) == ("crypto_name", None, None)
+
+
 @pytest.mark.parametrize("family", [*search.REGRESSION_FAMILIES, search.CLASSIFIER_FAMILY])
 def test_draws_are_repeatable_and_lie_in_their_space(family):
     drawn = family.candidates(search.FULL_BUDGET)
