@@ -14,7 +14,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="swellcast", description="Volatility jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, accepted) in (batch.COMMANDS | streams.COMMANDS).items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            formatter_class=argparse.RawTextHelpFormatter,
+        )
         command.set_defaults(job=job)
         for argument in [*accepted, "--local", "--show", "--quiet"]:
             command.add_argument(argument, **ARGUMENTS[argument])

@@ -15,6 +15,9 @@ from swellcast.queries.catalog import all_queries
 # A job and the names of the arguments that it takes.
 Command = tuple[Callable[[SparkSession, argparse.Namespace], DataFrame], list[str]]
 
+_QUERIES = all_queries()
+_QUERY_HELP = "\n".join(f"{name}\n  {query.__doc__}" for name, query in _QUERIES.items())
+
 ARGUMENTS = {
     "source": {"help": "a CSV file of daily bars, or a folder of them"},
     "history": {"help": "a Parquet table of raw bars with row_id"},
@@ -25,7 +28,7 @@ ARGUMENTS = {
     "output": {"help": "the folder to write to; a rerun replaces the job's tables in it"},
     "folder": {"help": "where the job keeps its tables; a rerun continues from them"},
     "asset": {"help": "the asset's name"},
-    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(_QUERIES), "metavar": "name", "help": _QUERY_HELP.replace("%", "%%")},
     "data_dir": {"help": "a folder with the Parquet input tables"},
     "--date-format": {"help": "how dates are written besides ISO, such as dd/MM/yyyy"},
     "--extra-column": {
