@@ -3,16 +3,18 @@
 A tree's prediction for a row can only change through the few inputs on that row's path. Walking
 just those again costs a small fraction of scoring a whole copy of the row for every input.
 
-This module runs inside tasks. It imports nothing from the library, so it can be sent with them.
+This module runs inside tasks. It needs nothing but NumPy, so it can be sent with them.
 """
 
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel
+
+if TYPE_CHECKING:
+    from pyspark.ml.regression import GBTRegressionModel
 
 # A split or a leaf in MLlib's description of a tree, which lists left branches first.
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")

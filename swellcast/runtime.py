@@ -32,25 +32,16 @@ def build_session(name: str = "swellcast", settings: dict[str, str] | None = Non
         "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording call sites costs several JVM calls per column expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # MLlib shuffles millions of sampled values as objects to find the bins of its trees.
-        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
 def single_machine_settings(cores: int | None = None, memory: str = "6g") -> dict[str, str]:
-    """Session settings for up to a few hundred thousand bars on one machine.
-
-    Such a run ends before the JVM's optimizing compiler has paid for itself, so only its quick
-    compiler is used.
-    """
+    """Session settings for up to a few million bars on one machine."""
     cores = cores or os.cpu_count()
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
-        ),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,6 +1,7 @@
 """Every query whose result is fixed gives the rows that its DuckDB SQL states."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,21 +25,15 @@ MEASURING_QUERIES = {
 }
 
 
-def _queries_with_sql():
+def _cases():
     for module in MODULES:
         queries = importlib.import_module(f"swellcast.queries.{module}")
         statements = vars(importlib.import_module(f"swellcast.queries.{module}_sql"))
         for name, query in vars(queries).items():
-            if callable(query) and name.islower() and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
-
-
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_gives_the_rows_of_its_sql(spark, request, query, sql, folder):
-    path = request.getfixturevalue(folder)
-    margin = ABSOLUTE_ERRORS.get(query.__name__, 0.0)
-    assert_same_rows(query(spark, path).toArrow(), run_sql(sql, path), margin)
+            if callable(query) and name.islower() and (sql := statements.get(name.upper())):
+                empty = ["empty_dir"] if name in MEASURING_QUERIES else []
+                for folder in ["data_dir", "odd_dir", *empty]:
+                    yield pytest.param(query, sql, folder, id=f"{name}-{folder}")
 
 
 @pytest.fixture(scope="module")
@@ -50,8 +45,24 @@ def empty_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"), [case for case in _queries_with_sql() if case.id in MEASURING_QUERIES]
-)
-def test_empty_tables_give_the_rows_of_the_sql_too(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(sql, empty_dir))
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future rows of the selected cases. A small query alone would leave most cores idle."""
+
+    def run(query, path):
+        return query(spark.newSession(), path).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (query, folder): pool.submit(run, query, request.getfixturevalue(folder))
+        for query, folder in ((case["query"], case["folder"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query", "sql", "folder"), list(_cases()))
+def test_query_gives_the_rows_of_its_sql(results, request, query, sql, folder):
+    expected = run_sql(sql, request.getfixturevalue(folder))
+    margin = ABSOLUTE_ERRORS.get(query.__name__, 0.0)
+    assert_same_rows(results[query, folder].result(), expected, margin)

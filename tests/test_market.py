@@ -39,8 +39,8 @@ def test_a_return_across_a_calendar_gap_or_through_zero_does_not_count(spark):
 def test_estimators_of_a_steady_swing_and_one_impossible_bar(spark):
     prices = {"open": 1.0, "high": math.exp(0.2), "low": math.exp(-0.1)}
     rows = [
-        {"crypto_name": "A", "date": day(number), "close": math.exp(0.05 * (-1) ** number), **prices}
-        for number in range(40)
+        {"crypto_name": "A", "date": day(n), "close": math.exp(0.05 * (-1) ** n), **prices}
+        for n in range(40)
     ]
     rows[35]["low"] = 7.0
     last = with_indicators(table(spark, TYPED, rows), ESTIMATORS).orderBy("date").tail(1)[0]
