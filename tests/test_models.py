@@ -147,17 +147,27 @@ def test_importance_finds_the_planted_signal(planted_model, planted):
 
 
 def test_an_effect_is_what_the_forecast_loses_without_that_input(spark, planted_model):
-    row = {"crypto_name": "Coin 2", "date": day(0), "signal": 0.95, "noise": None, "fixed": 5}
-    variants = [row, {**row, "signal": None}, {**row, "crypto_name": "Unknown"}]
-    dated = [{**variant, "date": day(number)} for number, variant in enumerate(variants)]
-    full, *reduced = column(planted_model.predict(table(spark, PLANTED, dated)), SCORE, "date")
-
-    explained = explain_forecasts(planted_model, table(spark, PLANTED, [row]))
-    signal, name = explained.orderBy("rank").collect()
-    assert [signal.effect, name.effect] == [full - score for score in reduced]
-    assert (signal.feature, signal.value, signal[SCORE]) == ("signal", 0.95, full)
-    assert signal.typical_value == pytest.approx(0.5, abs=0.02)
-    assert (name.feature, name.value, name.typical_value) == ("crypto_name", None, None)
+    def rows(**replaced):
+        known = [{"crypto_name": f"Coin {n}", "date": day(n), "signal": 0.95} for n in range(3)]
+        return table(spark, PLANTED, [{**row, "fixed": 5, **replaced} for row in known])
+
+    def scores(**replaced):
+        return dict(planted_model.predict(rows(**replaced)).select("date", SCORE).collect())
+
+    full = scores()
+    expected = {
+        (date, feature): full[date] - score
+        for feature in ("signal", "fixed", "crypto_name")
+        for date, score in scores(**{feature: None}).items()
+        if score != full[date]
+    }
+    reasons = explain_forecasts(planted_model, rows()).collect()
+    assert {(row.date, row.feature): row.effect for row in reasons} == expected
+    assert {row.date: row[SCORE] for row in reasons} == full
+    assert {(row.rank, row.feature, row.value, row.typical_value) for row in reasons} == {
+        (1, "signal", 0.95, planted_model.preparation.fills["signal"]),
+        (2, "crypto_name", None, None),
+    }
 
 
 @pytest.mark.parametrize("family", [*search.REGRESSION_FAMILIES, search.CLASSIFIER_FAMILY])

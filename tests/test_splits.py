@@ -58,9 +58,9 @@ def test_constant_and_empty_features_are_not_stretched(spark):
     rows = [(number, 0.1, None) for number in (1, 2, 3, 4, None)]
     train = table(spark, "varied int, constant double, empty double", rows)
     scalings = feature_statistics.fit_scaling(train, train.columns)
-    assert scalings["varied"] == pytest.approx((2.5, 1.118034))
-    assert scalings["constant"] == pytest.approx((0.1, 1))
-    assert scalings["empty"] == (0, 1)
+    assert scalings["varied"] == pytest.approx((4, 2.5, 1.118034))
+    assert scalings["constant"] == pytest.approx((5, 0.1, 1))
+    assert scalings["empty"] == (0, 0, 1)
 
 
 def test_an_unseen_asset_has_no_hot_slot(spark):
