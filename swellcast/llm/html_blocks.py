@@ -135,6 +135,10 @@ class _PageReader(HTMLParser):
             self._pieces.append(data)
             self._link_length += len(data.strip()) if self._open_tags["a"] else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do, instead of failing on unknown words."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._close_from(1)

@@ -25,9 +25,9 @@ class ForestSearch:
     """How much is indexed together, and how hard it is searched."""
 
     shard_rows: int = 8192
-    trees: int = 48
-    leaf_size: int = 32
-    candidates: int = 2048
+    trees: int = 64
+    leaf_size: int = 16
+    candidates: int = 3072
     """Vectors that a query is compared with exactly in each shard. More raise the recall."""
     seed: int = 42
 

@@ -8,11 +8,13 @@ Adverts and reader comments change from page to page, and a host with few pages
 So what a page's own markup declares to be outside its article is deleted as well.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,10 @@ class TemplateLimits:
     """On how many of a host's pages a subtree must occur to be part of its template."""
 
     min_pages: int = 3
-    min_share: float = 0.4
-    min_share_in_article: float = 0.9
-    """Articles quote each other, so a subtree inside a marked article needs this share instead."""
+    min_share: float = 0.01
+    """Low, since a site's menus and notices often differ from section to section."""
+    min_share_in_article: float = 0.8
+    """Articles quote each other, so a subtree inside the article needs this share instead."""
 
 
 def extract_main_text(
@@ -96,35 +99,60 @@ def find_templates(pages: DataFrame, limits: TemplateLimits) -> DataFrame:
     return materialize(templates, "templates")
 
 
-def main_text(
-    page: Page, common: Collection[int] = (), constant: Collection[int] = ()
-) -> tuple[str, int]:
+def main_text(page: Page, common: ArrayLike = (), constant: ArrayLike = ()) -> tuple[str, int]:
     """A page's text without template and furniture, and the number of its template blocks."""
     content = ~_covered(page, _furniture(page))
+    is_common = _covered(page, _with_fingerprint(page, common))
     article = content & _covered(page, _with_role(page, ARTICLE))
-    main = content & _covered(page, _with_role(page, MAIN))
-    template = np.where(
-        article,
-        _covered(page, (tree for tree in page.subtrees if tree.fingerprint in constant)),
-        _covered(page, (tree for tree in page.subtrees if tree.fingerprint in common)),
-    )
     if article.any():
-        # A site that serves one article under every address still has that article.
-        kept = article & ~template if (article & ~template).any() else article
+        content = article
     else:
-        is_prose = np.array([not block.is_mostly_links for block in page.blocks], bool)
-        is_prose |= _covered(page, _with_role(page, HEADLINE))
-        kept = (main if main.any() else content) & is_prose & ~template
+        content = _without_menus(page, content)
+        article = _likely_article(page, content & ~is_common)
+    template = np.where(article, _covered(page, _with_fingerprint(page, constant)), is_common)
+    # A site that serves one article under every address still has that article.
+    kept = content & ~template if (content & ~template).any() else article
     return "\n".join(page.blocks[place].text for place in np.flatnonzero(kept)), int(template.sum())
 
 
+def _without_menus(page: Page, content: np.ndarray) -> np.ndarray:
+    """Narrow the content to the page's main part, if it marks one, and drop runs of links."""
+    main = content & _covered(page, _with_role(page, MAIN))
+    is_prose = np.array([not block.is_mostly_links for block in page.blocks], bool)
+    is_prose |= _covered(page, _with_role(page, HEADLINE))
+    return (main if main.any() else content) & is_prose
+
+
+def _likely_article(page: Page, is_own: np.ndarray) -> np.ndarray:
+    """The innermost element with several of the page's own blocks and most of its own text.
+
+    On a page without such structure, it is the stretch from the first own block to the last.
+    """
+    blocks, lengths = np.append(0, is_own.cumsum()), _running_lengths(page, is_own)
+    for tree in page.subtrees:
+        holds_most = 2 * (lengths[tree.end] - lengths[tree.start]) > lengths[-1]
+        is_part = tree.end - tree.start < len(page.blocks)
+        if holds_most and is_part and blocks[tree.end] - blocks[tree.start] > 1:
+            return _covered(page, [tree])
+    return (blocks[1:] > 0) & (blocks[:-1] < blocks[-1])
+
+
+def _running_lengths(page: Page, counts: np.ndarray | bool = True) -> np.ndarray:
+    """The characters before each block, and after the last, in the blocks that count."""
+    return np.append(0, np.cumsum(np.array([len(block.text) for block in page.blocks]) * counts))
+
+
+def _with_fingerprint(page: Page, fingerprints: ArrayLike) -> Iterable[Subtree]:
+    return compress(page.subtrees, np.isin([tree.fingerprint for tree in page.subtrees], fingerprints))
+
+
 def _with_role(page: Page, role: str) -> list[Subtree]:
     return [tree for tree in page.subtrees if tree.role == role]
 
 
 def _furniture(page: Page) -> list[Subtree]:
     """What is marked as furniture, but for forms and layout boxes that wrap the content itself."""
-    lengths = np.cumsum([0, *(len(block.text) for block in page.blocks)])
+    lengths = _running_lengths(page)
     core = _covered(page, _with_role(page, HEADLINE) + _with_role(page, MAIN))
     cores = np.append(0, core.cumsum())
 
@@ -153,7 +181,7 @@ def _fingerprints(html: pa.Array) -> pa.Array:
 
 def _extract(html: pa.Array, common: pa.Array, constant: pa.Array) -> pa.Array:
     results = [
-        main_text(page, set(lower.as_py() or ()), set(higher.as_py() or ()))
-        for page, lower, higher in zip(_pages(html), common, constant)
+        main_text(page, *(found.values.to_numpy() for found in template if found.is_valid))
+        for page, *template in zip(_pages(html), common, constant)
     ]
     return pa.array(results, pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()}))

@@ -6,8 +6,8 @@ import numpy as np
 
 from swellcast.llm.hashing import MULTIPLIERS, window_hashes, word_hashes
 
-# Two buckets are also used by tokens that are not read from the text.
-_END_OF_TEXT, _REPEATED_PAIR = 0, 1
+# Control characters that stand in as words: for a repeat, and for the end of the text.
+_AGAIN, _END = b"\x1a", b"\x03"
 
 
 @dataclass(frozen=True)
@@ -15,8 +15,7 @@ class Subwords:
     """Maps a text to rows of an embedding table with ``2 ** bits`` buckets.
 
     The tokens are its words, its word pairs, and its runs of ``shortest`` to ``longest`` characters
-    with spaces marking word boundaries. A word pair that the text has used before becomes one shared
-    token, since an average cannot otherwise tell that words it has never seen are being repeated.
+    with spaces marking word boundaries.
     """
 
     bits: int = 17
@@ -25,20 +24,31 @@ class Subwords:
 
     def buckets(self, text: bytes) -> np.ndarray:
         """The bucket of every token of a whole UTF-8 text; at least one, even if it is empty."""
-        words = word_hashes(text)
-        pairs = np.sort(window_hashes(words, 2))
-        is_repeat = np.zeros(len(pairs), bool)
-        is_repeat[1:] = pairs[1:] == pairs[:-1]
-        hashes = np.concatenate([words, pairs[~is_repeat], *self._character_grams(text)])
-        markers = np.repeat([_END_OF_TEXT, _REPEATED_PAIR], [1, is_repeat.sum()])
-        return np.concatenate([markers, (hashes >> (64 - self.bits)).view(np.int64)])
+        marked = b" ".join([b"", *_with_repeats_marked(text), _END])
+        words = word_hashes(marked)
+        hashes = np.concatenate([words, window_hashes(words, 2), *self._character_grams(marked)])
+        return (hashes >> (64 - self.bits)).view(np.int64)
 
     def _character_grams(self, text: bytes) -> list[np.ndarray]:
-        spaced = b" ".join([b"", *text.split(), b""]).decode(errors="replace")
-        characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        code_points = text.decode(errors="replace").encode("utf-32-le")
+        characters = np.frombuffer(code_points, np.uint32).astype(np.uint64)
         grams, rolling = [], np.ones(len(characters) + 1, np.uint64)
         for length in range(1, self.longest + 1):
             rolling = (rolling[:-1] + characters[length - 1 :]) * np.uint64(MULTIPLIERS[0])
             if length >= self.shortest:
                 grams.append(rolling)
         return grams
+
+
+def _with_repeats_marked(text: bytes) -> list[bytes]:
+    """The words, with one shared word for each that completes a pair which came before.
+
+    An average of vectors could not otherwise tell that words it has never seen are being repeated.
+    """
+    words = text.split()
+    pairs = window_hashes(word_hashes(text), 2)
+    is_repeat = np.ones(len(pairs), bool)
+    is_repeat[np.unique(pairs, return_index=True)[1]] = False
+    for start in np.flatnonzero(is_repeat).tolist():
+        words[start + 1] = _AGAIN
+    return words

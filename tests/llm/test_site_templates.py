@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -59,6 +60,11 @@ def test_what_recurs_on_a_host_is_removed_there_only(spark, no_broadcasts):
             (f"http://news.net/{n}", f"<article><p>{n}<p>{quote}<p>Follow us", f"{n}\n{quote}")
             for n, quote in enumerate("aaabb")
         ),
+        *(
+            (f"http://plain.net/{n}", f"<div>menu {n % 3}</div><div><p>{n}<p>{n % 2}!<p>{n}?", text)
+            for n in range(9)
+            for text in [f"{n}\n{n % 2}!\n{n}?"]
+        ),
         *(("http://big.net/null", None, ""), ("http://big.net/empty", "", ""), (None, None, "")),
     ]
     rows = [(number, url, source) for number, (url, source, _) in enumerate(cases)]
@@ -78,4 +84,14 @@ def test_the_query_gives_the_articles(spark, data_dir, stored_rows):
         article = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         assert found[page_id].text == "\n".join(filter(None, blocks))
-    assert sum(row.n_template_blocks > 0 for row in found.values()) > len(found) / 2
+
+
+def test_the_query_finds_every_menu_that_a_host_repeats(spark, data_dir, stored_rows):
+    found = {row.page_id: row for row in queries.page_texts(spark, data_dir).collect()}
+    menus = {
+        page_id: (url.split("/")[2], re.search("<nav>.*</nav>", source, re.DOTALL)[0])
+        for page_id, url, source in stored_rows("pages", "page_id", "url", "html")
+    }
+    counts = Counter(menus.values())
+    repeated = [page_id for page_id, menu in menus.items() if counts[menu] >= 3]
+    assert repeated and all(found[n].n_template_blocks >= menus[n][1].count("<li>") for n in repeated)
