@@ -47,11 +47,11 @@ def pack_batches(
 ) -> DataFrame:
     """Cut documents into sequences, and deal those into padded batches of ``batch_tokens`` at most.
 
-    ``tokens`` is an array column, such as token ids; by default the words of the text, each with
-    the white space after it. The result has one row per sequence:
+    The tokens are the words of the text, unless ``tokens`` gives an array column such as token ids.
+    The result has one row per sequence:
 
-    - the id, ``piece`` (from 0), ``start`` (its first token in the document), ``n_tokens`` and the
-      ``tokens`` themselves;
+    - the id, ``piece`` (from 0), ``start`` (its first token in the document), ``n_tokens``, and its
+      part of the ``text`` or else of the ``tokens``;
     - ``bucket`` (from 0), that bucket's ``padded_length``, and the sequence's ``padding``;
     - ``batch_id`` and ``slot``, both from 0 without gaps. Only a bucket's last batch may be short.
 
@@ -63,8 +63,9 @@ def pack_batches(
     """
     if buckets < 1 or not 1 <= max_length <= batch_tokens:
         raise ValueError("buckets must be at least 1, and max_length from 1 to batch_tokens")
-    tokens = spaced_words(text_column) if tokens is None else tokens
-    sequences = _sequences(docs, F.col(id_column), tokens, max_length, seed)
+    content = "text" if tokens is None else "tokens"
+    pieces = _pieces(F.col(text_column), tokens, max_length)
+    sequences = _sequences(docs, F.col(id_column), pieces, seed)
     lengths = materialize(sequences.where("n_tokens > 0").select("n_tokens", "slice"), "lengths")
     # The histogram has at most max_length rows.
     histogram = dict(lengths.groupBy("n_tokens").count().collect())
@@ -84,32 +85,42 @@ def pack_batches(
         }
     ).select(
         F.col("id").alias(id_column),
-        *("piece", "start", "n_tokens", "tokens", "bucket", "padded_length"),
+        *("piece", "start", "n_tokens", F.col("content").alias(content), "bucket", "padded_length"),
         F.expr("padded_length - n_tokens AS padding"),
         F.expr("first_batch + rank DIV capacity AS batch_id"),
         F.expr("int(rank % capacity) AS slot"),
     )
 
 
-def _sequences(
-    docs: DataFrame, doc_id: Column, tokens: Column, max_length: int, seed: int
-) -> DataFrame:
-    """The pieces of every document, each with a random ``ticket`` and that ticket's ``slice``."""
+def _pieces(text: Column, tokens: Column | None, max_length: int) -> Column:
+    """An array of each piece's ``start``, ``n_tokens`` and ``content``; never an empty one."""
+
+    def cut(whole: Column) -> Column:
+        size = F.coalesce(F.array_size(whole), F.lit(0))
+
+        def piece(start: Column) -> Column:
+            own = F.slice(whole, start + 1, max_length)
+            return F.struct(
+                start.alias("start"),
+                F.least(size - start, F.lit(max_length)).alias("n_tokens"),
+                (F.array_join(own, "") if tokens is None else own).alias("content"),
+            )
+
+        starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(max_length))
+        return F.transform(starts, piece)
+
+    return let(spaced_words(text) if tokens is None else tokens, cut)
 
-    def cut(all_tokens: Column) -> Column:
-        last = F.greatest(F.array_size(all_tokens) - 1, F.lit(0))
-        starts = F.sequence(F.lit(0), last, F.lit(max_length))
-        return F.transform(starts, lambda start: F.slice(all_tokens, start + 1, max_length))
 
+def _sequences(docs: DataFrame, doc_id: Column, pieces: Column, seed: int) -> DataFrame:
+    """One row per piece, with a random ``ticket`` and the ``slice`` of tickets that it lies in."""
     slice_bits = shuffle_width(docs.sparkSession).bit_length()
-    pieces = docs.select(doc_id.alias("id"), F.posexplode(let(tokens, cut)).alias("piece", "tokens"))
-    return pieces.withColumns(
-        {
-            "start": F.col("piece") * max_length,
-            "n_tokens": F.coalesce(F.array_size("tokens"), F.lit(0)),
-            "ticket": F.xxhash64(F.lit(seed), "id", "piece", "tokens"),
-        }
-    ).withColumn("slice", F.shiftright("ticket", 64 - slice_bits))
+    return (
+        docs.select(doc_id.alias("id"), F.posexplode(pieces).alias("piece", "fields"))
+        .select("id", "piece", "fields.*")
+        .withColumn("ticket", F.xxhash64(F.lit(seed), "id", "piece", "content"))
+        .withColumn("slice", F.shiftright("ticket", 64 - slice_bits))
+    )
 
 
 def _bucket_of(length: Column, boundaries: list[int]) -> Column:

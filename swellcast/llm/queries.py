@@ -99,12 +99,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of up to 2,048 words, in batches of similar length."""
-    return with_sequence_text(pack_batches(read_table(spark, data_dir, "documents")))
-
-
-def with_sequence_text(batches: DataFrame) -> DataFrame:
-    """Join the words of each packed sequence into its ``text``."""
-    return batches.withColumn("text", F.array_join("tokens", "")).drop("tokens")
+    return pack_batches(read_table(spark, data_dir, "documents"))
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
