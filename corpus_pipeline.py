@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the texts into sequences and batch them by length; empty texts get no batch."""
-    return queries.with_sequence_text(pack_batches(docs))
+    return pack_batches(docs)
 
 
 STAGES = [
