@@ -103,38 +103,55 @@ def main_text(page: Page, common: ArrayLike = (), constant: ArrayLike = ()) -> t
     """A page's text without template and furniture, and the number of its template blocks."""
     content = ~_covered(page, _furniture(page))
     is_common = _covered(page, _with_fingerprint(page, common))
-    article = content & _covered(page, _with_role(page, ARTICLE))
+    is_headline = content & _covered(page, _with_role(page, HEADLINE))
+    article = content & _marked_article(page, is_headline)
     if article.any():
         content = article
     else:
-        content = _without_menus(page, content)
-        article = _likely_article(page, content & ~is_common)
+        content = _without_menus(page, content, is_headline)
+        is_own = content & ~is_common
+        if (is_headline & is_own).any() and (box := _main_box(page, is_own, is_headline & is_own)):
+            content = article = content & _covered(page, [box])
+        else:
+            article = content & _likely_article(page, is_own)
     template = np.where(article, _covered(page, _with_fingerprint(page, constant)), is_common)
     # A site that serves one article under every address still has that article.
     kept = content & ~template if (content & ~template).any() else article
     return "\n".join(page.blocks[place].text for place in np.flatnonzero(kept)), int(template.sum())
 
 
-def _without_menus(page: Page, content: np.ndarray) -> np.ndarray:
+def _marked_article(page: Page, is_headline: np.ndarray) -> np.ndarray:
+    """The page's articles. Beside one with a headline, the others are teasers or comments."""
+    headed, plain = [], []
+    for tree in _with_role(page, ARTICLE):
+        (headed if is_headline[tree.start : tree.end].any() else plain).append(tree)
+    return _covered(page, headed) & ~_covered(page, plain) if headed else _covered(page, plain)
+
+
+def _without_menus(page: Page, content: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
     """Narrow the content to the page's main part, if it marks one, and drop runs of links."""
     main = content & _covered(page, _with_role(page, MAIN))
     is_prose = np.array([not block.is_mostly_links for block in page.blocks], bool)
-    is_prose |= _covered(page, _with_role(page, HEADLINE))
-    return (main if main.any() else content) & is_prose
+    return (main if main.any() else content) & (is_prose | is_headline)
 
 
-def _likely_article(page: Page, is_own: np.ndarray) -> np.ndarray:
-    """The innermost element with several of the page's own blocks and most of its own text.
-
-    On a page without such structure, it is the stretch from the first own block to the last.
-    """
-    blocks, lengths = np.append(0, is_own.cumsum()), _running_lengths(page, is_own)
+def _main_box(page: Page, is_own: np.ndarray, anchors: np.ndarray) -> Subtree | None:
+    """The innermost part of the page with most of its own text, and with one of the ``anchors``."""
+    lengths = _running_lengths(page, is_own)
     for tree in page.subtrees:
+        inside = slice(tree.start, tree.end)
         holds_most = 2 * (lengths[tree.end] - lengths[tree.start]) > lengths[-1]
         is_part = tree.end - tree.start < len(page.blocks)
-        if holds_most and is_part and blocks[tree.end] - blocks[tree.start] > 1:
-            return _covered(page, [tree])
-    return (blocks[1:] > 0) & (blocks[:-1] < blocks[-1])
+        if holds_most and is_part and is_own[inside].sum() > 1 and anchors[inside].any():
+            return tree
+    return None
+
+
+def _likely_article(page: Page, is_own: np.ndarray) -> np.ndarray:
+    """The main box of a page without a headline; failing that, its first to its last own block."""
+    if box := _main_box(page, is_own, is_own):
+        return _covered(page, [box])
+    return np.logical_or.accumulate(is_own) & np.logical_or.accumulate(is_own[::-1])[::-1]
 
 
 def _running_lengths(page: Page, counts: np.ndarray | bool = True) -> np.ndarray:

@@ -31,6 +31,8 @@ PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()
         ("<div class='has-sidebar shadow'>y <span class=ad>buy</span></div><p hidden>z<p>w", "y\nw"),
         ("<form><h1>Head</h1><p>all of the page</p></form>", "Head\nall of the page"),
         ("<div><a>Home</a> | <a>About</a></div><p>See <a>this</a> for more", "See this for more"),
+        ("<article><h1>H</h1>y<article>a reply</article></article><article>teaser</article>", "H\ny"),
+        ("<div><h1>H</h1><div><p>the long</p><p>body</p></div><p>end</div><p>ad", "H\nthe long\nbody\nend"),
         ("<![bogus]><?xml?><p a='>'>x</p><", "x\n<"),
         pytest.param("<div>" * 5_000 + "deep", "deep", id="deep"),
     ],
