@@ -21,9 +21,6 @@ CODE_SCHEMA = f"{ASSET} string, {CODE} double"
 # An asset's mean target is drawn towards the overall mean as if by this many average rows.
 PRIOR_ROWS = 50
 
-# MLlib keeps a bin per row and slot, so a one-hot encoding has to stay narrow.
-MOST_ONE_HOT_SLOTS = 2000
-
 _MONTH = f"trunc({DATE}, 'month')"
 
 
@@ -32,7 +29,8 @@ class AssetEncoding(Enum):
 
     # One input for any number of assets. A single split on it separates calm from wild assets.
     MEAN_TARGET = "mean_target"
-    # One indicator per training asset, all zero for an unseen one.
+    # One sparse indicator per training asset, all zero for an unseen one. Fitting takes time and
+    # memory in proportion to their number, since MLlib bins every indicator of every row.
     ONE_HOT = "one_hot"
 
 
@@ -42,16 +40,11 @@ class AssetCodes:
 
     table: DataFrame
     unseen_code: float
-    # Set if the codes are one-hot slots.
+    # Set if the codes are one-hot slots. An unseen asset gets the one after the last.
     slot_count: int | None = None
     # Set if the codes are made from labels: each asset's code as it stood before each month.
     by_month: DataFrame | None = None
 
-    @property
-    def unseen_slots(self) -> list[float]:
-        """The slots of an asset that no training row had."""
-        return [0.0] * self.slot_count if self.slot_count else [self.unseen_code]
-
     def joined_to(self, rows: DataFrame, fitting: bool) -> DataFrame:
         """Add the code. Rows for ``fitting`` get one that their own label had no part in."""
         if fitting and self.by_month is not None:
@@ -59,13 +52,10 @@ class AssetCodes:
             return monthly.join(self.by_month, [ASSET, "_month"], "left")
         return rows.join(self.table, ASSET, "left")
 
-    def appended_to(self, values: list[str]) -> str:
-        """An array of ``values`` and then the asset's slots, on a row that has the code."""
-        code = f"coalesce({CODE}, {double(self.unseen_code)})"
-        if not self.slot_count:
-            return f"array({', '.join([*values, code])})"
-        indicators = f"transform(sequence(0, {self.slot_count - 1}), slot -> double(slot = {code}))"
-        return f"concat(array({', '.join(values)}), {indicators})"
+    @property
+    def formula(self) -> str:
+        """The code of a row that went through :meth:`joined_to`."""
+        return f"coalesce({CODE}, {double(self.unseen_code)})"
 
 
 def running_totals(train: DataFrame, target: str) -> DataFrame:
@@ -97,10 +87,5 @@ def asset_codes(encoding: AssetEncoding, totals: DataFrame, overall_mean: float)
 
 def _one_hot_codes(assets: DataFrame) -> AssetCodes:
     slot_count = assets.count()
-    if slot_count > MOST_ONE_HOT_SLOTS:
-        raise ValueError(
-            f"One-hot encoding takes up to {MOST_ONE_HOT_SLOTS} assets, not {slot_count}; "
-            "the mean-target encoding has no limit."
-        )
     table = asset_vocabulary(assets).selectExpr(ASSET, f"double(hot_slot) AS {CODE}")
-    return AssetCodes(table, -1.0, slot_count)
+    return AssetCodes(table, float(slot_count), slot_count)

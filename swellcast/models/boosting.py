@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,7 +18,7 @@ from swellcast.functions.formulas import with_formulas
 from swellcast.models.asset_codes import AssetEncoding
 from swellcast.models.preparation import VECTOR, Preparation
 from swellcast.runtime import cached, concurrently, shared_folder
-from swellcast.schema import ASSET, CLASS, DATE, LABEL, PREDICTED_CLASS, SCORE
+from swellcast.schema import CLASS, LABEL, PREDICTED_CLASS, SCORE
 from swellcast.sources.folders import Folder
 from swellcast.sources.outputs import report_rows, write_json
 
@@ -29,12 +29,11 @@ SEED = 42
 # Every task sends a histogram per tree node, which outweighs the work on fewer rows than this.
 TASK_ROWS = 20_000
 
-# Early stopping only pays for the rows that it sets aside beyond this many rows and trees.
-EARLY_STOP_ROWS = 10_000
-EARLY_STOP_TREES = 10
+# Boosting stops once this many trees in a row have not lowered validation loss by the tolerance.
+PATIENCE = 10
+TOLERANCE = 1e-7
 
 _TARGET = "_target"
-_VALIDATES = "_validates"
 _OUTPUT = "_output"
 _MANIFEST_SCHEMA = "task string, trees_id string"
 
@@ -71,8 +70,6 @@ class TreeParams:
     max_bins: int = 64
     n_estimators: int = 800
     subsample: float = 1.0
-    # Set a random tenth of the rows aside, and stop at the first tree that fits them worse.
-    stop_early: bool = False
 
     @property
     def depth(self) -> int:
@@ -87,10 +84,9 @@ class TreeParams:
         return dataclasses.replace(self, n_estimators=min(self.n_estimators, max_rounds))
 
     def as_map(self) -> dict[str, float]:
-        """The numeric settings for a report, without the unlimited ones."""
-        values = dataclasses.asdict(self)
-        del values["stop_early"]
-        return {name: float(value) for name, value in values.items() if value is not None}
+        """The settings as they are applied, for a report: a leaf limit shows as its depth."""
+        values = {**dataclasses.asdict(self), "max_depth": self.depth}
+        return {name: float(value) for name, value in values.items() if name != "max_leaf_nodes"}
 
 
 HISTOGRAM_TREES = TreeParams()
@@ -123,8 +119,19 @@ class Model:
         return with_formulas(scored, self.task.outputs).drop(VECTOR, _OUTPUT)
 
     def loss_per_round(self, examples: DataFrame) -> list[float]:
-        """Half a regressor's mean squared error on :func:`as_examples`, after 1, 2, ... trees."""
-        return [error / 2 for error in self.trees.evaluateEachIteration(examples, "squared")]
+        """Half the mean loss, squared or logistic, on :func:`as_examples` after 1, 2, ... trees."""
+        loss = [] if self.task is CLASSIFICATION else ["squared"]
+        return [error / 2 for error in self.trees.evaluateEachIteration(examples, *loss)]
+
+    def first_rounds(self, rounds: int) -> Model:
+        """The model as it stood after ``rounds`` trees, which spares a validation a second fit."""
+        if rounds >= self.rounds:
+            return self
+        # MLlib's public constructor from trees and weights has no counterpart in Python.
+        fitted, jvm = self.trees._java_obj, self.preparation.assets.table.sparkSession._jvm
+        trees, weights = fitted.trees()[:rounds], fitted.treeWeights()[:rounds]
+        shorter = getattr(jvm, fitted.getClass().getName())(fitted.uid(), trees, weights)
+        return dataclasses.replace(self, trees=_with_column_names(type(self.trees)(shorter)))
 
     def save(self, path: str) -> None:
         """Write the model. Its manifest comes last and names the trees that it belongs to."""
@@ -162,13 +169,32 @@ class Model:
         return cls(task, preparation, trees)
 
 
+def _with_column_names(
+    trees: GBTRegressionModel | GBTClassificationModel,
+) -> GBTRegressionModel | GBTClassificationModel:
+    trees.setFeaturesCol(VECTOR)
+    if isinstance(trees, GBTClassificationModel):
+        return trees.setProbabilityCol(_OUTPUT).setRawPredictionCol("").setPredictionCol("")
+    return trees.setPredictionCol(_OUTPUT)
+
+
 def as_examples(vectors: DataFrame, task: Task) -> DataFrame:
     """Of vectorized rows, keep what MLlib needs to fit or evaluate trees."""
-    return vectors.selectExpr(
-        VECTOR,
-        f"{task.target} AS {_TARGET}",
-        f"xxhash64({ASSET}, {DATE}) % 10 = 0 AS {_VALIDATES}",
-    )
+    return vectors.selectExpr(VECTOR, f"{task.target} AS {_TARGET}")
+
+
+def stopping_point(valid_losses: Sequence[float]) -> int | None:
+    """The number of trees at which validation loss has stalled, or None if it never does."""
+    for trees in range(PATIENCE + 1, len(valid_losses) + 1):
+        earlier, *since = valid_losses[trees - PATIENCE - 1 : trees]
+        if min(since) >= earlier - TOLERANCE:
+            return trees
+    return None
+
+
+def best_round(valid_losses: Sequence[float]) -> int:
+    """The smallest number of trees that gives the lowest validation loss."""
+    return valid_losses.index(min(valid_losses)) + 1
 
 
 @dataclass(frozen=True)
@@ -191,21 +217,28 @@ class TrainingSet:
             "subsamplingRate": params.subsample,
             "seed": seed,
         }
-        if (
-            params.stop_early
-            and params.n_estimators > EARLY_STOP_TREES
-            and self.preparation.train_rows > EARLY_STOP_ROWS
-        ):
-            settings |= {"validationIndicatorCol": _VALIDATES, "validationTol": 0.0}
         if self.task is CLASSIFICATION:
-            classifier = GBTClassifier(stepSize=params.learning_rate, **settings)
-            trees = classifier.fit(self.examples)
-            trees.setProbabilityCol(_OUTPUT).setRawPredictionCol("").setPredictionCol("")
+            learner = GBTClassifier(stepSize=params.learning_rate, **settings)
         else:
             # MLlib fits each tree to twice the residual, so half the step is the learning rate.
-            regressor = GBTRegressor(stepSize=params.learning_rate / 2, **settings)
-            trees = regressor.fit(self.examples).setPredictionCol(_OUTPUT)
-        return Model(self.task, self.preparation, trees)
+            learner = GBTRegressor(stepSize=params.learning_rate / 2, **settings)
+        return Model(self.task, self.preparation, _with_column_names(learner.fit(self.examples)))
+
+    def fit_until_stalled(self, params: TreeParams, later: DataFrame) -> tuple[Model, list[float]]:
+        """Boost until the loss on the vectorized ``later`` rows stalls or the trees run out.
+
+        Returns a model with at least that many trees, and the loss after each tree up to there.
+        MLlib cannot add trees to a fitted model, so their number is doubled from fit to fit.
+        """
+        valid, trees = as_examples(later, self.task), 2 * PATIENCE
+        while True:
+            is_last = 2 * trees >= params.n_estimators
+            model = self.fit(params if is_last else params.limited_to(trees))
+            losses = model.loss_per_round(valid)
+            stop = stopping_point(losses)
+            if stop or is_last:
+                return model, losses[:stop]
+            trees *= 2
 
 
 @contextmanager
@@ -227,6 +260,9 @@ def fit_model(
     params: TreeParams = HISTOGRAM_TREES,
     encoding: AssetEncoding = AssetEncoding.MEAN_TARGET,
 ) -> Model:
-    """Fit one model. Its inputs are the asset and every numeric column that is not an outcome."""
+    """Fit exactly ``params.n_estimators`` trees on every row.
+
+    The inputs are the asset and every numeric column that is not an outcome.
+    """
     with training_set(train, task, encoding) as prepared:
         return prepared.fit(params)

@@ -5,50 +5,41 @@ from pyspark.sql import functions as F
 
 from swellcast.functions.formulas import double_array, with_formulas
 from swellcast.models.boosting import REGRESSION, Model
-from swellcast.models.preparation import SLOTS, as_vectors
+from swellcast.models.preparation import SLOTS
+from swellcast.models.variants import UNCHANGED, scored_variants, used_inputs
 from swellcast.schema import BAR_KEY, SCORE
 
 REASONS = 3
 
-# The variant of a row in which no input is replaced.
-_UNCHANGED = -1
-
-
-def _scored_variants(model: Model, rows: DataFrame) -> DataFrame:
-    """Each row as it is, and once more per ``input`` that the trees use, with that one typical."""
-    preparation = model.preparation
-    owners, importances = preparation.input_of_slot, model.trees.featureImportances.toArray()
-    used = sorted({owner for owner, importance in zip(owners, importances) if importance})
-    owner, typical = f"{double_array(owners)}[slot]", double_array(preparation.typical_slots)
-    variants = preparation.encode(rows).select(
-        *BAR_KEY, SLOTS, F.explode(F.lit([_UNCHANGED, *used])).alias("input")
-    )
-    is_number = f"input < {len(preparation.fills)}"
-    replaced = {
-        "value": f"if({is_number}, get({SLOTS}, input), NULL)",
-        "typical_value": f"if({is_number}, get({typical}, input), NULL)",
-        SLOTS: f"transform({SLOTS}, (own, slot) -> if({owner} = input, {typical}[slot], own))",
-    }
-    return model.predict_vectors(as_vectors(with_formulas(variants, replaced)))
-
 
 def explain_forecasts(model: Model, rows: DataFrame, count: int = REASONS) -> DataFrame:
     """Per row: the ``count`` inputs that move its forecast furthest, with ``rank`` from 1.
 
     An input's ``effect`` is how much lower the forecast would be if it had its training mean,
     ``typical_value``, instead of its ``value``; or, for the name, if the asset were unknown.
-    Inputs without any effect are not listed.
+    Every row gets ``count`` inputs, even if some of them have no effect on it.
     """
     if model.task is not REGRESSION:
         raise ValueError(f"Explanations need a regressor, not a {model.task.name} model.")
+    preparation = model.preparation
+    names, typical = preparation.input_names, double_array(preparation.typical_slots)
+    inputs = sorted({*used_inputs(model), *range(min(count, len(names)))})
+    encoded = preparation.encode(rows).selectExpr(*BAR_KEY, SLOTS, f"{SLOTS} AS own")
+    is_number = f"input < {len(preparation.fills)}"
+    variants = scored_variants(model, encoded, inputs, typical).selectExpr(
+        *BAR_KEY,
+        "input",
+        f"{SCORE} AS variant",
+        f"if({is_number}, get(own, input), NULL) AS value",
+        f"if({is_number}, get({typical}, input), NULL) AS typical_value",
+    )
     bar = f"PARTITION BY {', '.join(BAR_KEY)}"
-    ranked = with_formulas(
-        _scored_variants(model, rows).withColumnRenamed(SCORE, "variant"),
-        {SCORE: f"max(if(input = {_UNCHANGED}, variant, NULL)) OVER ({bar})"},
+    effects = with_formulas(
+        variants,
+        {SCORE: f"max(if(input = {UNCHANGED}, variant, NULL)) OVER ({bar})"},
         {"effect": f"{SCORE} - variant"},
-        {"rank": f"row_number() OVER ({bar} ORDER BY abs(effect) DESC, input)"},
-    )
-    feature = F.lit(model.preparation.input_names)[F.col("input")].alias("feature")
-    return ranked.where(f"rank <= {count} AND effect != 0").select(
-        *BAR_KEY, SCORE, "rank", feature, "value", "typical_value", "effect"
-    )
+    ).where(f"input != {UNCHANGED}")
+    rank = {"rank": f"row_number() OVER ({bar} ORDER BY abs(effect) DESC, input)"}
+    feature = F.lit(names)[F.col("input")].alias("feature")
+    largest = with_formulas(effects, rank).where(f"rank <= {count}")
+    return largest.select(*BAR_KEY, SCORE, "rank", feature, "value", "typical_value", "effect")

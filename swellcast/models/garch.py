@@ -6,13 +6,16 @@ decaying sum which depends on ``beta`` alone. So a few window sums give the vari
 pair of a grid, and fitting any number of assets is one aggregation.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellcast.functions.formulas import double, with_formulas
-from swellcast.operators.indicators import LOG_RETURN, Family
-from swellcast.operators.series import IN_ORDER, SO_FAR
+from swellcast.operators.indicators import Family
+from swellcast.operators.series import EARLIER, IN_ORDER, SO_FAR
 from swellcast.operators.smoothing import BAR_NUMBER, DecayingSum
+from swellcast.runtime import materialize
 from swellcast.schema import ASSET, LABEL_HORIZON, SCORE
 
 # The pairs that an asset can get: all under which a shock fades.
@@ -20,14 +23,13 @@ ALPHAS = (0.02, 0.05, 0.1, 0.15, 0.25)
 BETAS = (0.5, 0.7, 0.8, 0.85, 0.9, 0.94, 0.97)
 GRID = [(alpha, beta) for alpha in ALPHAS for beta in BETAS if alpha + beta < 0.995]
 
-# An asset with fewer training returns than this is not fitted, and gets the usual pair.
-FEWEST_RETURNS = 100
-USUAL_PAIR = {"alpha": 0.1, "beta": 0.85}
-
-# A larger log return counts as this large, or one misquoted close would rule the asset for years.
-LARGEST_RETURN = 1.0
+# An asset's fit is drawn towards that of all assets as if by this many of their returns.
+PRIOR_RETURNS = 30
 
-_SQUARE = f"nvl2(_return, least(_return * _return, {double(LARGEST_RETURN**2)}), NULL)"
+# A close of zero or less has no logarithm, so the price counts as unchanged until the next real one.
+_MOVE = f"coalesce(ln(close) - last(ln(close), true) {EARLIER}, 0D)"
+_RETURN = {"_move": f"nvl2(lag(close) {IN_ORDER}, {_MOVE}, NULL)"}
+_SQUARE = "_move * _move"
 _SUMS = [DecayingSum(f"_squares_{place}", _SQUARE, beta) for place, beta in enumerate(BETAS)]
 
 
@@ -39,7 +41,7 @@ def _excess(squares: DecayingSum) -> str:
 
 # What the model knows at each bar. Only `next_square`, which it is fitted to, looks ahead.
 STATE = Family(
-    inputs=LOG_RETURN | BAR_NUMBER,
+    inputs=_RETURN | BAR_NUMBER,
     sums=_SUMS,
     frames={"_mean_square": f"avg({_SQUARE}) {SO_FAR}", "_next": f"lead({_SQUARE}) {IN_ORDER}"},
     columns={
@@ -54,31 +56,46 @@ def _next_variance(alpha: str, beta: float) -> str:
     return f"mean_square + {alpha} * excess_{BETAS.index(beta)}"
 
 
-def fit(train: DataFrame) -> DataFrame:
-    """Per asset with enough rows of :data:`STATE`: its most likely ``alpha`` and ``beta``."""
+@dataclass(frozen=True)
+class GarchModels:
+    """Each asset's ``alpha``, ``beta`` and ``fitted_returns``, and the best pair for all together."""
+
+    assets: DataFrame
+    pooled: dict[str, float]
+
+    def predict(self, rows: DataFrame, horizon: int = LABEL_HORIZON) -> DataFrame:
+        """Add each asset's fit, and the volatility that it expects over the next ``horizon`` bars.
+
+        An asset that had no return to be fitted on gets the pooled pair and 0 ``fitted_returns``.
+        The forecast is null on an asset's first bar, where no return has been seen.
+        """
+        cases = " ".join(f"WHEN {double(b)} THEN {_next_variance('alpha', b)}" for b in BETAS)
+        lasting_share = f"(1 - power(alpha + beta, {horizon})) / ({horizon} * (1 - alpha - beta))"
+        variance = f"mean_square + (CASE beta {cases} END - mean_square) * {lasting_share}"
+        paired = rows.join(self.assets, ASSET, "left").fillna({**self.pooled, "fitted_returns": 0})
+        return with_formulas(paired, {SCORE: f"sqrt({variance})"})
+
+
+def fit(train: DataFrame, prior_returns: float = PRIOR_RETURNS) -> GarchModels:
+    """Find the most likely pair of every asset that has moved in the rows of :data:`STATE`."""
     variances = ", ".join(
         f"{double(alpha)}, {double(beta)}, {_next_variance(double(alpha), beta)}"
         for alpha, beta in GRID
     )
-    return (
+    losses = materialize(
         train.where("mean_square > 0 AND next_square IS NOT NULL")
         .selectExpr(ASSET, "next_square", f"stack({len(GRID)}, {variances}) AS (alpha, beta, var)")
         .groupBy(ASSET, "alpha", "beta")
-        .agg(F.expr("sum(ln(var) + next_square / var) AS loss"), F.expr("count(*) AS returns"))
-        .where(f"returns >= {FEWEST_RETURNS}")
+        .agg(F.expr("sum(ln(var) + next_square / var) AS loss"), F.expr("count(*) AS returns")),
+        "garch-losses",
+    )
+    one_row_per_pair = losses.groupBy("alpha", "beta").agg(F.expr("sum(loss) / sum(returns) AS usual"))
+    shrunk = f"loss + {double(prior_returns)} * usual"
+    assets = (
+        losses.join(F.broadcast(one_row_per_pair), ["alpha", "beta"])
         .groupBy(ASSET)
-        .agg(F.expr("min(struct(loss, alpha, beta)) AS best"))
-        .select(ASSET, "best.alpha", "best.beta")
+        .agg(F.expr(f"min(struct({shrunk}, alpha, beta, returns AS fitted_returns)) AS best"))
+        .select(ASSET, "best.alpha", "best.beta", "best.fitted_returns")
     )
-
-
-def predict(rows: DataFrame, fitted: DataFrame, horizon: int = LABEL_HORIZON) -> DataFrame:
-    """Add each asset's pair, and the volatility that it expects over the next ``horizon`` bars.
-
-    The forecast is null on an asset's first bar, where no return has been seen.
-    """
-    cases = " ".join(f"WHEN {double(beta)} THEN {_next_variance('alpha', beta)}" for beta in BETAS)
-    lasting_share = f"(1 - power(alpha + beta, {horizon})) / ({horizon} * (1 - alpha - beta))"
-    variance = f"mean_square + (CASE beta {cases} END - mean_square) * {lasting_share}"
-    paired = rows.join(fitted, ASSET, "left").fillna(USUAL_PAIR)
-    return with_formulas(paired, {SCORE: f"sqrt({variance})"})
+    pooled = one_row_per_pair.orderBy("usual", "alpha", "beta").drop("usual").first() or GRID[0]
+    return GarchModels(assets, dict(zip(("alpha", "beta"), pooled)))

@@ -2,71 +2,40 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellcast.functions.aggregates import varies
-from swellcast.functions.formulas import double
-from swellcast.models import rescoring
+from swellcast.functions.formulas import double, with_formulas
 from swellcast.models.boosting import REGRESSION, SEED, Model
 from swellcast.models.preparation import SLOTS
+from swellcast.models.variants import UNCHANGED, scored_variants, used_inputs
 from swellcast.operators.metrics import r_squared
 from swellcast.operators.ordering import top
 from swellcast.runtime import partition_for_work
-from swellcast.schema import ASSET, DATE, LABEL
-
-cloudpickle.register_pickle_by_value(rescoring)
+from swellcast.schema import ASSET, BAR_KEY, DATE, LABEL, SCORE
 
 REPEATS = 10
 
-# Rows trade values within random groups of about this size.
-GROUP_ROWS = 2000
-
-_ERROR_SCHEMA = "input bigint, repeat bigint, baseline double, added double"
+# Rows pass their values on around rings of about this size.
+RING_ROWS = 2000
 
 
-def _squared_errors(
-    model: Model, test: DataFrame, groups: int, repeats: int, seed: int
-) -> DataFrame:
-    """Per group, input and repeat: the ``baseline`` squared error, and what shuffling ``added``.
+def with_donors(encoded: DataFrame, rings: int, repeats: int, seed: int) -> DataFrame:
+    """Each encoded row once per ``repeat``, with the slots of another row as its ``donor``.
 
-    A seeded hash deals the rows into the groups, so a row's donor is drawn evenly from the whole
-    table, no asset can make a group large, and a retried task shuffles the same way.
+    A seeded hash seats the rows in rings anew for every repeat, and each takes from its neighbour.
+    So a donor is drawn evenly from the whole table, every row gives exactly once, no asset can make
+    a ring large, and a retried task shuffles the same way.
     """
-    trees = rescoring.trees_of(model.trees)
-    input_of_slot = np.array(model.preparation.input_of_slot)
-
-    def shuffle_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("seat")
-        labels = rows["label"].to_numpy()
-        values = rows["slots"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        generator = np.random.default_rng([seed, key[0].as_py()])
-        donors = np.array([generator.permutation(len(rows)) for _ in range(repeats)])
-        output, shifts = rescoring.shuffled_outputs(trees, values, input_of_slot, donors)
-        baseline = (np.expm1(output) - labels) ** 2
-        added = ((np.expm1(output + shifts) - labels) ** 2 - baseline).sum(axis=2)
-        repeat, shuffled = np.indices(added.shape)
-        return pa.table(
-            {
-                "input": shuffled.ravel(),
-                "repeat": repeat.ravel(),
-                "baseline": np.full(added.size, baseline.sum()),
-                "added": added.ravel(),
-            }
-        )
-
-    seat = f"xxhash64({seed}, {ASSET}, {DATE})"
-    dealt = model.preparation.encode(test).selectExpr(
-        f"pmod({seat}, {groups}) AS group",
-        f"{seat} AS seat",
-        f"{LABEL} AS label",
-        f"{SLOTS} AS slots",
+    seated = with_formulas(
+        encoded.selectExpr(*BAR_KEY, LABEL, SLOTS, f"explode(sequence(1, {repeats})) AS repeat"),
+        {"seat": f"xxhash64({seed}, repeat, {ASSET}, {DATE})"},
+        {"ring": f"pmod(seat, {rings})"},
     )
-    grouped = partition_for_work(dealt, "group").groupBy("group")
-    return grouped.applyInArrow(shuffle_group, _ERROR_SCHEMA)
+    ring = "OVER (PARTITION BY repeat, ring ORDER BY seat)"
+    donor = {"donor": f"coalesce(lead({SLOTS}) {ring}, first({SLOTS}) {ring})"}
+    return with_formulas(partition_for_work(seated, "repeat", "ring"), donor)
 
 
 def permutation_importance(
@@ -74,8 +43,8 @@ def permutation_importance(
 ) -> DataFrame:
     """One ranked row per input, with the mean and deviation of its drops in R-squared.
 
-    All inputs and repeats are scored in one job, which shuffles the test rows once. Each input is
-    encoded on its own, so trading encoded values equals shuffling the raw column.
+    All inputs and repeats are scored in one job; an input that no tree splits on needs no scoring.
+    Each input is encoded on its own, so trading encoded values equals shuffling the raw column.
     """
     if model.task is not REGRESSION:
         raise ValueError(f"Importances need a regressor, not a {model.task.name} model.")
@@ -89,12 +58,18 @@ def permutation_importance(
         return r_squared(f"({squared_error}) / {size}", double(variance), str(size))
 
     names = model.preparation.input_names
+    paired = with_donors(model.preparation.encode(test), math.ceil(size / RING_ROWS), repeats, seed)
+    baseline = f"errors[{UNCHANGED}]"
+    shuffled = f"coalesce(errors[input], {baseline})"
     importances = (
-        _squared_errors(model, test, math.ceil(size / GROUP_ROWS), repeats, seed)
-        .groupBy("input", "repeat")
-        .agg(F.expr("sum(baseline) AS baseline"), F.expr("sum(added) AS added"))
-        .selectExpr("input", f"{fit('baseline')} AS r2", f"r2 - {fit('baseline + added')} AS drop")
-        .groupBy(F.lit(names)[F.expr("int(input)")].alias("feature"))
+        scored_variants(model, paired, used_inputs(model), "donor")
+        .groupBy("repeat", "input")
+        .agg(F.expr(f"sum(power({SCORE} - {LABEL}, 2D)) AS error"))
+        .groupBy("repeat")
+        .agg(F.expr("map_from_entries(collect_list(struct(input, error))) AS errors"))
+        .select("errors", F.posexplode(F.lit(names)).alias("input", "feature"))
+        .selectExpr("feature", f"{fit(baseline)} AS r2", f"r2 - {fit(shuffled)} AS drop")
+        .groupBy("feature")
         .agg(
             F.expr("avg(drop) AS importance"),
             F.expr("stddev_pop(drop) AS std"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,6 @@ _SETTINGS_SCHEMA = """
 """
 
 
-def as_vectors(encoded: DataFrame) -> DataFrame:
-    """Turn the slots of :meth:`Preparation.encode` into the vector that MLlib reads."""
-    return encoded.withColumn(VECTOR, array_to_vector(F.col(SLOTS))).drop(SLOTS)
-
-
 @dataclass(frozen=True)
 class Preparation:
     """The learned steps between a feature row and its vector."""
@@ -70,28 +66,38 @@ class Preparation:
         """The columns that scoring needs, in the order of their encoded values."""
         return [*self.fills, ASSET]
 
-    @property
-    def input_of_slot(self) -> list[int]:
-        """For each slot of the vector, the place in :attr:`input_names` of the input behind it."""
-        asset = len(self.fills)
-        return [*range(asset), *[asset] * (self.assets.slot_count or 1)]
-
     @property
     def typical_slots(self) -> list[float]:
         """The slots of a row about which nothing is known."""
-        return [*self.fills.values(), *self.assets.unseen_slots]
+        return [*self.fills.values(), self.assets.unseen_code]
 
     def encode(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
-        """Add the encoded inputs as an array of slots. Inputs are found by name."""
+        """Add an array of slots, one number per input. Inputs are found by name."""
         require_columns(rows, self.input_names, "model inputs")
         values = [f"coalesce({quoted(name)}, {double(fill)})" for name, fill in self.fills.items()]
-        return self.assets.joined_to(rows, fitting).selectExpr(
-            *map(quoted, rows.columns), f"{self.assets.appended_to(values)} AS {SLOTS}"
+        slots = f"array({', '.join([*values, self.assets.formula])}) AS {SLOTS}"
+        return self.assets.joined_to(rows, fitting).selectExpr(*map(quoted, rows.columns), slots)
+
+    def as_vectors(self, encoded: DataFrame) -> DataFrame:
+        """Turn the slots of :meth:`encode` into the vector that MLlib reads."""
+        if not self.assets.slot_count:
+            return encoded.withColumn(VECTOR, array_to_vector(F.col(SLOTS))).drop(SLOTS)
+        # Stating both sizes spares the encoder and the assembler a pass over the rows.
+        width, codes = len(self.fills), self.assets.slot_count + 1
+        numbers = array_to_vector(F.slice(SLOTS, 1, width))
+        code = F.col(SLOTS)[width]
+        parts = encoded.select(
+            "*",
+            numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": width}}),
+            code.alias("_code", metadata={"ml_attr": {"type": "nominal", "num_vals": codes}}),
         )
+        hot = OneHotEncoder(inputCol="_code", outputCol="_hot").fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=["_numbers", "_hot"], outputCol=VECTOR)
+        return assembler.transform(hot).drop(SLOTS, "_numbers", "_code", "_hot")
 
     def vectorize(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
         """Add the encoded inputs as the vector that MLlib reads."""
-        return as_vectors(self.encode(rows, fitting))
+        return self.as_vectors(self.encode(rows, fitting))
 
     def save(self, path: str) -> None:
         """Write the input names with their fills as JSON, and the asset codes as a table."""

@@ -2,6 +2,8 @@
 
 MLlib's ``CrossValidator`` would train on rows later than those it validates on, so the folds are
 run here: each learns its own preparation once, and all candidates are fitted on it side by side.
+Each fit adds trees until its fold's validation loss stalls. The winner is then refitted on every
+training row, with the mean of the numbers of trees that its folds chose.
 """
 
 import dataclasses
@@ -28,11 +30,13 @@ from swellcast.models.boosting import (
     Task,
     TrainingSet,
     TreeParams,
+    best_round,
     fit_model,
     training_set,
 )
 from swellcast.models.preparation import VECTOR
-from swellcast.models.progress import SearchProgress
+from swellcast.models.progress import SearchProgress, Trial
+from swellcast.models.validation import FEWEST_ROUNDS
 from swellcast.operators.metrics import classification_metrics, regression_metrics
 from swellcast.operators.splits import FOLDS, Split, expanding_folds
 from swellcast.runtime import cached, concurrently
@@ -43,7 +47,7 @@ from swellcast.sources.tables import TRIAL_SCHEMA
 log = logging.getLogger(__name__)
 
 # How many folds are kept cached at once, and how many fits run on each.
-CONCURRENT_FOLDS = 2
+CONCURRENT_FOLDS = 3
 CONCURRENT_FITS = 4
 
 
@@ -72,6 +76,8 @@ class Budget:
 
 
 FULL_BUDGET = Budget()
+# All folds, with as many draws and trees as one machine gets through in a minute or two.
+STANDARD_BUDGET = Budget(draws=3, max_rounds=40)
 # Enough to run every step of a job in seconds.
 QUICK_BUDGET = Budget(draws=2, folds=2, max_rounds=5)
 
@@ -106,7 +112,7 @@ class Family:
 REGRESSION_FAMILIES = (
     Family(
         "hist_gradient_boosting",
-        dataclasses.replace(HISTOGRAM_TREES, stop_early=True),
+        HISTOGRAM_TREES,
         {
             "learning_rate": LogUniform(0.005, 0.2),
             "max_depth": [3, 4, 5, 6, None],
@@ -131,7 +137,7 @@ REGRESSION_FAMILIES = (
 )
 CLASSIFIER_FAMILY = Family(
     "hist_gradient_boosting",
-    dataclasses.replace(CLASSIFIER_TREES, stop_early=True),
+    CLASSIFIER_TREES,
     {
         "learning_rate": LogUniform(0.01, 0.2),
         "max_depth": [3, 4, 5, 6, None],
@@ -162,11 +168,16 @@ BALANCED_ACCURACY = Objective(
 
 @dataclass(frozen=True)
 class FamilyResult:
-    """A family's candidates, each with its validation scores on the folds that it reached."""
+    """A family's candidates, each with its trials on the folds that it reached."""
 
     name: str
     candidates: list[TreeParams]
-    fold_scores: list[list[float]]
+    trials: list[list[Trial]]
+
+    @property
+    def fold_scores(self) -> list[list[float]]:
+        """Each candidate's validation scores."""
+        return [[trial.score for trial in own] for own in self.trials]
 
     @property
     def scores(self) -> list[float]:
@@ -176,23 +187,25 @@ class FamilyResult:
     @property
     def best_score(self) -> float:
         """The highest mean score of the candidates that reached every fold."""
-        return self.scores[self._best]
+        return self.scores[self.best]
 
     @property
     def best_params(self) -> TreeParams:
-        """The earliest candidate with that score."""
-        return self.candidates[self._best]
+        """The best candidate, with the number of trees that its folds chose."""
+        rounds = statistics.fmean(trial.rounds for trial in self.trials[self.best])
+        return self.candidates[self.best].limited_to(max(math.ceil(rounds), FEWEST_ROUNDS))
 
     @property
-    def _best(self) -> int:
+    def best(self) -> int:
+        """The place of the earliest candidate with the best score."""
         standings = list(zip(map(len, self.fold_scores), self.scores))
         return standings.index(max(standings))
 
     def spending(self) -> dict[str, int]:
-        """The draws, folds and boosting rounds that were really used."""
+        """The draws and folds that were used, and the most trees that a fit was allowed."""
         return {
             "draws": len(self.candidates),
-            "folds": len(self.fold_scores[self._best]),
+            "folds": len(self.fold_scores[self.best]),
             "max_rounds": max(params.n_estimators for params in self.candidates),
         }
 
@@ -202,6 +215,7 @@ class SearchResult:
     """All scores, the winning family, and its best candidate refitted on all training rows."""
 
     objective: Objective
+    folds: list[Split]
     families: list[FamilyResult]
     winner: FamilyResult
     model: Model
@@ -215,12 +229,12 @@ class SearchResult:
                 "family": family.name,
                 "candidate": candidate,
                 "fold": fold,
-                "params": dataclasses.asdict(params),
-                "score": score,
+                "params": dataclasses.asdict(params.limited_to(trial.rounds)),
+                "score": trial.score,
             }
             for family in self.families
             for candidate, params in enumerate(family.candidates)
-            for fold, score in enumerate(family.fold_scores[candidate])
+            for fold, trial in enumerate(family.trials[candidate])
         ]
         numbered = [{"trial_id": number, **fit} for number, fit in enumerate(fits)]
         return report_rows(spark, numbered, TRIAL_SCHEMA)
@@ -234,9 +248,9 @@ class _Validator:
     ) -> None:
         self._objective, self._encoding, self._progress = objective, encoding, progress
 
-    def scores(self, fold: Split, candidates: Sequence[TreeParams]) -> list[float]:
-        """Each candidate's score on the fold."""
-        pending = [params for params in candidates if self._progress.score(fold, params) is None]
+    def trials(self, fold: Split, candidates: Sequence[TreeParams]) -> list[Trial]:
+        """Each candidate's trial on the fold."""
+        pending = [params for params in candidates if self._progress.trial(fold, params) is None]
         if pending:
             with training_set(fold.train, self._objective.task, self._encoding) as prepared:
                 vectors = prepared.preparation.vectorize(fold.test)
@@ -244,19 +258,22 @@ class _Validator:
                     fit = functools.partial(self._fit, fold, prepared, valid)
                     fits = [functools.partial(fit, params) for params in pending]
                     concurrently(valid.sparkSession, fits, CONCURRENT_FITS)
-        return [self._progress.score(fold, params) for params in candidates]
+        return [self._progress.trial(fold, params) for params in candidates]
 
     def _fit(self, fold: Split, train: TrainingSet, valid: DataFrame, params: TreeParams) -> None:
-        objective, predictions = self._objective, train.fit(params).predict_vectors(valid)
+        model, losses = train.fit_until_stalled(params, valid)
+        objective, rounds = self._objective, best_round(losses)
+        predictions = model.first_rounds(rounds).predict_vectors(valid)
         (score,) = objective.metrics(predictions).selectExpr(objective.score).first()
-        log.info("%s %.6f by %s on %d rows", objective.name, score, params, fold.train_rows)
-        self._progress.record(fold, params, score)
+        kept = params.limited_to(rounds)
+        log.info("%s %.6f by %s on %d rows", objective.name, score, kept, fold.train_rows)
+        self._progress.record(fold, params, Trial(score, rounds))
 
 
 def _better_half(
-    candidates: Sequence[TreeParams], scores: Mapping[TreeParams, Sequence[float]]
+    candidates: Sequence[TreeParams], trials: Mapping[TreeParams, Sequence[Trial]]
 ) -> list[TreeParams]:
-    ranked = sorted(candidates, key=lambda params: -statistics.fmean(scores[params]))
+    ranked = sorted(candidates, key=lambda params: -sum(trial.score for trial in trials[params]))
     return ranked[: math.ceil(len(ranked) / 2)]
 
 
@@ -279,20 +296,20 @@ def random_search(
     progress = SearchProgress(train, [objective.name, encoding.value], progress_path)
     validator = _Validator(objective, encoding, progress)
     contenders = drawn = [family.candidates(budget) for family in families]
-    scores = {params: [] for params in itertools.chain(*drawn)}
+    trials = {params: [] for params in itertools.chain(*drawn)}
     for stage in itertools.batched(folds, 1 if budget.halving else len(folds)):
         running = list(dict.fromkeys(itertools.chain(*contenders)))
-        validations = [functools.partial(validator.scores, fold, running) for fold in stage]
-        for fold_scores in concurrently(train.sparkSession, validations, CONCURRENT_FOLDS):
-            for params, score in zip(running, fold_scores):
-                scores[params].append(score)
-        contenders = [_better_half(own, scores) for own in contenders]
+        validations = [functools.partial(validator.trials, fold, running) for fold in stage]
+        for on_fold in concurrently(train.sparkSession, validations, CONCURRENT_FOLDS):
+            for params, trial in zip(running, on_fold):
+                trials[params].append(trial)
+        contenders = [_better_half(own, trials) for own in contenders]
 
     results = [
-        FamilyResult(family.name, own, [scores[params] for params in own])
+        FamilyResult(family.name, own, [trials[params] for params in own])
         for family, own in zip(families, drawn)
     ]
     winner = max(results, key=lambda result: result.best_score)
     log.info("Refitting the best candidate of %s: %s", winner.name, winner.best_params)
     model = fit_model(train, objective.task, winner.best_params, encoding)
-    return SearchResult(objective, results, winner, model)
+    return SearchResult(objective, folds, results, winner, model)

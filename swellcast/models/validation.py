@@ -1,8 +1,7 @@
-"""Evaluate the regressor on later rows: a hold-out, a walk-forward backtest, a learning curve."""
+"""Judge a model on later rows: early stopping, a hold-out and a walk-forward backtest."""
 
 import functools
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +10,9 @@ from swellcast.models.boosting import (
     HISTOGRAM_TREES,
     REGRESSION,
     Model,
+    Task,
     TreeParams,
-    as_examples,
+    best_round,
     fit_model,
     training_set,
 )
@@ -22,9 +22,8 @@ from swellcast.runtime import concurrently
 from swellcast.schema import BAR_KEY, LABEL, SCORE
 from swellcast.sources.outputs import report_rows
 
-# Boosting stops once this many trees in a row have not lowered validation loss by the tolerance.
-PATIENCE = 10
-TOLERANCE = 1e-7
+# One noisy stretch of validation rows should not reduce a model to a single tree.
+FEWEST_ROUNDS = 5
 
 _CURVE_SCHEMA = """
     round int, fit_rows bigint, valid_rows bigint, fit_loss double, valid_loss double,
@@ -32,6 +31,26 @@ _CURVE_SCHEMA = """
 """
 
 
+def _latest_tenth(train: DataFrame) -> Split:
+    timeline = Timeline(train)
+    return timeline.holding_out(math.ceil(timeline.row_count / 10))
+
+
+def fit_validated(
+    train: DataFrame, task: Task = REGRESSION, params: TreeParams = HISTOGRAM_TREES
+) -> Model:
+    """Let the latest tenth of the rows choose the number of trees, then fit that many on all rows.
+
+    The choice runs from ``FEWEST_ROUNDS`` up to ``params.n_estimators``.
+    """
+    if params.n_estimators > FEWEST_ROUNDS:
+        split = _latest_tenth(train)
+        with training_set(split.train, task) as earlier:
+            _, losses = earlier.fit_until_stalled(params, earlier.preparation.vectorize(split.test))
+        params = params.limited_to(max(best_round(losses), FEWEST_ROUNDS))
+    return fit_model(train, task, params)
+
+
 def hold_out_figures(model: Model, split: Split) -> dict[str, float]:
     """A regressor's test errors, next to that of always predicting the mean training label."""
 
@@ -54,7 +73,7 @@ def walk_forward(
 ) -> DataFrame:
     """Predict each fold's rows with a model, preparation included, fitted on earlier rows only."""
     splits = expanding_folds(train, folds)
-    fits = [functools.partial(fit_model, split.train, REGRESSION, params) for split in splits]
+    fits = [functools.partial(fit_validated, split.train, REGRESSION, params) for split in splits]
     predictions = (
         model.predict(split.test).selectExpr(
             *BAR_KEY, f"{fold} AS fold", f"{split.train_rows}L AS fold_train_rows", LABEL, SCORE
@@ -64,47 +83,24 @@ def walk_forward(
     return functools.reduce(DataFrame.unionByName, predictions)
 
 
-def stopping_point(valid_losses: Sequence[float]) -> int | None:
-    """The number of trees at which validation loss has stalled, or None if it never does."""
-    for trees in range(PATIENCE + 1, len(valid_losses) + 1):
-        earlier, *since = valid_losses[trees - PATIENCE - 1 : trees]
-        if min(since) >= earlier - TOLERANCE:
-            return trees
-    return None
-
-
 def learning_curve(train: DataFrame, params: TreeParams = HISTOGRAM_TREES) -> DataFrame:
-    """Fit and validation loss per tree, up to the early stop. The latest tenth validates.
-
-    MLlib cannot add trees to a fitted model, so the number of trees is doubled until the loss
-    stalls or the limit is reached. That costs at most four times the trees that are needed.
-    """
-    spark = train.sparkSession
-    timeline = Timeline(train)
-    split = timeline.holding_out(math.ceil(timeline.row_count / 10))
-    with training_set(split.train, REGRESSION) as prepared:
-        valid = as_examples(prepared.preparation.vectorize(split.test), REGRESSION)
-        trees = 2 * PATIENCE
-        while True:
-            model = prepared.fit(params.limited_to(trees))
-            valid_losses = model.loss_per_round(valid)
-            stop = stopping_point(valid_losses)
-            if stop or trees >= params.n_estimators:
-                break
-            trees *= 2
-        fit_losses = model.loss_per_round(prepared.examples)
-    valid_losses = valid_losses[:stop]
-    best = valid_losses.index(min(valid_losses))
+    """Fit and validation loss per tree, up to the early stop. The latest tenth validates."""
+    split = _latest_tenth(train)
+    with training_set(split.train, REGRESSION) as earlier:
+        later = earlier.preparation.vectorize(split.test)
+        model, valid_losses = earlier.fit_until_stalled(params, later)
+        fit_losses = model.loss_per_round(earlier.examples)
+    best = best_round(valid_losses)
     curve = [
         {
-            "round": index + 1,
+            "round": trees,
             "fit_rows": split.train_rows,
             "valid_rows": split.test_rows,
             "fit_loss": fit_loss,
             "valid_loss": valid_loss,
             "round_limit": params.n_estimators,
-            "is_best": index == best,
+            "is_best": trees == best,
         }
-        for index, (fit_loss, valid_loss) in enumerate(zip(fit_losses, valid_losses))
+        for trees, (fit_loss, valid_loss) in enumerate(zip(fit_losses, valid_losses), start=1)
     ]
-    return report_rows(spark, curve, _CURVE_SCHEMA)
+    return report_rows(train.sparkSession, curve, _CURVE_SCHEMA)

@@ -54,7 +54,9 @@ def rank_estimators(rows: DataFrame) -> DataFrame:
     """Each estimator's errors as a forecast of the label, ranked by mean absolute error.
 
     Only the rows that have every estimate count, so all are judged on the same ones.
+    ``skipped_rows`` tells how many of the stored ``rows`` do not.
     """
     names = list(ESTIMATORS.columns)
     pairs = rows.dropna(subset=[LABEL, *names]).unpivot(LABEL, names, "estimator", SCORE)
-    return top(regression_metrics(pairs, ["estimator"]), ["mae", "estimator"], len(names))
+    ranked = top(regression_metrics(pairs, ["estimator"]), ["mae", "estimator"], len(names))
+    return ranked.selectExpr("*", f"{rows.count()}L - n AS skipped_rows")

@@ -16,9 +16,6 @@ from swellcast.schema import BAR_KEY, DATE
 
 CONTEXT_BARS = 30
 
-# Fewer daily returns than this in a window say too little about the link to the market.
-FEWEST_RETURNS = 10
-
 _OWN, _MARKET, _BOTH = (Rolling(name, [CONTEXT_BARS]) for name in ("_own", "_market", "_both"))
 
 
@@ -26,27 +23,28 @@ def _variance(window: Rolling) -> str:
     return f"power({window.deviation(CONTEXT_BARS)}, 2D)"
 
 
-def _if_enough(formula: str) -> str:
-    return f"if({_BOTH.count(CONTEXT_BARS)} >= {FEWEST_RETURNS}, {formula}, NULL)"
-
-
 # The variance of a sum exceeds those of its parts by twice their covariance.
 _COVARIANCE = f"({_variance(_BOTH)} - {_variance(_OWN)} - {_variance(_MARKET)}) / 2"
 _DEVIATIONS = f"{_OWN.deviation(CONTEXT_BARS)} * {_MARKET.deviation(CONTEXT_BARS)}"
 
-MARKET_LINK = Family(
-    inputs={
-        "_own": "nvl2(market_return, daily_return, NULL)",
-        "_market": "nvl2(daily_return, market_return, NULL)",
-        "_both": "daily_return + market_return",
-    },
-    windows=[_OWN, _MARKET, _BOTH],
-    columns={
-        "market_std_30": _if_enough(_MARKET.deviation(CONTEXT_BARS)),
-        "market_beta_30": _if_enough(f"try_divide({_COVARIANCE}, {_variance(_MARKET)})"),
-        "market_correlation_30": _if_enough(f"try_divide({_COVARIANCE}, {_DEVIATIONS})"),
-    },
-)
+
+def market_link(min_returns: int) -> Family:
+    """The trailing market figures; null where a window has fewer than ``min_returns`` returns."""
+    figures = {
+        "market_std_30": _MARKET.deviation(CONTEXT_BARS),
+        "market_beta_30": f"try_divide({_COVARIANCE}, {_variance(_MARKET)})",
+        "market_correlation_30": f"try_divide({_COVARIANCE}, {_DEVIATIONS})",
+    }
+    has_enough = f"{_BOTH.count(CONTEXT_BARS)} >= {min_returns}"
+    return Family(
+        inputs={
+            "_own": "nvl2(market_return, daily_return, NULL)",
+            "_market": "nvl2(daily_return, market_return, NULL)",
+            "_both": "daily_return + market_return",
+        },
+        windows=[_OWN, _MARKET, _BOTH],
+        columns={name: f"if({has_enough}, {figure}, NULL)" for name, figure in figures.items()},
+    )
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -70,10 +68,13 @@ def market_returns(returns: DataFrame) -> DataFrame:
     return returns.groupBy(DATE).agg(F.expr(f"{finite(mean)} AS market_return"))
 
 
-def market_context(bars: DataFrame) -> DataFrame:
-    """Per clean bar: its own and the market's return, and how the two were linked of late."""
+def market_context(bars: DataFrame, min_returns: int = 10) -> DataFrame:
+    """Per clean bar: its own and the market's return, and how the two were linked of late.
+
+    The link is left null until ``min_returns`` of the last thirty bars have both returns.
+    """
     returns = materialize(daily_returns(bars), "daily-returns")
     market = materialize(market_returns(returns), "market-returns")
     paired = returns.join(broadcast_up_to(market), DATE, "left")
     both = paired.select(*BAR_KEY, "daily_return", "market_return")
-    return with_indicators(by_asset(both), MARKET_LINK)
+    return with_indicators(by_asset(both), market_link(min_returns))

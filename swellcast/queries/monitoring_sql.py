@@ -172,7 +172,9 @@ figures AS (
     )
     GROUP BY estimator
 )
-SELECT CAST(row_number() OVER (ORDER BY mae, estimator) AS INT) AS rank, * FROM figures
+SELECT CAST(row_number() OVER (ORDER BY mae, estimator) AS INT) AS rank, *,
+    (SELECT count(*) FROM split WHERE subset = 'test') - n AS skipped_rows
+FROM figures
 """
 
 ASSET_FORECAST_SKILL = f"""{_VIEWS}

@@ -25,14 +25,14 @@ def _clustered_closes(length, alpha, beta):
 CLOSES = {
     "Jumpy": _clustered_closes(600, 0.25, 0.7),
     "Misquoted": [*random_walk(70), 0.0, *random_walk(70, seed=1)],
-    "Young": random_walk(20),
+    "Young": random_walk(32),
     "Still": [3.0] * 120,
 }
 
 
 def _squares(closes):
-    levels = [math.log(max(close, 1e-9)) for close in closes]
-    return [min((after - before) ** 2, 1) for before, after in itertools.pairwise(levels)]
+    prices = itertools.accumulate(closes, lambda last, close: close if close > 0 else last)
+    return [math.log(after / before) ** 2 for before, after in itertools.pairwise(prices)]
 
 
 def _variances_ahead(squares, alpha, beta):
@@ -53,18 +53,26 @@ def _loss(squares, pair):
 @pytest.fixture(scope="module")
 def forecasts(spark):
     states = with_indicators(clean_series(spark, **CLOSES), garch.STATE)
-    return garch.predict(states, garch.fit(states)).orderBy("date").toPandas()
+    return garch.fit(states).predict(states).orderBy("date").toPandas()
 
 
-@pytest.mark.parametrize("asset", ["Jumpy", "Misquoted"])
-def test_an_asset_gets_its_most_likely_pair(forecasts, asset):
-    squares, last = _squares(CLOSES[asset]), forecasts[forecasts.crypto_name == asset].iloc[-1]
-    assert (last.alpha, last.beta) == min(garch.GRID, key=lambda pair: _loss(squares, pair))
+def test_every_asset_that_moves_is_fitted_and_drawn_towards_the_pooled_fit(forecasts):
+    squares = {asset: _squares(closes) for asset, closes in CLOSES.items() if asset != "Still"}
+    losses = {(asset, pair): _loss(squares[asset], pair) for asset in squares for pair in garch.GRID}
+    returns = {asset: len(own) - 1 for asset, own in squares.items()}
 
+    def usual(pair):
+        return sum(losses[asset, pair] for asset in squares) / sum(returns.values())
 
-def test_an_asset_with_too_few_moves_gets_the_usual_pair(forecasts):
-    pairs = forecasts[forecasts.crypto_name.isin(["Young", "Still"])][["alpha", "beta"]]
-    assert pairs.drop_duplicates().to_dict("records") == [garch.USUAL_PAIR]
+    def best_pair(asset):
+        return min(garch.GRID, key=lambda p: losses[asset, p] + garch.PRIOR_RETURNS * usual(p))
+
+    fits = forecasts.groupby("crypto_name")[["alpha", "beta", "fitted_returns"]].last()
+    assert returns["Young"] == 30
+    assert {asset: tuple(fit) for asset, fit in fits.iterrows()} == {
+        **{asset: (*best_pair(asset), returns[asset]) for asset in squares},
+        "Still": (*min(garch.GRID, key=usual), 0),
+    }
 
 
 @pytest.mark.parametrize("asset", CLOSES)

@@ -26,7 +26,7 @@ def test_an_asset_that_doubles_the_moves_of_the_market_has_a_beta_of_two(spark):
     last = context[context.date == day(39)].set_index("crypto_name").loc[list(powers)]
     assert list(last.market_beta_30) == pytest.approx(list(powers.values()))
     assert list(last.market_correlation_30) == pytest.approx([1, 1, -1, math.nan], nan_ok=True)
-    assert context.dropna(subset="market_beta_30").date.min() == day(market.FEWEST_RETURNS)
+    assert context.dropna(subset="market_beta_30").date.min() == day(10)
 
 
 def test_a_return_across_a_calendar_gap_or_through_zero_does_not_count(spark):

@@ -4,19 +4,21 @@ import dataclasses
 import logging
 import math
 import random
+import re
 
-import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import SparseVector
 
-from swellcast.models import rescoring, search, validation
+from swellcast.models import boosting, search, validation
 from swellcast.models.asset_codes import PRIOR_ROWS, AssetEncoding
 from swellcast.models.boosting import CLASSIFICATION, Model, TreeParams, fit_model
 from swellcast.models.explanation import explain_forecasts
-from swellcast.models.importance import permutation_importance
-from swellcast.models.preparation import SLOTS, Preparation
+from swellcast.models.importance import permutation_importance, with_donors
+from swellcast.models.preparation import SLOTS, VECTOR, Preparation
+from swellcast.models.progress import Trial
 from swellcast.operators.labels import with_class
 from swellcast.operators.metrics import regression_metrics
+from swellcast.operators.splits import chronological_split
 from swellcast.schema import BAR_KEY, LABEL, SCORE, MissingColumnsError
 from tests.builders import SMALL_TREES, column, day, table
 from tests.comparison import assert_same_rows
@@ -109,32 +111,71 @@ def test_a_training_row_is_encoded_from_earlier_months_only(spark):
     assert codes(fitting=False) == [mean(1, 2, 6)] * 3 + [mean(7)]
 
 
-def test_boosting_stops_early_when_there_is_nothing_to_learn(spark):
-    rows = spark.range(12_000).selectExpr(
-        "string(id) AS crypto_name",
-        "DATE'2021-01-01' AS date",
-        "rand(1) AS noise",
-        f"rand(99) AS {LABEL}",
+def _generated(spark, rows, label):
+    return spark.range(rows, numPartitions=2).selectExpr(
+        "string(id % 20) AS crypto_name",
+        "date_add(DATE'2021-01-01', int(id DIV 20)) AS date",
+        *(f"rand({seed}) AS {name}" for seed, name in ((10, "x"), (20, "y"), (30, "z"))),
+        f"{label} AS {LABEL}",
     )
-    params = TreeParams(max_depth=3, n_estimators=200, stop_early=True)
-    assert fit_model(rows, params=params).rounds < 20
 
 
-def test_rescoring_agrees_with_scoring_the_shuffled_rows(planted_model, planted):
-    fitted, owners = planted_model.trees, np.array(planted_model.preparation.input_of_slot)
-    values = np.array(column(planted_model.preparation.encode(planted.limit(40)), SLOTS))
-    donors = np.random.default_rng(0).permutation(len(values))
-    output, (shifts,) = rescoring.shuffled_outputs(
-        rescoring.trees_of(fitted), values, owners, donors[None]
+def test_boosting_stops_early_when_there_is_nothing_to_learn(spark):
+    params = TreeParams(max_depth=3, n_estimators=200)
+    model = validation.fit_validated(_generated(spark, 12_000, "rand(99)"), params=params)
+    assert model.rounds < params.n_estimators / 4 and model.preparation.train_rows == 12_000
+
+
+def test_boosting_beats_one_tree_on_a_smooth_signal(spark):
+    split = chronological_split(_generated(spark, 4_000, "(x + y + z) / 10"))
+    params = TreeParams(learning_rate=0.3, max_depth=2, n_estimators=25)
+    boosted = validation.fit_validated(split.train, params=params)
+    one_tree = fit_model(split.train, params=params.limited_to(1))
+    many, one = (regression_metrics(each.predict(split.test)).first() for each in (boosted, one_tree))
+    assert many.mae < one.mae / 2
+
+
+@pytest.mark.parametrize("task", [boosting.REGRESSION, CLASSIFICATION])
+def test_the_first_rounds_of_a_model_equal_a_shorter_fit(planted, task):
+    with boosting.training_set(with_class(planted, 0.1), task) as prepared:
+        long, short = (prepared.fit(SMALL_TREES.limited_to(trees)) for trees in (3, 2))
+    assert_same_rows(_predictions(long.first_rounds(2), planted), _predictions(short, planted))
+
+
+def test_a_long_search_refits_on_every_row_with_the_rounds_that_it_reports(spark, tmp_path):
+    rows = _generated(spark, 12_000, "(x + y) / 10 + rand(99)")
+    params = TreeParams(max_depth=2, n_estimators=30)
+    family = search.Family("only", params, {"learning_rate": [0.3]}, draws=1)
+    found = search.random_search(rows, search.NEG_RMSE, [family], search.Budget(folds=2))
+    found.model.save(str(tmp_path))
+    roots = spark.read.parquet(f"{tmp_path}/trees/data").where("nodeData.id = 0")
+    rounds = found.winner.best_params.as_map()["n_estimators"]
+    assert column(roots.select("nodeData.rawCount"), "rawCount") == [12_000] * int(rounds)
+    assert validation.FEWEST_ROUNDS <= rounds < 30
+
+
+def test_one_hot_vectors_are_sparse_and_take_any_number_of_assets(spark):
+    rows = _generated(spark, 2_001, "x").selectExpr(
+        "string(monotonically_increasing_id()) AS crypto_name", "date", "x", LABEL
     )
-    for shuffled, shift in enumerate(shifts):
-        traded = np.where(owners == shuffled, values[donors], values)
-        expected = [fitted.predict(Vectors.dense(row)) for row in traded]
-        assert list(output + shift) == pytest.approx(expected, abs=1e-15)
+    model = fit_model(rows, params=SMALL_TREES.limited_to(1), encoding=AssetEncoding.ONE_HOT)
+    vector = model.preparation.vectorize(rows).first()[VECTOR]
+    assert isinstance(vector, SparseVector) and (vector.size, len(vector.indices)) == (2_002, 2)
+
+
+def test_every_row_donates_once_per_repeat_in_rings_that_differ(planted):
+    encoded = planted.selectExpr("*", f"array(signal) AS {SLOTS}")
+    paired = with_donors(encoded, rings=5, repeats=2, seed=1)
+    rows = paired.selectExpr("repeat", "ring", f"{SLOTS}[0] AS own", "donor[0] AS given").toPandas()
+    assert (rows.own != rows.given).all()
+    assert all(sorted(each.own) == sorted(each.given) for _, each in rows.groupby("repeat"))
+    assert (rows.groupby("own").ring.nunique() == 2).mean() == pytest.approx(0.8, abs=0.05)
 
 
-def test_importance_finds_the_planted_signal(planted_model, planted):
+def test_importance_finds_the_planted_signal(planted_model, planted, capsys):
     ranked = permutation_importance(planted_model, planted)
+    ranked.explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
     rows = {row.feature: row for row in ranked.collect()}
     assert [rows[name].rank for name in ("signal", "crypto_name")] == [1, 2]
     assert (rows["fixed"].importance, rows["fixed"].std) == (0, 0)
@@ -161,7 +202,9 @@ def test_an_effect_is_what_the_forecast_loses_without_that_input(spark, planted_
         for date, score in scores(**{feature: None}).items()
         if score != full[date]
     }
-    reasons = explain_forecasts(planted_model, rows()).collect()
+    listed = explain_forecasts(planted_model, rows()).collect()
+    assert sorted(row.rank for row in listed) == sorted([1, 2, 3] * 3)
+    reasons = [row for row in listed if row.effect]
     assert {(row.date, row.feature): row.effect for row in reasons} == expected
     assert {row.date: row[SCORE] for row in reasons} == full
     assert {(row.rank, row.feature, row.value, row.typical_value) for row in reasons} == {
@@ -207,8 +250,8 @@ def test_halving_takes_the_better_candidates_to_the_later_folds(planted):
 
 def test_a_candidate_that_was_dropped_cannot_win():
     candidates = [TreeParams(max_depth=depth) for depth in (1, 2)]
-    family = search.FamilyResult("any", candidates, [[0.8], [0.9, 0.1]])
-    assert (family.best_params, family.best_score) == (candidates[1], 0.5)
+    family = search.FamilyResult("any", candidates, [[Trial(0.8, 9)], [Trial(0.9, 10), Trial(0.1, 13)]])
+    assert (family.best_params, family.best_score) == (candidates[1].limited_to(12), 0.5)
 
 
 def test_a_search_goes_on_from_its_finished_fits_unless_the_rows_changed(planted, tmp_path, caplog):
@@ -240,9 +283,11 @@ def test_a_leaf_limit_becomes_a_depth():
     unlimited = TreeParams(max_depth=None)
     depths = [dataclasses.replace(unlimited, max_leaf_nodes=n).depth for n in (31, 32, 33, None)]
     assert depths == [5, 5, 6, 30]
+    reported = dataclasses.replace(unlimited, max_leaf_nodes=33).as_map()
+    assert reported["max_depth"] == 6 and "max_leaf_nodes" not in reported
 
 
 def test_boosting_stalls_after_ten_trees_without_progress():
-    assert validation.stopping_point([1 - 1e-3 * trees for trees in range(50)]) is None
-    assert validation.stopping_point([3, 2, 1] + [1 - 5e-8] * 20) == 13
-    assert validation.stopping_point([1] * 10) is None
+    assert boosting.stopping_point([1 - 1e-3 * trees for trees in range(50)]) is None
+    assert boosting.stopping_point([3, 2, 1] + [1 - 5e-8] * 20) == 13
+    assert boosting.stopping_point([1] * 10) is None
