@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from swellcast.functions.formulas import with_formulas
 from swellcast.operators.ordering import with_position
-from swellcast.schema import ASSET, DATE, LABEL
+from swellcast.schema import ASSET, DATE, LABEL, YEAR
 
 TEST_SIZE = 0.2
 FOLDS = 5
@@ -73,7 +73,13 @@ class Timeline:
         """A split for each two neighbouring positions: train before one, test up to the next."""
         before = self._conditions_before(positions)
         return [
-            Split(self._rows, before[start], before[end] & ~before[start], start, end - start)
+            Split(
+                self._rows,
+                self._in_years_of(0, start) & before[start],
+                self._in_years_of(start, end) & before[end] & ~before[start],
+                start,
+                end - start,
+            )
             for start, end in itertools.pairwise(positions)
         ]
 
@@ -81,14 +87,20 @@ class Timeline:
         """The split that tests on the last ``test_rows`` rows."""
         return self.splits_at([self.row_count - test_rows, self.row_count])[0]
 
+    def _day_of(self, position: int) -> int:
+        return bisect.bisect_right(self._starts, position) - 1
+
+    def _in_years_of(self, start: int, end: int) -> Column:
+        """Names the years of a range of rows, so that a store skips the partitions of all others."""
+        if YEAR not in self._rows.columns or start == end:
+            return F.lit(True)
+        first, last = (self._dates[self._day_of(position)] for position in (start, end - 1))
+        return F.col(YEAR).between(first.year, last.year)
+
     def _conditions_before(self, positions: Sequence[int]) -> dict[int, Column]:
         """For each position, a condition that holds for exactly that many rows from the start."""
         conditions = {position: F.lit(True) for position in positions}
-        day_of = {
-            position: bisect.bisect_right(self._starts, position) - 1
-            for position in positions
-            if position < self.row_count
-        }
+        day_of = {place: self._day_of(place) for place in positions if place < self.row_count}
         # Only the rows of the dates that are cut through have to be numbered.
         days = sorted(set(day_of.values()))
         sizes = [self._counts[day] for day in days]

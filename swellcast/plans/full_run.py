@@ -19,7 +19,7 @@ from swellcast.plans.feature_store import build_store_from_csv
 from swellcast.plans.profile import write_profile
 from swellcast.plans.serving import refresh_dashboard
 from swellcast.plans.training import fit_regressor
-from swellcast.sources.csv_files import FILE_ORDER, PLAIN_CSV, CsvFormat
+from swellcast.sources.csv_files import FILE_ORDER, PLAIN_CSV, CsvFormat, accepted_rows
 from swellcast.sources.folders import Folder
 from swellcast.sources.outputs import report_rows
 from swellcast.sources.tables import file_table
@@ -96,7 +96,7 @@ def run_all(
         return build_store_from_csv(spark, files, folder, csv_format).count()
 
     def profile(folder: str) -> int:
-        rows = spark.read.parquet(f"{output}/store/rows")
+        rows = accepted_rows(spark.read.parquet(f"{output}/store/lines"))
         write_profile(rows, folder, FILE_ORDER)
         return rows.count()
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.operators.profiling import dataset_summary
 from swellcast.operators.quality import rejected_rows
-from swellcast.runtime import concurrently
 from swellcast.sources.csv_files import (
     PLAIN_CSV,
     CsvFormat,
     accepted_rows,
     parse_source,
-    rejected_lines,
+    write_lines,
 )
 from swellcast.sources.outputs import write_json, write_table
 
@@ -20,17 +19,11 @@ def ingest_csv(
 ) -> DataFrame:
     """Read CSV exports into one typed table and return it.
 
-    ``source`` is a folder of files or a table of file contents. Writes ``rows``, ``quarantine``
-    and ``rows_summary`` under ``output``.
+    ``source`` is a folder of files or a table of file contents. Writes ``rows_summary`` and
+    ``lines`` under ``output``. The typed rows lie in ``lines/status=accepted``; whatever is
+    quarantined lies beside them, in a partition named for the reason.
     """
-    parsed = parse_source(spark, source, csv_format)
-    rows, _ = concurrently(
-        spark,
-        [
-            lambda: write_table(accepted_rows(parsed), f"{output}/rows"),
-            lambda: write_table(rejected_lines(parsed), f"{output}/quarantine"),
-        ],
-    )
+    rows = accepted_rows(write_lines(parse_source(spark, source, csv_format), f"{output}/lines"))
     write_json(dataset_summary(rows), f"{output}/rows_summary")
     return rows
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.operators import drilldown, forecast_log, market_history, risk
+from swellcast.operators.cleaning import clean_bars, strip_names
 from swellcast.operators.labels import labelled, with_label
 from swellcast.queries import inputs
 from swellcast.runtime import materialize
@@ -18,10 +19,15 @@ def _stored_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(forecast_log.latest_forecasts(tables.forecasts(spark, data_dir)), "latest")
 
 
-def _logged_history(spark: SparkSession, data_dir: str, count: int) -> DataFrame:
-    """Each asset's last ``count`` store rows with their logged forecasts."""
-    recent = drilldown.recent_history(labelled(with_label(inputs.bars(spark, data_dir))), count)
-    return drilldown.with_logged_score(recent, _standing(spark, data_dir))
+def _logged_history(
+    spark: SparkSession, data_dir: str, count: int, views: DataFrame | None = None
+) -> DataFrame:
+    """The last ``count`` store rows with their logged forecasts, of all or of the viewed assets."""
+    typed, log = inputs.typed(spark, data_dir), tables.forecasts(spark, data_dir)
+    if views is not None:
+        typed, log = (drilldown.viewed_assets(rows, views) for rows in (strip_names(typed), log))
+    recent = drilldown.recent_history(labelled(with_label(clean_bars(typed))), count)
+    return drilldown.with_logged_score(recent, forecast_log.standing_forecasts(log))
 
 
 def most_volatile_now(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +70,8 @@ def view_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every view, the chosen asset's recent rows with forecast and outcome."""
     views = tables.dashboard_views(spark, data_dir)
-    history = _logged_history(spark, data_dir, drilldown.LONGEST_HISTORY)
-    return drilldown.view_histories(drilldown.viewed_assets(history, views), views)
+    history = _logged_history(spark, data_dir, drilldown.LONGEST_HISTORY, views)
+    return drilldown.view_histories(history, views)
 
 
 def predicted_vs_realized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """How jobs use the cluster: sessions, shared scratch space and concurrent actions."""
 
+import contextvars
 import functools
 import os
 import tempfile
@@ -21,6 +22,8 @@ T = TypeVar("T")
 # Narrow tables of up to this many rows are handed to every task instead of being joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
+_scratch_scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch", default=None)
+
 
 def build_session(name: str = "swellcast", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Any other session works too."""
@@ -90,8 +93,22 @@ def _scratch_root(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in shared storage that lasts as long as this application."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A fresh path in shared storage, for as long as the :func:`scratch_scope` or application."""
+    root = _scratch_scope.get() or _scratch_root(spark, shared_folder(spark))
+    return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the scratch tables of a ``with`` block a folder of their own, which goes at its end."""
+    folder = Folder(spark, scratch_path(spark, "scope"))
+    folder.create()
+    token = _scratch_scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        folder.remove_if_own()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -127,5 +144,8 @@ def concurrently(
 ) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 ASSET = "crypto_name"
 DATE = "date"
 BAR_KEY = [ASSET, DATE]
+# The calendar year of the date, by which the feature store is partitioned.
+YEAR = "year"
 
 PRICES = ["open", "high", "low", "close"]
 AMOUNTS = ["volume", "market_cap"]
@@ -25,7 +27,7 @@ CALENDAR_COLUMNS = [
     "day_of_week",
     "week_of_year",
     "month",
-    "year",
+    YEAR,
     "days_since_listing",
 ]
 

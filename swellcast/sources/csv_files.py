@@ -5,11 +5,13 @@ forgets line numbers. These exports need each file's own header, a reason for ev
 set aside, and file order to settle repeated bars, so their lines are split with string functions.
 Fields may be quoted, with quotes doubled inside, and never span lines.
 
-Both readers give one row per non-empty line: ``file_id``, ``file_name``, ``line_no`` (from 1,
+All readers give one row per non-empty line: ``file_id``, ``file_name``, ``line_no`` (from 1,
 empty lines counted), the ``line`` itself, its ``status``, the nine typed bar columns and any extra
 columns that were asked for.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from swellcast.operators.cleaning import type_bars
 from swellcast.operators.ordering import with_running_sums
 from swellcast.runtime import broadcast_up_to, materialize, partition_for_work
 from swellcast.schema import ASSET, BAR_COLUMNS, DATE, require_columns
+from swellcast.sources.folders import Folder
+from swellcast.sources.outputs import report_rows, write_parquet
 
 FILE_ORDER = ["file_id", "line_no"]
 
@@ -31,6 +35,7 @@ HEADER_ALIASES = {"marketCap": "market_cap"}
 ACCEPTED = "accepted"
 HEADER = "header"
 EMPTY_FILE = "empty_file"
+HIDDEN_FILE = "hidden_file"
 BAD_HEADER = "bad_header"
 BROKEN_QUOTING = "broken_quoting"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -99,9 +104,9 @@ def _with_layout(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    """Check and type lines that carry their file's layout and ``header_line_no``."""
+    """Check and type lines that carry their file's layout, ``header_line_no`` and ``is_hidden``."""
     status = f"""CASE
-        WHEN line IS NULL THEN '{EMPTY_FILE}'
+        WHEN line IS NULL THEN if(is_hidden, '{HIDDEN_FILE}', '{EMPTY_FILE}')
         WHEN places IS NULL THEN '{BAD_HEADER}'
         WHEN line_no = header_line_no THEN '{HEADER}'
         WHEN fields IS NULL THEN '{BROKEN_QUOTING}'
@@ -150,7 +155,7 @@ def parse_contents(files: DataFrame, csv_format: CsvFormat = PLAIN_CSV) -> DataF
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (place, line)")
     )
     numbered = {"line_no": f"run * {RUN_LINES}L + place + 1", "line": _without_return("line")}
-    return _parse_lines(with_formulas(lines, numbered), csv_format)
+    return _parse_lines(with_formulas(lines, numbered, {"is_hidden": "false"}), csv_format)
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
@@ -179,24 +184,72 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     return counted.selectExpr("* EXCEPT (files)", "files - 1 AS file_id")
 
 
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS id",
+        f"{_without_return('value')} AS line",
+        "false AS is_hidden",
+    )
+
+
+def _unread_files(spark: SparkSession, path: str) -> DataFrame:
+    """One empty line for each file at ``path`` that Spark's readers pass over without a word.
+
+    Those are the files of zero bytes, and those with a name that starts with ``_`` or ``.`` on their
+    path. Of the latter, markers and checksums are no deliveries, so only CSV files count.
+    """
+    unread = []
+    for file in Folder(spark, path).files():
+        is_hidden = any(name[0] == "." or name[0] == "_" and "=" not in name for name in file.names)
+        if file.uri.lower().endswith(".csv") if is_hidden else not file.size:
+            unread.append({"file_name": file.uri, "is_hidden": is_hidden})
+    return report_rows(spark, unread, "file_name string, is_hidden boolean").selectExpr(
+        "file_name", "0L AS split_start", "0L AS id", "'' AS line", "is_hidden"
+    )
+
+
 def parse_folder(spark: SparkSession, path: str, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
     """Parse the CSV files at ``path``, which get ``file_id`` in the order of their names.
 
-    A large file is read in splits by many tasks. One row per split is enough to find where its
-    line numbers start and what its header is, so the lines themselves need no shuffle. A file of
-    empty lines gives one row, whose line is null; Spark does not list files of zero bytes.
+    Every file leaves a trace: one that has no text or is hidden gives a row whose line is null.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    # The ids count up within a split, but only storing them makes every later read agree on them.
-    lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS id",
-            f"{_without_return('value')} AS line",
-        ),
-        "csv-lines",
+    return _parse_splits(_read_lines(spark, [path]).union(_unread_files(spark, path)), csv_format)
+
+
+def parse_files(
+    spark: SparkSession, paths: Sequence[str], csv_format: CsvFormat = PLAIN_CSV
+) -> DataFrame:
+    """Parse just these files. Their ``file_id`` is a hash of their name, the same in every call."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return _with_hashed_ids(_parse_splits(_read_lines(spark, literal_paths), csv_format))
+
+
+def parse_unread_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows, with hashed ids, of the empty and hidden files that no stream reports at ``path``."""
+    files = _unread_files(spark, path).selectExpr(
+        "0L AS file_id",
+        "file_name",
+        "is_hidden",
+        *(f"string(NULL) AS {name}" for name in ("line", "header")),
+        *(f"bigint(NULL) AS {name}" for name in ("line_no", "header_line_no")),
     )
+    return _with_hashed_ids(_parse_lines(_with_layout(files, PLAIN_CSV), PLAIN_CSV))
+
+
+def _with_hashed_ids(parsed: DataFrame) -> DataFrame:
+    return with_formulas(parsed, {"file_id": "xxhash64(file_name)"})
+
+
+def _parse_splits(text: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """Parse lines that many tasks read from the splits of their files.
+
+    One row per split is enough to find where its line numbers start and what its header is, so the
+    lines themselves need no shuffle.
+    """
+    # The ids count up within a split, but only storing them makes every later read agree on them.
+    lines = materialize(text, "csv-lines")
     splits = materialize(_with_layout(_describe_splits(lines), csv_format), "csv-splits")
     numbered = {
         "line_no": "nvl2(header_line_no, id + shift, NULL)",
@@ -215,6 +268,16 @@ def parse_source(
     return parse_contents(source, csv_format)
 
 
+def write_lines(parsed: DataFrame, path: str) -> DataFrame:
+    """Parse the lines once into a table that is partitioned by status, and return a scan of it.
+
+    Only the lines that are not accepted keep their text.
+    """
+    lines = with_formulas(parsed, {"line": f"if(status = '{ACCEPTED}', NULL, line)"})
+    write_parquet(lines, path, partition_by="status")
+    return parsed.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows, repeats included, keyed by file and line."""
     return parsed.where(f"status = '{ACCEPTED}'").drop(*_LINE_DETAILS)

@@ -1,11 +1,20 @@
 """Folder lookups on whatever file system Spark itself would use for a path."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's address, the names that lead to it from a folder, and its size in bytes."""
+
+    uri: str
+    names: list[str]
+    size: int
+
+
 class Folder:
     """A path on local disk, HDFS or an object store."""
 
@@ -14,6 +23,7 @@ class Folder:
         self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._parse(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -38,9 +48,21 @@ class Folder:
         summary = self._files.getContentSummary(self._location)
         return summary.getFileCount(), summary.getLength()
 
+    def files(self) -> Iterator[File]:
+        """Every file at or below this path, also those that Spark's readers pass over."""
+        for root in self._files.globStatus(self._location) or []:
+            depth = root.getPath().depth() - root.isFile()
+            listing = self._files.listFiles(root.getPath(), True)
+            while listing.hasNext():
+                status = listing.next()
+                path = self._parse(status.getPath().toString())
+                uri = path.toUri().toString()
+                yield File(uri, uri.split("/")[depth - path.depth() :], status.getLen())
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
-        self._files.mkdirs(self._location)
+        if not self.exists():
+            self._is_own = self._files.mkdirs(self._location)
 
     def create_until_exit(self) -> None:
         """Make a new folder that is removed when the application ends."""
@@ -49,6 +71,12 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._location)
 
+    def remove_if_own(self) -> None:
+        """Remove the folder if this very object made it, and otherwise leave it alone."""
+        if self._is_own:
+            self._files.delete(self._location, True)
+            self._is_own = False
+
     def move_to(self, path: str) -> None:
         """Rename the folder, so that all its files appear at ``path`` together."""
         if not self._files.rename(self._location, self._parse(path)):

@@ -10,6 +10,9 @@ more than the delivery. So an upsert writes only its own rows, into a numbered f
 A read picks one row per key with a join and a window. A folder counts only once Spark has marked
 it complete, and writing a version again replaces just that folder, so a job can be stopped at any
 point and rerun. Every so often the changes are folded into a new snapshot.
+
+A writer removes the folders that it made itself once they are two snapshots old, so a long-running
+stream keeps two copies of its table at most, and a reader has a whole cycle in which to finish.
 """
 
 import re
@@ -60,6 +63,7 @@ class KeyedTable:
         self._lowest = list(lowest)
         self._clustered = clustered
         self._schema = None
+        self._written: dict[str, Folder] = {}
 
     def latest_version(self) -> int | None:
         """The last version that was written in full, or None for a table without any."""
@@ -127,9 +131,12 @@ class KeyedTable:
         if len(folders) > 1:
             snapshot = folders[-1].replace("changes", "snapshot")
             self._write(self.read_with_versions(version), snapshot)
+            names = [name for _, name in self._complete_folders()]
+            for name in self._written.keys() & names[: names.index(folders[0])]:
+                self._written.pop(name).remove_if_own()
 
     def superseded_paths(self) -> list[str]:
-        """The folders that the latest snapshot replaces. Retiring them is up to the owner."""
+        """The folders that the latest snapshot replaces. Those of earlier runs are never removed."""
         live = self._live_folders(None)
         return [f"{self.path}/{name}" for _, name in self._complete_folders() if name not in live]
 
@@ -163,7 +170,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, name: str) -> None:
         if self._clustered and name.startswith("snapshot"):
             rows = partition_for_work(rows, self._keys[0]).sortWithinPartitions(*self._keys)
-        write_parquet(rows, f"{self.path}/{name}", {_MARK_COMPLETE: "true"})
+        folder = self._written.setdefault(name, Folder(self._spark, f"{self.path}/{name}"))
+        folder.create()
+        write_parquet(rows, folder.path, {_MARK_COMPLETE: "true"})
         self._schema = rows.schema
 
 

@@ -24,13 +24,18 @@ def _writer(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
     log.info("Wrote %s in %.1f s", path, time.monotonic() - start)
 
 
-def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    options: Mapping[str, str] | None = None,
+    partition_by: str | None = None,
+) -> None:
     """Write a Parquet table, building no dictionaries for doubles, which hardly repeat."""
     repetitive = [name for name, kind in rows.dtypes if kind != "double"]
     dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
     settings = {"parquet.enable.dictionary": "false", **dictionaries, **(options or {})}
     with _writer(rows, path) as writer:
-        writer.options(**settings).parquet(path)
+        writer.options(**settings).parquet(path, partitionBy=partition_by)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,21 +1,32 @@
-"""The feature store on disk."""
+"""The feature store on disk::
+
+store/year=2024/    the rows of one year
+store/_latest/      each asset's latest row once more, which a read of the store passes over
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.schema import ASSET, BAR_KEY, DATE, LABEL, STORE_COLUMNS, require_columns
+from swellcast.functions.formulas import quoted
+from swellcast.operators.features import latest_stored_rows
+from swellcast.schema import ASSET, BAR_KEY, DATE, LABEL, STORE_COLUMNS, YEAR, require_columns
 from swellcast.sources.folders import Folder
 from swellcast.sources.keyed_table import KeyedTable
-from swellcast.sources.outputs import write_table
+from swellcast.sources.outputs import write_parquet
+
+_LATEST = "_latest"
 
 
 def write_store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the store at ``path`` and return it as read back.
 
-    Each file holds the assets that one task worked on, which takes no further shuffle. Its rows
-    are in date order, so a split or fold skips the row groups of other periods.
+    Each task writes its own assets into a file per year, which takes no further shuffle. A split or
+    fold then opens only the years that it needs.
     """
     require_columns(rows, STORE_COLUMNS, "feature store")
-    return write_table(rows.sortWithinPartitions(DATE, ASSET), path)
+    write_parquet(rows.sortWithinPartitions(YEAR, DATE, ASSET), path, partition_by=YEAR)
+    store = _scan_like(rows, path)
+    write_parquet(latest_stored_rows(store, 1), f"{path}/{_LATEST}")
+    return store
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -23,9 +34,27 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"No feature store at {path}; build it first.")
     maintained = KeyedTable(spark, path, BAR_KEY)
-    if maintained.latest_version() is None:
-        return spark.read.parquet(path)
-    return maintained.read().where(f"{LABEL} IS NOT NULL")
+    if maintained.latest_version() is not None:
+        return maintained.read().where(f"{LABEL} IS NOT NULL")
+    latest = _stored_latest(spark, path)
+    return spark.read.parquet(path) if latest is None else _scan_like(latest, path)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Each asset's latest row. Only a store that has no table of them is scanned for them."""
+    latest = _stored_latest(spark, path)
+    return latest_stored_rows(read_store(spark, path), 1) if latest is None else latest
+
+
+def _stored_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    folder = Folder(spark, f"{path}/{_LATEST}")
+    return spark.read.parquet(f"{folder.path}/*.parquet") if folder.exists() else None
+
+
+def _scan_like(rows: DataFrame, path: str) -> DataFrame:
+    """The store with the columns of ``rows``; by itself, Spark would put the year last."""
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.selectExpr(*map(quoted, rows.columns))
 
 
 def describe_store(store: DataFrame) -> DataFrame:

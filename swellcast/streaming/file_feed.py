@@ -1,40 +1,64 @@
 """Load CSV exports as they arrive."""
 
-import functools
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql import DataFrame
-
-from swellcast.runtime import cached, concurrently
-from swellcast.sources.csv_files import accepted_rows, file_ledger, parse_contents, rejected_lines
-from swellcast.sources.outputs import write_table
+from swellcast.sources import csv_files
+from swellcast.sources.csv_files import PLAIN_CSV, CsvFormat
+from swellcast.sources.feeds import BATCH_FILES, file_feed
+from swellcast.sources.outputs import write_parquet
 from swellcast.streaming.job import StreamJob
 
 
 class CsvArrivals(StreamJob):
-    """Appends each arriving file to the Parquet tables ``rows``, ``quarantine`` and ``ledger``.
+    """Appends each arriving file to the Parquet tables ``lines`` and ``ledger``.
 
-    The stream has one row per file: ``file_id``, ``file_name`` and ``content``. The tables are
-    partitioned by ``batch``.
+    The stream has one row per file: ``file_id``, ``file_name`` and ``content``. Both tables are
+    partitioned by ``batch``, and the lines also by ``status``: accepted, or why they are not.
     """
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_contents(stream)
+    def __init__(self, spark: SparkSession, folder: str, csv_format: CsvFormat = PLAIN_CSV) -> None:
+        super().__init__(spark, folder)
+        self.csv_format = csv_format
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        def append(rows: DataFrame, table: str) -> None:
-            write_table(rows, f"{self.folder}/{table}/batch={version}")
-
-        with cached(batch) as parsed:
-            concurrently(
-                self.spark,
-                [
-                    functools.partial(append, accepted_rows(parsed), "rows"),
-                    functools.partial(append, rejected_lines(parsed), "quarantine"),
-                ],
-            )
-            # The ledger comes last, so that it never lists a file whose rows are not there.
-            append(file_ledger(parsed), "ledger")
+        self._append(csv_files.parse_contents(batch, self.csv_format), version)
+
+    def lines(self) -> DataFrame:
+        """All parsed lines so far."""
+        return self.spark.read.parquet(f"{self.folder}/lines", mergeSchema=True).drop("batch")
 
     def result(self) -> DataFrame:
         """The ledger: one row per file."""
         return self.spark.read.parquet(f"{self.folder}/ledger").drop("batch")
+
+    def _append(self, parsed: DataFrame, version: int) -> None:
+        lines = csv_files.write_lines(parsed, f"{self.folder}/lines/batch={version}")
+        # The ledger comes last, so that it never lists a file whose rows are not there.
+        write_parquet(csv_files.file_ledger(lines), f"{self.folder}/ledger/batch={version}")
+
+
+class CsvInbox(CsvArrivals):
+    """:class:`CsvArrivals` for the files of a folder, each read in splits by many tasks.
+
+    Batch 0 is kept equal to the empty and hidden files in the folder, which no stream reports.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, inbox: str, csv_format: CsvFormat = PLAIN_CSV
+    ) -> None:
+        super().__init__(spark, folder, csv_format)
+        self.inbox = inbox
+
+    def follow(self, interval: str | None = None, batch_files: int = BATCH_FILES) -> StreamingQuery:
+        """:meth:`start` on the inbox, with at most ``batch_files`` files in a batch."""
+        self._note_unread_files()
+        return self.start(file_feed(self.spark, self.inbox, batch_files), interval)
+
+    def write_batch(self, batch: DataFrame, version: int) -> None:
+        if paths := [path for (path,) in batch.collect()]:
+            self._append(csv_files.parse_files(self.spark, paths, self.csv_format), version)
+        self._note_unread_files()
+
+    def _note_unread_files(self) -> None:
+        self._append(csv_files.parse_unread_files(self.spark, self.inbox), 0)

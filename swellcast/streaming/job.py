@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from swellcast.runtime import scratch_scope
+
 # Remembering every id ever seen takes state that must live on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,11 +67,15 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_id: self.write_batch(batch, batch_id + 1))
+            .foreachBatch(self._run_batch)
         )
         with _defaults(stream.sparkSession, STATE_SETTINGS):
             return writer.start()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, batch_id + 1)
+
 
 class HistoryJob(StreamJob):
     """A job on the feed of bars that starts from the history which the feed continues."""

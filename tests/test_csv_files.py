@@ -2,6 +2,7 @@
 
 import pytest
 
+from swellcast.plans.ingest import ingest_csv
 from swellcast.schema import BAR_COLUMNS
 from swellcast.sources import csv_files, tables
 from tests.builders import csv_text, day, quote, table
@@ -56,12 +57,35 @@ def test_a_folder_read_in_many_splits_gives_the_rows_of_its_contents(spark, tmp_
     assert_same_rows(from_folder.drop("file_name").toArrow(), expected.toArrow())
 
 
-def test_a_file_of_empty_lines_in_a_folder_is_set_aside(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("\n\n")
-    (tmp_path / "b.csv").write_text(csv_text([quote("A", 0, 1)]))
-    parsed = csv_files.parse_folder(spark, str(tmp_path))
-    statuses = sorted(parsed.select("file_id", "status").collect())
-    assert statuses == [(0, "empty_file"), (1, "accepted"), (1, "header")]
+def test_every_csv_file_of_a_folder_is_loaded_or_set_aside(spark, tmp_path):
+    good, inbox = csv_text([quote("A", 0, 1)]), tmp_path / "in box"
+    (inbox / ".partial").mkdir(parents=True)
+    contents = {"a.csv": "\n\n", "b.csv": good, "c.csv": "", "_d.csv": good, ".partial/e.csv": good}
+    for name, content in {**contents, "_SUCCESS": ""}.items():
+        (inbox / name).write_text(content)
+    assert ingest_csv(spark, str(inbox), str(tmp_path)).count() == 1
+    lines = spark.read.parquet(f"{tmp_path}/lines").orderBy("file_id", "line_no").collect()
+    assert [(line.file_id, line.file_name.split("/")[-1], line.status) for line in lines] == [
+        (0, "e.csv", "hidden_file"),
+        (1, "_d.csv", "hidden_file"),
+        (2, "a.csv", "empty_file"),
+        (3, "b.csv", "header"),
+        (3, "b.csv", "accepted"),
+        (4, "c.csv", "empty_file"),
+    ]
+
+
+def test_ingestion_reads_each_delivery_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = table(spark, tables.FILE_SCHEMA, [(0, "a.csv", AWKWARD_FILE)])
+    rows = ingest_csv(spark, files.mapInArrow(counted, files.schema), str(tmp_path))
+    assert (rows.count(), reads.value) == (2, 1)
 
 
 def test_other_dates_and_extra_columns_are_read_on_request(spark):

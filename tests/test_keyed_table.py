@@ -46,7 +46,7 @@ def test_a_half_written_version_does_not_count(spark, tmp_path):
     assert keyed.read().collect() == [("a", 1)]
 
 
-def test_changes_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_path, monkeypatch):
+def test_changes_are_folded_into_a_snapshot_and_the_last_one_stays(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MOST_CHANGES", 1)
     keyed = _filled(spark, tmp_path, {"a": 1, "b": 1}, {"b": 2}, {"c": 3})
     assert dict(keyed.read().collect()) == {"a": 1, "b": 2, "c": 3}
@@ -54,6 +54,17 @@ def test_changes_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_pa
     assert dict(keyed.read(0).collect()) == {"a": 1, "b": 1}
 
 
+def test_a_writer_retires_its_own_old_folders_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_CHANGES", 1)
+    _filled(spark, tmp_path, {"a": 0})
+    restarted = KeyedTable(spark, str(tmp_path), ["key"])
+    for version in range(1, 6):
+        restarted.upsert(_rows(spark, {"b": version}), version)
+    assert dict(restarted.read().collect()) == {"a": 0, "b": 5}
+    kept = {"snapshot-0", "snapshot-3", "changes-4", "snapshot-4", "changes-5"}
+    assert {folder.name for folder in tmp_path.iterdir()} == kept
+
+
 @pytest.mark.parametrize(("pushed_keys", "pushed"), [(2, True), (1, False)])
 def test_few_keys_are_named_to_the_scan(spark, tmp_path, monkeypatch, capsys, pushed_keys, pushed):
     monkeypatch.setattr(keyed_table, "PUSHED_KEYS", pushed_keys)

@@ -8,7 +8,10 @@ import pytest
 from swellcast import runtime
 from swellcast.operators.features import store_rows
 from swellcast.queries import dashboard, indicators, inputs
+from swellcast.schema import STORE_COLUMNS
 from swellcast.sources import csv_files
+from swellcast.sources.folders import Folder
+from swellcast.sources.store import read_latest
 from tests.builders import csv_text, quote
 from tests.settings import configured
 
@@ -61,6 +64,25 @@ def test_a_split_is_a_filter_that_reaches_the_scan(split, explain):
     plan = explain(split.test)
     assert re.search(r"PushedFilters: .*\(date,", plan)
     assert "Exchange" not in _operators(plan)
+    for side in (split.train, split.test):
+        assert re.search(r"PartitionFilters: .*year#\d+ [<>]", explain(side))
+
+
+def test_the_partitioned_store_reads_back_with_its_columns_in_order(store):
+    assert store.columns == STORE_COLUMNS and dict(store.dtypes)["year"] == "int"
+    assert all("/year=" in file for file in store.inputFiles())
+
+
+def test_the_latest_rows_are_read_without_the_rest_of_the_store(spark, store_path, store):
+    latest = read_latest(spark, store_path)
+    assert not set(latest.inputFiles()) & set(store.inputFiles())
+    assert latest.count() == store.select("crypto_name").distinct().count()
+
+
+def test_unviewed_assets_are_dropped_before_any_window_or_aggregate(spark, tiny_dir, explain):
+    operators = " ".join(_operators(explain(dashboard.asset_history(spark, tiny_dir))))
+    assert operators.index("SortMergeJoin") < operators.index("Window")
+    assert explain(dashboard.asset_history(spark, tiny_dir), "simple").count("LeftSemi") == 2
 
 
 def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, tiny_dir, model, store, explain):
@@ -84,3 +106,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scratch_scope_takes_its_tables_with_it(spark):
+    lasting = runtime.materialize(spark.range(3), "numbers")
+    with runtime.scratch_scope(spark):
+        (passing,) = runtime.concurrently(spark, [lambda: runtime.materialize(lasting, "copy")])
+    assert not any(Folder(spark, file).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3
