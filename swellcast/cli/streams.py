@@ -3,14 +3,19 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from swellcast.cli.arguments import Command
 from swellcast.models.boosting import HISTOGRAM_TREES
-from swellcast.sources.feeds import csv_feed, parquet_feed
+from swellcast.plans.quote_history import extra_inputs
+from swellcast.schema import require_columns
+from swellcast.sources.csv_files import CsvFormat
+from swellcast.sources.feeds import parquet_feed
+from swellcast.sources.folders import Folder
 from swellcast.sources.store import read_store
 from swellcast.sources.tables import FORECAST_SCHEMA, UPDATE_SCHEMA
 from swellcast.streaming import bar_feed, forecast_feed
-from swellcast.streaming.file_feed import CsvArrivals
+from swellcast.streaming.file_feed import CsvInbox
 from swellcast.streaming.job import HistoryJob, StreamJob
 from swellcast.streaming.retraining import DriftRetraining
 
@@ -23,9 +28,17 @@ def _follow(job: StreamJob, stream: DataFrame, options: Namespace) -> DataFrame:
 
 
 def _follow_bars(job: StreamJob, options: Namespace) -> DataFrame:
+    """The feed has the history's extra inputs, which a declared schema alone would not ensure."""
+    schema = StructType.fromDDL(UPDATE_SCHEMA)
     if isinstance(job, HistoryJob):
-        job.load_history(job.spark.read.parquet(options.history))
-    return _follow(job, parquet_feed(job.spark, options.inbox, UPDATE_SCHEMA), options)
+        history = job.spark.read.parquet(options.history)
+        extras = extra_inputs(history)
+        if extras and any(Folder(job.spark, options.inbox).size()):
+            delivered = job.spark.read.parquet(options.inbox, recursiveFileLookup=True)
+            require_columns(delivered, extras, "feed of bars")
+        schema = StructType([*schema, *(history.schema[name] for name in extras)])
+        job.load_history(history)
+    return _follow(job, parquet_feed(job.spark, options.inbox, schema), options)
 
 
 def _follow_forecasts(job: StreamJob, options: Namespace) -> DataFrame:
@@ -34,7 +47,10 @@ def _follow_forecasts(job: StreamJob, options: Namespace) -> DataFrame:
 
 def _csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load CSV files as they arrive and keep a ledger of what each held."""
-    return _follow(CsvArrivals(spark, options.folder), csv_feed(spark, options.inbox), options)
+    csv_format = CsvFormat(options.date_format, tuple(options.extra_column))
+    job = CsvInbox(spark, options.folder, options.inbox, csv_format)
+    job.follow(options.interval).awaitTermination()
+    return job.result()
 
 
 def _bars(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -57,6 +73,11 @@ def _scores(spark: SparkSession, options: Namespace) -> DataFrame:
     return _follow_bars(bar_feed.LiveScores(spark, options.folder, options.model), options)
 
 
+def _store(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the feature store and a saved model's score of every bar current as bars arrive."""
+    return _follow_bars(bar_feed.ScoredStore(spark, options.folder, options.model), options)
+
+
 def _retraining(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a store and a model current, retraining when inputs or errors drift."""
     params = HISTOGRAM_TREES.limited_to(options.max_rounds)
@@ -81,11 +102,12 @@ def _errors(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 COMMANDS: dict[str, Command] = {
-    "stream-csv": (_csv, _FEED),
+    "stream-csv": (_csv, [*_FEED, "--date-format", "--extra-column"]),
     "stream-bars": (_bars, ["history", *_FEED]),
     "stream-indicators": (_indicators, ["history", *_FEED]),
     "stream-labels": (_labels, ["history", *_FEED]),
     "stream-scores": (_scores, ["history", "model", *_FEED]),
+    "stream-store": (_store, ["history", "model", *_FEED]),
     "stream-retraining": (_retraining, ["history", *_FEED, "--max-rounds"]),
     "stream-health": (_health, _FEED),
     "stream-risk-board": (_risk_board, [*_FEED, "--threshold"]),

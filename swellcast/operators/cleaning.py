@@ -56,17 +56,20 @@ def dated(typed: DataFrame) -> DataFrame:
     return typed.where(f"{DATE} IS NOT NULL")
 
 
-def first_quotes(typed: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+def first_quotes(
+    typed: DataFrame, order: Sequence[str] = ("row_id",), per: Sequence[str] = ()
+) -> DataFrame:
     """The first row by ``order`` per stripped name and date; undated rows count as one date.
 
     This is an aggregation rather than a window, so the many quotes of a busy asset collapse
-    before the shuffle. Rows that tie on ``order`` must be copies of each other.
+    before the shuffle. Rows that tie on ``order`` must be copies of each other. Further columns
+    in ``per`` get a first row for each of their values.
     """
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    kept = [quoted(name) for name in typed.columns if name not in BAR_KEY]
+    kept = [quoted(name) for name in typed.columns if name not in (*BAR_KEY, *per)]
     return (
         strip_names(named(typed))
-        .groupBy(*BAR_KEY)
+        .groupBy(*BAR_KEY, *per)
         .agg(*(F.expr(f"min_by({name}, {rank}) AS {name}") for name in kept))
     )
 

@@ -30,10 +30,14 @@ def standing_forecasts(
     return _newest(log, [*per, *BAR_KEY], RECENCY, columns)
 
 
+def newest_forecasts(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, ``columns`` of the standing forecast for the latest date, even if it has no score."""
+    return _newest(log, keys, [DATE, *RECENCY], columns)
+
+
 def latest_forecasts(log: DataFrame) -> DataFrame:
-    """Each asset's standing forecast for its latest date, even if that has no score."""
-    columns = [DATE, "model_name", "close", "market_cap", SCORE]
-    return _newest(log, [ASSET], [DATE, *RECENCY], columns)
+    """Each asset's newest forecast."""
+    return newest_forecasts(log, [ASSET], [DATE, "model_name", "close", "market_cap", SCORE])
 
 
 def score_pairs(log: DataFrame, outcomes: DataFrame, per: Sequence[str] = ()) -> DataFrame:

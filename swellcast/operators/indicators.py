@@ -14,7 +14,13 @@ from swellcast.functions.dates import calendar_fields, day_number
 from swellcast.functions.formulas import aliased, double, merged, quoted, with_finite, with_formulas
 from swellcast.operators.rolling import Rolling
 from swellcast.operators.series import IN_ORDER, trailing
-from swellcast.operators.smoothing import BAR_NUMBER, DecayingSum, with_block_sums
+from swellcast.operators.smoothing import (
+    BAR_NUMBER,
+    CARRIED_BAR_NUMBER,
+    CARRY,
+    DecayingSum,
+    with_block_sums,
+)
 from swellcast.schema import DATE, LABEL, LABEL_HORIZON, ROLLING_LENGTHS
 
 # Small constants that keep logarithms and divisors away from zero.
@@ -55,12 +61,16 @@ def with_indicators(bars: DataFrame, *families: Family, tail: str | None = None)
 
     ``tail`` is a condition that holds from some bar to the end of each series. Only those bars
     are returned, with the same values, and the moving windows skip the history before them.
+    Series with a ``CARRY`` continue from it; that column is not returned.
     """
     inputs = merged(family.inputs for family in families)
     sums = [each for family in families for each in family.sums]
     steps = [[family.frames] for family in families]
     steps += [window.steps() for family in families for window in family.windows]
     columns = merged(family.columns for family in families)
+    if CARRY in bars.columns:
+        inputs |= CARRIED_BAR_NUMBER
+        sums = [each.continued() for each in sums]
 
     rows = with_formulas(bars, {**inputs, "_wanted": tail or "true"})
     if sums:
@@ -69,7 +79,7 @@ def with_indicators(bars: DataFrame, *families: Family, tail: str | None = None)
         needed = {"_needed": f"lead(_wanted, {LOOKBACK_BARS}, true) {IN_ORDER}"}
         rows = with_formulas(rows, needed).where("_needed")
     rows = with_formulas(rows, *map(merged, zip_longest(*steps, fillvalue={}))).where("_wanted")
-    kept = [quoted(name) for name in bars.columns if name not in columns]
+    kept = [quoted(name) for name in bars.columns if name not in (*columns, CARRY)]
     return with_finite(rows.selectExpr(*kept, *aliased(columns)), columns)
 
 
@@ -243,3 +253,13 @@ INPUT_FAMILIES = (
     LIQUIDITY,
     CALENDAR,
 )
+
+_CARRIED_SUMS = [each for family in INPUT_FAMILIES for each in family.sums]
+_CARRIED_VALUES = aliased({each.name: each.value for each in _CARRIED_SUMS})
+
+# All that the model inputs of later bars need to know of the time before a bar's own windows.
+CARRIED_STATE = Family(
+    inputs=merged(family.inputs for family in INPUT_FAMILIES if family.sums),
+    sums=_CARRIED_SUMS,
+    columns={CARRY: f"struct(_bar, {', '.join(_CARRIED_VALUES)})"},
+)

@@ -47,6 +47,14 @@ def horizon_labels(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataF
     )
 
 
+def newly_labelled(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``rows`` whose label is new, corrected or withdrawn, compared with ``earlier`` rows."""
+    before = earlier.selectExpr(*BAR_KEY, f"{LABEL} AS _before")
+    close_by = f"abs({LABEL} - _before) <= {double(LABEL_TOLERANCE)}"
+    unchanged = f"coalesce({close_by}, {LABEL} <=> _before)"
+    return rows.join(before, BAR_KEY, "left").where(f"NOT {unchanged}").drop("_before")
+
+
 def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
     """The ``published`` labels that have another value in ``current``, or none any more.
 

@@ -7,16 +7,21 @@ the earlier blocks are folded back in. Nothing is cut off: every bar sees its wh
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from swellcast.functions.formulas import double, with_formulas
-from swellcast.operators.series import EARLIER, IN_ORDER
+from swellcast.operators.series import EARLIER, IN_ORDER, SO_FAR
 from swellcast.schema import ASSET
 
 BAR_NUMBER = {"_bar": f"row_number() {IN_ORDER} - 1"}
 
+# A series may start in the middle of an asset's history. Its first bar then has, in this column,
+# its own number and the value of every sum, so the bars before it are not needed.
+CARRY = "_carry"
+CARRIED_BAR_NUMBER = {"_bar": f"{BAR_NUMBER['_bar']} + coalesce(first({CARRY}._bar) {SO_FAR}, 0)"}
+
 BLOCK_BARS = 512
 
 # Over one block, a faster decay would use up so much of a double's range that values overflow.
@@ -41,6 +46,10 @@ class DecayingSum:
         carry = f"(past, block) -> past * {double(self.decay**BLOCK_BARS)} + block.{self.name}"
         return f"({self.name} + {self.name}_weight * aggregate(_earlier_blocks, 0D, {carry}))"
 
+    def continued(self) -> "DecayingSum":
+        """The same sum, started from the carried value where a bar has one."""
+        return replace(self, term=f"coalesce({CARRY}.{self.name}, {self.term})")
+
 
 def with_block_sums(bars: DataFrame, sums: Sequence[DecayingSum]) -> DataFrame:
     """Add each sum within the bar's block, and the totals of earlier blocks, to numbered bars."""

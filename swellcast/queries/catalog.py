@@ -29,5 +29,5 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.operators import feature_statistics, splits
+from swellcast.operators import feature_statistics, hindsight, splits
+from swellcast.operators.cleaning import type_bars
 from swellcast.operators.features import numeric_features, store_rows
 from swellcast.operators.quantiles import approximate_percentiles
 from swellcast.queries import inputs
+from swellcast.runtime import scratch_path
 from swellcast.schema import BAR_KEY, LABEL
+from swellcast.sources import tables
+from swellcast.sources.outputs import write_table
 
 
 def _store_split(spark: SparkSession, data_dir: str) -> tuple[splits.Split, list[str]]:
@@ -25,6 +29,18 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.describe_folds(splits.expanding_folds(split.train))
 
 
+def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each store row's inputs and label became known, and if that is in the test period."""
+    return hindsight.lookahead_audit(inputs.typed(spark, data_dir))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's model inputs as they stood on each day of the feed, and the label that followed."""
+    feed = type_bars(tables.bar_updates(spark, data_dir))
+    rows = hindsight.point_in_time_features(inputs.typed(spark, data_dir), feed)
+    return write_table(rows, scratch_path(spark, "point-in-time"))
+
+
 def one_hot_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store row's indicator slot, from a vocabulary of the training rows' assets."""
     split = splits.chronological_split(inputs.stored_labels(spark, data_dir).select(*BAR_KEY))

@@ -1,23 +1,25 @@
 """Fit, tune, explain and serve models on all of a data folder's history.
 
-These queries use every row but a small budget of trees, draws and folds, which they report. The
-jobs in ``plans`` default to the full budget.
+Every query uses every row and takes a ``budget``. The default validates on all five folds and lets
+later rows choose the number of trees up to its limit; ``FULL_BUDGET`` lifts the limits.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swellcast.functions.formulas import with_formulas
 from swellcast.models import boosting, garch, search, validation
-from swellcast.models.boosting import CLASSIFICATION, REGRESSION, Model, TreeParams, fit_model
+from swellcast.models.boosting import CLASSIFICATION, REGRESSION, Model, TreeParams
 from swellcast.models.intervals import RangeModel
-from swellcast.models.search import QUICK_BUDGET
+from swellcast.models.search import FULL_BUDGET, STANDARD_BUDGET, Budget
 from swellcast.models.term_structure import term_structure
+from swellcast.models.validation import fit_validated
 from swellcast.operators.features import bar_features
 from swellcast.operators.indicators import FORWARD_LABEL, with_indicators
 from swellcast.operators.labels import class_threshold, labelled, with_class
 from swellcast.operators.metrics import cutoff_curve
 from swellcast.operators.splits import Split, chronological_split
 from swellcast.plans import full_run, serving, training
+from swellcast.plans.model_releases import ModelReleases
 from swellcast.queries import inputs
 from swellcast.runtime import materialize, scratch_path
 from swellcast.schema import BAR_KEY, CLASS, LABEL, SCORE
@@ -25,13 +27,16 @@ from swellcast.sources import tables
 from swellcast.sources.outputs import report_rows
 from swellcast.sources.store import read_store
 
-QUICK_TREES = boosting.HISTOGRAM_TREES.limited_to(QUICK_BUDGET.max_rounds)
-
 _SEARCH_COLUMNS = """
     train_rows bigint, draws int, folds int, max_rounds int, candidate_scores array<double>
 """
 
 
+def plain_trees(budget: Budget) -> TreeParams:
+    """The settings of the regressor that is not tuned, within a budget."""
+    return boosting.HISTOGRAM_TREES.limited_to(budget.max_rounds)
+
+
 def _split(spark: SparkSession, data_dir: str) -> Split:
     return chronological_split(inputs.store(spark, data_dir))
 
@@ -41,48 +46,65 @@ def _classed_split(spark: SparkSession, data_dir: str) -> Split:
     return chronological_split(with_class(store, class_threshold(store)))
 
 
-def _hold_out_predictions(split: Split, params: TreeParams) -> DataFrame:
-    model = fit_model(split.train, REGRESSION, params.limited_to(QUICK_BUDGET.max_rounds))
+def _hold_out_predictions(split: Split, params: TreeParams, budget: Budget) -> DataFrame:
+    model = fit_validated(split.train, REGRESSION, params.limited_to(budget.max_rounds))
     return model.predict(split.test).selectExpr(*BAR_KEY, LABEL, SCORE, f"{model.rounds} AS rounds")
 
 
-def saved_regressor(store: DataFrame) -> str:
-    """Fit a quick regressor on the store's training rows, save it and return its path."""
+def saved_regressor(store: DataFrame, budget: Budget) -> str:
+    """Fit the plain regressor on the store's training rows, save it and return its path."""
     path = scratch_path(store.sparkSession, "model")
-    fit_model(chronological_split(store).train, REGRESSION, QUICK_TREES).save(path)
+    fit_validated(chronological_split(store).train, REGRESSION, plain_trees(budget)).save(path)
     return path
 
 
-def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def _store_and_saved_model(
+    spark: SparkSession, data_dir: str, budget: Budget
+) -> tuple[DataFrame, Model]:
+    store = inputs.store(spark, data_dir)
+    return store, Model.load(spark, saved_regressor(store, budget))
+
+
+def boosted_regression(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Hold-out predictions of next week's volatility by boosted trees."""
-    return _hold_out_predictions(_split(spark, data_dir), boosting.HISTOGRAM_TREES)
+    return _hold_out_predictions(_split(spark, data_dir), boosting.HISTOGRAM_TREES, budget)
 
 
-def subsampled_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def subsampled_boosted_regression(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Hold-out predictions by shallower trees, each fitted on a random 80% of the rows."""
-    return _hold_out_predictions(_split(spark, data_dir), boosting.SUBSAMPLED_TREES)
+    return _hold_out_predictions(_split(spark, data_dir), boosting.SUBSAMPLED_TREES, budget)
 
 
-def boosted_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_classification(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Hold-out calls of high-volatility weeks, with their probabilities."""
     split = _classed_split(spark, data_dir)
-    params = boosting.CLASSIFIER_TREES.limited_to(QUICK_BUDGET.max_rounds)
-    model = fit_model(split.train, CLASSIFICATION, params)
+    params = boosting.CLASSIFIER_TREES.limited_to(budget.max_rounds)
+    model = fit_validated(split.train, CLASSIFICATION, params)
     return model.predict(split.test).selectExpr(
         *BAR_KEY, CLASS, *CLASSIFICATION.outputs, f"{model.rounds} AS rounds"
     )
 
 
-def classifier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_cutoffs(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """The classifier's false alarms against its misses at twenty cutoffs, and its calibration."""
     return cutoff_curve(boosted_classification(spark, data_dir))
 
 
-def tune_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_regression(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Each regression family's cross-validated candidates, its best one, and the winner."""
     split = _split(spark, data_dir)
     found = search.random_search(
-        split.train, search.NEG_RMSE, search.REGRESSION_FAMILIES, QUICK_BUDGET
+        split.train, search.NEG_RMSE, search.REGRESSION_FAMILIES, budget
     )
     families = [
         {
@@ -100,11 +122,13 @@ def tune_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(spark, families, f"family string, {_SEARCH_COLUMNS}, {outcome}")
 
 
-def tune_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_classification(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """The classifier's cross-validated candidates and the best of them."""
     split = _classed_split(spark, data_dir)
     family = search.random_search(
-        split.train, search.BALANCED_ACCURACY, [search.CLASSIFIER_FAMILY], QUICK_BUDGET
+        split.train, search.BALANCED_ACCURACY, [search.CLASSIFIER_FAMILY], budget
     ).winner
     figures = {
         "train_rows": split.train_rows,
@@ -117,10 +141,28 @@ def tune_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(spark, [figures], f"{_SEARCH_COLUMNS}, {outcome}")
 
 
-def train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def resumable_search(
+    spark: SparkSession, data_dir: str, budget: Budget = Budget(draws=20)
+) -> DataFrame:
+    """Twenty candidates on five folds, each boosted until it stalls; a row for each of the fits."""
+    store_path, output = inputs.store_path(spark, data_dir), scratch_path(spark, "search")
+    return training.search_histogram_trees(spark, store_path, output, budget)
+
+
+def scheduled_retraining(
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
+) -> DataFrame:
+    """A regressor for the history and one after each month of the feed, served if it is no worse."""
+    releases = ModelReleases(spark, scratch_path(spark, "releases"), plain_trees(budget))
+    return releases.catch_up(tables.raw_bars(spark, data_dir), tables.bar_updates(spark, data_dir))
+
+
+def train_regressor(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """The metrics of the whole regression job: search, hold-out, saved model and importances."""
     metrics = training.train_regressor(
-        spark, inputs.store_path(spark, data_dir), scratch_path(spark, "regressor"), QUICK_BUDGET
+        spark, inputs.store_path(spark, data_dir), scratch_path(spark, "regressor"), budget
     )
     brief = "transform(leaderboard, entry -> struct(entry.model, entry.cv_rmse))"
     return with_formulas(metrics, {"leaderboard": brief}).selectExpr(
@@ -128,42 +170,53 @@ def train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_classifier(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """The metrics of the whole classification job: label, search, hold-out and saved model."""
     metrics = training.train_classifier(
-        spark, inputs.store_path(spark, data_dir), scratch_path(spark, "classifier"), QUICK_BUDGET
+        spark, inputs.store_path(spark, data_dir), scratch_path(spark, "classifier"), budget
     )
     return metrics.drop("label", "budget")
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """How much the regressor's hold-out fit falls when each input is shuffled."""
     split = _split(spark, data_dir)
-    model = fit_model(split.train, REGRESSION, QUICK_TREES)
+    model = fit_validated(split.train, REGRESSION, plain_trees(budget))
     return training.write_importances(model, split.test, scratch_path(spark, "importances"))
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Predictions for five successive periods, each by a model fitted on earlier rows only."""
-    return validation.walk_forward(_split(spark, data_dir).train, QUICK_TREES)
+    return validation.walk_forward(_split(spark, data_dir).train, plain_trees(budget))
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and validation loss per tree, until the latter stalls or twenty trees are fitted."""
-    params = boosting.HISTOGRAM_TREES.limited_to(2 * validation.PATIENCE)
-    return validation.learning_curve(_split(spark, data_dir).train, params)
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
+    """Fit and validation loss per tree, until the latter stalls or the budget runs out."""
+    return validation.learning_curve(_split(spark, data_dir).train, plain_trees(budget))
 
 
-def quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantile_forecast(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """The 10th, 50th and 90th percentile of next week's volatility for each hold-out row."""
     split = _split(spark, data_dir)
-    ranges = RangeModel.fit(split.train, QUICK_TREES).predict(split.test)
+    ranges = RangeModel.fit(split.train, plain_trees(budget)).predict(split.test)
     return ranges.select(*BAR_KEY, LABEL, "q10", "q50", "q90")
 
 
-def volatility_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_term_structure(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Each asset's expected volatility over its next 3, 7, 14 and 30 bars."""
-    return term_structure(inputs.bars(spark, data_dir), QUICK_TREES)
+    return term_structure(inputs.bars(spark, data_dir), plain_trees(budget))
 
 
 def garch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,44 +224,65 @@ def garch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     states = labelled(with_indicators(inputs.bars(spark, data_dir), garch.STATE, FORWARD_LABEL))
     stored = materialize(states.select(*BAR_KEY, LABEL, *garch.STATE.columns), "garch-states")
     split = chronological_split(stored)
-    forecasts = garch.predict(split.test, garch.fit(split.train))
-    return forecasts.select(*BAR_KEY, LABEL, SCORE, "alpha", "beta")
+    forecasts = garch.fit(split.train).predict(split.test)
+    return forecasts.select(*BAR_KEY, LABEL, SCORE, "alpha", "beta", "fitted_returns")
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Every bar, labelled or not, scored by a regressor that was saved and loaded again."""
     features = materialize(bar_features(inputs.bars(spark, data_dir)), "features")
-    model_path = saved_regressor(labelled(features))
+    model_path = saved_regressor(labelled(features), budget)
     return serving.score_rows(features, model_path, scratch_path(spark, "scores"))
 
 
-def risk_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_dashboard_refresh(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Each asset's latest stored row, scored and ranked by the whole serving job."""
     store_path = inputs.store_path(spark, data_dir)
-    model_path = saved_regressor(read_store(spark, store_path))
+    model_path = saved_regressor(read_store(spark, store_path), budget)
     output = scratch_path(spark, "dashboard")
     return serving.refresh_dashboard(spark, store_path, model_path, output)
 
 
-def scored_asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_asset_history(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """Every dashboard view's drill-down, scored by a saved model rather than read from a log."""
-    store = inputs.store(spark, data_dir)
-    model = Model.load(spark, saved_regressor(store))
+    store, model = _store_and_saved_model(spark, data_dir, budget)
     return serving.scored_view_histories(store, model, tables.dashboard_views(spark, data_dir))
 
 
-def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_trend(spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET) -> DataFrame:
+    """Each asset's last 180 outcomes and a saved model's scores of them, in long form."""
+    return serving.scored_trend(*_store_and_saved_model(spark, data_dir, budget))
+
+
+def scored_recent_rows(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
+    """Each asset's last twenty store rows with close, a saved model's score and the outcome."""
+    return serving.scored_recent_rows(*_store_and_saved_model(spark, data_dir, budget))
+
+
+def forecast_explanations(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """For each asset on the dashboard, the three inputs that move its forecast furthest."""
-    store = inputs.store(spark, data_dir)
-    model = fit_model(chronological_split(store).train, REGRESSION, QUICK_TREES)
-    return serving.explain_latest(store, model)
+    store_path = inputs.store_path(spark, data_dir)
+    train = chronological_split(read_store(spark, store_path)).train
+    model = fit_validated(train, REGRESSION, plain_trees(budget))
+    return serving.explain_latest(spark, store_path, model)
 
 
-def full_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run_with_restart(
+    spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
+) -> DataFrame:
     """The record of a full run that stops after profiling, resumes, and then has nothing to do."""
     source, output = tables.table_path(data_dir, "bar_files"), scratch_path(spark, "full-run")
+    settings = {"source_is_table": True, "params": plain_trees(budget)}
     for stop_after in ("profile", "score", "score"):
-        record = full_run.run_all(
-            spark, source, output, source_is_table=True, params=QUICK_TREES, stop_after=stop_after
-        )
+        record = full_run.run_all(spark, source, output, stop_after=stop_after, **settings)
     return record

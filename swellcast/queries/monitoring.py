@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.operators import forecast_log, losses, metrics, plausibility, releases, risk, trials
+from swellcast.operators import (
+    forecast_log,
+    losses,
+    metrics,
+    plausibility,
+    portfolio,
+    releases,
+    risk,
+    trials,
+)
 from swellcast.operators.estimators import ESTIMATORS, rank_estimators
 from swellcast.operators.indicators import FORWARD_LABEL, RETURN_VOLATILITY, with_indicators
 from swellcast.operators.labels import labelled
@@ -11,7 +20,7 @@ from swellcast.queries import inputs
 from swellcast.runtime import materialize, scratch_path
 from swellcast.schema import BAR_KEY, LABEL
 from swellcast.sources import tables
-from swellcast.sources.outputs import write_json
+from swellcast.sources.outputs import write_json, write_table
 
 _RELEASE = [releases.RELEASE]
 
@@ -61,6 +70,12 @@ def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.value_at_risk_backtest(pairs, _RELEASE)
 
 
+def rebalancing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A portfolio rebalanced daily by the forecasts known at the time, against equal weights."""
+    held = portfolio.holdings(inputs.bars(spark, data_dir), tables.forecasts(spark, data_dir))
+    return portfolio.growth(write_table(held, scratch_path(spark, "weights")))
+
+
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release, how far the inputs that it scored differ from those that training reads."""
     log = tables.forecasts(spark, data_dir)

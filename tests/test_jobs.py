@@ -7,14 +7,18 @@ from pathlib import Path
 import pytest
 
 from swellcast import cli
-from swellcast.models.boosting import Model
+from swellcast.functions.formulas import with_formulas
+from swellcast.models.boosting import Model, TrainingSet
 from swellcast.models.search import Budget
 from swellcast.operators.cleaning import clean_bars, type_bars
 from swellcast.operators.features import store_rows
 from swellcast.operators.metrics import regression_metrics
 from swellcast.plans import full_run, serving, training
 from swellcast.plans.feature_store import MaintainedStore, build_store
+from swellcast.plans.model_releases import ModelReleases
+from swellcast.queries import preparation_sql
 from swellcast.schema import LABEL, SCORE
+from swellcast.sources import tables
 from swellcast.sources.store import read_store
 from tests.builders import (
     SMALL_TREES,
@@ -25,7 +29,7 @@ from tests.builders import (
     raw_rows,
     update_rows,
 )
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.stops import Stopped, stop
 
 SMALL_BUDGET = Budget(draws=1, folds=2, max_rounds=2)
@@ -112,6 +116,43 @@ def test_the_regression_job_reports_on_the_model_that_it_saves(spark, store_path
     assert len(rows) == 49 and importances == sorted(importances, reverse=True)
 
 
+def test_a_stopped_search_resumes_to_the_same_fits(spark, store_path, split, tmp_path, monkeypatch):
+    def search():
+        budget = Budget(draws=2, folds=2, max_rounds=2)
+        return training.search_histogram_trees(spark, store_path, str(tmp_path), budget).toPandas()
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Model, "save", stop)
+        search()
+    monkeypatch.setattr(TrainingSet, "fit_until_stalled", stop)
+    fits = search()
+    assert len(fits) == 4 and (fits.train_rows + fits.valid_rows).max() == split.train_rows
+    assert list(fits.cv_rmse) == pytest.approx(list(fits.groupby("candidate").rmse.transform("mean")))
+    assert list(fits.is_best) == list(fits.cv_rmse == fits.cv_rmse.min())
+    assert Model.load(spark, f"{tmp_path}/model").preparation.train_rows == split.train_rows
+
+
+def test_monthly_releases_resume_and_serve_only_finished_models(spark, odd_dir, tmp_path, monkeypatch):
+    history = tables.raw_bars(spark, odd_dir)
+    month = "timestamp_seconds(1614556800 + if(update_id < 300, -1, 0))"
+    feed = with_formulas(tables.bar_updates(spark, odd_dir), {"received_at": month})
+    job = ModelReleases(spark, str(tmp_path), SMALL_TREES)
+    first = job.catch_up(history, feed.where("update_id < 200")).orderBy("version").collect()
+    served = job.served_model_path()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(job.releases, "upsert", stop)
+        job.catch_up(history, feed)
+    assert job.served_model_path() == served
+
+    *earlier, last = job.catch_up(history, feed).orderBy("version").collect()
+    assert earlier == first and [str(row.month_start) for row in first] == ["None", "2021-02-01"]
+    assert last.promoted == (last.rmse <= last.served_rmse)
+    assert job.served_model_path() == (f"{tmp_path}/models/2" if last.promoted else served)
+    assert Model.load(spark, f"{tmp_path}/models/2").rounds == last.rounds
+    final = run_sql(preparation_sql.FEATURE_STORE_UPSERT, odd_dir)
+    assert last.train_rows + last.test_rows == len(final)
+
+
 def test_the_classification_job_uses_its_settings(spark, store_path, store, tmp_path):
     training.train_classifier(spark, store_path, str(tmp_path), SMALL_BUDGET, 0.7, test_size=0.3)
     report, labels = _json(tmp_path / "metrics"), store.toPandas()[LABEL]

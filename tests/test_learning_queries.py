@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from swellcast.models.search import QUICK_BUDGET, Budget
 from swellcast.queries import dashboard, inputs, learning, streams
 from swellcast.schema import LABEL, SCORE
 from tests.comparison import assert_same_rows
@@ -22,13 +23,13 @@ def _mae(rows, prediction):
     "query", [learning.boosted_regression, learning.subsampled_boosted_regression]
 )
 def test_regressors_beat_the_mean(spark, data_dir, split, train_labels, query):
-    rows = query(spark, data_dir).toPandas()
+    rows = query(spark, data_dir, QUICK_BUDGET).toPandas()
     assert len(rows) == split.test_rows
     assert _mae(rows, rows[SCORE]) < _mae(rows, train_labels.mean())
 
 
 def test_the_classifier_beats_chance(spark, data_dir, split):
-    rows = learning.boosted_classification(spark, data_dir).toPandas()
+    rows = learning.boosted_classification(spark, data_dir, QUICK_BUDGET).toPandas()
     assert len(rows) == split.test_rows
     assert rows.probability.between(0, 1).all()
     assert (rows.predicted_high == (rows.probability > 0.5)).all()
@@ -37,7 +38,7 @@ def test_the_classifier_beats_chance(spark, data_dir, split):
 
 
 def test_the_regression_search_names_its_best_family(spark, data_dir, split):
-    families = learning.tune_regression(spark, data_dir).orderBy("cv_rmse").collect()
+    families = learning.tune_regression(spark, data_dir, QUICK_BUDGET).orderBy("cv_rmse").collect()
     assert [family.is_best for family in families] == [True, False]
     for family in families:
         assert (family.train_rows, len(family.candidate_scores)) == (split.train_rows, family.draws)
@@ -45,20 +46,20 @@ def test_the_regression_search_names_its_best_family(spark, data_dir, split):
 
 
 def test_the_classifier_search_names_its_best_candidate(spark, data_dir):
-    (found,) = learning.tune_classification(spark, data_dir).collect()
+    (found,) = learning.tune_classification(spark, data_dir, QUICK_BUDGET).collect()
     assert found.cv_balanced_accuracy == max(found.candidate_scores) > 0.5
     assert 0.01 <= found.best_params["learning_rate"] <= 0.2
 
 
 def test_every_input_gets_an_importance(spark, data_dir, split):
-    rows = learning.permutation_importance(spark, data_dir).toPandas().sort_values("rank")
+    rows = learning.permutation_importance(spark, data_dir, QUICK_BUDGET).toPandas().sort_values("rank")
     assert list(rows["rank"]) == list(range(1, 50))
     assert rows.importance.is_monotonic_decreasing and rows.importance.max() > 0
     assert set(rows.test_rows) == {split.test_rows}
 
 
 def test_the_backtest_predicts_each_block_from_the_rows_before_it(spark, data_dir, train_labels):
-    rows = learning.walk_forward_backtest(spark, data_dir).orderBy("date", "crypto_name").toPandas()
+    rows = learning.walk_forward_backtest(spark, data_dir, QUICK_BUDGET).orderBy("date", "crypto_name").toPandas()
     block = len(train_labels) // 6
     assert list(rows[LABEL]) == list(train_labels[-5 * block :])
     assert list(rows.fold) == list(np.repeat(range(5), block))
@@ -68,7 +69,7 @@ def test_the_backtest_predicts_each_block_from_the_rows_before_it(spark, data_di
 
 
 def test_the_learning_curve_falls_and_marks_its_best_point(spark, data_dir, split):
-    curve = learning.early_stopping_curve(spark, data_dir).orderBy("round").toPandas()
+    curve = learning.early_stopping_curve(spark, data_dir, Budget(max_rounds=20)).orderBy("round").toPandas()
     assert list(curve["round"]) == list(range(1, len(curve) + 1))
     assert set(curve.fit_rows + curve.valid_rows) == {split.train_rows}
     assert curve.fit_loss.is_monotonic_decreasing
@@ -76,7 +77,7 @@ def test_the_learning_curve_falls_and_marks_its_best_point(spark, data_dir, spli
 
 
 def test_forecast_ranges_hold_most_labels(spark, data_dir, split, train_labels):
-    rows = learning.quantile_forecast(spark, data_dir).toPandas()
+    rows = learning.quantile_forecast(spark, data_dir, QUICK_BUDGET).toPandas()
     assert len(rows) == split.test_rows
     assert rows.q50.between(rows.q10, rows.q90).all()
     assert 0.65 <= rows[LABEL].between(rows.q10, rows.q90).mean() <= 0.92
@@ -84,34 +85,34 @@ def test_forecast_ranges_hold_most_labels(spark, data_dir, split, train_labels):
 
 
 def test_batch_scores_cover_unlabelled_bars_too(spark, odd_dir):
-    rows = learning.batch_score(spark, odd_dir).toPandas()
+    rows = learning.batch_score(spark, odd_dir, QUICK_BUDGET).toPandas()
     assert len(rows) == inputs.bars(spark, odd_dir).count()
     assert rows[LABEL].count() == inputs.labels(spark, odd_dir).count()
     assert np.isfinite(rows[SCORE]).all()
 
 
 def test_a_scored_drill_down_shows_the_rows_of_a_logged_one(spark, odd_dir):
-    scored = learning.scored_asset_history(spark, odd_dir).toArrow()
+    scored = learning.scored_asset_history(spark, odd_dir, QUICK_BUDGET).toArrow()
     assert np.isfinite(scored[SCORE].to_numpy()).all()
     logged = dashboard.asset_history(spark, odd_dir).drop(SCORE)
     assert_same_rows(scored.drop_columns(SCORE), logged.toArrow())
 
 
 def test_every_asset_of_history_and_feed_gets_a_live_score(spark, odd_dir):
-    scores = streams.stream_score_bars(spark, odd_dir).toPandas().set_index("crypto_name")
+    scores = streams.stream_score_bars(spark, odd_dir, QUICK_BUDGET).toPandas().set_index("crypto_name")
     assert {"New", "One bar", "No close"} < set(scores.index) and scores.index.is_unique
     assert np.isfinite(scores[SCORE]).all()
 
 
 def test_a_higher_cutoff_trades_recall_for_precision(spark, data_dir, split):
-    curve = learning.classifier_cutoffs(spark, data_dir).toPandas().set_index("cutoff").sort_index()
+    curve = learning.classifier_cutoffs(spark, data_dir, QUICK_BUDGET).toPandas().set_index("cutoff").sort_index()
     assert set(curve.n) == {split.test_rows}
     assert curve.recall[0] == 1 and curve.recall.is_monotonic_decreasing
     assert curve.precision[0.5] > 2 * curve.precision[0]
 
 
 def test_every_asset_gets_a_forecast_per_horizon_from_a_useful_model(spark, data_dir):
-    rows = learning.volatility_term_structure(spark, data_dir).toPandas()
+    rows = learning.volatility_term_structure(spark, data_dir, QUICK_BUDGET).toPandas()
     newest = inputs.bars(spark, data_dir).toPandas().groupby("crypto_name").date.max()
     expected = [(*bar, horizon) for bar in newest.items() for horizon in (3, 7, 14, 30)]
     assert sorted(zip(rows.crypto_name, rows.date, rows.horizon)) == expected
@@ -128,9 +129,58 @@ def test_garch_forecasts_beat_the_mean(spark, data_dir, split, train_labels):
 
 
 def test_explanations_rank_the_inputs_of_latest_rows(spark, data_dir, store):
-    rows = learning.forecast_explanations(spark, data_dir).orderBy("rank").toPandas()
+    rows = learning.forecast_explanations(spark, data_dir, QUICK_BUDGET).orderBy("rank").toPandas()
     latest = store.toPandas().groupby("crypto_name").date.max()
-    assert len(rows) > len(latest) and list(rows.date) == list(latest[rows.crypto_name])
+    assert len(rows) == 3 * len(latest) and list(rows.date) == list(latest[rows.crypto_name])
     for _, reasons in rows.groupby("crypto_name"):
-        assert list(reasons["rank"]) == [1, 2, 3][: len(reasons)]
+        assert list(reasons["rank"]) == [1, 2, 3]
         assert reasons.effect.abs().is_monotonic_decreasing
+
+
+def test_the_scored_trend_and_table_show_the_rows_of_the_logged_ones(spark, odd_dir):
+    scored = learning.scored_recent_rows(spark, odd_dir, QUICK_BUDGET).toArrow()
+    assert np.isfinite(scored[SCORE].to_numpy()).all()
+    logged = dashboard.recent_scores(spark, odd_dir).drop(SCORE)
+    assert_same_rows(scored.drop_columns(SCORE), logged.toArrow())
+
+    trend, is_outcome = learning.scored_trend(spark, odd_dir, QUICK_BUDGET), f"series = '{LABEL}'"
+    outcomes = dashboard.predicted_vs_realized(spark, odd_dir).where(is_outcome).toArrow()
+    assert_same_rows(trend.where(is_outcome).toArrow(), outcomes)
+    assert trend.dropna().count() == 2 * len(outcomes)
+
+
+def test_the_regression_job_obeys_the_laws_of_its_figures(spark, data_dir, split, train_labels):
+    (report,) = learning.train_regressor(spark, data_dir, QUICK_BUDGET).collect()
+    test = split.test.toPandas()
+    assert (report.train_rows, report.test_rows) == (split.train_rows, split.test_rows)
+    assert report.mae < report.baseline_mae == pytest.approx(_mae(test, train_labels.mean()))
+    assert report.r2 == pytest.approx(1 - report.rmse**2 / test[LABEL].var(ddof=0))
+    best = min(report.leaderboard, key=lambda entry: entry.cv_rmse)
+    assert (report.best_model, report.cv_rmse, -report.cv_neg_rmse) == (*best, best.cv_rmse)
+
+
+def test_the_classification_job_counts_every_test_row(spark, data_dir, split):
+    (report,) = learning.train_classifier(spark, data_dir, QUICK_BUDGET).collect()
+    (tn, fp), (fn, tp) = report.confusion_matrix
+    assert tn + fp + fn + tp == split.test_rows
+    assert fn + tp == (split.test.toPandas()[LABEL] >= report.label_threshold).sum()
+    assert report.balanced_accuracy == pytest.approx((tp / (tp + fn) + tn / (tn + fp)) / 2)
+
+
+def test_the_dashboard_ranks_every_stored_asset(spark, odd_dir):
+    rows = learning.risk_dashboard_refresh(spark, odd_dir, QUICK_BUDGET).orderBy("rank").toPandas()
+    latest = inputs.labels(spark, odd_dir).toPandas().groupby("crypto_name").date.max()
+    assert dict(zip(rows.crypto_name, rows.date)) == latest.to_dict()
+    assert list(rows["rank"]) == list(range(1, len(rows) + 1)) and rows[SCORE].is_monotonic_decreasing
+
+
+def test_a_restarted_run_finishes_in_its_second_start(spark, tiny_dir):
+    record = learning.full_run_with_restart(spark, tiny_dir, QUICK_BUDGET).orderBy("position")
+    assert [row.completed_in_run for row in record.collect()] == [1, 1, 2, 2]
+
+
+def test_drift_is_measured_in_every_batch_of_the_feed(spark, odd_dir):
+    decisions = streams.drift_triggered_retraining(spark, odd_dir, QUICK_BUDGET).orderBy("version")
+    first, *later = decisions.collect()
+    assert first.action == "trained" and len(later) == 3
+    assert all(row.new_rows and row.mae > 0 and 0 < row.input_distance <= 1 for row in later)

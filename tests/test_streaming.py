@@ -9,15 +9,16 @@ from swellcast.models.boosting import Model
 from swellcast.operators.cleaning import clean_bars, type_bars
 from swellcast.operators.features import current_features
 from swellcast.queries import inputs, streams, streams_sql
-from swellcast.schema import BAR_KEY, SCORE
-from swellcast.sources import feeds, tables
-from swellcast.streaming import bar_feed, forecast_feed
-from swellcast.streaming.file_feed import CsvArrivals
+from swellcast.schema import BAR_KEY, LABEL, SCORE
+from swellcast.sources import csv_files, feeds, tables
+from swellcast.streaming import bar_feed, forecast_feed, retraining
+from swellcast.streaming.file_feed import CsvArrivals, CsvInbox
 from swellcast.streaming.job import HistoryJob
 from swellcast.streaming.replay import replay
 from swellcast.streaming.retraining import DriftPolicy, DriftRetraining
 from tests.builders import SMALL_TREES, column, csv_text, quote, random_walk, raw_rows, update_rows
 from tests.comparison import assert_same_rows, run_sql
+from tests.settings import configured
 from tests.stops import Stopped
 
 # Per job: the table that it streams, and the SQL for what it must end up with.
@@ -65,18 +66,41 @@ def test_a_batch_too_large_to_broadcast_finds_its_labels(spark, odd_dir, monkeyp
     assert_same_rows(errors.toArrow(), run_sql(streams_sql.STREAM_FORECAST_ERRORS, odd_dir))
 
 
-def test_csv_files_in_a_folder_are_loaded_once(spark, tmp_path):
+def test_csv_files_in_a_folder_are_loaded_once_or_set_aside(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = CsvArrivals(spark, str(tmp_path))
-    # The last line of the second file is broken on purpose.
-    contents = [csv_text([quote("A", 0, 1), quote("A", 1, 2)]), csv_text([quote("B", 0, 3)]) + '"']
-    for number, content in enumerate(contents):
-        (inbox / f"{number}.csv").write_text(content)
-        job.start(feeds.csv_feed(spark, str(inbox))).awaitTermination()
-    assert sorted(job.result().select("row_count", "rejected_lines").collect()) == [(1, 1), (2, 0)]
-    assert column(spark.read.parquet(f"{tmp_path}/rows"), "close") == [1, 2, 3]
-    assert column(spark.read.parquet(f"{tmp_path}/quarantine"), "reason") == ["broken_quoting"]
+    job = CsvInbox(spark, str(tmp_path), str(inbox))
+    # The last line of the second delivery is broken on purpose.
+    deliveries = [
+        {"a [1].csv": csv_text([quote("A", 0, 1)]), "b.csv": csv_text([quote("A", 1, 2)])},
+        {"c.csv": csv_text([quote("B", 0, 3)]) + '"', "d.csv": "", "_e.csv": csv_text([])},
+    ]
+    for delivery in deliveries:
+        for name, content in delivery.items():
+            (inbox / name).write_text(content)
+        job.follow(batch_files=1).awaitTermination()
+    ledger = job.result().select("accepted", "row_count", "rejected_lines")
+    assert sorted(ledger.collect()) == [(False, 0, 0)] * 2 + [(True, 1, 0)] * 2 + [(True, 1, 1)]
+    assert column(csv_files.accepted_rows(job.lines()), "close") == [1, 2, 3]
+    reasons = column(csv_files.rejected_lines(job.lines()), "reason")
+    assert reasons == ["broken_quoting", "empty_file", "hidden_file"]
+
+
+def test_a_large_arriving_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text(csv_text(quote("A", n, n) for n in range(300)))
+    tasks, parse = [], csv_files._parse_splits
+
+    def counting(text, csv_format):
+        tasks.append(text.selectExpr("spark_partition_id()").distinct().count())
+        return parse(text, csv_format)
+
+    monkeypatch.setattr(csv_files, "_parse_splits", counting)
+    job = CsvInbox(spark, str(tmp_path), f"{tmp_path}/inbox")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        job.follow().awaitTermination()
+    assert tasks[0] > 3
+    assert column(csv_files.accepted_rows(job.lines()), "close", "line_no") == list(range(300))
 
 
 def test_a_lower_update_id_wins_late_and_unusable_rows_are_kept_aside(spark, tmp_path):
@@ -102,22 +126,39 @@ def test_live_scores_equal_batch_scores_of_the_final_bars(spark, model, model_pa
     assert_same_rows(*(rows.select(*BAR_KEY, "close", SCORE).toArrow() for rows in (live, batch)))
 
 
-def test_the_model_is_replaced_once_the_market_turns_wild(spark, tmp_path):
-    generator = random.Random(0)
+def _market(days):
+    """A hundred assets that scatter around one price: by 1% at first, by 25% from day 100."""
+    generator = random.Random(days.start)
+    spreads = {day: 0.01 if day < 100 else 0.25 for day in days}
+    return [
+        quote(f"Coin {asset}", day, generator.lognormvariate(0, spread), volume=500)
+        for day, spread in spreads.items()
+        for asset in range(100)
+    ]
 
-    def quotes(days):
-        """A hundred assets that scatter around one price: by 1% at first, by 25% from day 100."""
-        spreads = {day: 0.01 if day < 100 else 0.25 for day in days}
-        return [
-            quote(f"Coin {asset}", day, generator.lognormvariate(0, spread), volume=500)
-            for day, spread in spreads.items()
-            for asset in range(100)
-        ]
 
+def test_a_late_bar_counts_as_drift_and_a_worse_challenger_is_refused(spark, tmp_path, monkeypatch):
+    history = _market(range(67))
+    late = {**history.pop(1000), "close": "9"}
+    job = DriftRetraining(spark, str(tmp_path), SMALL_TREES, DriftPolicy(min_rows=1))
+    job.load_history(raw_rows(spark, history))
+    challenger, mae = Model.load(spark, job.served_model_path()), retraining._mae
+    monkeypatch.setattr(retraining, "fit_validated", lambda *_: challenger)
+    monkeypatch.setattr(
+        retraining, "_mae", lambda model, rows: mae(model, rows) * (1.01 if model is challenger else 1)
+    )
+    job.write_batch(update_rows(spark, [(0, late)]), 1)
+    decision = job.decisions.changes(1).first()
+    # The bar gets a label of its own and corrects those of the seven bars before it.
+    assert decision.new_rows == 8 and decision.error_ratio > 10
+    assert (decision.action, decision.served_version) == ("refused", 0)
+
+
+def test_the_model_is_replaced_once_the_market_turns_wild(spark, tmp_path):
     policy = DriftPolicy(min_rows=100, max_distance=0.3, max_error_ratio=float("inf"))
     job = DriftRetraining(spark, str(tmp_path), SMALL_TREES, policy)
-    job.load_history(raw_rows(spark, quotes(range(67))))
-    feed = list(enumerate(quotes(range(67, 200))))
+    job.load_history(raw_rows(spark, _market(range(67))))
+    feed = list(enumerate(_market(range(67, 200))))
     for version, delivery in enumerate([feed[:30], feed[30:3000], feed[3000:]], start=1):
         job.write_batch(update_rows(spark, delivery), version)
 
