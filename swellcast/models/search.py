@@ -77,7 +77,7 @@ class Budget:
 
 FULL_BUDGET = Budget()
 # All folds, with as many draws and trees as one machine gets through in a minute or two.
-STANDARD_BUDGET = Budget(draws=3, max_rounds=40)
+STANDARD_BUDGET = Budget(draws=3, max_rounds=20)
 # Enough to run every step of a job in seconds.
 QUICK_BUDGET = Budget(draws=2, folds=2, max_rounds=5)
 
