@@ -26,7 +26,7 @@ GRID = [(alpha, beta) for alpha in ALPHAS for beta in BETAS if alpha + beta < 0.
 # An asset's fit is drawn towards that of all assets as if by this many of their returns.
 PRIOR_RETURNS = 30
 
-# A close of zero or less has no logarithm, so the price counts as unchanged until the next real one.
+# A close of zero or less has no logarithm, so the price counts as unchanged until the next one.
 _MOVE = f"coalesce(ln(close) - last(ln(close), true) {EARLIER}, 0D)"
 _RETURN = {"_move": f"nvl2(lag(close) {IN_ORDER}, {_MOVE}, NULL)"}
 _SQUARE = "_move * _move"
@@ -58,7 +58,7 @@ def _next_variance(alpha: str, beta: float) -> str:
 
 @dataclass(frozen=True)
 class GarchModels:
-    """Each asset's ``alpha``, ``beta`` and ``fitted_returns``, and the best pair for all together."""
+    """Each asset's ``alpha``, ``beta`` and ``fitted_returns``, and the best pair for them all."""
 
     assets: DataFrame
     pooled: dict[str, float]
@@ -89,7 +89,8 @@ def fit(train: DataFrame, prior_returns: float = PRIOR_RETURNS) -> GarchModels:
         .agg(F.expr("sum(ln(var) + next_square / var) AS loss"), F.expr("count(*) AS returns")),
         "garch-losses",
     )
-    one_row_per_pair = losses.groupBy("alpha", "beta").agg(F.expr("sum(loss) / sum(returns) AS usual"))
+    usual = F.expr("sum(loss) / sum(returns) AS usual")
+    one_row_per_pair = losses.groupBy("alpha", "beta").agg(usual)
     shrunk = f"loss + {double(prior_returns)} * usual"
     assets = (
         losses.join(F.broadcast(one_row_per_pair), ["alpha", "beta"])

@@ -31,7 +31,7 @@ def standing_forecasts(
 
 
 def newest_forecasts(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, ``columns`` of the standing forecast for the latest date, even if it has no score."""
+    """Per key, ``columns`` of the standing forecast for the latest date, even without a score."""
     return _newest(log, keys, [DATE, *RECENCY], columns)
 
 

@@ -86,10 +86,14 @@ def point_in_time_features(history: DataFrame, feed: DataFrame) -> DataFrame:
     return daily.join(labels, BAR_KEY, "left").select(AS_OF, *newest.columns, LABEL)
 
 
-def _quote_versions(history: DataFrame, feed: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
+def _quote_versions(
+    history: DataFrame, feed: DataFrame, days: Sequence[datetime.date]
+) -> DataFrame:
     """Each quote that ever stood, from ``known_from`` to the day before ``known_until``."""
     first_day = F.lit(min(days, default=None)).cast("date").alias("known_from")
-    old = first_quotes(history).select(*BAR_COLUMNS, first_day, "row_id", F.expr("false AS arrived"))
+    old = first_quotes(history).select(
+        *BAR_COLUMNS, first_day, "row_id", F.lit(False).alias("arrived")
+    )
     new = first_quotes(feed, ["update_id"], per=["known_from"]).selectExpr(
         *BAR_COLUMNS, "known_from", "update_id", "true"
     )

@@ -34,7 +34,7 @@ def holdings(bars: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def growth(held: DataFrame) -> DataFrame:
-    """Per date: the return of the :func:`holdings` and of equal weights, and their growth so far."""
+    """Per date: the return of the :func:`holdings` and of equal weights, and the growth so far."""
     one_row_per_date = held.groupBy(DATE).agg(
         F.expr("count(*) AS asset_count"),
         F.expr("sum(weight * daily_return) AS weighted_return"),

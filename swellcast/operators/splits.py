@@ -91,7 +91,7 @@ class Timeline:
         return bisect.bisect_right(self._starts, position) - 1
 
     def _in_years_of(self, start: int, end: int) -> Column:
-        """Names the years of a range of rows, so that a store skips the partitions of all others."""
+        """Names the years of a range of rows, so that a store skips its other partitions."""
         if YEAR not in self._rows.columns or start == end:
             return F.lit(True)
         first, last = (self._dates[self._day_of(position)] for position in (start, end - 1))

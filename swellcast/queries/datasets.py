@@ -35,7 +35,7 @@ def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's model inputs as they stood on each day of the feed, and the label that followed."""
+    """Each asset's model inputs as they stood on each day of the feed, with the later label."""
     feed = type_bars(tables.bar_updates(spark, data_dir))
     rows = hindsight.point_in_time_features(inputs.typed(spark, data_dir), feed)
     return write_table(rows, scratch_path(spark, "point-in-time"))

@@ -152,7 +152,7 @@ def resumable_search(
 def scheduled_retraining(
     spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
-    """A regressor for the history and one after each month of the feed, served if it is no worse."""
+    """A regressor for the history and one per month of the feed, each served if it is no worse."""
     releases = ModelReleases(spark, scratch_path(spark, "releases"), plain_trees(budget))
     return releases.catch_up(tables.raw_bars(spark, data_dir), tables.bar_updates(spark, data_dir))
 

@@ -197,8 +197,8 @@ def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _unread_files(spark: SparkSession, path: str) -> DataFrame:
     """One empty line for each file at ``path`` that Spark's readers pass over without a word.
 
-    Those are the files of zero bytes, and those with a name that starts with ``_`` or ``.`` on their
-    path. Of the latter, markers and checksums are no deliveries, so only CSV files count.
+    Those are the files of zero bytes, and those with a name on their path that starts with ``_`` or
+    ``.``. Of the latter, markers and checksums are no deliveries, so only CSV files count.
     """
     unread = []
     for file in Folder(spark, path).files():
@@ -227,7 +227,7 @@ def parse_files(
 
 
 def parse_unread_files(spark: SparkSession, path: str) -> DataFrame:
-    """The rows, with hashed ids, of the empty and hidden files that no stream reports at ``path``."""
+    """A row with a hashed id for each empty or hidden file, which no stream would report."""
     files = _unread_files(spark, path).selectExpr(
         "0L AS file_id",
         "file_name",

@@ -136,7 +136,7 @@ class KeyedTable:
                 self._written.pop(name).remove_if_own()
 
     def superseded_paths(self) -> list[str]:
-        """The folders that the latest snapshot replaces. Those of earlier runs are never removed."""
+        """The folders that the latest snapshot replaces. Those of earlier runs stay in place."""
         live = self._live_folders(None)
         return [f"{self.path}/{name}" for _, name in self._complete_folders() if name not in live]
 

@@ -3,7 +3,6 @@
 import itertools
 import json
 import math
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -45,7 +44,8 @@ def first_five(values, name):
 
 @pytest.fixture(scope="module")
 def typed(spark, odd_dir):
-    return inputs.typed(spark, odd_dir).toPandas().sort_values(["date", "row_id"], ignore_index=True)
+    rows = inputs.typed(spark, odd_dir).toPandas()
+    return rows.sort_values(["date", "row_id"], ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +86,8 @@ def test_indicators(check, bars):
         return values.groupby(bars[ASSET]).shift(count)
 
     def moving(values, length, statistic=pd.Series.mean):
-        return values.groupby(bars[ASSET]).transform(lambda own: own.rolling(length, 1).apply(statistic))
+        series = values.groupby(bars[ASSET])
+        return series.transform(lambda own: own.rolling(length, 1).apply(statistic))
 
     def expect(query, **columns):
         values = {name: finite(column) for name, column in columns.items()}
@@ -134,7 +135,8 @@ def test_indicators(check, bars):
 
 def test_seasonality(check, bars):
     rows = bars.dropna(subset=LABEL)
-    rows, dates = rows.assign(high=rows[LABEL] >= rows[LABEL].quantile(0.8)), pd.to_datetime(rows.date).dt
+    rows = rows.assign(high=rows[LABEL] >= rows[LABEL].quantile(0.8))
+    dates = pd.to_datetime(rows.date).dt
     fields = {
         "day_of_week": dates.weekday,
         "week_of_year": dates.isocalendar().week.astype(int),
@@ -184,7 +186,8 @@ def test_the_chart_tables_of_the_report(spark, odd_dir, typed, tmp_path):
     assert_same(written("return_density"), density, "point")
 
     keys, present = ["measure_a", "measure_b"], typed[MEASURES].notna().astype(int)
-    matrix = {"pair_rows": (present.T @ present).stack(), "correlation": typed[MEASURES].corr().stack()}
+    squares = {"pair_rows": present.T @ present, "correlation": typed[MEASURES].corr()}
+    matrix = {name: square.stack() for name, square in squares.items()}
     assert_same(written("correlations"), pd.DataFrame(matrix).reset_index(names=keys), keys)
     # The table is smaller than the sample, which therefore holds all of it.
     assert_same(written("volume_cap_sample"), typed[["row_id", *AMOUNTS]], "row_id")
@@ -240,11 +243,12 @@ def test_search_rankings_and_their_json(check, odd_dir, tmp_path, monkeypatch):
     check(monitoring.candidate_ranking, ranking.reset_index(), keys)
 
     board = ranking[ranking["rank"] == 1].mean_score.rename("cv_score").reset_index()
-    board = board.sort_values("family", key=lambda names: names.replace("hist_gradient_boosting", ""))
+    first_on_ties = {"hist_gradient_boosting": ""}
+    board = board.sort_values("family", key=lambda names: names.replace(first_on_ties))
     place = board.cv_score.round(9).groupby(board.search_id).rank("first", ascending=False)
     monkeypatch.setattr(monitoring, "scratch_path", lambda *_: str(tmp_path))
     check(monitoring.model_leaderboard, board.assign(is_best=place == 1), keys)
-    lines = [line for part in Path(tmp_path).glob("*.json") for line in part.read_text().splitlines()]
+    lines = [line for part in tmp_path.glob("*.json") for line in part.read_text().splitlines()]
     winners = {row["search_id"]: row["winner"]["family"] for row in map(json.loads, lines)}
     assert winners == board[place == 1].set_index("search_id").family.to_dict()
 
@@ -304,7 +308,8 @@ def test_forecasts_against_their_outcomes(check, pairs, views):
     edges = [-math.inf, 0.02, 0.05, math.inf]
     bands = [pd.cut(pairs[name], edges, right=False, labels=BANDS) for name in (SCORE, LABEL)]
     counts = pd.crosstab(*bands, dropna=False)
-    shares = pd.DataFrame({"n": counts.stack(), "share": counts.div(counts.sum(axis=1), axis=0).stack()})
+    by_row = counts.div(counts.sum(axis=1), axis=0)
+    shares = pd.DataFrame({"n": counts.stack(), "share": by_row.stack()})
     confusion = shares.reset_index(names=keys).astype(dict.fromkeys(keys, str))
     check(monitoring.risk_band_confusion, confusion, keys)
 

@@ -58,7 +58,7 @@ def forecasts(spark):
 
 def test_every_asset_that_moves_is_fitted_and_drawn_towards_the_pooled_fit(forecasts):
     squares = {asset: _squares(closes) for asset, closes in CLOSES.items() if asset != "Still"}
-    losses = {(asset, pair): _loss(squares[asset], pair) for asset in squares for pair in garch.GRID}
+    losses = {(name, pair): _loss(squares[name], pair) for name in squares for pair in garch.GRID}
     returns = {asset: len(own) - 1 for asset, own in squares.items()}
 
     def usual(pair):

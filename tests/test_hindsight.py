@@ -67,7 +67,8 @@ def test_inputs_as_of_a_day_equal_a_rebuild_from_what_had_arrived(spark):
     expected = newest.withColumns(
         {"as_of_day": name.substr(1, 10).cast("date"), "crypto_name": name.substr(11, 99)}
     ).join(bar_labels(bars(known_on(days[-1]))), BAR_KEY, "left")
-    assert_same_rows(found.toArrow(), expected.select("as_of_day", *newest.columns, LABEL).toArrow())
+    columns = ["as_of_day", *newest.columns, LABEL]
+    assert_same_rows(found.toArrow(), expected.select(columns).toArrow())
 
 
 def test_a_portfolio_holds_only_what_was_forecast_before_the_day(spark):
@@ -91,7 +92,8 @@ def test_a_portfolio_holds_only_what_was_forecast_before_the_day(spark):
 def test_the_queries_obey_their_laws_on_awkward_tables(spark, odd_dir):
     audit = datasets.lookahead_audit(spark, odd_dir).toPandas()
     assert len(audit) == inputs.labels(spark, odd_dir).count()
-    assert (audit.inputs_known_on >= audit.date).all() and not audit[audit.subset == "test"].leaks.any()
+    assert (audit.inputs_known_on >= audit.date).all()
+    assert not audit[audit.subset == "test"].leaks.any()
     assert (audit.label_known_on >= audit.date + datetime.timedelta(7)).all()
     daily = datasets.point_in_time_features(spark, odd_dir).toPandas()
     assert not daily.duplicated(["as_of_day", "crypto_name"]).any()

@@ -127,12 +127,13 @@ def test_a_stopped_search_resumes_to_the_same_fits(spark, store_path, split, tmp
     monkeypatch.setattr(TrainingSet, "fit_until_stalled", stop)
     fits = search()
     assert len(fits) == 4 and (fits.train_rows + fits.valid_rows).max() == split.train_rows
-    assert list(fits.cv_rmse) == pytest.approx(list(fits.groupby("candidate").rmse.transform("mean")))
+    means = fits.groupby("candidate").rmse.transform("mean")
+    assert list(fits.cv_rmse) == pytest.approx(list(means))
     assert list(fits.is_best) == list(fits.cv_rmse == fits.cv_rmse.min())
     assert Model.load(spark, f"{tmp_path}/model").preparation.train_rows == split.train_rows
 
 
-def test_monthly_releases_resume_and_serve_only_finished_models(spark, odd_dir, tmp_path, monkeypatch):
+def test_monthly_releases_resume_and_serve_only_whole_models(spark, odd_dir, tmp_path, monkeypatch):
     history = tables.raw_bars(spark, odd_dir)
     month = "timestamp_seconds(1614556800 + if(update_id < 300, -1, 0))"
     feed = with_formulas(tables.bar_updates(spark, odd_dir), {"received_at": month})

@@ -52,14 +52,16 @@ def test_the_classifier_search_names_its_best_candidate(spark, data_dir):
 
 
 def test_every_input_gets_an_importance(spark, data_dir, split):
-    rows = learning.permutation_importance(spark, data_dir, QUICK_BUDGET).toPandas().sort_values("rank")
+    ranked = learning.permutation_importance(spark, data_dir, QUICK_BUDGET)
+    rows = ranked.orderBy("rank").toPandas()
     assert list(rows["rank"]) == list(range(1, 50))
     assert rows.importance.is_monotonic_decreasing and rows.importance.max() > 0
     assert set(rows.test_rows) == {split.test_rows}
 
 
 def test_the_backtest_predicts_each_block_from_the_rows_before_it(spark, data_dir, train_labels):
-    rows = learning.walk_forward_backtest(spark, data_dir, QUICK_BUDGET).orderBy("date", "crypto_name").toPandas()
+    predicted = learning.walk_forward_backtest(spark, data_dir, QUICK_BUDGET)
+    rows = predicted.orderBy("date", "crypto_name").toPandas()
     block = len(train_labels) // 6
     assert list(rows[LABEL]) == list(train_labels[-5 * block :])
     assert list(rows.fold) == list(np.repeat(range(5), block))
@@ -69,7 +71,8 @@ def test_the_backtest_predicts_each_block_from_the_rows_before_it(spark, data_di
 
 
 def test_the_learning_curve_falls_and_marks_its_best_point(spark, data_dir, split):
-    curve = learning.early_stopping_curve(spark, data_dir, Budget(max_rounds=20)).orderBy("round").toPandas()
+    losses = learning.early_stopping_curve(spark, data_dir, Budget(max_rounds=20))
+    curve = losses.orderBy("round").toPandas()
     assert list(curve["round"]) == list(range(1, len(curve) + 1))
     assert set(curve.fit_rows + curve.valid_rows) == {split.train_rows}
     assert curve.fit_loss.is_monotonic_decreasing
@@ -99,13 +102,15 @@ def test_a_scored_drill_down_shows_the_rows_of_a_logged_one(spark, odd_dir):
 
 
 def test_every_asset_of_history_and_feed_gets_a_live_score(spark, odd_dir):
-    scores = streams.stream_score_bars(spark, odd_dir, QUICK_BUDGET).toPandas().set_index("crypto_name")
+    live = streams.stream_score_bars(spark, odd_dir, QUICK_BUDGET)
+    scores = live.toPandas().set_index("crypto_name")
     assert {"New", "One bar", "No close"} < set(scores.index) and scores.index.is_unique
     assert np.isfinite(scores[SCORE]).all()
 
 
 def test_a_higher_cutoff_trades_recall_for_precision(spark, data_dir, split):
-    curve = learning.classifier_cutoffs(spark, data_dir, QUICK_BUDGET).toPandas().set_index("cutoff").sort_index()
+    cutoffs = learning.classifier_cutoffs(spark, data_dir, QUICK_BUDGET)
+    curve = cutoffs.toPandas().set_index("cutoff").sort_index()
     assert set(curve.n) == {split.test_rows}
     assert curve.recall[0] == 1 and curve.recall.is_monotonic_decreasing
     assert curve.precision[0.5] > 2 * curve.precision[0]
@@ -171,7 +176,8 @@ def test_the_dashboard_ranks_every_stored_asset(spark, odd_dir):
     rows = learning.risk_dashboard_refresh(spark, odd_dir, QUICK_BUDGET).orderBy("rank").toPandas()
     latest = inputs.labels(spark, odd_dir).toPandas().groupby("crypto_name").date.max()
     assert dict(zip(rows.crypto_name, rows.date)) == latest.to_dict()
-    assert list(rows["rank"]) == list(range(1, len(rows) + 1)) and rows[SCORE].is_monotonic_decreasing
+    assert list(rows["rank"]) == list(range(1, len(rows) + 1))
+    assert rows[SCORE].is_monotonic_decreasing
 
 
 def test_a_restarted_run_finishes_in_its_second_start(spark, tiny_dir):

@@ -131,7 +131,7 @@ def test_boosting_beats_one_tree_on_a_smooth_signal(spark):
     params = TreeParams(learning_rate=0.3, max_depth=2, n_estimators=25)
     boosted = validation.fit_validated(split.train, params=params)
     one_tree = fit_model(split.train, params=params.limited_to(1))
-    many, one = (regression_metrics(each.predict(split.test)).first() for each in (boosted, one_tree))
+    many, one = (regression_metrics(m.predict(split.test)).first() for m in (boosted, one_tree))
     assert many.mae < one.mae / 2
 
 
@@ -250,7 +250,8 @@ def test_halving_takes_the_better_candidates_to_the_later_folds(planted):
 
 def test_a_candidate_that_was_dropped_cannot_win():
     candidates = [TreeParams(max_depth=depth) for depth in (1, 2)]
-    family = search.FamilyResult("any", candidates, [[Trial(0.8, 9)], [Trial(0.9, 10), Trial(0.1, 13)]])
+    trials = [[Trial(0.8, 9)], [Trial(0.9, 10), Trial(0.1, 13)]]
+    family = search.FamilyResult("any", candidates, trials)
     assert (family.best_params, family.best_score) == (candidates[1].limited_to(12), 0.5)
 
 

@@ -9,7 +9,7 @@ from swellcast.models.boosting import Model
 from swellcast.operators.cleaning import clean_bars, type_bars
 from swellcast.operators.features import current_features
 from swellcast.queries import inputs, streams, streams_sql
-from swellcast.schema import BAR_KEY, LABEL, SCORE
+from swellcast.schema import BAR_KEY, SCORE
 from swellcast.sources import csv_files, feeds, tables
 from swellcast.streaming import bar_feed, forecast_feed, retraining
 from swellcast.streaming.file_feed import CsvArrivals, CsvInbox
@@ -143,10 +143,12 @@ def test_a_late_bar_counts_as_drift_and_a_worse_challenger_is_refused(spark, tmp
     job = DriftRetraining(spark, str(tmp_path), SMALL_TREES, DriftPolicy(min_rows=1))
     job.load_history(raw_rows(spark, history))
     challenger, mae = Model.load(spark, job.served_model_path()), retraining._mae
+
+    def handicapped(model, rows):
+        return mae(model, rows) * (1.01 if model is challenger else 1)
+
     monkeypatch.setattr(retraining, "fit_validated", lambda *_: challenger)
-    monkeypatch.setattr(
-        retraining, "_mae", lambda model, rows: mae(model, rows) * (1.01 if model is challenger else 1)
-    )
+    monkeypatch.setattr(retraining, "_mae", handicapped)
     job.write_batch(update_rows(spark, [(0, late)]), 1)
     decision = job.decisions.changes(1).first()
     # The bar gets a label of its own and corrects those of the seven bars before it.
