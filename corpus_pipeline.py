@@ -1,5 +1,7 @@
 """From raw documents to training batches: filter, deduplicate, pseudonymize, mix and pack."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from swellcast.llm.length_buckets import pack_batches
 from swellcast.llm.mixing import repeat_copies
 from swellcast.llm.pseudonyms import pseudonymize
 from swellcast.llm.quality_rules import apply_quality_rules
-from swellcast.runtime import materialize
+from swellcast.runtime import build_session, materialize
+from swellcast.sources.outputs import write_parquet
 
 _ORIGINAL = private_name()
 
@@ -62,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """What the operators read, and the whole row in one column that their outputs cannot replace."""
+    """What the operators read, and the whole row in a column that their outputs cannot replace."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias(_ORIGINAL))
 
 
@@ -71,3 +74,16 @@ def _restored(rows: DataFrame) -> DataFrame:
     length = F.length("text").cast("long")
     updated = F.col(_ORIGINAL).withField("text", F.col("text")).withField("n_chars", length)
     return rows.select(updated.alias(_ORIGINAL)).select(f"{_ORIGINAL}.*")
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with the Parquet table documents.parquet")
+    parser.add_argument("output", help="where to write the Parquet table of batched sequences")
+    options = parser.parse_args()
+    write_parquet(run(build_session("corpus-pipeline"), options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
