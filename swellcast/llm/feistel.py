@@ -28,7 +28,7 @@ class Feistel:
         self._key = hashlib.sha256(secret.encode()).hexdigest()
 
     def permute(self, digits: Column, radices: Column, tweak: str) -> Column:
-        """Map an array of ``digits``, each below its entry of ``radices``, to another such array."""
+        """Map an array of ``digits``, each below its entry of ``radices``, to another one."""
 
         def run(bases: Column) -> Column:
             return F.aggregate(
@@ -75,12 +75,14 @@ class Feistel:
 
         other_half = F.filter(state, lambda _, place: ~is_changed(place)).cast("array<string>")
         shape = radices.cast("array<string>")
-        return let(F.concat_ws("|", F.lit(f"{self._key}|{tweak}"), number, shape, other_half), shifted)
+        seed = F.concat_ws("|", F.lit(f"{self._key}|{tweak}"), number, shape, other_half)
+        return let(seed, shifted)
 
 
 def weave(gaps: Column, pieces: Column) -> Column:
     """Join ``gaps`` and ``pieces`` in turn; there is one more gap than there are pieces."""
-    return F.array_join(F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece)), "")
+    pairs = F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece))
+    return F.array_join(pairs, "")
 
 
 def _place_in_alphabet(character: Column) -> Column:

@@ -13,7 +13,9 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p
     pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSHOWN_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
     textarea title video""".split()
@@ -34,10 +36,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
-    subscribe widget""".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sharing sidebar social
+    sponsor sponsored subscribe widget""".split()
 )
 
 FURNITURE, ARTICLE, MAIN, HEADLINE = "furniture", "article", "main", "headline"
@@ -177,7 +179,8 @@ class _PageReader(HTMLParser):
             digest = xxh3_64_intdigest(b"\n".join(element.content))
             self._stack[-1].content.append(digest.to_bytes(8))
             fingerprint = digest - (1 << 63)
-            self.subtrees.append(Subtree(fingerprint, element.role, element.start, len(self.blocks)))
+            end = len(self.blocks)
+            self.subtrees.append(Subtree(fingerprint, element.role, element.start, end))
 
 
 def _is_unshown(tag: str, attributes: dict[str, str]) -> bool:

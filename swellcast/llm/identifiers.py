@@ -197,10 +197,11 @@ def _standing_alone(*patterns: str) -> str:
 
 
 _MAILBOX = r"[\p{L}\d._%+-]"
+_DOMAIN = r"(?:[\p{L}\d-]++\.){1,20}\p{L}{2,}"
 
 # Where several kinds match at the same place, the first is tried.
 KINDS = (
-    Kind("email", rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\d-]++\.){{1,20}}\p{{L}}{{2,}}", _email),
+    Kind("email", f"(?<!{_MAILBOX}){_MAILBOX}++@{_DOMAIN}", _email),
     Kind(
         "iban",
         _standing_alone(

@@ -64,7 +64,8 @@ def attach(
     if fits_broadcast(stored):
         joined = keyed.join(F.broadcast(table), key_name, "left")
     elif spread is None:
-        joined = keyed.join(table, key_name, "left")
+        # A merge join hands a retried task its rows in the same order.
+        joined = keyed.join(table.hint("merge"), key_name, "left")
     else:
         joined = salted_join(keyed, table, key_name, spread, "left")
     return joined.withColumns(outputs(F.col(match))).drop(key_name, match)

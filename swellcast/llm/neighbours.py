@@ -63,9 +63,9 @@ def nearest_neighbours(
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, blocks = _split_at_first_query(batches)
-        indexes = {length: _Index(*rows, search) for length, rows in _by_length(own)}
+        indexes = {length: _Index(*rows, search) for length, *rows in _by_length(own)}
         for block in blocks:
-            for length, (ids, points) in _by_length([block]):
+            for length, ids, points in _by_length([block]):
                 if length in indexes:
                     yield indexes[length].answer(ids, points, count)
 
@@ -101,7 +101,7 @@ def _split_at_first_query(
     return own, iter(())
 
 
-def _by_length(batches: list[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+def _by_length(batches: list[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length of vector, the ids and a matrix of doubles."""
     if not batches:
         return
@@ -110,7 +110,7 @@ def _by_length(batches: list[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.nd
     for length in pc.unique(lengths).to_pylist():
         rows = table.filter(pc.equal(lengths, length))
         points = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64)
-        yield length, (rows["id"].to_numpy(), points.reshape(-1, length))
+        yield length, rows["id"].to_numpy(), points.reshape(-1, length)
 
 
 class _Index:

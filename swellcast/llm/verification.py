@@ -120,7 +120,8 @@ def _open_cell_pairs(index: DataFrame, members: DataFrame, cells: DataFrame) ->
         .join(_on_side(cells, "right"), "right_cell")
         .where("left_smallest <= right_reach AND right_smallest <= left_reach")
     )
-    return materialize(pairs.select("left_cell", "left_blocks", "right_cell", "right_blocks"), "open")
+    needed = pairs.select("left_cell", "left_blocks", "right_cell", "right_blocks")
+    return materialize(needed, "open-pairs")
 
 
 def _block_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -150,7 +151,9 @@ def _block_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _link_blocks(left: pa.StructArray, right: pa.StructArray, threshold: Fraction) -> pa.RecordBatch:
+def _link_blocks(
+    left: pa.StructArray, right: pa.StructArray, threshold: Fraction
+) -> pa.RecordBatch:
     """Point each set of two blocks to the first set that their links connect it with."""
     summed_sizes = np.add.outer(left.field("size").to_numpy(), right.field("size").to_numpy())
     overlaps = _overlaps(left.field("tokens"), right.field("tokens"))

@@ -76,7 +76,8 @@ def test_sets_at_the_threshold_always_share_a_signature(threshold):
     scheme, generator = PrefixScheme(Fraction(threshold)), np.random.default_rng(0)
     for union in [*range(1, 140), 500, 1023, 1100]:
         tokens = generator.integers(-(2**63), 2**63, union)
-        frequencies = np.sort(generator.choice([2, 40, 999], union, p=generator.dirichlet([0.4] * 3)))
+        mixture = generator.dirichlet([0.4] * 3)
+        frequencies = np.sort(generator.choice([2, 40, 999], union, p=mixture))
         # The worst case: the tokens that only one of the sets has are the rarest.
         apart = union - scheme.least_overlap(union)
         owner = np.append(generator.random(apart) < generator.random(), np.full(union - apart, 2))

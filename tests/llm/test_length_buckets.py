@@ -43,9 +43,10 @@ def test_batches_are_full_within_budget_and_alike_under_any_partitioning(spark):
         *((-3, None), (-4, "")),
     ]
     docs = frame(spark, rows).withColumns({"bucket": F.lit("old"), "slice": F.lit("old")})
-    packed = pack_batches(docs, max_length=20, batch_tokens=100, buckets=3).collect()
+    settings = {"max_length": 20, "batch_tokens": 100, "buckets": 3}
+    packed = pack_batches(docs, **settings).collect()
     with configured(spark, {"spark.sql.shuffle.partitions": "37"}):
-        again = pack_batches(docs.repartition(5), max_length=20, batch_tokens=100, buckets=3).collect()
+        again = pack_batches(docs.repartition(5), **settings).collect()
     assert sorted(map(str, packed)) == sorted(map(str, again))
 
     assert {row.doc_id for row in packed if row.batch_id is None} == {-3, -4}

@@ -23,7 +23,8 @@ def recall(found, points):
         distances[query] = math.inf
         own = sorted((row for row in found if row.query_id == query), key=lambda row: row.rank)
         assert [row.rank for row in own] == list(range(1, 11))
-        assert [row.score for row in own] == pytest.approx(sorted(distances[[r.vec_id for r in own]]))
+        exact = sorted(distances[row.vec_id] for row in own)
+        assert [row.score for row in own] == pytest.approx(exact, rel=1e-12)
         hits += [row.vec_id in np.argsort(distances)[:10] for row in own]
     return np.mean(hits)
 
@@ -59,4 +60,5 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 
 def test_an_empty_table_has_no_neighbours(spark):
-    assert nearest_neighbours(frame(spark, [], VECTOR), frame(spark, [(1, [1.0])], VECTOR)).isEmpty()
+    nothing, query = frame(spark, [], VECTOR), frame(spark, [(1, [1.0])], VECTOR)
+    assert nearest_neighbours(nothing, query).isEmpty()

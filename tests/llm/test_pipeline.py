@@ -53,5 +53,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert sum(row.n_tokens for row in packed) == sum(len(row.text.split()) for row in mixed)
 
 
-def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
+def test_the_command_writes_no_batches_for_an_empty_corpus(spark, tmp_path, monkeypatch):
+    output = f"{tmp_path}/batches"
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", write_documents(tmp_path, []), output])
+    corpus_pipeline.main()
+    assert spark.read.parquet(output).select("batch_id", "text").collect() == []

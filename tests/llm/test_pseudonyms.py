@@ -55,7 +55,8 @@ def luhn(text):
 @pytest.fixture(scope="module")
 def rewritten(spark):
     """The result row of each made-up text, by that text."""
-    bodies = [*VALID, *SLASHED, INVALID, "; ".join(VALID), f"{prose(0, 50_000)} 078-05-1120.", "", None]
+    long = f"{prose(0, 50_000)} 078-05-1120."
+    bodies = [*VALID, *SLASHED, INVALID, "; ".join(VALID), long, "", None]
     docs = frame(spark, [(None, body, body) for body in bodies * 2]).withColumn("n_pii", F.lit("x"))
     rows = pseudonymize(docs, SECRET).collect()
     assert len(rows) == 2 * len({str(row) for row in rows})
@@ -113,7 +114,8 @@ def test_the_cipher_is_a_permutation_that_its_secret_undoes(spark):
             state[place] = (state[place] - amount) % (7, 11)[place]
         return state[0] * 11 + state[1]
 
-    images = [Feistel(key).permute_number(F.col("id"), (7, 11), "test") for key in (SECRET, "other")]
+    ciphers = [Feistel(SECRET), Feistel("another")]
+    images = [cipher.permute_number(F.col("id"), (7, 11), "test") for cipher in ciphers]
     ours, theirs = zip(*spark.range(77).select(*images).collect())
     assert list(map(undone, ours)) == sorted(ours) == list(range(77))
     assert ours != theirs

@@ -21,13 +21,15 @@ def made_up(seed, label, length=30):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    docs = [(n, made_up(n, n % 2)) for n in range(120)] + [(120, None), (None, "x"), (0, made_up(0, 0))]
+    docs = [(n, made_up(n, n % 2)) for n in [*range(120), 0]] + [(120, None), (None, "x")]
     labels = [(n, n % 2) for n in range(121)] + [(1, 1), (2, None), (3, 7), (None, 1), (999, 0)]
-    return fit_quality_model(frame(spark, docs), spark.createDataFrame(labels, LABEL), training=BRIEF)
+    labelled = spark.createDataFrame(labels, LABEL)
+    return fit_quality_model(frame(spark, docs), labelled, training=BRIEF)
 
 
 def test_unseen_words_are_judged_by_their_parts_to_the_end_of_the_text(spark, classifier):
-    bodies = [made_up("a", 1), made_up("b", 0), f"{made_up('c', 1, 2_000)} {made_up('d', 0, 50_000)}"]
+    good_start = f"{made_up('c', 1, 2_000)} {made_up('d', 0, 50_000)}"
+    bodies = [made_up("a", 1), made_up("b", 0), good_start]
     scored = classifier.score(frame(spark, enumerate(bodies))).orderBy("doc_id").collect()
     assert [row.predicted for row in scored] == [1, 0, 0]
 
@@ -49,7 +51,8 @@ def test_a_saved_model_comes_back_equal(spark, classifier, tmp_path):
 
 
 def test_without_examples_every_text_scores_one_half(spark):
-    untrained = fit_quality_model(frame(spark, []), spark.createDataFrame([], LABEL), training=BRIEF)
+    no_labels = spark.createDataFrame([], LABEL)
+    untrained = fit_quality_model(frame(spark, []), no_labels, training=BRIEF)
     assert untrained.score(frame(spark, [(1, "anything")])).first().score == 0.5
 
 

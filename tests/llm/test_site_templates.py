@@ -25,14 +25,14 @@ PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()
         ("<p><b>open<br><p>next</b> part</p></div></i>", "open\nnext part"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", "a\nb\nc\nd\ne\nf"),
         ("<header><h1>Site</h1></header><nav>m</nav><p>story goes on<footer>f", "story goes on"),
-        ("<p>x<article><header><h1>Head</h1></header><p>y</p><aside>z</aside></article>", "Head\ny"),
+        ("<p>x<article><header><h1>H</h1></header><p>y</p><aside>z</aside></article>", "H\ny"),
         ("<main><p>y<form><p>Sign up</form><div class='ad-slot'>buy</div></main><p>x", "y"),
         ("<article>y</article><section id=userComments><article>me too</article></section>", "y"),
-        ("<div class='has-sidebar shadow'>y <span class=ad>buy</span></div><p hidden>z<p>w", "y\nw"),
+        ("<div class='has-sidebar shadow'>y <i class=ad>buy</i></div><p hidden>z<p>w", "y\nw"),
         ("<form><h1>Head</h1><p>all of the page</p></form>", "Head\nall of the page"),
         ("<div><a>Home</a> | <a>About</a></div><p>See <a>this</a> for more", "See this for more"),
-        ("<article><h1>H</h1>y<article>a reply</article></article><article>teaser</article>", "H\ny"),
-        ("<div><h1>H</h1><div><p>the long</p><p>body</p></div><p>end</div><p>ad", "H\nthe long\nbody\nend"),
+        ("<article><h1>H</h1>y<article>reply</article></article><article>teaser", "H\ny"),
+        ("<div><h1>H</h1><div><p>the<p>body</div><p>end</div><p>buy", "H\nthe\nbody\nend"),
         ("<![bogus]><?xml?><p a='>'>x</p><", "x\n<"),
         pytest.param("<div>" * 5_000 + "deep", "deep", id="deep"),
     ],
@@ -96,4 +96,5 @@ def test_the_query_finds_every_menu_that_a_host_repeats(spark, data_dir, stored_
     }
     counts = Counter(menus.values())
     repeated = [page_id for page_id, menu in menus.items() if counts[menu] >= 3]
-    assert repeated and all(found[n].n_template_blocks >= menus[n][1].count("<li>") for n in repeated)
+    assert repeated
+    assert all(found[n].n_template_blocks >= menus[n][1].count("<li>") for n in repeated)

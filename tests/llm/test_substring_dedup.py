@@ -49,7 +49,7 @@ def test_cuts_equal_brute_force_on_the_shuffled_path(spark, no_broadcasts, monke
     monkeypatch.setattr(repeats, "CHUNK_KEYS", 150)
     rows = planted_corpus(window)
     found = remove_repeated_passages(frame(spark, rows), window).collect()
-    summaries = [(row.doc_id, row.n_words, row.n_removed, " ".join(words(row.text))) for row in found]
+    summaries = [(r.doc_id, r.n_words, r.n_removed, " ".join(words(r.text))) for r in found]
     assert Counter(summaries) == Counter(kept_words(rows, window))
 
 
@@ -71,4 +71,5 @@ def test_the_query_equals_brute_force(spark, data_dir, stored_rows):
         (*counts, hashlib.sha256(kept.encode()).hexdigest())
         for *counts, kept in kept_words(stored_rows("documents", "doc_id", "text"), 35)
     ]
-    assert sorted(map(tuple, queries.repeated_passages(spark, data_dir).collect())) == sorted(expected)
+    found = queries.repeated_passages(spark, data_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)

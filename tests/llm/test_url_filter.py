@@ -47,7 +47,8 @@ def test_a_crowded_filter_still_gives_exact_verdicts(spark, no_broadcasts):
     unusable = [("block", None, "/"), ("maybe", "org", "/es/long/enough"), (None, "org", "/")]
     result = judge_urls(pages, frame(spark, rules + unusable, RULE), bits_per_key=0.1)
     found = result.select("page_id", "entry", "host", "path", "rule", "verdict").collect()
-    assert Counter(map(tuple, found)) == Counter((n, "mine", *judged(url, rules)) for n, url in rows)
+    expected = [(page_id, "mine", *judged(url, rules)) for page_id, url in rows]
+    assert Counter(map(tuple, found)) == Counter(expected)
 
 
 def test_listed_pages_are_blocked_in_any_spelling_unless_a_rule_allows_them(spark):
@@ -68,7 +69,7 @@ def test_listed_pages_are_blocked_in_any_spelling_unless_a_rule_allows_them(spar
 def test_the_filter_passes_every_key_and_few_others(spark):
     bloom = BlockedBloomFilter.build(spark.range(5_000), F.col("id"))
     hits = bloom.possible_hits(spark.range(105_000), F.col("id"))
-    listed, others = hits.agg(F.count_if(F.col("id") < 5_000), F.count_if(F.col("id") >= 5_000)).first()
+    listed, others = hits.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
     assert listed == 5_000 and others < 400
 
 
