@@ -1,8 +1,9 @@
 """Find the keys, about one per word of a corpus, that occur more than once anywhere in it.
 
 A Spark row per key would be several times the size of the text. So each task sorts its keys into
-buckets by hash and ships one compressed parcel per bucket; another task matches each bucket. The
-number of buckets grows with the corpus, which keeps a bucket's size fixed.
+buckets by hash and ships one compressed parcel per bucket. Another task matches each bucket, and
+its hits travel on in parcels by document. The number of buckets grows with the corpus, which keeps
+a bucket's size fixed.
 
 A key that repeats within a chunk of input is known to repeat. Only one of its occurrences goes to
 its bucket, and the rest are spread by document, so a passage that fills a third of the corpus
@@ -10,6 +11,7 @@ sends its bucket one record per chunk.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -24,6 +26,9 @@ from swellcast.llm.hashing import utf8_texts
 CHUNK_KEYS = 500_000
 BUCKET_KEYS = 1_500_000
 
+_HIT = np.dtype([("id", "<i8"), ("checksum", "<i4"), ("tag", "<i4")])
+_PARCELS = "bucket int, parcel binary"
+
 
 class Keys(NamedTuple):
     """The keys of one text. Two are equal if they agree in their bucket and in ``check``."""
@@ -48,6 +53,7 @@ def repeated_keys(
 
     ``texts`` has a ``row_key`` as ``key``, then ``text``, then any further columns, which are
     passed to ``keys_of`` by name after the UTF-8 text. ``key_count`` estimates the number of keys.
+    A retried task must get its texts in the same order, as it does from a stored table.
 
     No key is missed that occurs at least twice and at least once as indexed. A repeated key that
     is nowhere indexed may be reported too. With 4 ``check_bytes``, so are up to 4 in 10,000 of the
@@ -55,55 +61,53 @@ def repeated_keys(
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(key_count / BUCKET_KEYS))
-    record = np.dtype(
-        [
-            ("check", f"<u{check_bytes}"),
-            ("id", "<i8"),
-            ("checksum", "<i4"),
-            ("tag", "<i4"),
-            ("indexed", "?"),
-            ("settled", "?"),
-        ]
-    )
+    flags = [("indexed", "?"), ("settled", "?")]
+    record = np.dtype([*_HIT.descr, ("check", f"<u{check_bytes}"), *flags])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, records in _chunks(batches, keys_of, record):
             yield _parcels(records, _route(hashes, records, buckets))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = [_unpack(cell.as_py(), record) for batch in batches for cell in batch["parcel"]]
-        if parcels:
-            yield _tags_by_text(_repeated(_concatenate(parcels)))
+        if parcels := _received(batches, record):
+            hits = _repeated(_concatenate(parcels))
+            yield _parcels(hits, _home_bucket(hits, buckets))
 
-    found = (
-        texts.mapInArrow(send, "bucket int, parcel binary")
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parcels := _received(batches, _HIT):
+            yield _tags_by_text(_concatenate(parcels))
+
+    return (
+        texts.mapInArrow(send, _PARCELS)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(match, _PARCELS)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(match, "key struct<id: long, checksum: int>, tags array<int>")
-        .select("key", F.struct(F.spark_partition_id().alias("bucket"), "tags").alias("report"))
+        .mapInArrow(gather, "key struct<id: long, checksum: int>, tags array<int>")
     )
-    # A set, so that any number of identical rows gather no more than a few of them would.
-    return found.groupBy("key").agg(F.flatten(F.collect_set("report")["tags"]).alias("tags"))
 
 
 def _chunks(
     batches: Iterator[pa.RecordBatch], keys_of: KeyFinder, record: np.dtype
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes and records of consecutive texts, about ``CHUNK_KEYS`` at a time."""
-    hashes, records, count = [], [], 0
+    hashes, records, count, rows_of = [], [], 0, Counter()
     for batch in batches:
         for text, row in zip(utf8_texts(batch["text"]), batch.drop_columns("text").to_pylist()):
-            owner = row.pop("key")
+            owner = tuple(row.pop("key").values())
+            rows_of[owner] += 1
+            # Identical rows share one result, and two of them show all that any number would.
+            if rows_of[owner] > 2:
+                continue
             keys = keys_of(text, **row)
             own = np.zeros(len(keys.hash), record)
-            own["id"], own["checksum"] = owner["id"], owner["checksum"]
+            own["id"], own["checksum"] = owner
             own["check"], own["tag"], own["indexed"] = keys.check, keys.tag, keys.indexed
-            if len(own):
-                hashes.append(keys.hash)
-                records.append(own)
-                count += len(own)
+            hashes.append(keys.hash)
+            records.append(own)
+            count += len(own) + 1
             if count >= CHUNK_KEYS:
                 yield np.concatenate(hashes), _concatenate(records)
-                hashes, records, count = [], [], 0
+                hashes, records, count, rows_of = [], [], 0, Counter()
     if count:
         yield np.concatenate(hashes), _concatenate(records)
 
@@ -120,17 +124,26 @@ def _route(hashes: np.ndarray, records: np.ndarray, buckets: int) -> np.ndarray:
     records["settled"] = counts[group] > 1
     spare = first[group] != np.arange(len(records))
     records["check"][spare] = 0
-    bucket[spare] = (records["id"][spare] ^ records["checksum"][spare]) % buckets
-    return bucket.astype(np.min_scalar_type(buckets))
+    bucket[spare] = _home_bucket(records[spare], buckets)
+    return bucket
+
+
+def _home_bucket(records: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which the records of one text meet."""
+    return (records["id"] ^ records["checksum"]) % buckets
 
 
 def _parcels(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     numbers, starts = np.unique(bucket[order], return_index=True)
-    parcels = [_pack(part) for part in np.split(records.take(order), starts[1:])]
+    parcels = pa.array(map(_pack, np.split(records.take(order), starts)[1:]), pa.binary())
     return pa.record_batch({"bucket": numbers.astype(np.int32), "parcel": parcels})
 
 
+def _received(batches: Iterator[pa.RecordBatch], record: np.dtype) -> list[np.ndarray]:
+    return [_unpack(parcel.as_py(), record) for batch in batches for parcel in batch["parcel"]]
+
+
 def _pack(records: np.ndarray) -> bytes:
     """Lay equal byte positions side by side, where ids and tags compress to almost nothing."""
     return zstandard.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), 1)
@@ -150,11 +163,12 @@ def _repeated(records: np.ndarray) -> np.ndarray:
     _, group, counts = np.unique(records["check"], return_inverse=True, return_counts=True)
     indexed = np.zeros(len(counts), bool)
     indexed[group[records["indexed"]]] = True
-    return records[records["settled"] | (indexed & (counts > 1))[group]]
+    hits = records.compress(records["settled"] | (indexed & (counts > 1))[group])
+    return hits[list(_HIT.names)].astype(_HIT)
 
 
 def _tags_by_text(records: np.ndarray) -> pa.RecordBatch:
-    """One row per run of records from the same text."""
+    records = records.take(np.lexsort((records["checksum"], records["id"])))
     ids, checksums = records["id"], records["checksum"]
     is_first = np.ones(len(records), bool)
     is_first[1:] = (ids[1:] != ids[:-1]) | (checksums[1:] != checksums[:-1])
