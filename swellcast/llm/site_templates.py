@@ -68,8 +68,8 @@ def extract_main_text(
 def find_templates(pages: DataFrame, limits: TemplateLimits) -> DataFrame:
     """By ``host`` as ``key``, the fingerprints that meet the lower and the higher share.
 
-    These are the arrays ``common`` and ``constant``. However many pages a host has, they are no
-    longer than its average page's list of subtrees divided by the share.
+    These are the sorted arrays ``common`` and ``constant``. However many pages a host has, they are
+    no longer than its average page's list of subtrees divided by the share.
     """
     fingerprints = F.arrow_udf(_fingerprints, "array<long>")
     scanned = pages.where("host != ''").select(
@@ -90,17 +90,23 @@ def find_templates(pages: DataFrame, limits: TemplateLimits) -> DataFrame:
         lambda host: {"share": F.col("pages") / host["pages"]},
         spread=F.col("fingerprint"),
     )
-    constant = F.when(F.col("share") >= limits.min_share_in_article, F.col("fingerprint"))
+    members = {
+        "common": F.col("fingerprint"),
+        "constant": F.when(F.col("share") >= limits.min_share_in_article, F.col("fingerprint")),
+    }
     templates = (
         shares.where(F.col("share") >= limits.min_share)
         .groupBy(F.col("host").alias("key"))
-        .agg(F.collect_list("fingerprint").alias("common"), F.collect_list(constant).alias("constant"))
+        .agg(*(F.sort_array(F.collect_list(each)).alias(name) for name, each in members.items()))
     )
     return materialize(templates, "templates")
 
 
 def main_text(page: Page, common: ArrayLike = (), constant: ArrayLike = ()) -> tuple[str, int]:
-    """A page's text without template and furniture, and the number of its template blocks."""
+    """A page's text without template and furniture, and the number of its template blocks.
+
+    ``common`` and ``constant`` are its host's sorted fingerprints from :func:`find_templates`.
+    """
     content = ~_covered(page, _furniture(page))
     is_common = _covered(page, _with_fingerprint(page, common))
     is_headline = content & _covered(page, _with_role(page, HEADLINE))
@@ -159,8 +165,10 @@ def _running_lengths(page: Page, counts: np.ndarray | bool = True) -> np.ndarray
     return np.append(0, np.cumsum(np.array([len(block.text) for block in page.blocks]) * counts))
 
 
-def _with_fingerprint(page: Page, fingerprints: ArrayLike) -> Iterable[Subtree]:
-    return compress(page.subtrees, np.isin([tree.fingerprint for tree in page.subtrees], fingerprints))
+def _with_fingerprint(page: Page, ordered: ArrayLike) -> Iterable[Subtree]:
+    own = np.array([tree.fingerprint for tree in page.subtrees], np.int64)
+    listed = np.asarray(ordered, np.int64)
+    return compress(page.subtrees, listed.searchsorted(own) < listed.searchsorted(own, "right"))
 
 
 def _with_role(page: Page, role: str) -> list[Subtree]:
