@@ -3,12 +3,13 @@
 Everything here is built from Spark SQL functions and runs in the JVM.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellcast.llm.columns import SPACE, WORD, derive, let, or_empty, row_key, word_count, words
+from swellcast.llm.columns import SPACE, WORD, derive, let, or_empty, row_key, words
 from swellcast.llm.joins import attach
 from swellcast.runtime import materialize
 
@@ -60,13 +61,12 @@ def apply_quality_rules(
     boilerplate = _boilerplate_lines(docs.select(key.alias("key"), text.alias("text")), limits)
 
     def stripped(match: Column) -> dict[str, Column]:
-        lines = F.split(text, "\n")
-        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), match["numbers"])
-        lost = F.when(match.isNotNull(), word_count(_pick_lines(lines, match["numbers"])))
+        lines, removed = F.split(text, "\n"), match["numbers"]
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return {
             text_column: F.when(match.isNull(), text).otherwise(_pick_lines(lines, others)),
-            "n_boilerplate_lines": F.coalesce(F.array_size(match["numbers"]).cast("long"), F.lit(0)),
-            "n_boilerplate_words": F.coalesce(lost, F.lit(0)),
+            "n_boilerplate_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+            "n_boilerplate_words": F.coalesce(match["n_words"], F.lit(0)),
         }
 
     measured = derive(
@@ -82,13 +82,14 @@ def apply_quality_rules(
 
 
 def _boilerplate_lines(texts: DataFrame, limits: QualityLimits) -> DataFrame:
-    """For each ``key`` whose text has boilerplate, the ``numbers`` of those lines from 0."""
+    """For each ``key`` with boilerplate: the ``numbers`` of those lines, and their ``n_words``."""
     numbered = texts.select(
         "key",
         F.xxhash64("text").alias("content"),
-        F.transform(F.split("text", "\n"), _line_hash).alias("lines"),
-    ).select("key", "content", F.posexplode_outer("lines").alias("number", "line"))
-    lines = materialize(numbered.where("line IS NOT NULL"), "lines")
+        F.transform(F.split("text", "\n"), _describe_line).alias("lines"),
+    ).select("key", "content", F.posexplode_outer("lines").alias("number", "described"))
+    worded = numbered.where("described IS NOT NULL")
+    lines = materialize(worded.select("key", "content", "number", "described.*"), "lines")
     host, host_line = F.col("key.host"), F.struct("key.host", "line")
     documents = F.count_distinct("content").alias("documents")
     host_sizes = materialize(lines.groupBy(host.alias("key")).agg(documents), "host-sizes")
@@ -107,15 +108,24 @@ def _boilerplate_lines(texts: DataFrame, limits: QualityLimits) -> DataFrame:
         lambda match: {"is_frequent": match.isNotNull()},
         spread=F.col("key.row"),
     )
-    numbers = F.collect_set("number").alias("numbers")
-    return materialize(marked.where("is_frequent").groupBy("key").agg(numbers), "boilerplate")
+    found = F.collect_set(F.struct("number", "n_words"))
+    boilerplate = marked.where("is_frequent").groupBy("key")
+    n_words = F.aggregate(found["n_words"], F.lit(0).cast("long"), lambda total, n: total + n)
+    return materialize(
+        boilerplate.agg(found["number"].alias("numbers"), n_words.alias("n_words")), "boilerplate"
+    )
+
+
+def _describe_line(line: Column) -> Column:
+    """The hash and the words of a normalised line; null for a blank one, which always stays."""
 
+    def describe(normalised: Column) -> Column:
+        spaces = F.octet_length(normalised) - F.octet_length(F.replace(normalised, F.lit(" ")))
+        return F.struct(F.xxhash64(normalised).alias("line"), (spaces + 1).alias("n_words"))
 
-def _line_hash(line: Column) -> Column:
-    """The hash of a normalised line; null for a blank one, which is never boilerplate."""
-    single_spaced = F.regexp_replace(line, rf"{SPACE}{{2,}}|[\x09-\x0D]", " ")
-    normalised = F.regexp_replace(F.lower(F.trim(single_spaced)), "[1-9]", "0")
-    return F.when(line.rlike(WORD), F.xxhash64(normalised))
+    single_spaced = F.trim(F.regexp_replace(line, rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
+    normalised = F.regexp_replace(F.lower(single_spaced), "[1-9]", "0")
+    return F.when(line.rlike(WORD), let(normalised, describe))
 
 
 def _pick_lines(lines: Column, numbers: Column) -> Column:
@@ -166,7 +176,7 @@ def _repeated_word_count(tokens: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _recurring(items: Column, lead_of) -> Column:
+def _recurring(items: Column, lead_of: Callable[[Column], Column]) -> Column:
     """The items that agree with another in ``lead_of(item)``, by which they must sort."""
 
     def beside_an_equal(ordered: Column) -> Column:
