@@ -95,7 +95,7 @@ def classifier_cutoffs(
     spark: SparkSession, data_dir: str, budget: Budget = STANDARD_BUDGET
 ) -> DataFrame:
     """The classifier's false alarms against its misses at twenty cutoffs, and its calibration."""
-    return cutoff_curve(boosted_classification(spark, data_dir))
+    return cutoff_curve(boosted_classification(spark, data_dir, budget))
 
 
 def tune_regression(
