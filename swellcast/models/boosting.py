@@ -14,8 +14,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from swellcast.functions.formulas import with_formulas
+from swellcast.functions.formulas import double, with_formulas
 from swellcast.models.asset_codes import AssetEncoding
+from swellcast.models.calibration import sharpened
 from swellcast.models.preparation import VECTOR, Preparation
 from swellcast.runtime import cached, concurrently, shared_folder
 from swellcast.schema import CLASS, LABEL, PREDICTED_CLASS, SCORE
@@ -35,7 +36,7 @@ TOLERANCE = 1e-7
 
 _TARGET = "_target"
 _OUTPUT = "_output"
-_MANIFEST_SCHEMA = "task string, trees_id string"
+_MANIFEST_SCHEMA = "task string, trees_id string, sharpness double"
 
 
 @dataclass(frozen=True)
@@ -96,11 +97,15 @@ CLASSIFIER_TREES = TreeParams(n_estimators=600)
 
 @dataclass(frozen=True)
 class Model:
-    """Fitted trees together with the preparation that their inputs need."""
+    """Fitted trees together with the preparation that their inputs need.
+
+    A classifier's log odds are multiplied by ``sharpness``; see :mod:`calibration`.
+    """
 
     task: Task
     preparation: Preparation
     trees: GBTRegressionModel | GBTClassificationModel
+    sharpness: float = 1.0
 
     @property
     def rounds(self) -> int:
@@ -116,6 +121,7 @@ class Model:
         scored = self.trees.transform(vectors)
         if self.task is CLASSIFICATION:
             scored = scored.withColumn(_OUTPUT, vector_to_array(scored[_OUTPUT])[1])
+            scored = with_formulas(scored, {_OUTPUT: sharpened(_OUTPUT, double(self.sharpness))})
         return with_formulas(scored, self.task.outputs).drop(VECTOR, _OUTPUT)
 
     def loss_per_round(self, examples: DataFrame) -> list[float]:
@@ -143,7 +149,7 @@ class Model:
                 lambda: self.preparation.save(path),
             ],
         )
-        manifest = {"task": self.task.name, "trees_id": self.trees.uid}
+        manifest = {"task": self.task.name, "trees_id": self.trees.uid, "sharpness": self.sharpness}
         write_json(report_rows(spark, [manifest], _MANIFEST_SCHEMA), f"{path}/manifest")
         log.info("Saved a %s model to %s", self.task.name, path)
 
@@ -166,7 +172,7 @@ class Model:
         )
         if trees.uid != manifest.trees_id:
             raise ValueError(f"The model at {path} was only partly replaced; train it again.")
-        return cls(task, preparation, trees)
+        return cls(task, preparation, trees, manifest.sharpness or 1.0)
 
 
 def _with_column_names(

@@ -31,12 +31,11 @@ from swellcast.models.boosting import (
     TrainingSet,
     TreeParams,
     best_round,
-    fit_model,
     training_set,
 )
 from swellcast.models.preparation import VECTOR
 from swellcast.models.progress import SearchProgress, Trial
-from swellcast.models.validation import FEWEST_ROUNDS
+from swellcast.models.validation import FEWEST_ROUNDS, fit_validated
 from swellcast.operators.metrics import classification_metrics, regression_metrics
 from swellcast.operators.splits import FOLDS, Split, expanding_folds
 from swellcast.runtime import cached, concurrently
@@ -310,6 +309,7 @@ def random_search(
         for family, own in zip(families, drawn)
     ]
     winner = max(results, key=lambda result: result.best_score)
-    log.info("Refitting the best candidate of %s: %s", winner.name, winner.best_params)
-    model = fit_model(train, objective.task, winner.best_params, encoding)
+    best = winner.best_params
+    log.info("Refitting the best candidate of %s: %s", winner.name, best)
+    model = fit_validated(train, objective.task, best, encoding, fewest_rounds=best.n_estimators)
     return SearchResult(objective, folds, results, winner, model)

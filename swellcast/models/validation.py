@@ -1,12 +1,15 @@
 """Judge a model on later rows: early stopping, a hold-out and a walk-forward backtest."""
 
+import dataclasses
 import functools
 import math
 
 from pyspark.sql import DataFrame
 
 from swellcast.functions.formulas import double
+from swellcast.models.asset_codes import AssetEncoding
 from swellcast.models.boosting import (
+    CLASSIFICATION,
     HISTOGRAM_TREES,
     REGRESSION,
     Model,
@@ -16,6 +19,7 @@ from swellcast.models.boosting import (
     fit_model,
     training_set,
 )
+from swellcast.models.calibration import best_sharpness
 from swellcast.operators.metrics import regression_metrics
 from swellcast.operators.splits import FOLDS, Split, Timeline, expanding_folds
 from swellcast.runtime import concurrently
@@ -37,18 +41,29 @@ def _latest_tenth(train: DataFrame) -> Split:
 
 
 def fit_validated(
-    train: DataFrame, task: Task = REGRESSION, params: TreeParams = HISTOGRAM_TREES
+    train: DataFrame,
+    task: Task = REGRESSION,
+    params: TreeParams = HISTOGRAM_TREES,
+    encoding: AssetEncoding = AssetEncoding.MEAN_TARGET,
+    fewest_rounds: int = FEWEST_ROUNDS,
 ) -> Model:
     """Let the latest tenth of the rows choose the number of trees, then fit that many on all rows.
 
-    The choice runs from ``FEWEST_ROUNDS`` up to ``params.n_estimators``.
+    The choice runs from ``fewest_rounds`` up to ``params.n_estimators``. The same tenth calibrates
+    a classifier's probabilities.
     """
-    if params.n_estimators > FEWEST_ROUNDS:
+    sharpness = 1.0
+    if params.n_estimators > fewest_rounds or task is CLASSIFICATION:
         split = _latest_tenth(train)
-        with training_set(split.train, task) as earlier:
-            _, losses = earlier.fit_until_stalled(params, earlier.preparation.vectorize(split.test))
-        params = params.limited_to(max(best_round(losses), FEWEST_ROUNDS))
-    return fit_model(train, task, params)
+        with training_set(split.train, task, encoding) as earlier:
+            later = earlier.preparation.vectorize(split.test)
+            trial, losses = earlier.fit_until_stalled(params, later)
+            params = params.limited_to(max(best_round(losses), fewest_rounds))
+            if task is CLASSIFICATION:
+                trial = trial if trial.rounds >= params.n_estimators else earlier.fit(params)
+                scored = trial.first_rounds(params.n_estimators).predict_vectors(later)
+                sharpness = best_sharpness(scored)
+    return dataclasses.replace(fit_model(train, task, params, encoding), sharpness=sharpness)
 
 
 def hold_out_figures(model: Model, split: Split) -> dict[str, float]:

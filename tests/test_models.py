@@ -12,6 +12,7 @@ from pyspark.ml.linalg import SparseVector
 from swellcast.models import boosting, search, validation
 from swellcast.models.asset_codes import PRIOR_ROWS, AssetEncoding
 from swellcast.models.boosting import CLASSIFICATION, Model, TreeParams, fit_model
+from swellcast.models.calibration import best_sharpness
 from swellcast.models.explanation import explain_forecasts
 from swellcast.models.importance import permutation_importance, with_donors
 from swellcast.models.preparation import SLOTS, VECTOR, Preparation
@@ -67,6 +68,27 @@ def test_a_reloaded_classifier_makes_the_same_calls(spark, planted, tmp_path):
     assert_same_rows(_predictions(reloaded, planted), _predictions(model, planted))
 
 
+def test_the_best_sharpness_turns_stated_odds_into_the_true_ones(spark):
+    # Odds of 3 to 1 are stated, and 9 to 1 come true.
+    rows = [*[(0.75, 1), (0.25, 0)] * 9, (0.75, 0), (0.25, 1), (0.0, 0), (1.0, 0)]
+    scored = table(spark, "probability double, high_volatility int", rows)
+    assert (best_sharpness(scored), best_sharpness(scored.limit(0))) == (2, 1)
+
+
+def test_calibration_is_saved_and_mends_probabilities_but_not_calls(spark, planted, tmp_path):
+    split = chronological_split(with_class(planted, 0.1))
+    validation.fit_validated(split.train, CLASSIFICATION, SMALL_TREES).save(str(tmp_path))
+    model = Model.load(spark, str(tmp_path))
+    assert model.sharpness > 1 and model.preparation.train_rows == split.train_rows
+    calibrated, raw = (
+        each.predict(split.test).orderBy(*BAR_KEY).toPandas()
+        for each in (model, dataclasses.replace(model, sharpness=1.0))
+    )
+    assert calibrated.predicted_high.equals(raw.predicted_high)
+    errors = [((rows.probability - rows.high_volatility) ** 2).mean() for rows in (calibrated, raw)]
+    assert errors[0] < errors[1]
+
+
 def test_a_partly_replaced_model_is_refused(spark, model, planted_model, tmp_path):
     model.save(str(tmp_path))
     planted_model.trees.write().overwrite().save(f"{tmp_path}/trees")
