@@ -18,6 +18,9 @@ from swellcast.runtime import materialize
 
 _WORDS = 4
 _WORD_BITS = 64
+BLOCK_BITS = _WORDS * _WORD_BITS
+# What a block takes as one of Spark's rows.
+BLOCK_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class BlockedBloomFilter:
         ``max_blocks`` bounds what is broadcast. A longer list crowds the filter, which lets more
         false positives through but never turns a listed key away.
         """
-        wanted = math.ceil(keys.count() * bits_per_key / (_WORDS * _WORD_BITS))
+        wanted = math.ceil(keys.count() * bits_per_key / BLOCK_BITS)
         block_count = min(max(wanted, 1), max_blocks)
         words = F.array(*(F.bit_or(mask) for mask in _masks(key)))
         blocks = keys.groupBy(_block(key, block_count).alias("block")).agg(words.alias("words"))
@@ -44,11 +47,18 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose ``key`` was entered, and a few others; none are shuffled."""
+        return self._probe(rows, key, "left_semi")
+
+    def misses(self, rows: DataFrame, key: Column) -> DataFrame:
+        """All rows but the :meth:`possible_hits`. None of their keys was entered."""
+        return self._probe(rows, key, "left_anti")
+
+    def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         block, words = private_name(), private_name()
         table = F.broadcast(self.blocks.toDF(block, words))
         is_set = [F.col(words)[n].bitwiseAND(mask) == mask for n, mask in enumerate(_masks(key))]
         own_block = F.col(block) == _block(key, self.block_count)
-        return rows.join(table, reduce(and_, is_set, own_block), "left_semi")
+        return rows.join(table, reduce(and_, is_set, own_block), how)
 
 
 def _block(key: Column, block_count: int) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from swellcast.llm.bloom import BLOCK_BITS, BLOCK_BYTES, BlockedBloomFilter
 from swellcast.llm.columns import Outputs, private_name
 from swellcast.runtime import shuffle_width
 
@@ -11,6 +12,9 @@ from swellcast.runtime import shuffle_width
 BROADCAST_SETTING = "spark.swellcast.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
 
+# A Bloom filter with fewer bits per key passes over a third of all rows and is not worth a scan.
+_FEWEST_BITS_PER_KEY = 4
+
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     """About how much memory a value takes in one of Spark's rows."""
@@ -25,11 +29,22 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
     return slot
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a stored table, its arrays and texts included, against the broadcast limit."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0]
-    return (size or 0) <= limit
+    return (size or 0) <= _broadcast_limit(stored)
+
+
+def _key_filter(stored: DataFrame) -> BlockedBloomFilter | None:
+    """A Bloom filter of a stored table's ``key``, if a useful one fits the broadcast limit."""
+    max_blocks = _broadcast_limit(stored) // BLOCK_BYTES
+    if max_blocks < 1 or stored.count() * _FEWEST_BITS_PER_KEY > max_blocks * BLOCK_BITS:
+        return None
+    return BlockedBloomFilter.build(stored, F.col("key"), max_blocks=max_blocks)
 
 
 def salted_join(
@@ -48,7 +63,12 @@ def salted_join(
 
 
 def attach(
-    rows: DataFrame, key: Column, stored: DataFrame, outputs: Outputs, spread: Column | None = None
+    rows: DataFrame,
+    key: Column,
+    stored: DataFrame,
+    outputs: Outputs,
+    spread: Column | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Add ``outputs(match)`` to each row, where ``match`` is the row of ``stored`` for its key.
 
@@ -56,16 +76,28 @@ def attach(
     Null fields inside struct keys match each other. If ``stored`` is measured to be small, the
     rows stay where they are. Otherwise they are shuffled, and keys that may be hot need a
     ``spread``: any value that differs between the rows of one key.
+
+    ``sparse`` says that the rows are wide, cheap to read twice, and often without a match, and that
+    both keys have the same type. Where ``stored`` is too large to broadcast but a Bloom filter of
+    its keys is not, only the rows that pass that filter are then shuffled.
     """
     key_name, match = private_name(), private_name()
     payload = F.struct(*(name for name in stored.columns if name != "key"))
     table = stored.select(F.col("key").alias(key_name), payload.alias(match))
     keyed = rows.withColumn(key_name, key)
+
+    def shuffled(part: DataFrame) -> DataFrame:
+        if spread is not None:
+            return salted_join(part, table, key_name, spread, "left")
+        # A merge join hands a retried task its rows in the same order.
+        return part.join(table.hint("merge"), key_name, "left")
+
     if fits_broadcast(stored):
         joined = keyed.join(F.broadcast(table), key_name, "left")
-    elif spread is None:
-        # A merge join hands a retried task its rows in the same order.
-        joined = keyed.join(table.hint("merge"), key_name, "left")
+    elif sparse and (keys := _key_filter(stored)):
+        joined = shuffled(keys.possible_hits(keyed, F.col(key_name))).unionByName(
+            keys.misses(keyed, F.col(key_name)), allowMissingColumns=True
+        )
     else:
-        joined = salted_join(keyed, table, key_name, spread, "left")
+        joined = shuffled(keyed)
     return joined.withColumns(outputs(F.col(match))).drop(key_name, match)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellcast.llm.columns import SPACE, WORD, derive, let, or_empty, row_key, words
+from swellcast.llm.columns import SPACE, WORD, derive, let, or_empty, private_name, row_key, words
 from swellcast.llm.joins import attach
 from swellcast.runtime import materialize
 
@@ -69,15 +69,20 @@ def apply_quality_rules(
             "n_boilerplate_words": F.coalesce(match["n_words"], F.lit(0)),
         }
 
+    # The costly measures come after the join, which may read the documents twice.
+    listed = private_name()
+    marked = attach(docs, key, boilerplate, lambda match: {listed: match}, sparse=True)
     measured = derive(
-        docs, _measures(or_empty(text)), lambda found: {name: found[name] for name in _MEASURES}
+        marked, _measures(or_empty(text)), lambda found: {name: found[name] for name in _MEASURES}
     )
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     failed = (n_words < limits.min_words) | repetitive
     depleted = 100 * F.col("n_boilerplate_words") > limits.max_boilerplate_percent * n_words
-    return attach(measured, key, boilerplate, stripped).withColumns(
-        {"base_failed": failed, "depleted": depleted, "kept": ~failed & ~depleted}
+    return (
+        measured.withColumns(stripped(F.col(listed)))
+        .drop(listed)
+        .withColumns({"base_failed": failed, "depleted": depleted, "kept": ~failed & ~depleted})
     )
 
 
@@ -107,6 +112,7 @@ def _boilerplate_lines(texts: DataFrame, limits: QualityLimits) -> DataFrame:
         materialize(frequent, "frequent-lines"),
         lambda match: {"is_frequent": match.isNotNull()},
         spread=F.col("key.row"),
+        sparse=True,
     )
     found = F.collect_set(F.struct("number", "n_words"))
     boilerplate = marked.where("is_frequent").groupBy("key")

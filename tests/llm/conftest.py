@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from swellcast.llm import joins
 from swellcast.llm.joins import BROADCAST_SETTING
 
 
@@ -16,6 +17,12 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def filters_only(monkeypatch):
+    """Make decisions count as too large to broadcast, while Bloom filters of their keys fit."""
+    monkeypatch.setattr(joins, "fits_broadcast", lambda stored: False)
+
+
 @pytest.fixture(scope="session")
 def stored_rows(data_dir):
     """Reads columns of a table of the data folder as a list of tuples."""
