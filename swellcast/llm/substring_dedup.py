@@ -57,7 +57,7 @@ def remove_repeated_passages(
             "n_removed": _total_length(spans),
         }
 
-    return attach(docs, key, repeats, outputs)
+    return attach(docs, key, repeats, outputs, sparse=True)
 
 
 def _anchored_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -78,7 +78,9 @@ def _block_probes(text: bytes, block: int, window: int) -> Keys:
 
 def _extend(texts: DataFrame, anchored: DataFrame, window: int) -> DataFrame:
     """Per text with repeats, the ``spans`` of words that they cover."""
-    candidates = attach(texts, F.col("key"), anchored, lambda match: {"starts": match["spans"]})
+    candidates = attach(
+        texts, F.col("key"), anchored, lambda match: {"starts": match["spans"]}, sparse=True
+    )
     confirmed = repeated_keys(
         candidates.where(F.col("starts").isNotNull()),
         partial(_windows_at, window=window),

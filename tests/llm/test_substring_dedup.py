@@ -53,6 +53,13 @@ def test_cuts_equal_brute_force_on_the_shuffled_path(spark, no_broadcasts, monke
     assert Counter(summaries) == Counter(kept_words(rows, window))
 
 
+def test_cuts_equal_brute_force_when_only_texts_with_anchors_are_shuffled(spark, filters_only):
+    rows = planted_corpus(8)
+    found = remove_repeated_passages(frame(spark, rows), 8).collect()
+    summaries = [(r.doc_id, r.n_words, r.n_removed, " ".join(words(r.text))) for r in found]
+    assert Counter(summaries) == Counter(kept_words(rows, 8))
+
+
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "one\ntwo a b c d e\tthree\n\nfour"), (2, "a b c d e"), (3, None), (4, " as is ")]
     docs = frame(spark, rows).withColumns({"key": F.lit("mine"), "n_removed": F.lit("old")})
