@@ -87,11 +87,23 @@ def drop_near_duplicates(
         lambda match: {"first": match["first"]["key"]},
         spread=F.col("key"),
     )
-    firsts = grouped.where("first IS NOT NULL").select("key", "first").distinct()
-    key, first = row_key(id_column, text_column), private_name()
-    marked = attach(docs, key, materialize(firsts, "firsts"), lambda match: {first: match["first"]})
-    alone = marked.where(F.col(first).isNull())
-    return alone.union(marked.where(F.col(first) == key).dropDuplicates([first])).drop(first)
+    # A group's first row needs no decision unless it is itself repeated, which is rare.
+    surplus = (
+        grouped.where("first IS NOT NULL")
+        .groupBy("key", F.expr("key = first").alias("is_first"))
+        .count()
+        .where("NOT is_first OR count > 1")
+    )
+    surplus = materialize(surplus.drop("count"), "surplus")
+    key, listed = row_key(id_column, text_column), private_name()
+
+    def marked(keys: DataFrame) -> DataFrame:
+        named = keys.select("key", F.col("key").alias("own"))
+        return attach(docs, key, named, lambda match: {listed: match["own"]}, sparse=True)
+
+    single = marked(surplus).where(F.col(listed).isNull())
+    repeated = marked(surplus.where("is_first")).where(F.col(listed).isNotNull())
+    return single.union(repeated.dropDuplicates([listed])).drop(listed)
 
 
 def _group(
@@ -172,7 +184,9 @@ def _shingle(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
                 .append_column("tokens", list_column(sets))
             )
 
-    marked = attach(texts, F.col("key"), suspects, lambda match: {"suspect": match["suspect"]})
+    marked = attach(
+        texts, F.col("key"), suspects, lambda match: {"suspect": match["suspect"]}, sparse=True
+    )
     schema = """
         key struct<id: long, checksum: int>, doc_id long,
         n_shingles long, digest binary, tokens array<long>

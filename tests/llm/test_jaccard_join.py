@@ -71,6 +71,14 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     ]
 
 
+def test_the_same_rows_stay_when_only_possible_copies_are_shuffled(spark, filters_only):
+    near, twice = prose("near", 200), prose("twice", 50)
+    staying = [*((n, prose(n, 30)) for n in range(20)), (20, near), (21, twice), (22, None)]
+    going = [(30, near), (31, edited(near, 1, 0)), (None, near), (21, twice), *[(32, twice)] * 2]
+    kept = drop_near_duplicates(frame(spark, staying + going)).select("doc_id", "text")
+    assert Counter(map(tuple, kept.collect())) == Counter(staying)
+
+
 @pytest.mark.parametrize("threshold", ["1/10", "1/2", "4/5", "9/10", "1"])
 def test_sets_at_the_threshold_always_share_a_signature(threshold):
     scheme, generator = PrefixScheme(Fraction(threshold)), np.random.default_rng(0)
