@@ -15,9 +15,10 @@ REASONS = 3
 def explain_forecasts(model: Model, rows: DataFrame, count: int = REASONS) -> DataFrame:
     """Per row: the ``count`` inputs that move its forecast furthest, with ``rank`` from 1.
 
-    An input's ``effect`` is how much lower the forecast would be if it had its training mean,
+    An input's ``effect`` is how much lower the forecast would be if it had its training median,
     ``typical_value``, instead of its ``value``; or, for the name, if the asset were unknown.
-    Every row gets ``count`` inputs, even if some of them have no effect on it.
+    A missing input has a null ``value``. Every row gets ``count`` inputs, even if some of them
+    have no effect on it.
     """
     if model.task is not REGRESSION:
         raise ValueError(f"Explanations need a regressor, not a {model.task.name} model.")

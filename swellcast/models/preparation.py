@@ -1,12 +1,13 @@
 """Turn feature rows into the vectors that trees are fitted on.
 
-Everything here is learned from training rows alone. A missing number takes its column's mean.
-Numbers are not standardized, since trees split the same way on any scale.
+Everything here is learned from training rows alone. A missing number takes its column's median,
+since the mean of prices that span many orders of magnitude is typical of no asset. A column with
+gaps in training also gets a flag, so the trees can tell a young asset's unfilled window from an
+ordinary value. Numbers are not standardized, since trees split the same way on any scale.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -14,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellcast.functions.formulas import double, quoted
+from swellcast.functions.formulas import double_array, quoted
 from swellcast.models.asset_codes import (
     CODE_SCHEMA,
     AssetCodes,
@@ -23,6 +24,7 @@ from swellcast.models.asset_codes import (
     running_totals,
 )
 from swellcast.operators.features import numeric_features
+from swellcast.operators.quantiles import exact_quantiles
 from swellcast.runtime import concurrently
 from swellcast.schema import ASSET, require_columns
 from swellcast.sources.outputs import report_rows, write_json, write_table
@@ -31,16 +33,20 @@ SLOTS = "_slots"
 VECTOR = "_vector"
 
 _SETTINGS_SCHEMA = """
-    features array<struct<name: string, fill: double>>, unseen_code double, slot_count int,
-    train_rows bigint
+    features array<struct<name: string, fill: double>>, flagged array<string>, unseen_code double,
+    slot_count int, train_rows bigint
 """
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """The learned steps between a feature row and its vector."""
+    """The learned steps between a feature row and its vector.
+
+    A vector holds the filled numbers, then a flag for each ``flagged`` input, then the asset.
+    """
 
     fills: dict[str, float]
+    flagged: list[str]
     assets: AssetCodes
     train_rows: int
 
@@ -48,18 +54,20 @@ class Preparation:
     def fit(cls, train: DataFrame, target: str, encoding: AssetEncoding) -> Preparation:
         """Learn from ``train``; ``target`` is the formula that the trees will be fitted to."""
         features = numeric_features(train)
-        averages = [f"avg({quoted(name)})" for name in features]
-        (train_rows, overall, *means), totals = concurrently(
+        counts = [f"count({quoted(name)})" for name in features]
+        (train_rows, overall, *present), medians, totals = concurrently(
             train.sparkSession,
             [
-                train.selectExpr("count(*)", f"avg({target})", *averages).first,
+                train.selectExpr("count(*)", f"avg({target})", *counts).first,
+                lambda: exact_quantiles(train, features, 0.5),
                 lambda: running_totals(train, target),
             ],
         )
         if overall is None:
             raise ValueError("There are no labelled training rows to fit a model on.")
-        fills = [mean if mean is not None and math.isfinite(mean) else 0.0 for mean in means]
-        return cls(dict(zip(features, fills)), asset_codes(encoding, totals, overall), train_rows)
+        fills = {name: medians[name] or 0.0 for name in features}
+        flagged = [name for name, count in zip(features, present) if 0 < count < train_rows]
+        return cls(fills, flagged, asset_codes(encoding, totals, overall), train_rows)
 
     @property
     def input_names(self) -> list[str]:
@@ -68,28 +76,47 @@ class Preparation:
 
     @property
     def typical_slots(self) -> list[float]:
-        """The slots of a row about which nothing is known."""
+        """The slots of an unknown asset with the median of every input."""
         return [*self.fills.values(), self.assets.unseen_code]
 
+    def slot_behind(self, position: int) -> int:
+        """The slot from which a ``position`` of the vector is made."""
+        width = len(self.fills)
+        slots = [*range(width), *self._flagged_slots]
+        return slots[position] if position < len(slots) else width
+
+    @property
+    def _flagged_slots(self) -> list[int]:
+        return [slot for slot, name in enumerate(self.fills) if name in self.flagged]
+
     def encode(self, rows: DataFrame, fitting: bool = False) -> DataFrame:
-        """Add an array of slots, one number per input. Inputs are found by name."""
+        """Add an array of slots, one number or null per input. Inputs are found by name."""
         require_columns(rows, self.input_names, "model inputs")
-        values = [f"coalesce({quoted(name)}, {double(fill)})" for name, fill in self.fills.items()]
+        values = [f"double({quoted(name)})" for name in self.fills]
         slots = f"array({', '.join([*values, self.assets.formula])}) AS {SLOTS}"
         return self.assets.joined_to(rows, fitting).selectExpr(*map(quoted, rows.columns), slots)
 
     def as_vectors(self, encoded: DataFrame) -> DataFrame:
         """Turn the slots of :meth:`encode` into the vector that MLlib reads."""
+        # A formula per input would make the generated method too long for the JVM to compile.
+        slots, width = F.col(SLOTS), len(self.fills)
+        fills = F.expr(double_array(self.fills.values())).cast("array<double>")
+        flagged = F.expr(double_array(self._flagged_slots)).cast("array<int>")
+        numbers = F.concat(
+            F.zip_with(F.slice(slots, 1, width), fills, lambda own, fill: F.coalesce(own, fill)),
+            F.transform(flagged, lambda slot: slots[slot].isNull().cast("double")),
+        )
+        code = slots[width]
         if not self.assets.slot_count:
-            return encoded.withColumn(VECTOR, array_to_vector(F.col(SLOTS))).drop(SLOTS)
+            vector = array_to_vector(F.concat(numbers, F.array(code)))
+            return encoded.withColumn(VECTOR, vector).drop(SLOTS)
         # Stating both sizes spares the encoder and the assembler a pass over the rows.
-        width, codes = len(self.fills), self.assets.slot_count + 1
-        numbers = array_to_vector(F.slice(SLOTS, 1, width))
-        code = F.col(SLOTS)[width]
+        numeric = {"num_attrs": width + len(self.flagged)}
+        nominal = {"type": "nominal", "num_vals": self.assets.slot_count + 1}
         parts = encoded.select(
             "*",
-            numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": width}}),
-            code.alias("_code", metadata={"ml_attr": {"type": "nominal", "num_vals": codes}}),
+            array_to_vector(numbers).alias("_numbers", metadata={"ml_attr": numeric}),
+            code.alias("_code", metadata={"ml_attr": nominal}),
         )
         hot = OneHotEncoder(inputCol="_code", outputCol="_hot").fit(parts).transform(parts)
         assembler = VectorAssembler(inputCols=["_numbers", "_hot"], outputCol=VECTOR)
@@ -103,6 +130,7 @@ class Preparation:
         """Write the input names with their fills as JSON, and the asset codes as a table."""
         settings = {
             "features": [{"name": name, "fill": fill} for name, fill in self.fills.items()],
+            "flagged": self.flagged,
             "unseen_code": self.assets.unseen_code,
             "slot_count": self.assets.slot_count,
             "train_rows": self.train_rows,
@@ -117,4 +145,4 @@ class Preparation:
         settings = spark.read.schema(_SETTINGS_SCHEMA).json(f"{path}/inputs").first()
         table = spark.read.schema(CODE_SCHEMA).parquet(f"{path}/assets")
         assets = AssetCodes(table, settings.unseen_code, settings.slot_count)
-        return cls(dict(settings.features), assets, settings.train_rows)
+        return cls(dict(settings.features), settings.flagged or [], assets, settings.train_rows)

@@ -15,9 +15,8 @@ UNCHANGED = -1
 
 def used_inputs(model: Model) -> list[int]:
     """The places among the model's input names of those that some tree splits on."""
-    asset = len(model.preparation.fills)
-    (slots,) = model.trees.featureImportances.toArray().nonzero()
-    return sorted({min(int(slot), asset) for slot in slots})
+    (positions,) = model.trees.featureImportances.toArray().nonzero()
+    return sorted({model.preparation.slot_behind(position) for position in positions})
 
 
 def scored_variants(

@@ -111,13 +111,39 @@ def test_what_is_missing_is_named(spark, planted_model, planted, tmp_path):
 
 
 def test_the_preparation_is_learned_from_training_rows_only(model, split):
-    mean = split.train.selectExpr("avg(date_ordinal)").first()[0]
-    assert model.preparation.fills["date_ordinal"] == pytest.approx(mean, rel=1e-12)
+    inputs = split.train.select(*model.preparation.fills).toPandas()
+    assert model.preparation.fills == pytest.approx(inputs.median().to_dict(), rel=1e-12)
+    assert model.preparation.flagged == list(inputs.columns[inputs.isna().any()])
     assert model.preparation.train_rows == split.train_rows
     assets = split.train.select("crypto_name").distinct()
     assert column(model.preparation.assets.table, "crypto_name") == column(assets, "crypto_name")
 
 
+def test_a_gap_takes_the_median_and_is_flagged_if_training_had_such_gaps(spark):
+    signals = (1e-9, 2.0, 1e5, None)
+    train = table(spark, PLANTED, [("A", day(n), x, None, 7, 0.5) for n, x in enumerate(signals)])
+    preparation = Preparation.fit(train, LABEL, AssetEncoding.MEAN_TARGET)
+    rows = table(spark, PLANTED, [("A", day(0), 3.0, 4.0, 5), ("A", day(1))])
+    vectors = [list(vector) for vector in column(preparation.vectorize(rows), VECTOR, "date")]
+    assert vectors == [[3, 4, 5, 0, 0.5], [2, 0, 7, 1, 0.5]]
+    assert [preparation.slot_behind(position) for position in range(5)] == [0, 1, 2, 0, 3]
+
+
+@pytest.mark.parametrize("encoding", list(AssetEncoding))
+def test_a_telling_gap_is_learned_saved_and_credited_to_its_input(planted, encoding, tmp_path):
+    # The input has one value, so only its flag can tell the rows apart.
+    rows = planted.selectExpr(
+        *BAR_KEY, "noise", "if(signal < 0.3, NULL, 1) AS gappy", f"nvl2(gappy, 0D, 1D) AS {LABEL}"
+    )
+    fit_model(rows, params=SMALL_TREES.limited_to(1), encoding=encoding).save(str(tmp_path))
+    model = Model.load(rows.sparkSession, str(tmp_path))
+    assert regression_metrics(model.predict(rows)).first().mae == pytest.approx(0, abs=1e-9)
+    first = permutation_importance(model, rows, repeats=1).where("rank = 1").first()
+    assert (first.feature, first.importance) == ("gappy", pytest.approx(2, abs=0.2))
+    reason = explain_forecasts(model, rows.where("gappy IS NULL"), count=1).first()
+    assert (reason.feature, reason.value, reason.effect) == ("gappy", None, pytest.approx(1))
+
+
 def test_a_training_row_is_encoded_from_earlier_months_only(spark):
     rows = [("A", day(0), 1.0), ("A", day(1), 2.0), ("A", day(70), 6.0), ("B", day(70), 7.0)]
     train = table(spark, f"crypto_name string, date date, {LABEL} double", rows)
