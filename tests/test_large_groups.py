@@ -106,3 +106,25 @@ def test_sketches_merged_in_two_stages_keep_their_accuracy(spark, monkeypatch):
     for row in estimates.collect():
         assert row.value_count == size
         assert row.quantile_value / size == pytest.approx(row.percent / 100, abs=0.001)
+
+
+@pytest.mark.parametrize("margin", [0.02, 0])
+def test_long_columns_are_cut_down_and_their_quantiles_stay_exact(spark, monkeypatch, margin):
+    monkeypatch.setattr(quantiles, "UNCUT_VALUES", 0)
+    monkeypatch.setattr(quantiles, "CUT_MARGIN", margin)
+    reads, long_form = [], quantiles.column_values
+    monkeypatch.setattr(
+        quantiles, "column_values", lambda *given: reads.append(given) or long_form(*given)
+    )
+    rows = spark.range(80_000, numPartitions=2).selectExpr(
+        "exp(5 * randn(1)) AS spread",
+        "id % 500 AS tied",
+        "id % 2 AS halves",
+        "if(id = 9, 7D, NULL) AS lone",
+        "double(NULL) AS empty",
+    )
+    found = quantiles.exact_quantiles(rows, rows.columns, 0.5, listed_values=100)
+    assert found.pop("empty") is None
+    assert found == pytest.approx(rows.drop("empty").toPandas().median().to_dict(), rel=1e-12)
+    # Without a margin the cut misses, and the whole table is searched after all.
+    assert (len(reads) == 2) == bool(margin)
