@@ -1,6 +1,7 @@
 """What was known when: an audit of the store for lookahead, and inputs without any."""
 
 import datetime
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,15 @@ from swellcast.operators.features import current_features
 from swellcast.operators.labels import bar_labels, labelled, with_label
 from swellcast.operators.series import IN_ORDER, by_asset, next_known
 from swellcast.operators.splits import chronological_split
-from swellcast.operators.stretches import OPEN_AFTER, last_stretch
-from swellcast.runtime import materialize
+from swellcast.operators.stretches import OPEN_AFTER, is_firm, last_stretch
+from swellcast.runtime import materialize, partition_for_work
 from swellcast.schema import ASSET, BAR_COLUMNS, BAR_KEY, DATE, LABEL, LABEL_HORIZON, MEASURES
 
 AS_OF = "as_of_day"
 
+# How many recomputations of an asset, each of some weeks or months of bars, one task takes.
+TASK_RUNS = 1500
+
 
 def lookahead_audit(typed: DataFrame) -> DataFrame:
     """Per store row: its ``subset``, when its inputs and its label were known, and if it ``leaks``.
@@ -51,8 +55,8 @@ def point_in_time_features(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Per day of the feed and asset: the newest bar's inputs as they stood, and its final label.
 
     ``history`` holds typed rows with ``row_id``, and ``feed`` those with ``update_id`` and
-    ``received_at``. An asset is recomputed only for the days on which its quotes changed, and only
-    from some weeks before the earliest bar that the feed ever changes.
+    ``received_at``. An asset is recomputed only when its known bars may have changed, not when
+    bars merely follow them, and only from some weeks before the earliest that the feed changes.
     """
     feed = with_formulas(feed, {"known_from": utc_day("received_at")})
     # The calendar keeps this list short.
@@ -62,28 +66,50 @@ def point_in_time_features(history: DataFrame, feed: DataFrame) -> DataFrame:
     from_history = last_stretch(final).where("NOT arrived").drop(OPEN_AFTER)
     needed = from_history.unionByName(versions.where("arrived"), allowMissingColumns=True)
 
-    next_change = f"lead(known_from) OVER (PARTITION BY {ASSET} ORDER BY known_from)"
-    periods = (
-        versions.select(ASSET, "known_from")
-        .distinct()
-        .selectExpr(ASSET, "known_from AS start", f"{next_change} AS end")
-    )
-    # Each period of an asset becomes a series of its own.
+    periods = materialize(_periods(versions), "periods")
+    runs = periods.groupBy(ASSET, "read_on").agg(F.min(DATE).alias("since"))
+    # Each run of an asset becomes a series of its own.
     series = (
-        needed.join(periods, ASSET)
-        .where("known_from <= start AND (start < known_until) IS NOT FALSE")
-        .withColumn(ASSET, F.struct(F.col(ASSET).alias("name"), "start", "end"))
-        .drop("start", "end", "arrived", "known_from", "known_until")
+        needed.join(runs, ASSET)
+        .where("known_from <= read_on AND (read_on < known_until) IS NOT FALSE")
+        .withColumn(ASSET, F.struct(F.col(ASSET).alias("name"), "read_on", "since"))
+        .drop("read_on", "since", "arrived", "known_from", "known_until")
     )
-    newest = current_features(repair_quotes(by_asset(series)))
-    period = F.col(ASSET)
+    series = partition_for_work(series, ASSET, fewest_tasks=math.ceil(runs.count() / TASK_RUNS))
+    newest = current_features(repair_quotes(series), tail=f"{DATE} >= {ASSET}.since")
+    inputs = with_formulas(newest, {"read_on": f"{ASSET}.read_on"}, {ASSET: f"{ASSET}.name"})
+    start, end = F.col("start"), F.col("end")
     own_days = F.filter(
-        F.lit(days).cast("array<date>"),
-        lambda day: (day >= period["start"]) & (period["end"].isNull() | (day < period["end"])),
+        F.lit(days).cast("array<date>"), lambda day: (day >= start) & (end.isNull() | (day < end))
+    )
+    return (
+        periods.join(bar_labels(repair_quotes(final)), BAR_KEY, "left")
+        .join(inputs, [*BAR_KEY, "read_on"])
+        .select(F.explode(own_days).alias(AS_OF), *newest.columns, LABEL)
     )
-    daily = newest.withColumn(AS_OF, F.explode(own_days)).withColumn(ASSET, period["name"])
-    labels = bar_labels(repair_quotes(final))
-    return daily.join(labels, BAR_KEY, "left").select(AS_OF, *newest.columns, LABEL)
+
+
+def _periods(versions: DataFrame) -> DataFrame:
+    """Per asset: the days, from ``start`` to before ``end``, on which its quotes stood still.
+
+    ``date`` is that of the newest bar. Inputs look back only, and no gap is filled across a firm
+    bar, so the inputs of a firm bar stay as they are while only later bars arrive. Such periods
+    form a run, and can all be read from the quotes that stood on one day, ``read_on``.
+    """
+    bar = f"nvl2({DATE}, struct({DATE}, known_from, {is_firm(versions)} AS firm), NULL)"
+    changes = (
+        mask_non_positive(versions)
+        .groupBy(ASSET, F.col("known_from").alias("start"))
+        .agg(F.min(DATE).alias("earliest"), F.expr(f"max({bar}) AS latest"))
+    )
+    in_turn = f"PARTITION BY {ASSET} ORDER BY start"
+    lasts = f"newest.firm AND lead(earliest) OVER ({in_turn}) > newest.{DATE}"
+    return with_formulas(
+        changes,
+        {"end": f"lead(start) OVER ({in_turn})", "newest": f"max(latest) OVER ({in_turn})"},
+        {"closes_run": f"if({lasts}, NULL, start)"},
+        {"read_on": f"min(closes_run) OVER ({in_turn} DESC)"},
+    ).select(ASSET, f"newest.{DATE}", "start", "end", "read_on")
 
 
 def _quote_versions(
@@ -91,14 +117,16 @@ def _quote_versions(
 ) -> DataFrame:
     """Each quote that ever stood, from ``known_from`` to the day before ``known_until``."""
     first_day = F.lit(min(days, default=None)).cast("date").alias("known_from")
-    old = first_quotes(history).select(
-        *BAR_COLUMNS, first_day, "row_id", F.lit(False).alias("arrived")
-    )
-    new = first_quotes(feed, ["update_id"], per=["known_from"]).selectExpr(
-        *BAR_COLUMNS, "known_from", "update_id", "true"
+    old = first_quotes(history).select(*BAR_COLUMNS, first_day, F.lit(False).alias("arrived"))
+    # A quote of the history stands for good, so only the feed's other quotes have to be ranked.
+    taken = old.select(*BAR_KEY).toDF("_name", "_date")
+    new = (
+        first_quotes(feed, ["update_id"], per=["known_from"])
+        .join(taken, F.expr(f"{ASSET} = _name AND {DATE} <=> _date"), "left_anti")
+        .selectExpr(*BAR_COLUMNS, "known_from", "update_id", "true AS arrived")
     )
-    rank = "struct(arrived, row_id)"
-    in_turn = f"OVER (PARTITION BY {', '.join(BAR_KEY)} ORDER BY known_from, arrived, row_id)"
-    standing = with_formulas(old.union(new), {"_wins": f"{rank} = min({rank}) {in_turn}"})
+    in_turn = f"OVER (PARTITION BY {', '.join(BAR_KEY)} ORDER BY known_from)"
+    standing = with_formulas(new, {"_wins": f"update_id = min(update_id) {in_turn}"})
     until = {"known_until": f"lead(known_from) {in_turn}"}
-    return with_formulas(standing.where("_wins"), until).drop("_wins", "row_id")
+    versions = with_formulas(standing.where("_wins"), until).drop("_wins", "update_id")
+    return old.unionByName(versions, allowMissingColumns=True)
