@@ -5,7 +5,7 @@ import re
 import pytest
 
 from swellcast.models.boosting import fit_model
-from swellcast.operators import drilldown
+from swellcast.operators import drilldown, quantiles
 from swellcast.operators.features import latest_stored_rows, without_older_rows
 from swellcast.plans import serving
 from swellcast.runtime import materialize
@@ -43,3 +43,16 @@ def test_dropping_older_rows_spares_ties_and_missing_keys(spark):
     store = table(spark, f"{ASSET} string, date int", keys)
     expected = store.where(f"NOT date <=> 1 OR {ASSET} = 'short'")
     assert_same_rows(without_older_rows(store, 2).toArrow(), expected.toArrow())
+
+
+def test_values_near_a_median_are_stored_without_being_grouped(rows, monkeypatch, capsys):
+    def explained(tally, label):
+        tally.explain()
+        return materialize(tally, label)
+
+    monkeypatch.setattr(quantiles, "UNCUT_VALUES", 0)
+    monkeypatch.setattr(quantiles, "materialize", explained)
+    medians = quantiles.exact_quantiles(rows, ["close", "signal"], 0.5)
+    assert medians == rows.select("close", "signal").toPandas().median().to_dict()
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    assert keys.count("#") == 2
